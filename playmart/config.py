@@ -68,6 +68,12 @@ class Settings:
     database: str | None = None
     rules: Rules = DEFAULT_RULES
 
+    def require(self, name: str) -> str:
+        """A location that the job at hand cannot do without."""
+        if getattr(self, name) is None:
+            raise ValueError(f"This job needs the setting {name}")
+        return getattr(self, name)
+
     @classmethod
     def from_toml(cls, text: str) -> Settings:
         """Read top-level location keys and an optional ``[rules]`` table."""

@@ -1,18 +1,34 @@
-"""Plain-SQL definitions of the queries, for documentation and for checking results.
+"""The named queries, and their definitions in plain SQL.
 
-A query's definition is the DuckDB SQL in the file that lies beside its function and
-bears its name. Definitions may use the views in ``shared_views.sql``.
+A named query is a public function of ``(spark, data_dir)`` in a package's ``queries``
+module. Its definition, if SQL can state one, is the DuckDB statement in the file that lies
+beside it and bears its name. Definitions may use the views in ``shared_views.sql``; they
+document a result and are what the tests compare it with.
 """
 
 from __future__ import annotations
 
+import importlib
 import inspect
 from collections.abc import Callable
 from pathlib import Path
 
+from pyspark.sql import DataFrame
+
+_PACKAGES = ("sources", "plans", "quality", "maintenance", "reports", "estimates", "graphs", "models")
 _SHARED_VIEWS = Path(__file__).with_name("shared_views.sql")
 
 
+def named_queries() -> dict[str, Callable[..., DataFrame]]:
+    modules = [importlib.import_module(f"playmart.{package}.queries") for package in _PACKAGES]
+    return {
+        name: function
+        for module in modules
+        for name, function in vars(module).items()
+        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
 def sql_definition(query: Callable) -> str | None:
     """One self-contained statement that gives the query's result, or None if there is none."""
     path = Path(inspect.getfile(query)).with_name(f"{query.__name__}.sql")

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+BROADCAST_ROWS = 100_000
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", condition: Column | None = None
@@ -26,3 +28,17 @@ def lookup(
     if condition is not None:
         on.append(condition)
     return rows.join(table.withColumnsRenamed(renamed), on, how).drop(*renamed.values())
+
+
+def translate(rows: DataFrame, column: str, mapping: DataFrame) -> DataFrame:
+    """Replace a column's values through a table of two columns, old and new. Other values stay."""
+    joined = lookup(rows, mapping.toDF(column, "_translated"), [column])
+    return joined.withColumn(column, F.coalesce("_translated", column)).drop("_translated")
+
+
+def broadcast_if_small(table: DataFrame, counted_rows: int) -> DataFrame:
+    """Hint a broadcast for a narrow table whose rows were counted and are few.
+
+    For checkpointed tables, whose size Spark cannot estimate until it has shuffled both sides.
+    """
+    return F.broadcast(table) if counted_rows <= BROADCAST_ROWS else table
