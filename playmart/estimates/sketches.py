@@ -15,7 +15,7 @@ DAILY_AUDIENCE = Table.of(
     "daily_audience", {"day": "date", "level": "string", "plays": "bigint", "listeners": "binary"}, sort_by=("day", "level")
 )
 
-# HyperLogLog sketches of 2**14 registers: at most 8 KB, with a standard error of 0.8%.
+# HyperLogLog sketches of 2**14 one-byte registers: 16 KB at most, with a standard error of 0.8%.
 _REGISTER_BITS = 14
 
 # Frequent-item sketches are merged in this many groups before the last merge.
@@ -81,7 +81,8 @@ def heavy_tracks(events: DataFrame, share: float = 0.005, error: float = 0.0005)
         .groupBy("group")
         .agg(F.expr(f"approx_top_k_accumulate(track, {tracked})").alias("sketch"), F.count("*").alias("plays"))
     )
-    merged = sketches.agg(
+    # A constant group gives no row for an empty log, where combining no sketches would fail.
+    merged = sketches.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {reported})").alias("top"),
         F.sum("plays").alias("total_plays"),
     )

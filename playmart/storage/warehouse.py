@@ -48,7 +48,11 @@ class Piece(NamedTuple):
 
 @dataclass
 class Commit:
-    """The state of a table. ``table_id`` is new after every drop; None means absent."""
+    """The state of a table.
+
+    ``table_id`` is new after every drop, and None while the table is absent. ``notes`` are
+    what the last writer said about the content; the next write replaces them.
+    """
 
     version: int = 0
     table_id: str | None = None
@@ -152,7 +156,9 @@ class Warehouse:
 
     def compact(self, table: Table) -> None:
         """Rewrite a table that many appends have scattered into one segment."""
-        self.replace(table.with_types(self.state(table).types), self.read(table).hint("rebalance"))
+        commit = self.state(table)
+        rows = self.read(table)
+        self.replace(table.with_types(commit.types), rows if table.sort_by else rows.hint("rebalance"), **commit.notes)
 
     def publish(self) -> None:
         """Point a view of each table's name, in the warehouse's database, at its current rows."""
@@ -181,7 +187,7 @@ class Warehouse:
                 types=table.types,
                 pieces=kept + written,
                 batches={**before.batches, **({batch.source: batch.number} if batch else {})},
-                notes={**before.notes, **notes},
+                notes=notes,
             )
             self._commit(table.name, before, after)
         except Exception:
