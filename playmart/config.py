@@ -11,6 +11,7 @@ _CHOICES = {
     "rounding": ("down", "half_up"),
     "latest_over": ("events", "plays"),
     "match": ("all", "first"),
+    "mode": ("overwrite", "append"),
 }
 
 
@@ -27,6 +28,8 @@ class Rules:
     one_row_per_key: keep only the smallest variant of each dimension id.
     match: ``all`` gives a fact for every song that fits a play, ``first`` only for the
         one with the smallest id.
+    mode: whether a build replaces the star, or appends to it what all of staging gives.
+        Appending repeats the rows of earlier builds unless staging was emptied in between.
     strict: fail on the first bad record or row instead of quarantining it.
     strict_keys: fail a build whose star has repeated keys or broken references.
     """
@@ -37,6 +40,7 @@ class Rules:
     latest_over: str = "events"
     one_row_per_key: bool = False
     match: str = "all"
+    mode: str = "overwrite"
     strict: bool = False
     strict_keys: bool = False
 

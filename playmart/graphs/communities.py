@@ -2,8 +2,8 @@
 
 This is the Louvain method (Blondel et al., 2008) with simultaneous moves. Nodes join the
 neighbouring community that raises modularity most, communities become the nodes of a
-smaller graph, and so on. Weights are whole numbers and every choice is by hash or name,
-so the same data gives the same split however it is partitioned.
+smaller graph, and so on. Weights are whole numbers and a node is the hash of its artist's
+name, so the same data gives the same split however it is partitioned.
 """
 
 from __future__ import annotations
@@ -15,18 +15,19 @@ from playmart.operators.joins import lookup, translate
 from playmart.storage.scratch import spill
 
 
-def scenes(moves: DataFrame, sweeps_per_level: int = 3, min_gain: float = 0.02, max_levels: int = 10) -> DataFrame:
+def scenes(moves: DataFrame, sweeps_per_level: int = 3, min_gain: float = 0.04, max_levels: int = 10) -> DataFrame:
     """Each artist with a move: their ``strength``, and the smallest artist of their ``community``.
 
-    Stops after the first level that adds less than ``min_gain`` to modularity. A level that
-    lowers it, as simultaneous moves can, is discarded.
+    Stops after the first level that raises modularity by less than the share ``min_gain``.
+    A level that lowers it, as simultaneous moves can, is discarded.
     """
     ends = F.array(F.struct("source", "target"), F.struct(F.col("target").alias("source"), F.col("source").alias("target")))
-    edges = spill(_sum_weights(moves.where(F.isnotnull("target")).select(F.inline(ends), "weight")))
-    artists = _strengths(edges)
+    named = spill(moves.where(F.isnotnull("target"))).select(F.inline(ends), "weight")
+    membership = _strengths(named).select(F.col("node").alias("artist"), "strength", F.xxhash64("node").alias("community"))
+    edges = spill(_sum_weights(named.withColumns({end: F.xxhash64(end) for end in ("source", "target")})))
     total = edges.agg(F.sum("weight")).first()[0]
 
-    membership, best = artists.withColumn("community", F.col("node")), -1.0
+    best = -1.0
     for level in range(max_levels if total else 0):
         labels = _strengths(edges).withColumn("community", F.col("node"))
         for sweep in range(sweeps_per_level):
@@ -35,12 +36,12 @@ def scenes(moves: DataFrame, sweeps_per_level: int = 3, min_gain: float = 0.02,
         gain = _modularity(merged, total) - best
         if gain > 0:
             edges, membership, best = merged, _relabel(membership, "community", labels), best + gain
-        if gain < min_gain:
+        if gain <= min_gain * abs(best):
             break
 
-    names = membership.groupBy("community").agg(F.min("node").alias("name"))
-    named = lookup(membership, names, ["community"], "inner")
-    return named.select(F.col("node").alias("artist"), "strength", F.col("name").alias("community"))
+    membership = spill(membership)
+    names = membership.groupBy("community").agg(F.min("artist").alias("name"))
+    return lookup(membership, names, ["community"], "inner").select("artist", "strength", F.col("name").alias("community"))
 
 
 def _sweep(edges: DataFrame, labels: DataFrame, total: int, turn: int) -> DataFrame:
@@ -48,11 +49,7 @@ def _sweep(edges: DataFrame, labels: DataFrame, total: int, turn: int) -> DataFr
     its_turn = F.pmod(F.xxhash64("source", F.lit(turn // 2)), F.lit(2)) == turn % 2
     pulls = _relabel(edges.where(its_turn & (F.col("source") != F.col("target"))), "target", labels)
     staying = labels.select(F.col("node").alias("source"), F.col("community").alias("target"), F.lit(0).alias("weight"))
-    options = (
-        pulls.unionByName(staying)
-        .groupBy(F.col("source").alias("node"), F.col("target").alias("option"))
-        .agg(F.sum("weight").alias("weight"))
-    )
+    options = _sum_weights(pulls.unionByName(staying)).toDF("node", "option", "weight")
     sizes = labels.groupBy(F.col("community").alias("option")).agg(F.sum("strength").alias("size"))
     priced = lookup(lookup(options, sizes, ["option"], "inner"), labels, ["node"], "inner")
 
@@ -65,8 +62,9 @@ def _sweep(edges: DataFrame, labels: DataFrame, total: int, turn: int) -> DataFr
 def _modularity(merged: DataFrame, total: int) -> float:
     """Modularity of the split whose communities are this graph's nodes, summed exactly."""
     inside = F.when(F.col("source") == F.col("target"), F.col("weight")).otherwise(0)
-    communities = merged.groupBy("source").agg(F.sum(inside).alias("inside"), F.sum("weight").cast("decimal(18,0)").alias("size"))
-    within, squares = communities.agg(F.sum("inside"), F.sum(F.col("size") * F.col("size"))).first()
+    size = F.sum("weight").cast("decimal(18,0)")
+    communities = merged.groupBy("source").agg(F.sum(inside).alias("inside"), (size * size).alias("squared"))
+    within, squares = communities.agg(F.sum("inside"), F.sum("squared")).first()
     return within / total - int(squares) / total**2
 
 

@@ -29,21 +29,23 @@ def pagerank(moves: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
     leaves the cluster between iterations.
     """
     moves = spill(moves)
-    outflow = moves.groupBy("source").agg(F.sum(F.when(F.isnotnull("target"), F.col("weight"))).alias("outflow"))
-    links = lookup(moves.where(F.isnotnull("target")), outflow, ["source"], "inner").select(
-        "source", "target", (F.col("weight") / F.col("outflow")).alias("share")
+    outflow = F.sum(F.when(F.isnotnull("target"), F.col("weight"))).alias("outflow")
+    nodes = spill(moves.groupBy("source").agg(outflow).withColumn("node", F.monotonically_increasing_id()))
+    targets = nodes.select(F.col("source").alias("target"), F.col("node").alias("successor"))
+    links = lookup(lookup(moves, nodes, ["source"], "inner"), targets, ["target"], "inner").select(
+        "node", "successor", (F.col("weight") / F.col("outflow")).alias("share")
     )
     # An empty link to itself keeps an artist in the result when nothing flows to it.
-    links = spill(links.unionByName(outflow.select("source", F.col("source").alias("target"), F.lit(0.0).alias("share"))))
+    links = spill(links.unionByName(nodes.select("node", F.col("node").alias("successor"), F.lit(0.0).alias("share"))))
 
-    artists = outflow.count()
-    scores = outflow.select("source", F.lit(1 / max(artists, 1)).alias("score"))
-    for _ in range(iterations if artists else 0):
+    count = nodes.count()
+    scores = nodes.select("node", F.lit(1 / max(count, 1)).alias("score"))
+    for _ in range(iterations if count else 0):
         received = checkpoint(
-            lookup(links, broadcast_if_small(scores, artists), ["source"], "inner")
-            .groupBy(F.col("target").alias("source"))
+            lookup(links, broadcast_if_small(scores, count), ["node"], "inner")
+            .groupBy(F.col("successor").alias("node"))
             .agg(F.sum(F.col("score") * F.col("share")).alias("received"))
         )
-        common = (1 - damping * received.agg(F.sum("received")).first()[0]) / artists
-        scores = received.select("source", (common + damping * F.col("received")).alias("score"))
-    return scores.withColumnRenamed("source", "artist")
+        common = (1 - damping * received.agg(F.sum("received")).first()[0]) / count
+        scores = received.select("node", (common + damping * F.col("received")).alias("score"))
+    return nodes.join(scores, "node").select(F.col("source").alias("artist"), "score")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from playmart.maintenance import appends, daily_totals, history, rematch, repair, upserts
 from playmart.plans.dimensions import song_dimension
-from playmart.plans.star import store_songs
+from playmart.plans.star import StarWriter
 from playmart.quality.audits import distinct_events
 from playmart.schemas import SONGS, Table
 from playmart.sources.datasets import read_catalog, read_dataset, read_log
@@ -24,7 +24,7 @@ NEW_DELIVERIES_FROM = date(2021, 1, 1)
 def append_plays_by_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the plays month by month, offer the last month again, and report each batch's ids."""
     warehouse, log = Warehouse.scratch(spark), read_log(spark, data_dir)
-    store_songs(warehouse, read_catalog(spark, data_dir))
+    StarWriter(warehouse).songs(read_catalog(spark, data_dir))
     months = appends.delivery_months(log)
     appends.append_months(warehouse, log, warehouse.read(SONGS), months + months[-1:])
     return appends.month_summary(warehouse, months)

@@ -17,7 +17,8 @@ from playmart.config import DEFAULT_RULES, Rules
 from playmart.operators.joins import lookup
 from playmart.plans.admission import LoadError
 from playmart.plans.facts import FACT_COLUMNS, MATCH_KEY, match_targets, matched_plays, rejected_plays
-from playmart.plans.star import quarantine, write_numbered
+from playmart.plans.quarantine import with_quarantine
+from playmart.plans.star import write_numbered
 from playmart.schemas import MEASURE, SONGPLAYS, Field
 from playmart.storage.scratch import spilled
 from playmart.storage.warehouse import Warehouse
@@ -35,10 +36,10 @@ REMATCHABLE_PLAYS = replace(
 def store_rematchable(warehouse: Warehouse, events: DataFrame, songs: DataFrame, rules: Rules = DEFAULT_RULES) -> None:
     """Store the fact, with ``song`` and ``length`` filled on the plays that found no song."""
     table = REMATCHABLE_PLAYS.with_scale(rules.decimal_scale)
-    quarantine(warehouse, table, rejected_plays(events), rules)
     kept_key = [F.when(F.isnull("song_id"), F.col(name)).alias(name) for name in MATCH_KEY]
     facts = matched_plays(events, songs, rules).select(*FACT_COLUMNS, *kept_key)
-    write_numbered(partial(warehouse.replace, table), facts, first_id=0)
+    store = partial(write_numbered, partial(warehouse.replace, table), facts, first_id=0)
+    with_quarantine(table, rejected_plays(events), rules, warehouse.replace, store)
 
 
 def rematch(warehouse: Warehouse, new_songs: DataFrame, rules: Rules = DEFAULT_RULES) -> None:

@@ -6,6 +6,8 @@ the record behind it, so late or repeated records cannot undo newer ones.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from playmart.functions.time import to_epoch, to_timestamp
 from playmart.operators.rows import smallest_per_key
 from playmart.plans.admission import rejected
 from playmart.plans.dimensions import catalog_rows, latest_profiles, newest_profile
-from playmart.plans.star import quarantine
+from playmart.plans.quarantine import with_quarantine
 from playmart.schemas import CATALOG, PROFILE, SONGS, USERS, Table
 from playmart.storage.warehouse import Batch, Warehouse
 
@@ -49,7 +51,6 @@ def merge_songs(warehouse: Warehouse, records: DataFrame, batch: Batch | None =
     warehouse.create(table)
     if "sent_at" not in records.columns:
         records = records.withColumn("sent_at", F.lit(None).cast("timestamp_ntz"))
-    quarantine(warehouse, table, rejected(records, SONGS, CATALOG), rules, batch, append=True)
 
     stored, offered = warehouse.read(table).drop("action"), catalog_rows(records, SONGS, rules, "sent_at")
     age = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00' - sent_at")
@@ -63,5 +64,7 @@ def merge_songs(warehouse: Warehouse, records: DataFrame, batch: Batch | None =
         .when(F.col("before") == description, "unchanged")
         .otherwise("updated")
     )
-    warehouse.replace(table, winners.join(before, "id", "left").join(touched, "id", "left").withColumn("action", action), batch)
+    merged = winners.join(before, "id", "left").join(touched, "id", "left").withColumn("action", action)
+    keep, store = partial(warehouse.append, batch=batch), partial(warehouse.replace, table, merged, batch)
+    with_quarantine(table, rejected(records, SONGS, CATALOG), rules, keep, store)
     return warehouse.read(table)

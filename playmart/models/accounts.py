@@ -36,7 +36,8 @@ def account_signals(events: DataFrame) -> DataFrame:
     Redelivered plays count once. Each signal is a chain of aggregates, so a huge account is
     reduced before it reaches one task.
     """
-    rows = plays(events, "user_id", "ts").select("user_id", "session_id", "ts", *TRACK, "location").distinct()
+    track = F.when(F.isnotnull("song"), F.xxhash64(*TRACK)).alias("track")
+    rows = plays(events, "user_id", "ts").select("user_id", "session_id", "ts", track).distinct()
     slots = rows.groupBy("user_id", floor_to("ts", SLOT).alias("slot")).agg(
         F.count("*").alias("plays"), (F.min("session_id") != F.max("session_id")).alias("parallel")
     )
@@ -47,18 +48,21 @@ def account_signals(events: DataFrame) -> DataFrame:
         (F.count_if("parallel") / (F.count("*") + _PRIOR_SLOTS)).alias("parallel_share"),
         (F.sum("plays") / (F.count("*") + 1)).alias("plays_per_slot"),
     )
-    places = rows.groupBy("user_id").agg(F.count_distinct(floor_to("ts", DAY), F.nullif(fold("location"), F.lit(""))).alias("places"))
-    favourites = rows.where(F.isnotnull("song")).groupBy("user_id", *TRACK).count().groupBy("user_id").agg(F.max("count").alias("top_plays"))
+    place = F.nullif(fold("location"), F.lit(""))
+    visits = plays(events, "user_id", "ts").select("user_id", floor_to("ts", DAY).alias("day"), "location").distinct()
+    places = visits.groupBy("user_id").agg(F.count_distinct("day", place).alias("places"))
+    repeats = rows.groupBy("user_id", "track").agg(F.count("track").alias("times"))
+    favourites = repeats.groupBy("user_id").agg(F.max("times").alias("top_plays"))
 
     days = F.col("days") + _PRIOR_DAYS
     signals = (
         timing.join(places, "user_id")
-        .join(favourites, "user_id", "left")
+        .join(favourites, "user_id")
         .withColumns(
             {
                 "places_per_day": (F.col("places") + _PRIOR_DAYS) / days,
                 "hours_per_day": (F.col("hours") + _PRIOR_DAYS) / days,
-                "top_track_share": F.coalesce("top_plays", F.lit(0)) / (F.col("plays") + _PRIOR_PLAYS),
+                "top_track_share": F.col("top_plays") / (F.col("plays") + _PRIOR_PLAYS),
             }
         )
     )

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -10,11 +13,15 @@ from pyspark.sql import functions as F
 from playmart.functions.time import hour_of
 from playmart.models.training import in_fixed_order
 from playmart.plans.admission import plays
+from playmart.session import run_together
 from playmart.storage.scratch import checkpoint
 
 
-def habit_clusters(events: DataFrame, clusters: int = 4, min_plays: int = 20, seed: int = 7) -> DataFrame:
-    """Each regular listener's ``peak_hour``, and their k-means ``cluster`` by share of plays in each UTC hour."""
+def habit_clusters(events: DataFrame, clusters: int = 4, min_plays: int = 20, seeds: Sequence[int] = (1, 2, 3)) -> DataFrame:
+    """Each regular listener's ``peak_hour``, and their k-means ``cluster`` by share of plays in each UTC hour.
+
+    K-means can settle on a poor grouping, so it starts once per seed and the tightest result is kept.
+    """
     by_hour = F.expr(f"array({', '.join(f'count_if(hour = {hour})' for hour in range(24))})")
     listeners = checkpoint(
         plays(events, "user_id", "ts")
@@ -30,8 +37,10 @@ def habit_clusters(events: DataFrame, clusters: int = 4, min_plays: int = 20, se
     )
     count = listeners.count()
     if count:
-        kmeans = KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-4, predictionCol="cluster")
-        grouped = kmeans.fit(in_fixed_order(listeners, "user_id", count)).transform(listeners)
+        training = in_fixed_order(listeners, "user_id", count)
+        starts = [KMeans(k=clusters, seed=seed, maxIter=100, predictionCol="cluster") for seed in seeds]
+        models = run_together(events.sparkSession, *(partial(start.fit, training) for start in starts))
+        grouped = min(models, key=lambda model: round(model.summary.trainingCost, 6)).transform(listeners)
     else:
         grouped = listeners.withColumn("cluster", F.lit(0))
     return grouped.select("user_id", "plays", "peak_hour", "cluster")

@@ -1,9 +1,10 @@
 """Pairs of sets with a high Jaccard similarity, found through their rarest elements.
 
-Put every set in one order, rare elements first. Two sets can only be similar if their
-first common element comes early in both, so only those early elements are joined, and the
-popular ones that nearly all sets hold never bring two sets together (Xiao, Wang, Lin and
-Yu, "Efficient similarity joins for near duplicate detection", WWW 2008). No pair is missed.
+Put every set in one order, rare elements first. Two sets can only be similar if several
+common elements come early in both, so only those early elements are joined, and the
+popular ones that nearly all sets hold never bring two sets together. No pair is missed.
+See Xiao, Wang, Lin and Yu, "Efficient similarity joins for near duplicate detection",
+WWW 2008, and Wang, Li and Feng, "Can we beat the prefix filtering?", SIGMOD 2012.
 """
 
 from __future__ import annotations
@@ -21,44 +22,45 @@ from playmart.storage.scratch import spill
 _TIERS_PER_DOUBLING = 4
 _TIERS_PER_FREQUENCY = 16
 
+# The share of a pair's overlap that must show among the early elements. More widens the
+# join and leaves fewer pairs to count in full.
+_EARLY = Fraction(1, 8)
+
 
 def similar_sets(rows: DataFrame, owner: str, element: Sequence[str], threshold: Fraction, min_size: int = 1) -> DataFrame:
     """Owners ``a`` < ``b`` whose sets reach the threshold, with exact ``shared`` and ``similarity``."""
-    members = spill(rows.select(F.col(owner).alias("owner"), *element).distinct())
-    rarity = F.floor(F.log2(F.count("*")) * _TIERS_PER_DOUBLING) * _TIERS_PER_FREQUENCY
-    tiers = members.groupBy(*element).agg((rarity + F.pmod(F.xxhash64(*element), F.lit(_TIERS_PER_FREQUENCY))).alias("tier"))
-    tiered = lookup(members, tiers, element, "inner")
+    members = _tiered_members(rows.select(F.col(owner).alias("owner"), *element).distinct(), element)
+    size_a, size_b, shared = F.col("size_a"), F.col("size_b"), F.col("shared")
+    pair = ["owner_a", "owner_b", "size_a", "size_b"]
 
-    whole_set = Window.partitionBy("owner")
-    positions = (
-        tiered.groupBy("owner", "tier")
-        .count()
-        .select(
-            "owner",
-            "tier",
-            F.sum("count").over(whole_set).alias("size"),
-            F.sum("count").over(whole_set.orderBy(F.desc("tier"))).alias("rest"),
-        )
-        .where((F.col("size") >= min_size) & _at_least(F.col("rest"), threshold, F.col("size")))
-    )
-    early = spill(lookup(tiered, positions, ["owner", "tier"], "inner").drop("tier"))
+    # The overlap that two sets need, as a share of their summed sizes, and the part that may come late.
+    needed = threshold / (1 + threshold)
+    late = needed * (1 - _EARLY)
 
-    def side(name: str) -> DataFrame:
-        return early.select(*element, *(F.col(column).alias(f"{column}_{name}") for column in ("owner", "size", "rest")))
+    # ``rest`` counts a set's elements from this tier on. ``a`` is the smaller set of a pair.
+    whole_set = Window.partitionBy("owner")
+    counts = members.groupBy("owner", "tier").count()
+    tiers = counts.select(
+        "owner",
+        "tier",
+        F.sum("count").over(whole_set).alias("size"),
+        F.sum("count").over(whole_set.orderBy(F.desc("tier"))).alias("rest"),
+    ).where((F.col("size") >= min_size) & _at_least(F.col("rest"), late * (1 + threshold), F.col("size")))
+    early = spill(lookup(members, tiers, ["owner", "tier"], "inner").select("element", "owner", "size", "rest"))
+    larger = early.toDF("element", "owner_b", "size_b", "rest_b")
+    smaller = early.toDF("element", "owner_a", "size_a", "rest_a").where(_at_least(F.col("rest_a"), late, 2 * size_a))
 
-    # The overlap that two sets need, as a share of their summed sizes. ``a`` is the smaller set.
-    needed = threshold / (1 + threshold)
-    size_a, size_b = F.col("size_a"), F.col("size_b")
-    smaller = side("a").where(_at_least(F.col("rest_a"), needed, 2 * size_a))
-    can_reach = (F.struct(size_a, "owner_a") < F.struct(size_b.alias("size_a"), F.col("owner_b").alias("owner_a"))) & _at_least(
-        F.least("rest_a", "rest_b"), needed, size_a + size_b
+    in_order = (size_a < size_b) | ((size_a == size_b) & (F.col("owner_a") < F.col("owner_b")))
+    in_reach = _at_least(size_a, threshold, size_b) & _at_least(F.least("rest_a", "rest_b"), late, size_a + size_b)
+    candidates = (
+        lookup(larger, smaller, ["element"], "inner", in_order & in_reach)
+        .groupBy(*pair)
+        .agg(F.count("*").alias("shared"))
+        .where(_at_least(shared, needed - late, size_a + size_b))
     )
-    pair = ["owner_a", "owner_b", "size_a", "size_b"]
-    candidates = lookup(side("b"), smaller, element, "inner", can_reach).select(*pair).distinct()
 
-    to_check = lookup(candidates, members.withColumnRenamed("owner", "owner_a"), ["owner_a"], "inner")
-    common = lookup(to_check, members.withColumnRenamed("owner", "owner_b"), ["owner_b", *element], "left_semi")
-    shared = F.col("shared")
+    to_check = lookup(candidates.select(*pair), members.select(F.col("owner").alias("owner_a"), "element"), ["owner_a"], "inner")
+    common = lookup(to_check, members.select(F.col("owner").alias("owner_b"), "element"), ["owner_b", "element"], "left_semi")
     return (
         common.groupBy(*pair)
         .agg(F.count("*").alias("shared"))
@@ -72,6 +74,15 @@ def similar_sets(rows: DataFrame, owner: str, element: Sequence[str], threshold:
     )
 
 
+def _tiered_members(members: DataFrame, element: Sequence[str]) -> DataFrame:
+    """``owner``, a number for the ``element``, and its ``tier``: the rarer, the lower."""
+    members = spill(members)
+    rarity = F.floor(F.log2(F.count("*")) * _TIERS_PER_DOUBLING) * _TIERS_PER_FREQUENCY
+    tier = rarity + F.pmod(F.xxhash64(*element), F.lit(_TIERS_PER_FREQUENCY))
+    elements = spill(members.groupBy(*element).agg(tier.alias("_tier")).withColumn("_number", F.monotonically_increasing_id()))
+    return spill(lookup(members, elements, element, "inner").select("owner", "_number", "_tier").toDF("owner", "element", "tier"))
+
+
 def _at_least(count: Column, share: Fraction, of: Column) -> Column:
     """``count >= share * of`` in whole numbers."""
     return count * share.denominator >= of * share.numerator

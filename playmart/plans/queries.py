@@ -22,28 +22,28 @@ UNIQUE_ARTISTS = replace(ARTISTS, name="unique_artists", fields=(*ARTISTS.with_s
 def dim_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct play instant with its calendar parts."""
     warehouse = Warehouse.scratch(spark)
-    star.store_time(warehouse, read_log(spark, data_dir))
+    star.StarWriter(warehouse).time(read_log(spark, data_dir))
     return warehouse.read(TIME)
 
 
 def dim_artists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct artist description in the catalog."""
     warehouse = Warehouse.scratch(spark)
-    star.store_artists(warehouse, read_catalog(spark, data_dir))
+    star.StarWriter(warehouse).artists(read_catalog(spark, data_dir))
     return warehouse.read(ARTISTS)
 
 
 def dim_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct song description in the catalog."""
     warehouse = Warehouse.scratch(spark)
-    star.store_songs(warehouse, read_catalog(spark, data_dir))
+    star.StarWriter(warehouse).songs(read_catalog(spark, data_dir))
     return warehouse.read(SONGS)
 
 
 def dim_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The profile on each user's last event, provided that event is a play."""
     warehouse = Warehouse.scratch(spark)
-    star.store_users(warehouse, read_log(spark, data_dir))
+    star.StarWriter(warehouse).users(read_log(spark, data_dir))
     return warehouse.read(USERS)
 
 
@@ -60,7 +60,8 @@ def dim_artists_one_per_id(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each play with its time, user, session and the song and artist it matches."""
     warehouse = Warehouse.scratch(spark)
-    star.store_songplays(warehouse, read_log(spark, data_dir), dimensions.song_dimension(read_catalog(spark, data_dir)))
+    songs = dimensions.song_dimension(read_catalog(spark, data_dir))
+    star.StarWriter(warehouse).songplays(read_log(spark, data_dir), songs)
     return warehouse.read(SONGPLAYS)
 
 
@@ -73,7 +74,7 @@ def store_plays_by_artist(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the fact with each artist's plays together, and summarise it per artist."""
     warehouse = Warehouse.scratch(spark)
     songs = dimensions.song_dimension(read_catalog(spark, data_dir))
-    star.store_songplays(warehouse, read_log(spark, data_dir), songs, layout=star.by_artist())
+    star.StarWriter(warehouse).songplays(read_log(spark, data_dir), songs, layout=star.by_artist())
     return artist_summary(warehouse.read(SONGPLAYS))
 
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import replace
+from dataclasses import dataclass, field, replace
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -14,6 +14,7 @@ from playmart.operators.numbering import dense_ids, with_places
 from playmart.plans.admission import LoadError, rejected
 from playmart.plans.dimensions import artist_dimension, song_dimension, time_dimension, user_dimension
 from playmart.plans.facts import play_facts, rejected_plays
+from playmart.plans.quarantine import with_quarantine
 from playmart.quality.constraints import foreign_key_report, non_empty_report, unique_key_report
 from playmart.schemas import ARTISTS, CATALOG, SONGPLAYS, SONGS, STAR, STG_EVENTS, STG_SONGS, TIME, USERS, Table
 from playmart.session import run_together
@@ -23,62 +24,100 @@ from playmart.storage.warehouse import Batch, Warehouse
 _KEY_OF_STAGING = {STG_EVENTS.name: "user_id", STG_SONGS.name: "song_id"}
 
 
-def quarantine_name(table: Table) -> str:
-    return f"{table.name}_rejected"
+@dataclass
+class StarWriter:
+    """Writes star tables, each in one step, and lists the names it has ``written``.
 
+    With a ``build_id``, every table is stamped with it, and those that already carry it are left alone.
+    """
+
+    warehouse: Warehouse
+    rules: Rules = DEFAULT_RULES
+    build_id: str | None = None
+    written: list[str] = field(default_factory=list)
+
+    def time(self, events: DataFrame) -> None:
+        self._write(TIME, time_dimension(events, self.rules))
 
-def quarantine(
-    warehouse: Warehouse, table: Table, rows: DataFrame, rules: Rules, batch: Batch | None = None, append: bool = False
-) -> None:
-    """Keep the staged rows that a table rejects, with their ``rule``; or fail on one, if strict."""
-    if rules.strict:
-        for row in rows.select("rule").take(1):
-            raise LoadError(f"Nothing was written to {table.name}: a row's {row.rule}")
-    write = warehouse.append if append else warehouse.replace
-    write(Table.of(quarantine_name(table), dict(rows.dtypes)), rows.hint("rebalance"), batch)
+    def users(self, events: DataFrame) -> None:
+        self._write(USERS, user_dimension(events, self.rules))
 
+    def artists(self, catalog: DataFrame) -> None:
+        self._from_catalog(ARTISTS, artist_dimension(catalog, self.rules), catalog)
 
-def store_time(warehouse: Warehouse, events: DataFrame, rules: Rules = DEFAULT_RULES, **notes) -> None:
-    warehouse.replace(TIME, time_dimension(events, rules), **notes)
+    def songs(self, catalog: DataFrame) -> None:
+        self._from_catalog(SONGS, song_dimension(catalog, self.rules), catalog)
 
+    def songplays(self, events: DataFrame, songs: DataFrame, layout: Table = SONGPLAYS) -> None:
+        """Write the fact, with ids from 0 or, when appending, from the next free one."""
 
-def store_users(warehouse: Warehouse, events: DataFrame, rules: Rules = DEFAULT_RULES, **notes) -> None:
-    warehouse.replace(USERS, user_dimension(events, rules), **notes)
+        def store() -> None:
+            if not self._is_built(layout):
+                first_id = next_id(self.warehouse, layout) if self.rules.mode == "append" else 0
+                write_numbered(partial(self._write, layout), play_facts(events, songs, self.rules), first_id)
 
+        with_quarantine(layout, rejected_plays(events), self.rules, self._write, store)
 
-def store_artists(warehouse: Warehouse, catalog: DataFrame, rules: Rules = DEFAULT_RULES, **notes) -> None:
-    quarantine(warehouse, ARTISTS, rejected(catalog, ARTISTS, CATALOG), rules)
-    warehouse.replace(ARTISTS.with_scale(rules.decimal_scale), artist_dimension(catalog, rules), **notes)
+    def _from_catalog(self, table: Table, rows: DataFrame, catalog: DataFrame) -> None:
+        store = partial(self._write, table.with_scale(self.rules.decimal_scale), rows)
+        with_quarantine(table, rejected(catalog, table, CATALOG), self.rules, self._write, store)
 
+    def _is_built(self, table: Table) -> bool:
+        return self.build_id is not None and self.warehouse.state(table).notes.get("build_id") == self.build_id
 
-def store_songs(warehouse: Warehouse, catalog: DataFrame, rules: Rules = DEFAULT_RULES, **notes) -> None:
-    quarantine(warehouse, SONGS, rejected(catalog, SONGS, CATALOG), rules)
-    warehouse.replace(SONGS.with_scale(rules.decimal_scale), song_dimension(catalog, rules), **notes)
+    def _write(self, table: Table, rows: DataFrame, **notes) -> None:
+        if not self._is_built(table):
+            write = self.warehouse.append if self.rules.mode == "append" else self.warehouse.replace
+            write(table, rows, build_id=self.build_id, **notes)
+            self.written.append(table.name)
 
 
-def store_songplays(
+def build_star(
     warehouse: Warehouse,
     events: DataFrame,
-    songs: DataFrame,
+    catalog: DataFrame,
     rules: Rules = DEFAULT_RULES,
-    layout: Table = SONGPLAYS,
-    **notes,
-) -> None:
-    """Replace the fact, with ids from 0."""
-    quarantine(warehouse, SONGPLAYS, rejected_plays(events), rules)
-    write_numbered(partial(warehouse.replace, layout, **notes), play_facts(events, songs, rules), first_id=0)
+    build_id: str | None = None,
+    parallel: bool = True,
+) -> list[str]:
+    """Fill the five star tables from staged rows, check them, and return the names of those written.
+
+    Each table stays readable until its new content is complete. A build that stopped is
+    finished by calling this again with the same ``build_id``. Only the fact has to wait for
+    another table, the stored songs; the rest run side by side unless ``parallel`` is off.
+    """
+    writer = StarWriter(warehouse, rules, build_id)
+
+    def songplays() -> None:
+        writer.songplays(events, warehouse.read(SONGS))
+
+    def songs_then_songplays() -> None:
+        writer.songs(catalog)
+        songplays()
+
+    time, artists, users = partial(writer.time, events), partial(writer.artists, catalog), partial(writer.users, events)
+    if parallel:
+        run_together(warehouse.spark, songs_then_songplays, time, artists, users)
+    else:
+        for step in (time, artists, partial(writer.songs, catalog), users, songplays):
+            step()
+    check_star(warehouse, rules)
+    return [table.name for table in STAR if table.name in writer.written]
 
 
 def append_songplays(
     warehouse: Warehouse, events: DataFrame, songs: DataFrame, batch: Batch, rules: Rules = DEFAULT_RULES
 ) -> bool:
-    """Add one batch's facts under the next free ids. False if the batch is already there."""
-    if warehouse.holds(SONGPLAYS, batch):
-        return False
-    quarantine(warehouse, SONGPLAYS, rejected_plays(events), rules, batch, append=True)
-    write = partial(warehouse.append, SONGPLAYS, batch=batch)
-    write_numbered(write, play_facts(events, songs, rules), next_id(warehouse, SONGPLAYS))
-    return True
+    """Add one batch's facts under the next free ids. False if the batch was already there."""
+    is_new = not warehouse.holds(SONGPLAYS, batch)
+    append = partial(warehouse.append, batch=batch)
+
+    def store() -> None:
+        if is_new:
+            write_numbered(partial(append, SONGPLAYS), play_facts(events, songs, rules), next_id(warehouse, SONGPLAYS))
+
+    with_quarantine(SONGPLAYS, rejected_plays(events), rules, append, store)
+    return is_new
 
 
 def write_numbered(write: Callable[..., object], rows: DataFrame, first_id: int) -> None:
@@ -91,7 +130,7 @@ def write_numbered(write: Callable[..., object], rows: DataFrame, first_id: int)
 
 
 def next_id(warehouse: Warehouse, table: Table) -> int:
-    """The id after the greatest stored one. Scans the table only if no write has noted it."""
+    """The id after the greatest stored one. Scans the table only if its last write did not note it."""
     state = warehouse.state(table)
     if "next_id" in state.notes or not state.pieces:
         return state.notes.get("next_id", 0)
@@ -107,42 +146,6 @@ def by_artist(buckets: int = 16) -> Table:
     return replace(SONGPLAYS, bucket_by=("artist_id", buckets), sort_by=("artist_id", "start_time", "id"))
 
 
-def build_star(
-    warehouse: Warehouse,
-    events: DataFrame,
-    catalog: DataFrame,
-    rules: Rules = DEFAULT_RULES,
-    build_id: str | None = None,
-    parallel: bool = True,
-) -> list[str]:
-    """Fill the five star tables from staged rows, check them, and return the names written.
-
-    Each table changes in one step and stays readable until then. Tables that already carry
-    ``build_id`` are left alone, so a stopped build is finished by calling this again.
-    """
-    steps = {
-        TIME: lambda: store_time(warehouse, events, rules, build_id=build_id),
-        ARTISTS: lambda: store_artists(warehouse, catalog, rules, build_id=build_id),
-        SONGS: lambda: store_songs(warehouse, catalog, rules, build_id=build_id),
-        USERS: lambda: store_users(warehouse, events, rules, build_id=build_id),
-        SONGPLAYS: lambda: store_songplays(warehouse, events, warehouse.read(SONGS), rules, build_id=build_id),
-    }
-    due = [table for table in STAR if build_id is None or warehouse.state(table).notes.get("build_id") != build_id]
-
-    def store(*tables: Table) -> None:
-        for table in tables:
-            if table in due:
-                steps[table]()
-
-    if parallel:
-        chains = [(SONGS, SONGPLAYS), (TIME,), (ARTISTS,), (USERS,)]
-        run_together(warehouse.spark, *(partial(store, *chain) for chain in chains))
-    else:
-        store(*STAR)
-    check_star(warehouse, rules)
-    return [table.name for table in due]
-
-
 def derive_star(events: DataFrame, catalog: DataFrame, rules: Rules = DEFAULT_RULES) -> dict[str, DataFrame]:
     """What a build would store, by table name, without storing it. The fact has no ids yet."""
     songs = song_dimension(catalog, rules)

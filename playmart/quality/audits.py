@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from playmart.config import DEFAULT_RULES, Rules
 from playmart.functions.numbers import whole
-from playmart.functions.time import day_of
+from playmart.functions.time import day_of, to_timestamp
 from playmart.operators.joins import lookup
+from playmart.operators.rows import filled, latest_rows
 from playmart.plans.admission import meets_rules
-from playmart.plans.facts import MATCH_KEY, keyed_plays, match_targets
+from playmart.plans.facts import MATCH_KEY, admitted_plays, keyed_plays, match_targets
 from playmart.schemas import PLAYS, SONGPLAYS, STG_EVENTS
 
 
@@ -104,3 +105,63 @@ def unmatched_tracks(events: DataFrame, songs: DataFrame) -> DataFrame:
         .otherwise("unknown_title")
     )
     return lookup(missed, titles, ["song"]).select(*missed.columns, reason.alias("reason"))
+
+
+def ambiguous_matches(events: DataFrame, songs: DataFrame) -> DataFrame:
+    """Each played title and length that several song records fit, and the surplus facts this creates."""
+    rivals = (
+        match_targets(songs)
+        .groupBy(*MATCH_KEY)
+        .agg(
+            F.count("*").alias("records"),
+            F.count_distinct("song_id").alias("songs"),
+            F.count_distinct("artist_id").alias("artists"),
+        )
+        .where("records > 1")
+    )
+    played = admitted_plays(events).groupBy(*MATCH_KEY).agg(F.count("*").alias("plays"))
+    return played.join(rivals, list(MATCH_KEY)).select(
+        "song",
+        whole("length").alias("seconds"),
+        "records",
+        "songs",
+        "artists",
+        "plays",
+        (F.col("plays") * (F.col("records") - 1)).alias("surplus_facts"),
+    )
+
+
+def missing_listeners(events: DataFrame, users: DataFrame) -> DataFrame:
+    """Each listener who has plays in the fact but no row in ``users``, and the last page that cost them it."""
+    listeners = admitted_plays(events).groupBy("user_id").agg(F.count("*").alias("plays"))
+    missing = listeners.join(users.select(F.col("id").alias("user_id")), "user_id", "left_anti")
+    last = latest_rows(events, "user_id", "ts").groupBy("user_id").agg(
+        to_timestamp(F.max("ts")).alias("last_seen"), F.min("page").alias("last_page")
+    )
+    return missing.join(last, "user_id")
+
+
+def lost_events(events: DataFrame) -> DataFrame:
+    """Per day on which sessions began, the events that their numbering shows to be missing.
+
+    A session numbers its events from 0, so a position below its greatest that never arrived
+    was lost. Events lost from the very end leave no trace. Sessions go by id alone, because
+    the events before a login carry no user.
+    """
+    sessions = (
+        filled(events, "session_id", "ts")
+        .where(F.col("item_in_session") >= 0)
+        .groupBy("session_id")
+        .agg(
+            day_of(F.min("ts")).alias("day"),
+            F.count_distinct("item_in_session").alias("arrived"),
+            (F.max("item_in_session").cast("bigint") + 1).alias("numbered"),
+        )
+    )
+    lost = F.col("numbered") - F.col("arrived")
+    return sessions.groupBy("day").agg(
+        F.count("*").alias("sessions"),
+        F.count_if(lost > 0).alias("sessions_with_gaps"),
+        F.sum(lost).alias("lost_events"),
+        (F.sum(lost) / F.sum("numbered")).alias("loss_rate"),
+    )

@@ -2,16 +2,27 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from playmart.config import Rules
 from playmart.operators.numbering import dense_ids, with_places
-from playmart.plans.dimensions import song_dimension
+from playmart.plans.dimensions import song_dimension, user_dimension
 from playmart.plans.star import derive_star
 from playmart.quality import audits, constraints, raw_log
 from playmart.sources.datasets import read_catalog, read_dataset, read_log, read_paths
 from playmart.storage.scratch import spill
 from playmart.storage.warehouse import Warehouse
 
+MATCH_RULES = {
+    "whole_seconds": Rules(),
+    "first_song_only": Rules(match="first"),
+    "nearest_second": Rules(rounding="half_up"),
+    "full_precision": Rules(decimal_scale=5),
+}
+
 
 def check_non_empty(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each star table would get any rows."""
@@ -51,6 +62,35 @@ def unmatched_plays_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.unmatched_tracks(read_log(spark, data_dir), song_dimension(read_catalog(spark, data_dir)))
 
 
+def ambiguous_song_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The titles and lengths that fit several songs, and so multiply plays in the fact."""
+    return audits.ambiguous_matches(read_log(spark, data_dir), song_dimension(read_catalog(spark, data_dir)))
+
+
+def listeners_missing_from_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The listeners whom the user dimension leaves out because their last event is no play."""
+    log = read_log(spark, data_dir)
+    return audits.missing_listeners(log, user_dimension(log))
+
+
+def compare_match_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many plays each way of matching songs leaves unmatched or multiplies, before choosing one."""
+    log, catalog = read_log(spark, data_dir), read_catalog(spark, data_dir)
+    totals = [
+        audits.play_reconciliation(log, song_dimension(catalog, rules), rules).agg(
+            F.lit(name).alias("rule"),
+            *(F.coalesce(F.sum(count), F.lit(0)).alias(count) for count in ("unmatched", "matched_once", "matched_many", "fact_rows")),
+        )
+        for name, rules in MATCH_RULES.items()
+    ]
+    return reduce(DataFrame.unionByName, totals)
+
+
+def lost_events_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, the events that never arrived, judged by the gaps in each session's numbering."""
+    return audits.lost_events(read_log(spark, data_dir))
+
+
 def profile_listen_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, distinct values, skew and text lengths of every column of the staged log."""
     return audits.profile_columns(read_log(spark, data_dir))

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType, StringType, VariantType
 
 from playmart.config import DEFAULT_RULES, Rules
 from playmart.schemas import Table
@@ -29,15 +30,16 @@ def store_bad_lines(warehouse: Warehouse, lines: DataFrame, paths: Sequence[str]
 
 def key_drift(lines: DataFrame, paths: Sequence[str]) -> DataFrame:
     """Each top-level key and JSON type in the log, where it first appears and whether it is mapped."""
-    documents = with_document(lines.select("file_path", "line"), "line")
-    members = documents.lateralJoin(lines.sparkSession.tvf.variant_explode(F.col("document").outer()))
+    documents = with_document(lines.select("file_path", "line"), "line", MapType(StringType(), VariantType()))
+    # A plain explode would make Spark infer a filter on the document, and parse each line again for it.
+    members = documents.select("file_path", F.explode_outer("document")).where(F.isnotnull("key"))
     per_file = members.groupBy(
         F.col("key").alias("json_key"), F.schema_of_variant("value").alias("variant_type"), "file_path"
     ).agg(F.count("*").alias("lines"))
     variant_type = F.col("variant_type")
     json_type = (
         F.when(variant_type == "STRING", "string")
-        .when(variant_type == "VOID", "null")
+        .when(variant_type.isNull() | (variant_type == "VOID"), "null")
         .when(variant_type == "BOOLEAN", "boolean")
         .when(variant_type.startswith("OBJECT"), "object")
         .when(variant_type.startswith("ARRAY"), "array")

@@ -140,6 +140,10 @@ class Warehouse:
         """Add rows, matched to the table's columns by name. False if the batch was there."""
         return self._write(table, rows, lambda piece: True, batch, notes)
 
+    def append_by_position(self, table: Table, rows: DataFrame, batch: Batch | None = None) -> bool:
+        """Add rows whose columns are the table's, in order, whatever they are called."""
+        return self.append(table, rows.toDF(*table.columns), batch)
+
     def replace(self, table: Table, rows: DataFrame, batch: Batch | None = None, **notes) -> bool:
         """Make rows the table's whole content. They may be computed from the table itself."""
         return self._write(table, rows, lambda piece: False, batch, notes)

@@ -84,8 +84,7 @@ def track_users(warehouse: Warehouse, events: DataFrame, buckets: int = 8, every
     """
     bucket = f"pmod(hash(id), {buckets})"
     last_events, live_users = replace(LAST_EVENTS, part_by=bucket), replace(LIVE_USERS, part_by=bucket)
-    warehouse.create(last_events)
-    if warehouse.state(last_events).notes.get("buckets", buckets) != buckets:
+    if warehouse.exists(live_users) and warehouse.state(last_events).notes.get("buckets", buckets) != buckets:
         raise ValueError(f"{last_events.name} was not stored in {buckets} buckets")
 
     def write(rows: DataFrame, batch: Batch) -> None:
@@ -101,4 +100,4 @@ def track_users(warehouse: Warehouse, events: DataFrame, buckets: int = 8, every
     stream = filled(events, "user_id", "ts").select(
         F.col("user_id").alias("id"), *PROFILE, "ts", F.coalesce(is_play(), F.lit(False)).alias("is_play")
     )
-    return start_stream(warehouse, live_users, stream, write, every)
+    return start_stream(warehouse, live_users, stream, write, every, memory=last_events)

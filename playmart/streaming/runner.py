@@ -18,13 +18,19 @@ def start_stream(
     write: Callable[[DataFrame, Batch], object],
     every: str | None = None,
     output_mode: str = "append",
+    memory: Table | None = None,
 ) -> StreamingQuery:
     """Call ``write`` for each micro-batch, at the interval ``every`` or else until the input is drained.
 
     After a stop, Spark replays the last micro-batch under the same number. ``write`` gets
     that number as a ``Batch``, and the tables that already hold it skip it. Progress is
-    kept in the warehouse under the target's id, so dropping the target starts afresh.
+    kept in the warehouse under the target's id, so dropping the target starts afresh,
+    and then also empties the ``memory`` table in which the job keeps what it has seen.
     """
+    if memory is not None:
+        if not warehouse.exists(target):
+            warehouse.drop(memory)
+        warehouse.create(memory)
     warehouse.create(target)
     name = f"{target.name}-{warehouse.state(target).table_id}"
     return (

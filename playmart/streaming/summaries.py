@@ -131,7 +131,7 @@ def chart_trends(warehouse: Warehouse, events: DataFrame, k: int = 5, every: str
         warehouse.replace(TRENDING, kept.unionByName(ranked), refresh)
 
     stream = plays(events, "ts", *TRACK).select(floor_to("ts", TREND_SLOT).alias("slot"), *TRACK)
-    return start_stream(warehouse, TRENDING, stream, write, every)
+    return start_stream(warehouse, TRENDING, stream, write, every, memory=SLOT_PLAYS)
 
 
 def link_adverts(warehouse: Warehouse, events: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -149,7 +149,7 @@ def link_adverts(warehouse: Warehouse, events: DataFrame, every: str | None = No
         warehouse.replace_parts(ADVERT_LINKS, _links(upgrades, adverts), weeks, refresh)
 
     stream = filled(events, "user_id", "ts").where(F.col("page").isin("SubmitUpgrade", "Advert"))
-    return start_stream(warehouse, ADVERT_LINKS, stream.select(*UPGRADE_SIGNALS.columns), write, every)
+    return start_stream(warehouse, ADVERT_LINKS, stream.select(*UPGRADE_SIGNALS.columns), write, every, memory=UPGRADE_SIGNALS)
 
 
 def _links(upgrades: DataFrame, adverts: DataFrame) -> DataFrame:

@@ -162,6 +162,15 @@ def test_a_second_delivery_matches_both_ways_and_a_repeat_changes_nothing(spark,
     assert versions(warehouse) == before
 
 
+def test_appending_the_same_files_again_multiplies_the_star(tmp_path, warehouse):
+    settings = deliver(tmp_path, rules=replace(IN_MS, mode="append"))
+    for delivery in ("first", "again"):
+        etl.load_delivery(warehouse, settings, delivery)
+    counts = row_counts(warehouse)
+    assert counts == {"stg_events": 18, "stg_songs": 10, "time": 8, "artists": 8, "songs": 8, "users": 8, "songplays": 34}
+    assert sorted(row.id for row in warehouse.read(SONGPLAYS).collect()) == list(range(34))
+
+
 def test_reset_empties_everything_so_that_a_rerun_gives_the_same(spark, tmp_path, warehouse):
     settings = deliver(tmp_path, events=[*EVENTS, "not json"])
     first = bag(etl.run_etl(spark, settings))

@@ -11,7 +11,7 @@ import pytest
 from playmart import Warehouse
 from playmart.plans import etl
 from playmart.plans.staging import log_file_account
-from playmart.plans.star import store_songs
+from playmart.plans.star import StarWriter
 from playmart.schemas import SONGPLAYS, STG_EVENTS
 from playmart.sources.datasets import stream_log
 from playmart.sources.files import stream_lines
@@ -62,7 +62,7 @@ def test_log_files_are_staged_once_each_and_again_after_a_reset(spark, warehouse
 
 
 def test_the_fact_grows_with_dense_ids(spark, warehouse, replay):
-    store_songs(warehouse, catalog_of(spark, [song()]))
+    StarWriter(warehouse).songs(catalog_of(spark, [song()]))
     heard = event(song="Tin Roof", length=200.9)
     replay(loads.feed_songplays, [heard, event(user_id=None)], [heard, event(song="Other", length=200)])
     assert bag(warehouse.read(SONGPLAYS), "song_id") == {("S1",): 2, (None,): 1}
@@ -114,6 +114,13 @@ def test_late_plays_overturn_only_the_windows_they_fall_in(warehouse, replay):
     )
 
 
+def test_dropping_the_chart_rebuilds_it_without_counting_twice(spark, warehouse, replay, tmp_path):
+    replay(summaries.chart_trends, [event(ts=EDGE, artist="Oda", song="a")])
+    warehouse.drop(summaries.TRENDING)
+    summaries.chart_trends(warehouse, stream_log(spark, str(tmp_path / "landing"))).awaitTermination()
+    assert bag(warehouse.read(summaries.TRENDING), "plays") == {(1,): 4}
+
+
 def test_an_advert_that_arrives_after_its_upgrade_replaces_the_empty_link(warehouse, replay):
     upgrades = [event(page="SubmitUpgrade", ts=EDGE + 10, user_id=user) for user in (1, 1, 2)]
     adverts = [event(page="Advert", ts=EDGE + 10 - before) for before in (3600, 3600, 3601, 11)]

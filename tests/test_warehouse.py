@@ -46,9 +46,10 @@ def test_a_created_table_is_empty_typed_and_not_created_twice(spark, warehouse):
     assert ids(warehouse) == [0, 1]
 
 
-def test_columns_are_matched_by_name_and_cast(spark, warehouse):
+def test_columns_are_matched_by_name_or_position_and_cast(spark, warehouse):
     warehouse.append(NUMBERS, spark.sql("SELECT 5 AS label, true AS other, '7' AS id"))
-    assert bag(warehouse.read(NUMBERS)) == Counter([(7, "5")])
+    warehouse.append_by_position(NUMBERS, spark.sql("SELECT 5 AS label, '7' AS id"))
+    assert bag(warehouse.read(NUMBERS)) == Counter([(7, "5"), (5, "7")])
 
 
 def test_a_batch_is_written_once(spark, warehouse):
