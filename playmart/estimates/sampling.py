@@ -11,7 +11,9 @@ from playmart.plans.admission import plays
 from playmart.schemas import Table
 from playmart.storage.warehouse import Warehouse
 
-SAMPLED_LISTENERS = Table.of("sampled_listeners", {"user_id": "bigint", "stratum": "string", "weight": "double"}, sort_by=("user_id",))
+SAMPLED_LISTENERS = Table.of(
+    "sampled_listeners", {"user_id": "bigint", "stratum": "string", "weight": "double"}, sort_by=("user_id",)
+)
 SAMPLED_EVENTS = "sampled_events"
 
 
@@ -21,9 +23,9 @@ def choose_listeners(events: DataFrame, one_in: int = 10, seed: int = 20210101)
     Listeners are drawn in the order of a seeded hash of their id, which ignores both how much
     they play and the order of the rows. ``weight`` is how many listeners each one stands for.
     """
-    ever_paid = F.count_if(F.col("level") == "paid") > 0
-    listeners = plays(events, "user_id").groupBy("user_id").agg(F.when(ever_paid, "paid").otherwise("free").alias("stratum"))
-    drawn = ranked(listeners.withColumn("lot", F.xxhash64("user_id", F.lit(seed))), ["lot", "user_id"], within=["stratum"])
+    stratum = F.when(F.count_if(F.col("level") == "paid") > 0, "paid").otherwise("free")
+    listeners = plays(events, "user_id").groupBy("user_id").agg(stratum.alias("stratum"))
+    drawn = ranked(listeners, [F.xxhash64("user_id", F.lit(seed)), "user_id"], within=["stratum"])
     quotas = drawn.groupBy("stratum").agg(F.count("*").alias("size"), F.ceil(F.count("*") / one_in).alias("quota"))
     chosen = drawn.join(F.broadcast(quotas), "stratum").where("rank <= quota")
     return chosen.select("user_id", "stratum", (F.col("size") / F.col("quota")).alias("weight"))

@@ -12,7 +12,9 @@ from playmart.schemas import SESSION, TRACK, Table
 from playmart.storage.warehouse import Batch, Warehouse
 
 DAILY_AUDIENCE = Table.of(
-    "daily_audience", {"day": "date", "level": "string", "plays": "bigint", "listeners": "binary"}, sort_by=("day", "level")
+    "daily_audience",
+    {"day": "date", "level": "string", "plays": "bigint", "listeners": "binary"},
+    sort_by=("day", "level"),
 )
 
 # HyperLogLog sketches of 2**14 one-byte registers: 16 KB at most, with a standard error of 0.8%.
@@ -24,11 +26,9 @@ _MERGE_GROUPS = 256
 
 def artist_audiences(events: DataFrame) -> DataFrame:
     """Per artist, exact plays and estimated listeners. Small audiences are counted almost exactly."""
-    return (
-        plays(events, "artist", "user_id")
-        .groupBy("artist")
-        .agg(F.count("*").alias("plays"), F.hll_sketch_estimate(F.hll_sketch_agg("user_id", _REGISTER_BITS)).alias("listeners"))
-    )
+    listeners = F.hll_sketch_estimate(F.hll_sketch_agg("user_id", _REGISTER_BITS))
+    by_artist = plays(events, "artist", "user_id").groupBy("artist")
+    return by_artist.agg(F.count("*").alias("plays"), listeners.alias("listeners"))
 
 
 def add_daily_audience(warehouse: Warehouse, events: DataFrame, batch: Batch | None = None) -> None:
@@ -46,10 +46,15 @@ def add_daily_audience(warehouse: Warehouse, events: DataFrame, batch: Batch | N
 
 def audience_rollup(summaries: DataFrame) -> DataFrame:
     """Plays and estimated listeners per day, week, month and all time, from daily summaries alone."""
-    starts = {"day": F.col("day"), "week": monday_of("day"), "month": F.trunc("day", "month"), "all": F.lit(None).cast("date")}
-    periods = F.array(*(F.struct(F.lit(name).alias("period"), start.alias("period_start")) for name, start in starts.items()))
+    starts = {
+        "day": F.col("day"),
+        "week": monday_of("day"),
+        "month": F.trunc("day", "month"),
+        "all": F.lit(None).cast("date"),
+    }
+    periods = [F.struct(F.lit(name).alias("period"), start.alias("period_start")) for name, start in starts.items()]
     return (
-        summaries.select("*", F.inline(periods))
+        summaries.select("*", F.inline(F.array(*periods)))
         .groupBy("period", "period_start", "level")
         .agg(F.sum("plays").alias("plays"), F.hll_sketch_estimate(F.hll_union_agg("listeners")).alias("listeners"))
     )
@@ -63,7 +68,8 @@ def session_quantiles(events: DataFrame, accuracy: int = 2000) -> DataFrame:
     spans = filled(events, *SESSION, "ts").groupBy(*SESSION).agg(F.min("ts").alias("start"), F.max("ts").alias("end"))
     quantiles = F.percentile_approx(F.col("end") - F.col("start"), [0.5, 0.9, 0.99], accuracy)
     return spans.groupBy(week_of("start").alias("week")).agg(
-        F.count("*").alias("sessions"), *(quantiles[place].alias(name) for place, name in enumerate(("p50", "p90", "p99")))
+        F.count("*").alias("sessions"),
+        *(quantiles[place].alias(name) for place, name in enumerate(("p50", "p90", "p99"))),
     )
 
 

@@ -13,7 +13,7 @@ WEEK = 7 * DAY
 
 TICKS_PER_SECOND = {"s": 1, "ms": 1000}
 
-# 9999-12-31 23:59:59, the last second that timestamps and client drivers can hold.
+# 9999-12-31 23:59:59, the last second that SQL timestamps and Python can hold.
 LAST_SECOND = 253_402_300_799
 
 _TICK = {"s": "INTERVAL 1 SECOND", "ms": "INTERVAL '0.001' SECOND"}

@@ -21,9 +21,9 @@ def scenes(moves: DataFrame, sweeps_per_level: int = 3, min_gain: float = 0.04,
     Stops after the first level that raises modularity by less than the share ``min_gain``.
     A level that lowers it, as simultaneous moves can, is discarded.
     """
-    ends = F.array(F.struct("source", "target"), F.struct(F.col("target").alias("source"), F.col("source").alias("target")))
-    named = spill(moves.where(F.isnotnull("target"))).select(F.inline(ends), "weight")
-    membership = _strengths(named).select(F.col("node").alias("artist"), "strength", F.xxhash64("node").alias("community"))
+    one_way = spill(moves.where(F.isnotnull("target")))
+    named = one_way.unionByName(one_way.select("target", "source", "weight").toDF("source", "target", "weight"))
+    membership = _strengths(named).withColumnRenamed("node", "artist").withColumn("community", F.xxhash64("artist"))
     edges = spill(_sum_weights(named.withColumns({end: F.xxhash64(end) for end in ("source", "target")})))
     total = edges.agg(F.sum("weight")).first()[0]
 
@@ -41,7 +41,9 @@ def scenes(moves: DataFrame, sweeps_per_level: int = 3, min_gain: float = 0.04,
 
     membership = spill(membership)
     names = membership.groupBy("community").agg(F.min("artist").alias("name"))
-    return lookup(membership, names, ["community"], "inner").select("artist", "strength", F.col("name").alias("community"))
+    return lookup(membership, names, ["community"], "inner").select(
+        "artist", "strength", F.col("name").alias("community")
+    )
 
 
 def _sweep(edges: DataFrame, labels: DataFrame, total: int, turn: int) -> DataFrame:

@@ -20,11 +20,10 @@ def related_artists(events: DataFrame, k: int = 5, min_shared: int = 3) -> DataF
     """Each artist's ``k`` closest others: sessions with both, as a share of sessions with either."""
     singles, pairs = frequent_sets(plays(events, *SESSION, "artist"), SESSION, "artist", min_shared, max_size=2)
     items = F.col("items")
-    links = pairs.select(F.explode(F.array(items, F.reverse(items))).alias("items"), F.col("support").alias("shared")).select(
-        items[0].alias("artist"), items[1].alias("other_artist"), "shared"
-    )
+    both_ways = pairs.withColumn("items", F.explode(F.array(items, F.reverse(items))))
+    links = both_ways.select(items[0], items[1], "support").toDF("artist", "other_artist", "shared")
     for end in ("artist", "other_artist"):
-        links = lookup(links, singles.select(items[0].alias(end), F.col("support").alias(f"{end}_sessions")), [end], "inner")
+        links = lookup(links, singles.select(items[0], "support").toDF(end, f"{end}_sessions"), [end], "inner")
     either = F.col("artist_sessions") + F.col("other_artist_sessions") - F.col("shared")
     scored = links.withColumn("similarity", F.col("shared") / either)
     best = top_per_group(scored, ["artist"], [F.desc("similarity"), F.desc("shared"), "other_artist"], k)

@@ -23,7 +23,9 @@ def identity_clusters(catalog: DataFrame) -> DataFrame:
     links = lookup(names, hubs, ["name"], "inner").select(F.col("artist_id").alias("a"), F.col("hub").alias("b"))
 
     labels = components(links).withColumnRenamed("node", "artist_id")
-    clusters = labels.groupBy("component").agg(F.min("artist_id").alias("cluster_id"), F.count("*").alias("cluster_size"))
+    clusters = labels.groupBy("component").agg(
+        F.min("artist_id").alias("cluster_id"), F.count("*").alias("cluster_size")
+    )
     linked = lookup(labels, clusters, ["component"], "inner")
     return (
         records.select("artist_id")

@@ -37,7 +37,10 @@ def append_months(
 def month_summary(warehouse: Warehouse, months: Iterable[date]) -> DataFrame:
     """Per monthly batch with facts: their number, their id range and the earliest play."""
     nothing = warehouse.read(SONGPLAYS, parts=[]).withColumn("batch_month", F.lit(None).cast("date"))
-    batches = [warehouse.read(SONGPLAYS, source=_batch(month).source).withColumn("batch_month", F.lit(month)) for month in months]
+    batches = [
+        warehouse.read(SONGPLAYS, source=_batch(month).source).withColumn("batch_month", F.lit(month))
+        for month in months
+    ]
     return (
         reduce(DataFrame.unionByName, batches, nothing)
         .groupBy("batch_month")

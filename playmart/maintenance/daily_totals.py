@@ -45,7 +45,11 @@ def apply_delivery(warehouse: Warehouse, events: DataFrame, batch: Batch) -> lis
             warehouse.read(DAILY_LISTENING, parts={day.replace(day=1) for day in days})
             .where(F.col("day").isin(days))
             .groupBy("day")
-            .agg(F.sum("plays").alias("plays"), F.count_distinct("user_id").alias("listeners"), F.sum("seconds").alias("seconds"))
+            .agg(
+                F.sum("plays").alias("plays"),
+                F.count_distinct("user_id").alias("listeners"),
+                F.sum("seconds").alias("seconds"),
+            )
         )
         warehouse.replace_parts(DAILY_TOTALS, totals, days, refresh)
     return days

@@ -26,19 +26,41 @@ LEVEL_HISTORY = Table.of(
 def level_periods(events: DataFrame) -> DataFrame:
     """One row per run of a user's instants with the same level. At one instant the greatest level counts.
 
-    Changes are found within each user and day. A summary row per day then tells the day
-    which level it inherits, how many periods came before and when the next one starts, so
-    no task holds more of a user than one day, or one row per day.
+    Runs are found within each user and day, and the days are then linked through a summary
+    row each. So no task holds more of a user than one day, or one row per day.
     """
+    runs = _daily_runs(events)
+    periods = runs.join(_day_links(runs), ["user_id", "day"]).where(F.col("run") > F.col("continued"))
+    end = F.coalesce("next_ts", "later_change")
+    return periods.select(
+        "user_id",
+        (F.col("offset") + F.col("run")).cast("int").alias("version"),
+        "level",
+        to_timestamp("ts").alias("valid_from"),
+        to_timestamp(end).alias("valid_to"),
+        end.isNull().alias("is_current"),
+    )
+
+
+def _daily_runs(events: DataFrame) -> DataFrame:
+    """Where each run of a user's day starts, its number in the day, and when the day's next one starts."""
     instants = filled(events, "user_id", "ts", "level").groupBy("user_id", "ts").agg(F.max("level").alias("level"))
     in_day = Window.partitionBy("user_id", "day").orderBy("ts")
-    runs = (
+    return (
         instants.withColumn("day", floor_to("ts", DAY))
         .withColumn("opens", ~F.lag("level").over(in_day).eqNullSafe(F.col("level")))
         .where("opens")
         .withColumns({"run": F.row_number().over(in_day), "next_ts": F.lead("ts").over(in_day)})
     )
 
+
+def _day_links(runs: DataFrame) -> DataFrame:
+    """What each of a user's days needs to know about the others.
+
+    continued: 1 if its first run only carries on the previous day's level, else 0.
+    offset: what to add to a run's number to get its version.
+    later_change: the first change of level on a later day.
+    """
     days = runs.groupBy("user_id", "day").agg(
         F.count("*").alias("runs"),
         F.min_by("level", "ts").alias("first_level"),
@@ -46,25 +68,18 @@ def level_periods(events: DataFrame) -> DataFrame:
         F.min("ts").alias("first_ts"),
         F.min("next_ts").alias("second_ts"),
     )
-    forward = Window.partitionBy("user_id").orderBy("day")
-    backward = Window.partitionBy("user_id").orderBy(F.desc("day"))
-    inherits = F.col("inherits")
-    first_change = F.when(inherits == 1, F.col("second_ts")).otherwise(F.col("first_ts"))
-    context = days.withColumn("inherits", F.lag("last_level").over(forward).eqNullSafe(F.col("first_level")).cast("int")).select(
-        "user_id",
-        "day",
-        "inherits",
-        (F.sum(F.col("runs") - inherits).over(forward.rowsBetween(Window.unboundedPreceding, 0)) - F.col("runs")).alias("offset"),
-        F.min(first_change).over(backward.rowsBetween(Window.unboundedPreceding, -1)).alias("later_change"),
-    )
+    by_user = Window.partitionBy("user_id")
+    same_level = F.lag("last_level").over(by_user.orderBy("day")).eqNullSafe(F.col("first_level"))
+    days = days.withColumn("continued", same_level.cast("int"))
 
-    end = F.coalesce("next_ts", "later_change")
-    periods = runs.join(context, ["user_id", "day"]).where(F.col("run") > inherits)
-    return periods.select(
+    so_far = by_user.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    later = by_user.orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
+    periods_so_far = F.sum(F.col("runs") - F.col("continued")).over(so_far)
+    first_change = F.when(F.col("continued") == 1, F.col("second_ts")).otherwise(F.col("first_ts"))
+    return days.select(
         "user_id",
-        (F.col("offset") + F.col("run")).cast("int").alias("version"),
-        "level",
-        to_timestamp("ts").alias("valid_from"),
-        to_timestamp(end).alias("valid_to"),
-        end.isNull().alias("is_current"),
+        "day",
+        "continued",
+        (periods_so_far - F.col("runs")).alias("offset"),
+        F.min(first_change).over(later).alias("later_change"),
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.numbers import whole
@@ -15,14 +15,20 @@ from playmart.plans.admission import plays
 from playmart.schemas import SESSION, TRACK
 from playmart.storage.scratch import checkpoint
 
+_TIMED_TRACK = [*TRACK, "seconds"]
+
 
 def attribute_anonymous(events: DataFrame) -> DataFrame:
     """Each event without a user, given the user of its session if there is exactly one."""
-    owners = filled(events, *SESSION).groupBy("session_id").agg(F.min("user_id").alias("least"), F.max("user_id").alias("most"))
+    owners = (
+        filled(events, *SESSION)
+        .groupBy("session_id")
+        .agg(F.min("user_id").alias("least"), F.max("user_id").alias("greatest"))
+    )
     anonymous = events.where(F.isnull("user_id")).select(
         "session_id", "item_in_session", "page", to_timestamp("ts").alias("event_time")
     )
-    only_one = F.col("least") == F.col("most")
+    only_one = F.col("least") == F.col("greatest")
     return lookup(anonymous, owners, ["session_id"]).select(
         *anonymous.columns,
         F.when(only_one, F.col("least")).alias("user_id"),
@@ -37,31 +43,48 @@ def propose_songs(events: DataFrame, catalog: DataFrame, max_edits: int = 2, max
     duration, then the smallest id. Candidates share the artist, a duration cell and an
     intact title segment, so a prolific artist's tracks do not meet all of their songs.
     """
-    track = [*TRACK, "seconds"]
-    played = plays(events, *TRACK, "length").groupBy(*TRACK, whole("length").alias("seconds")).agg(F.count("*").alias("plays"))
-    exact = catalog.select(F.col("title").alias("song"), whole("duration").alias("seconds"))
-    missed = checkpoint(lookup(played, exact, ["song", "seconds"], "left_anti"))
 
-    width = 2 * max_seconds + 1
-    cells = F.sequence(F.floor((F.col("duration") - max_seconds) / width), F.floor((F.col("duration") + max_seconds) / width))
+    def cell_of(seconds: Column) -> Column:
+        return F.floor(seconds / (2 * max_seconds + 1))
+
+    missed = checkpoint(_missed_tracks(events, catalog))
+    probes = (
+        missed.drop("plays")
+        .withColumns({"heard": fold("song"), "cell": cell_of(F.col("seconds"))})
+        .withColumn("segment", F.explode(probe_keys("heard", max_edits)))
+    )
+    duration = F.col("duration")
     songs = (
-        filled(catalog, "song_id", "artist_name", "title", "duration")
-        .groupBy(F.col("artist_name").alias("artist"), fold("title").alias("title"), whole("duration").alias("duration"))
-        .agg(F.min("song_id").alias("song_id"))
-        .withColumn("cell", F.explode(cells))
+        _folded_songs(catalog)
+        .withColumn("cell", F.explode(F.sequence(cell_of(duration - max_seconds), cell_of(duration + max_seconds))))
         .withColumn("segment", F.explode(index_keys("title", max_edits)))
     )
-    probes = missed.select(*track, fold("song").alias("heard"), F.floor(F.col("seconds") / width).alias("cell")).withColumn(
-        "segment", F.explode(probe_keys("heard", max_edits))
-    )
 
-    gap = F.abs(F.col("duration") - F.col("seconds"))
+    gap = F.abs(duration - F.col("seconds"))
     best = (
-        lookup(probes, songs, ["artist", "cell", "segment"], "inner")
-        .where(gap <= max_seconds)
+        lookup(probes, songs, ["artist", "cell", "segment"], "inner", gap <= max_seconds)
         .withColumn("edits", F.levenshtein("heard", "title", max_edits))
         .where(F.col("edits") >= 0)
-        .groupBy(*track)
+        .groupBy(*_TIMED_TRACK)
         .agg(F.min(F.struct("edits", gap.alias("gap"), "song_id")).alias("best"))
     )
-    return missed.join(best, track, "left").select(*track, "plays", "best.song_id", "best.edits")
+    return missed.join(best, _TIMED_TRACK, "left").select(*_TIMED_TRACK, "plays", "best.song_id", "best.edits")
+
+
+def _missed_tracks(events: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The played tracks, with their plays, for which no record has that title and whole seconds."""
+    played = (
+        plays(events, *TRACK, "length")
+        .groupBy(*TRACK, whole("length").alias("seconds"))
+        .agg(F.count("*").alias("plays"))
+    )
+    exact = catalog.select(F.col("title").alias("song"), whole("duration").alias("seconds"))
+    return lookup(played, exact, ["song", "seconds"], "left_anti")
+
+
+def _folded_songs(catalog: DataFrame) -> DataFrame:
+    """The smallest song id for each artist name, folded title and whole duration."""
+    records = filled(catalog, "song_id", "artist_name", "title", "duration")
+    return records.groupBy(
+        F.col("artist_name").alias("artist"), fold("title").alias("title"), whole("duration").alias("duration")
+    ).agg(F.min("song_id").alias("song_id"))

@@ -20,8 +20,12 @@ from playmart.plans.quarantine import with_quarantine
 from playmart.schemas import CATALOG, PROFILE, SONGS, USERS, Table
 from playmart.storage.warehouse import Batch, Warehouse
 
-CURRENT_USERS = Table.of("current_users", {**USERS.types, "as_of": "timestamp_ntz", "action": "string"}, sort_by=("id",))
-CURRENT_SONGS = Table.of("current_songs", {**SONGS.types, "sent_at": "timestamp_ntz", "action": "string"}, sort_by=("id",))
+CURRENT_USERS = Table.of(
+    "current_users", {**USERS.types, "as_of": "timestamp_ntz", "action": "string"}, sort_by=("id",)
+)
+CURRENT_SONGS = Table.of(
+    "current_songs", {**SONGS.types, "sent_at": "timestamp_ntz", "action": "string"}, sort_by=("id",)
+)
 
 _DESCRIPTION = tuple(SONGS.columns[1:])
 
@@ -35,12 +39,18 @@ def merge_users(warehouse: Warehouse, events: DataFrame) -> DataFrame:
     stored = warehouse.read(CURRENT_USERS)
     candidates = stored.select("id", *PROFILE, to_epoch("as_of").alias("ts")).unionByName(latest_profiles(events))
     before = stored.select("id", F.struct(*PROFILE).alias("before"))
-    action = F.when(F.isnull("before"), "inserted").when(F.col("before") == F.struct(*PROFILE), "unchanged").otherwise("updated")
+    action = (
+        F.when(F.isnull("before"), "inserted")
+        .when(F.col("before") == F.struct(*PROFILE), "unchanged")
+        .otherwise("updated")
+    )
     merged = newest_profile(candidates, "ts").join(before, "id", "left")
     return warehouse.store(CURRENT_USERS, merged.withColumns({"as_of": to_timestamp("ts"), "action": action}))
 
 
-def merge_songs(warehouse: Warehouse, records: DataFrame, batch: Batch | None = None, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def merge_songs(
+    warehouse: Warehouse, records: DataFrame, batch: Batch | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Give each song its most recently sent complete record, and return the dimension.
 
     Records without ``sent_at`` count as older than all others, and ties go to the smallest

@@ -68,4 +68,6 @@ def account_signals(events: DataFrame) -> DataFrame:
     )
     score = F.greatest(*(F.col(name) / limit for name, (limit, _) in LIMITS.items()))
     reasons = F.concat_ws(",", *(F.when(F.col(name) >= limit, reason) for name, (limit, reason) in LIMITS.items()))
-    return signals.select("user_id", "plays", *LIMITS, score.alias("score"), (score >= 1).alias("flagged"), reasons.alias("reasons"))
+    return signals.select(
+        "user_id", "plays", *LIMITS, score.alias("score"), (score >= 1).alias("flagged"), reasons.alias("reasons")
+    )

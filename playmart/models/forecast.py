@@ -1,8 +1,11 @@
-"""Next week's plays, hour by hour."""
+"""Next week's plays, hour by hour.
+
+After the first aggregate there is one row per hour of the calendar, so the windows here are small.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.functions.time import DAY, HOUR, WEEK, floor_to, to_timestamp
@@ -11,44 +14,32 @@ from playmart.storage.scratch import checkpoint
 
 HOURS_PER_WEEK = WEEK // HOUR
 
+# A past hour counts for at most this many times the median of its hour of day, plus the slack.
+_BURST_FACTOR, _BURST_SLACK = 4, 10
+
 
 def hourly_forecast(events: DataFrame, origin: int, weekly_decay: float = 0.85, pooling: float = 0.25) -> DataFrame:
     """The 168 hours from the UTC midnight ``origin``: a ``forecast``, the ``actual`` plays and ``last_week``'s.
 
     An hour's forecast is its average over all earlier weeks, recent ones weighing more. To
     damp noise, it is moved by ``pooling`` towards its weekday's volume times the daily
-    curve of all days. Days without any play are taken as gaps in the log, and bursts are
-    capped at a few times the usual count of their hour of day.
-
-    After the first aggregate there is one row per hour of the calendar.
+    curve of all days.
     """
     if origin % DAY:
         raise ValueError("The origin must be the first second of a UTC day")
-    offset = F.col("offset")
-    counts = checkpoint(
-        plays(events, "ts")
-        .where(F.col("ts") < origin + WEEK)
-        .groupBy(F.floor((F.col("ts") - origin) / HOUR).alias("offset"))
-        .agg(F.count("*").alias("plays"))
-    ).withColumns({"slot": F.pmod(offset, F.lit(HOURS_PER_WEEK)), "week": F.floor(offset / HOURS_PER_WEEK)})
-
-    weekday, hour = floor_to("slot", 24).alias("weekday"), F.col("slot") % 24
-    weight = F.pow(F.lit(weekly_decay), -1 - F.col("week"))
-    usual = F.percentile_approx("plays", 0.5).over(Window.partitionBy(hour))
-    history = counts.where("offset < 0").select("slot", weekday, "week", F.least("plays", 4 * usual + 10).alias("plays"))
-    observed = history.select("weekday", "week").distinct().groupBy("weekday").agg(F.sum(weight).alias("observed"))
-    averages = (
-        history.groupBy("slot", "weekday")
-        .agg(F.sum(weight * F.col("plays")).alias("weighted"))
-        .join(observed, "weekday")
-        .select("slot", F.try_divide("weighted", "observed").alias("average"))
-    )
-    known = counts.groupBy("slot").agg(
-        *(F.sum(F.when(F.col("week") == week, F.col("plays"))).alias(name) for name, week in (("actual", 0), ("last_week", -1)))
-    )
+    counts = checkpoint(_hourly_counts(events, origin))
+
+    def plays_in(week: int) -> Column:
+        return F.sum(F.when(F.col("week") == week, F.col("plays")))
+
+    known = counts.groupBy("slot").agg(plays_in(0).alias("actual"), plays_in(-1).alias("last_week"))
+    averages = _slot_averages(counts.where(F.col("week") < 0), weekly_decay)
+    slots = events.sparkSession.range(HOURS_PER_WEEK).toDF("slot")
+    slots = slots.join(averages, "slot", "left").join(known, "slot", "left").fillna(0)
 
-    slots = events.sparkSession.range(HOURS_PER_WEEK).toDF("slot").join(averages, "slot", "left").join(known, "slot", "left").fillna(0)
-    volume, curve, total = (F.sum("average").over(Window.partitionBy(*keys)) for keys in ([floor_to("slot", 24)], [hour], []))
+    volume = F.sum("average").over(Window.partitionBy(floor_to("slot", 24)))
+    curve = F.sum("average").over(Window.partitionBy(F.col("slot") % 24))
+    total = F.sum("average").over(Window.partitionBy())
     pooled = F.coalesce(F.try_divide(volume * curve, total), F.lit(0.0))
     return slots.select(
         to_timestamp(origin + F.col("slot") * HOUR).alias("hour_start"),
@@ -56,3 +47,34 @@ def hourly_forecast(events: DataFrame, origin: int, weekly_decay: float = 0.85,
         "last_week",
         F.round((1 - pooling) * F.col("average") + pooling * pooled, 4).alias("forecast"),
     )
+
+
+def _hourly_counts(events: DataFrame, origin: int) -> DataFrame:
+    """Plays per ``week`` from the origin, negative before it, and ``slot``, the hour of that week."""
+    seconds = F.col("ts") - origin
+    slot = F.floor(F.pmod(seconds, F.lit(WEEK)) / HOUR)
+    return (
+        plays(events, "ts")
+        .where(F.col("ts") < origin + WEEK)
+        .groupBy(F.floor(seconds / WEEK).alias("week"), slot.alias("slot"))
+        .agg(F.count("*").alias("plays"))
+    )
+
+
+def _slot_averages(history: DataFrame, weekly_decay: float) -> DataFrame:
+    """Each slot's weighted ``average``, with bursts capped. A day without any play is taken as a gap in the log."""
+    usual = F.percentile_approx("plays", 0.5).over(Window.partitionBy(F.col("slot") % 24))
+    history = history.withColumns(
+        {
+            "plays": F.least("plays", _BURST_FACTOR * usual + _BURST_SLACK),
+            "weekday": floor_to("slot", 24),
+            "weight": F.pow(F.lit(weekly_decay), -1 - F.col("week")),
+        }
+    )
+    days = history.select("weekday", "week", "weight").distinct()
+    return (
+        history.groupBy("slot", "weekday")
+        .agg(F.sum(F.col("weight") * F.col("plays")).alias("weighted"))
+        .join(days.groupBy("weekday").agg(F.sum("weight").alias("observed")), "weekday")
+        .select("slot", F.try_divide("weighted", "observed").alias("average"))
+    )

@@ -17,7 +17,9 @@ from playmart.session import run_together
 from playmart.storage.scratch import checkpoint
 
 
-def habit_clusters(events: DataFrame, clusters: int = 4, min_plays: int = 20, seeds: Sequence[int] = (1, 2, 3)) -> DataFrame:
+def habit_clusters(
+    events: DataFrame, clusters: int = 4, min_plays: int = 20, seeds: Sequence[int] = (1, 2, 3)
+) -> DataFrame:
     """Each regular listener's ``peak_hour``, and their k-means ``cluster`` by share of plays in each UTC hour.
 
     K-means can settle on a poor grouping, so it starts once per seed and the tightest result is kept.

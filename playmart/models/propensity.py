@@ -22,6 +22,14 @@ from playmart.storage.scratch import checkpoint
 
 HORIZON = 28 * DAY
 
+_COUNTED_PAGES = {
+    "likes": "Like",
+    "dislikes": "Dislike",
+    "adverts": "Advert",
+    "upgrade_views": "Upgrade",
+    "upgrades": "SubmitUpgrade",
+}
+
 # Rates are damped by a few imaginary days or plays, so that a newcomer's mean little.
 _PACE = "days / (age + 7)"
 _LAPSE_FEATURES = (
@@ -55,7 +63,10 @@ def lapse_risk(events: DataFrame, cutoff: int) -> DataFrame:
     """
     scored = _backtest(events, cutoff, F.lit(True), F.col("later_plays") == 0, _LAPSE_FEATURES)
     return scored.select(
-        "user_id", F.col("plays").alias("plays_before"), F.col("outcome").alias("lapsed"), F.col("probability").alias("risk")
+        "user_id",
+        F.col("plays").alias("plays_before"),
+        F.col("outcome").alias("lapsed"),
+        F.col("probability").alias("risk"),
     )
 
 
@@ -73,7 +84,6 @@ def snapshots(events: DataFrame, cutoffs: Sequence[int]) -> DataFrame:
     if any(cutoff % DAY for cutoff in cutoffs):
         raise ValueError("A cutoff must be the first second of a UTC day")
     ts, level = F.col("ts"), F.col("level")
-    pages = {"likes": "Like", "dislikes": "Dislike", "adverts": "Advert", "upgrade_views": "Upgrade", "upgrades": "SubmitUpgrade"}
     days = (
         filled(events, "user_id", "ts")
         .where(ts < max(cutoffs) + HORIZON)
@@ -83,14 +93,14 @@ def snapshots(events: DataFrame, cutoffs: Sequence[int]) -> DataFrame:
             F.count_if(is_play() & (level == "free")).alias("free_plays"),
             F.max(F.when(is_play() & (level == "free"), ts)).alias("last_free"),
             F.max(F.when(is_play() & (level != "free"), ts)).alias("last_other"),
-            *(F.count_if(F.col("page") == page).alias(name) for name, page in pages.items()),
+            *(F.count_if(F.col("page") == page).alias(name) for name, page in _COUNTED_PAGES.items()),
         )
         .withColumn("cutoff", F.explode(F.lit(list(cutoffs))))
         .withColumn("ago", F.col("cutoff") / DAY - F.col("day"))
     )
     past, ahead = "ago > 0", f"ago <= 0 AND ago > -{HORIZON // DAY}"
     measures = {
-        **{name: f"sum(if({past}, {name}, 0))" for name in ("plays", "free_plays", *pages)},
+        **{name: f"sum(if({past}, {name}, 0))" for name in ("plays", "free_plays", *_COUNTED_PAGES)},
         **{f"days_{span}": f"count_if({past} AND ago <= {span})" for span in (7, 14, 28)},
         **{f"{name}_28": f"sum(if({past} AND ago <= 28, {name}, 0))" for name in ("plays", "upgrade_views")},
         "days": f"count_if({past})",
@@ -100,7 +110,8 @@ def snapshots(events: DataFrame, cutoffs: Sequence[int]) -> DataFrame:
         "later_plays": f"sum(if({ahead}, plays, 0))",
         "later_upgrades": f"sum(if({ahead}, upgrades, 0))",
     }
-    return days.groupBy("cutoff", "user_id").agg(*(F.expr(sql).alias(name) for name, sql in measures.items())).where("plays > 0")
+    aggregates = [F.expr(sql).alias(name) for name, sql in measures.items()]
+    return days.groupBy("cutoff", "user_id").agg(*aggregates).where("plays > 0")
 
 
 def _backtest(events: DataFrame, cutoff: int, eligible: Column, outcome: Column, features: Sequence[str]) -> DataFrame:
@@ -115,7 +126,7 @@ def _backtest(events: DataFrame, cutoff: int, eligible: Column, outcome: Column,
 
 
 def _fit(training: DataFrame) -> Column:
-    """The probability of the outcome as an expression: a logistic regression, or the base rate if one outcome never occurred."""
+    """The outcome's probability as an expression: a logistic regression or, lacking both outcomes, the base rate."""
     count, positives = training.agg(F.count("*"), F.count_if("outcome")).first()
     if positives in (0, count):
         return F.lit((positives + 1) / (count + 2))

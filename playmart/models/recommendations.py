@@ -12,7 +12,7 @@ from playmart.plans.admission import plays
 from playmart.schemas import TRACK
 from playmart.storage.scratch import spill
 
-_RANKS_PER_ROW = 1000
+_RANKS_PER_STRETCH = 1000
 
 
 def recommend(events: DataFrame, k: int = 10, loyalty: float = 0.4) -> DataFrame:
@@ -29,34 +29,47 @@ def recommend(events: DataFrame, k: int = 10, loyalty: float = 0.4) -> DataFrame
     heard = spill(plays(events, "user_id", *TRACK).groupBy("user_id", *TRACK).agg(F.count("*").alias("plays")))
     audiences = heard.groupBy(*TRACK).agg(F.count("*").alias("audience"))
     by_audience = [F.desc("audience"), *TRACK]
-    artist_audiences = heard.groupBy("artist").agg(F.count("*").alias("artist_audience"), F.count_distinct("song").alias("songs"))
-    tastes = heard.groupBy("user_id", "artist").agg(F.count("*").alias("tracks"), F.sum("plays").alias("artist_plays"))
-    users = heard.groupBy("user_id").agg(F.count("*").alias("tracks"), F.sum("plays").alias("user_plays"))
 
-    pulls = lookup(lookup(tastes, users.drop("tracks"), ["user_id"], "inner"), artist_audiences, ["artist"], "inner").select(
+    artist_lists = ranked(audiences, by_audience, within=["artist"])
+    from_artists = lookup(_ranks_to(_tastes(heard, k)), artist_lists, ["artist", "rank"], "inner")
+    everyone = heard.groupBy("user_id").agg((F.count("*") + k).alias("depth"), F.lit(0.0).alias("pull"))
+    from_catalog = lookup(_ranks_to(everyone), ranked(audiences, by_audience), ["rank"], "inner")
+
+    score = (loyalty * F.col("pull") + (1 - loyalty) / max(heard.count(), 1)) * F.col("audience")
+    offers = from_artists.unionByName(from_catalog).select("user_id", *TRACK, score.alias("score"))
+    best = top_per_group(_unheard(offers, heard), ["user_id"], [F.desc("score"), *TRACK], k)
+    return best.select("user_id", "rank", *TRACK, "score")
+
+
+def _tastes(heard: DataFrame, k: int) -> DataFrame:
+    """Per listener and artist they know: the ``depth`` to which to read the artist's list, and its ``pull``.
+
+    The pull, times a track's audience, is the chance that a loyal listener picks that track.
+    """
+    tastes = heard.groupBy("user_id", "artist").agg(F.count("*").alias("tracks"), F.sum("plays").alias("plays"))
+    listeners = heard.groupBy("user_id").agg(F.sum("plays").alias("all_plays"))
+    artists = heard.groupBy("artist").agg(F.count("*").alias("audiences"), F.count_distinct("song").alias("songs"))
+    return lookup(lookup(tastes, listeners, ["user_id"], "inner"), artists, ["artist"], "inner").select(
         "user_id",
         "artist",
         F.least(F.col("tracks") + k, "songs").alias("depth"),
-        (loyalty * F.col("artist_plays") / F.col("user_plays") / F.col("artist_audience")).alias("pull"),
-    )
-    from_artists = lookup(_ranks_to(pulls), ranked(audiences, by_audience, within=["artist"]), ["artist", "rank"], "inner")
-    everyone = users.select("user_id", (F.col("tracks") + k).alias("depth"), F.lit(0.0).alias("pull"))
-    from_catalog = lookup(_ranks_to(everyone), ranked(audiences, by_audience), ["rank"], "inner")
-
-    popularity = (1 - loyalty) / max(heard.count(), 1)
-    offers = from_artists.unionByName(from_catalog).withColumn("score", (F.col("pull") + popularity) * F.col("audience"))
-    unheard = (
-        offers.select("user_id", *TRACK, "score")
-        .unionByName(heard.select("user_id", *TRACK), allowMissingColumns=True)
-        .groupBy("user_id", *TRACK)
-        .agg(F.max("score").alias("score"), F.bool_or(F.isnull("score")).alias("heard"))
-        .where("NOT heard")
+        (F.col("plays") / F.col("all_plays") / F.col("audiences")).alias("pull"),
     )
-    return top_per_group(unheard, ["user_id"], [F.desc("score"), *TRACK], k).select("user_id", "rank", *TRACK, "score")
 
 
 def _ranks_to(rows: DataFrame) -> DataFrame:
     """One row for each ``rank`` from 1 to a row's ``depth``. A deep row is spread over tasks in stretches."""
-    stretches = rows.withColumn("first", F.explode(F.sequence(F.lit(1), "depth", F.lit(_RANKS_PER_ROW)))).repartition("user_id", "first")
-    last = F.least(F.col("first") + _RANKS_PER_ROW - 1, "depth")
+    firsts = F.sequence(F.lit(1), "depth", F.lit(_RANKS_PER_STRETCH))
+    stretches = rows.withColumn("first", F.explode(firsts)).repartition("user_id", "first")
+    last = F.least(F.col("first") + _RANKS_PER_STRETCH - 1, "depth")
     return stretches.withColumn("rank", F.explode(F.sequence("first", last))).drop("first", "depth")
+
+
+def _unheard(offers: DataFrame, heard: DataFrame) -> DataFrame:
+    """Each listener's best offer of each track that they have not played. One shuffle does both."""
+    return (
+        offers.unionByName(heard.drop("plays"), allowMissingColumns=True)
+        .groupBy("user_id", *TRACK)
+        .agg(F.max("score").alias("score"), F.bool_or(F.isnull("score")).alias("heard"))
+        .where(~F.col("heard"))
+    )

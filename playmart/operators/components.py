@@ -18,7 +18,7 @@ def components(edges: DataFrame) -> DataFrame:
     component analysis", ICDE 2020). No step gathers a node's neighbours in one place.
     """
     merges = []
-    edges = spill(edges.where("a != b").distinct())
+    edges = _distinct_links(edges)
     while not edges.isEmpty():
         ends = [F.struct(F.xxhash64(end, F.lit(len(merges))).alias("luck"), F.col(end).alias("id")) for end in "ab"]
         merge = spill(
@@ -29,9 +29,13 @@ def components(edges: DataFrame) -> DataFrame:
         merges.append(merge)
         for end in "ab":
             edges = translate(edges, end, merge)
-        edges = spill(edges.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+        edges = _distinct_links(edges)
 
     labels = edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
     for merge in reversed(merges):
         labels = translate(merge, "component", labels)
     return labels
+
+
+def _distinct_links(edges: DataFrame) -> DataFrame:
+    return spill(edges.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())

@@ -43,9 +43,11 @@ def nearest(probes: DataFrame, targets: DataFrame, key: str, value: str, payload
             "_above": F.last(target, ignorenulls=True).over(cell.orderBy(position.desc())),
         }
     ).where("_asked")
-    options = [
-        F.when(side.isNotNull(), F.struct(F.abs(side[value] - position).alias("difference"), side[payload].alias(payload)))
-        for side in (F.col("_below"), F.col("_above"))
-    ]
-    best = flanked.select(key, value, F.least(*options).alias("_best")).select(key, value, "_best.*")
+
+    def option(side: Column) -> Column:
+        difference = F.abs(side[value] - position)
+        return F.when(side.isNotNull(), F.struct(difference.alias("difference"), side[payload].alias(payload)))
+
+    nearer = F.least(option(F.col("_below")), option(F.col("_above")))
+    best = flanked.select(key, value, nearer.alias("_best")).select(key, value, "_best.*")
     return best.where(F.col("difference") <= tolerance)

@@ -26,51 +26,27 @@ _TIERS_PER_FREQUENCY = 16
 # join and leaves fewer pairs to count in full.
 _EARLY = Fraction(1, 8)
 
+# Of a pair, ``a`` is the smaller set.
+_PAIR = ["a", "b", "size_a", "size_b"]
 
-def similar_sets(rows: DataFrame, owner: str, element: Sequence[str], threshold: Fraction, min_size: int = 1) -> DataFrame:
+
+def similar_sets(
+    rows: DataFrame, owner: str, element: Sequence[str], threshold: Fraction, min_size: int = 1
+) -> DataFrame:
     """Owners ``a`` < ``b`` whose sets reach the threshold, with exact ``shared`` and ``similarity``."""
     members = _tiered_members(rows.select(F.col(owner).alias("owner"), *element).distinct(), element)
-    size_a, size_b, shared = F.col("size_a"), F.col("size_b"), F.col("shared")
-    pair = ["owner_a", "owner_b", "size_a", "size_b"]
-
-    # The overlap that two sets need, as a share of their summed sizes, and the part that may come late.
-    needed = threshold / (1 + threshold)
-    late = needed * (1 - _EARLY)
-
-    # ``rest`` counts a set's elements from this tier on. ``a`` is the smaller set of a pair.
-    whole_set = Window.partitionBy("owner")
-    counts = members.groupBy("owner", "tier").count()
-    tiers = counts.select(
-        "owner",
-        "tier",
-        F.sum("count").over(whole_set).alias("size"),
-        F.sum("count").over(whole_set.orderBy(F.desc("tier"))).alias("rest"),
-    ).where((F.col("size") >= min_size) & _at_least(F.col("rest"), late * (1 + threshold), F.col("size")))
-    early = spill(lookup(members, tiers, ["owner", "tier"], "inner").select("element", "owner", "size", "rest"))
-    larger = early.toDF("element", "owner_b", "size_b", "rest_b")
-    smaller = early.toDF("element", "owner_a", "size_a", "rest_a").where(_at_least(F.col("rest_a"), late, 2 * size_a))
-
-    in_order = (size_a < size_b) | ((size_a == size_b) & (F.col("owner_a") < F.col("owner_b")))
-    in_reach = _at_least(size_a, threshold, size_b) & _at_least(F.least("rest_a", "rest_b"), late, size_a + size_b)
-    candidates = (
-        lookup(larger, smaller, ["element"], "inner", in_order & in_reach)
-        .groupBy(*pair)
-        .agg(F.count("*").alias("shared"))
-        .where(_at_least(shared, needed - late, size_a + size_b))
-    )
+    elements = members.select("owner", "element")
+    to_check = lookup(_candidates(members, threshold, min_size), elements.toDF("a", "element"), ["a"], "inner")
+    common = lookup(to_check, elements.toDF("b", "element"), ["b", "element"], "left_semi")
 
-    to_check = lookup(candidates.select(*pair), members.select(F.col("owner").alias("owner_a"), "element"), ["owner_a"], "inner")
-    common = lookup(to_check, members.select(F.col("owner").alias("owner_b"), "element"), ["owner_b", "element"], "left_semi")
+    shared = F.col("shared")
+    union = F.col("size_a") + F.col("size_b") - shared
     return (
-        common.groupBy(*pair)
+        common.groupBy(*_PAIR)
         .agg(F.count("*").alias("shared"))
-        .where(_at_least(shared, needed, size_a + size_b))
-        .select(
-            F.least("owner_a", "owner_b").alias("a"),
-            F.greatest("owner_a", "owner_b").alias("b"),
-            "shared",
-            (shared / (size_a + size_b - shared)).alias("similarity"),
-        )
+        .where(_at_least(shared, threshold, union))
+        .select(F.least("a", "b"), F.greatest("a", "b"), shared, shared / union)
+        .toDF("a", "b", "shared", "similarity")
     )
 
 
@@ -79,8 +55,41 @@ def _tiered_members(members: DataFrame, element: Sequence[str]) -> DataFrame:
     members = spill(members)
     rarity = F.floor(F.log2(F.count("*")) * _TIERS_PER_DOUBLING) * _TIERS_PER_FREQUENCY
     tier = rarity + F.pmod(F.xxhash64(*element), F.lit(_TIERS_PER_FREQUENCY))
-    elements = spill(members.groupBy(*element).agg(tier.alias("_tier")).withColumn("_number", F.monotonically_increasing_id()))
-    return spill(lookup(members, elements, element, "inner").select("owner", "_number", "_tier").toDF("owner", "element", "tier"))
+    tiers = members.groupBy(*element).agg(tier.alias("_tier"))
+    numbered = lookup(members, spill(tiers.withColumn("_number", F.monotonically_increasing_id())), element, "inner")
+    return spill(numbered.select("owner", "_number", "_tier").toDF("owner", "element", "tier"))
+
+
+def _candidates(members: DataFrame, threshold: Fraction, min_size: int) -> DataFrame:
+    """The pairs with enough early elements in common to be similar, if all their late ones were too."""
+    # The overlap that two sets need, as a share of their summed sizes, and the part that may come late.
+    needed = threshold / (1 + threshold)
+    late = needed * (1 - _EARLY)
+    size_a, size_b = F.col("size_a"), F.col("size_b")
+
+    # A set's partners are at least ``threshold`` times its size, and the smaller set's at least as large.
+    tiers = _tier_positions(members).where(F.col("size") >= min_size)
+    tiers = tiers.where(_at_least(F.col("rest"), late * (1 + threshold), F.col("size")))
+    early = spill(lookup(members, tiers, ["owner", "tier"], "inner").select("element", "owner", "size", "rest"))
+    larger = early.toDF("element", "b", "size_b", "rest_b")
+    smaller = early.toDF("element", "a", "size_a", "rest_a").where(_at_least(F.col("rest_a"), late, 2 * size_a))
+
+    in_order = (size_a < size_b) | ((size_a == size_b) & (F.col("a") < F.col("b")))
+    early_in_both = _at_least(F.least("rest_a", "rest_b"), late, size_a + size_b)
+    return (
+        lookup(larger, smaller, ["element"], "inner", in_order & _at_least(size_a, threshold, size_b) & early_in_both)
+        .groupBy(*_PAIR)
+        .count()
+        .where(_at_least(F.col("count"), needed - late, size_a + size_b))
+        .select(*_PAIR)
+    )
+
+
+def _tier_positions(members: DataFrame) -> DataFrame:
+    """Per set and tier: the set's ``size``, and the ``rest`` of its elements from this tier on."""
+    whole_set = Window.partitionBy("owner")
+    size, rest = F.sum("count").over(whole_set), F.sum("count").over(whole_set.orderBy(F.desc("tier")))
+    return members.groupBy("owner", "tier").count().select("owner", "tier", size.alias("size"), rest.alias("rest"))
 
 
 def _at_least(count: Column, share: Fraction, of: Column) -> Column:

@@ -37,7 +37,11 @@ def rejected_plays(events: DataFrame) -> DataFrame:
 def match_targets(songs: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The song dimension under the log's column names, reduced as ``Rules.match`` asks."""
     targets = songs.select(
-        F.col("title").alias("song"), F.col("duration").alias("length"), F.col("id").alias("song_id"), "artist_id", "year"
+        F.col("title").alias("song"),
+        F.col("duration").alias("length"),
+        F.col("id").alias("song_id"),
+        "artist_id",
+        "year",
     )
     return smallest_per_key(targets, MATCH_KEY, ["song_id", "artist_id", "year"]) if rules.match == "first" else targets
 

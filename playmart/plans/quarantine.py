@@ -17,7 +17,11 @@ def quarantine_name(table: Table) -> str:
 
 
 def with_quarantine(
-    table: Table, rejects: DataFrame, rules: Rules, keep: Callable[[Table, DataFrame], object], store: Callable[[], object]
+    table: Table,
+    rejects: DataFrame,
+    rules: Rules,
+    keep: Callable[[Table, DataFrame], object],
+    store: Callable[[], object],
 ) -> None:
     """Run ``store`` while ``keep`` writes the rejected rows, each with its ``rule``, to the table's quarantine.
 

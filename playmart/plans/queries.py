@@ -16,7 +16,9 @@ from playmart.sources.datasets import read_catalog, read_log
 from playmart.storage.warehouse import Warehouse
 
 UNIQUE_USERS = replace(USERS, name="unique_users", sort_by=("id",))
-UNIQUE_ARTISTS = replace(ARTISTS, name="unique_artists", fields=(*ARTISTS.with_scale(5).fields, Field("variants", "bigint")))
+UNIQUE_ARTISTS = replace(
+    ARTISTS, name="unique_artists", fields=(*ARTISTS.with_scale(5).fields, Field("variants", "bigint"))
+)
 
 
 def dim_time(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +14,7 @@ from playmart.functions.time import day_of, to_timestamp
 from playmart.operators.joins import lookup
 from playmart.operators.rows import filled, latest_rows
 from playmart.plans.admission import meets_rules
+from playmart.plans.dimensions import song_dimension
 from playmart.plans.facts import MATCH_KEY, admitted_plays, keyed_plays, match_targets
 from playmart.schemas import PLAYS, SONGPLAYS, STG_EVENTS
 
@@ -90,6 +94,17 @@ def play_reconciliation(events: DataFrame, songs: DataFrame, rules: Rules = DEFA
     )
 
 
+def match_outcomes(events: DataFrame, catalog: DataFrame, alternatives: Mapping[str, Rules]) -> DataFrame:
+    """The reconciliation's totals under each named ``rule``."""
+    counts = ("unmatched", "matched_once", "matched_many", "fact_rows")
+    sums = [F.coalesce(F.sum(count), F.lit(0)).alias(count) for count in counts]
+    totals = [
+        play_reconciliation(events, song_dimension(catalog, rules), rules).agg(F.lit(name).alias("rule"), *sums)
+        for name, rules in alternatives.items()
+    ]
+    return reduce(DataFrame.unionByName, totals)
+
+
 def unmatched_tracks(events: DataFrame, songs: DataFrame) -> DataFrame:
     """Each played title and whole-second length that no song fits, and the likely reason."""
     targets = match_targets(songs)

@@ -2,10 +2,7 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from playmart.config import Rules
 from playmart.operators.numbering import dense_ids, with_places
@@ -75,15 +72,7 @@ def listeners_missing_from_users(spark: SparkSession, data_dir: str) -> DataFram
 
 def compare_match_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many plays each way of matching songs leaves unmatched or multiplies, before choosing one."""
-    log, catalog = read_log(spark, data_dir), read_catalog(spark, data_dir)
-    totals = [
-        audits.play_reconciliation(log, song_dimension(catalog, rules), rules).agg(
-            F.lit(name).alias("rule"),
-            *(F.coalesce(F.sum(count), F.lit(0)).alias(count) for count in ("unmatched", "matched_once", "matched_many", "fact_rows")),
-        )
-        for name, rules in MATCH_RULES.items()
-    ]
-    return reduce(DataFrame.unionByName, totals)
+    return audits.match_outcomes(read_log(spark, data_dir), read_catalog(spark, data_dir), MATCH_RULES)
 
 
 def lost_events_by_day(spark: SparkSession, data_dir: str) -> DataFrame:

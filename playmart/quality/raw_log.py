@@ -21,7 +21,9 @@ BAD_LINES = Table.of(
 )
 
 
-def store_bad_lines(warehouse: Warehouse, lines: DataFrame, paths: Sequence[str], rules: Rules = DEFAULT_RULES) -> DataFrame:
+def store_bad_lines(
+    warehouse: Warehouse, lines: DataFrame, paths: Sequence[str], rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Store and return each line that a load would reject, with its position, fault and text."""
     verdicts = check_log_lines(lines, paths, rules).select("file_path", "line_no", "outcome", "column_name", "record")
     with spilled(verdicts) as checked:

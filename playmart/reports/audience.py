@@ -1,22 +1,15 @@
-"""Who listens, and how long they stay.
-
-Windows over a user run on at most one row per calendar day, however busy the account.
-"""
+"""Who listens."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.numbers import total_seconds
-from playmart.functions.time import day_of, last_tick, to_timestamp, week_of
+from playmart.functions.time import day_of, last_tick, to_timestamp
 from playmart.operators.joins import lookup
-from playmart.operators.numbering import ranked
 from playmart.operators.rows import filled, latest_rows
 from playmart.plans.admission import plays
-from playmart.storage.scratch import checkpoint
 
 
 def user_genders(users: DataFrame) -> DataFrame:
@@ -84,110 +77,3 @@ def profiles(events: DataFrame) -> DataFrame:
         .fillna(0, "artists")
         .select("user_id", *counts, "top_artist", "first_play", "last_play", "registered_at")
     )
-
-
-def active_days(events: DataFrame) -> DataFrame:
-    """The distinct (``user_id``, ``day``) with a play."""
-    return plays(events, "user_id", "ts").select("user_id", day_of("ts").alias("day")).distinct()
-
-
-def rolling_active(events: DataFrame, spans: Sequence[int] = (1, 7, 28)) -> DataFrame:
-    """Per calendar day, the exact listeners of the last 1, 7 and 28 days, and the new ones.
-
-    A play keeps its user active until the span runs out or they play again. That is a +1
-    and a -1 on the calendar, and a running sum over the days gives the counts; no row is
-    copied to each of its 28 days.
-    """
-    by_user = Window.partitionBy("user_id").orderBy("day")
-    visits = active_days(events).select(
-        "day", F.lead("day").over(by_user).alias("next_day"), F.lag("day").over(by_user).isNull().alias("is_first")
-    )
-    names = {span: f"active_{span}d" for span in spans}
-    steps = [F.struct("day", F.lit(0).alias("ends"), F.col("is_first").cast("int").alias("new"))]
-    steps += [F.struct(F.least(F.date_add("day", span), "next_day"), F.lit(span), F.lit(0)) for span in spans]
-    steps = [step.cast("struct<day date, ends int, new int>") for step in steps]
-    ends = F.col("ends")
-    changes = (
-        visits.select(F.inline(F.array(*steps)))
-        .groupBy("day")
-        .agg(
-            F.count_if(ends == 0).alias("visits"),
-            F.sum("new").alias("new_listeners"),
-            *((F.count_if(ends == 0) - F.count_if(ends == span)).alias(name) for span, name in names.items()),
-        )
-    )
-
-    # From here on there is one row per calendar day.
-    in_order = Window.orderBy("day")
-    levels = changes.select(
-        F.col("day").alias("changed"),
-        "new_listeners",
-        *(F.sum(name).over(in_order).alias(name) for name in names.values()),
-        F.least(
-            F.date_sub(F.lead("day").over(in_order), 1),
-            F.max(F.when(F.col("visits") > 0, F.col("day"))).over(Window.partitionBy()),
-        ).alias("until"),
-    )
-    days = levels.where("changed <= until").withColumn("day", F.explode(F.sequence("changed", "until")))
-    new = F.when(F.col("day") == F.col("changed"), F.col("new_listeners")).otherwise(0)
-    return days.select("day", *names.values(), new.alias("new_listeners"))
-
-
-def retention(events: DataFrame) -> DataFrame:
-    """Per weekly cohort of first plays, the share that plays in each later week."""
-    weeks = plays(events, "user_id", "ts").select("user_id", week_of("ts").alias("week")).distinct()
-    active = checkpoint(
-        weeks.withColumn("cohort_week", F.min("week").over(Window.partitionBy("user_id")))
-        .groupBy("cohort_week", (F.datediff("week", "cohort_week") / 7).cast("int").alias("week_no"))
-        .agg(F.count("*").alias("active"))
-    )
-    last_week = active.agg(F.max(F.date_add("cohort_week", 7 * F.col("week_no")))).scalar()
-    grid = (
-        active.where("week_no = 0")
-        .select("cohort_week", F.col("active").alias("cohort_size"), last_week.alias("last_week"))
-        .withColumn("week_no", F.explode(F.sequence(F.lit(0), (F.datediff("last_week", "cohort_week") / 7).cast("int"))))
-    )
-    return (
-        grid.join(active, ["cohort_week", "week_no"], "left")
-        .fillna(0, "active")
-        .select("cohort_week", "week_no", "cohort_size", "active", (F.col("active") / F.col("cohort_size")).alias("retention"))
-    )
-
-
-def streaks(events: DataFrame) -> DataFrame:
-    """Per listener: their runs of consecutive days with a play, the longest, and the longest break."""
-    by_user = Window.partitionBy("user_id").orderBy("day")
-    days = active_days(events).withColumns(
-        {
-            "streak": F.date_sub("day", F.row_number().over(by_user)),
-            "days_off": F.coalesce(F.datediff("day", F.lag("day").over(by_user)) - 1, F.lit(0)),
-        }
-    )
-    runs = days.groupBy("user_id", "streak").agg(
-        F.min("day").alias("start"), F.count("*").cast("int").alias("days"), F.max("days_off").alias("days_off")
-    )
-    return runs.groupBy("user_id").agg(
-        F.count("*").cast("int").alias("streaks"),
-        F.max("days").alias("longest_days"),
-        F.min_by("start", F.struct(-F.col("days"), "start")).alias("longest_start"),
-        F.max("days_off").alias("longest_break"),
-    )
-
-
-def funnel(events: DataFrame) -> DataFrame:
-    """Per week of a first free play: who then saw the upgrade page, who then paid, and how fast."""
-    known = filled(events, "user_id", "ts")
-    steps = plays(known).where(F.col("level") == "free").groupBy("user_id").agg(F.min("ts").alias("t1"))
-    for page, earlier, step in (("Upgrade", "t1", "t2"), ("SubmitUpgrade", "t2", "t3")):
-        visits = known.where(F.col("page") == page).select("user_id", "ts")
-        later = lookup(visits, steps, ["user_id"], "inner").where(F.col("ts") >= F.col(earlier))
-        steps = checkpoint(steps.join(later.groupBy("user_id").agg(F.min("ts").alias(step)), "user_id", "left"))
-
-    users = steps.withColumns({"week": week_of("t1"), "seconds": F.col("t3") - F.col("t1")})
-    weeks = users.groupBy("week").agg(
-        F.count("*").alias("free_listeners"), F.count("t2").alias("viewed"), F.count("t3").alias("upgraded")
-    )
-    # An exact median by rank, since the built-in one gathers a week's values in one task.
-    waits = ranked(filled(users, "seconds").select("week", "seconds", "user_id"), ["seconds", "user_id"], within=["week"])
-    middle = lookup(waits, weeks, ["week"], "inner").where(F.abs(2 * F.col("rank") - F.col("upgraded") - 1) <= 1)
-    return weeks.join(middle.groupBy("week").agg(F.avg("seconds").alias("median_seconds")), "week", "left")

@@ -14,7 +14,12 @@ from playmart.operators.rows import filled
 def long_tail(song_plays: DataFrame, songs: DataFrame) -> DataFrame:
     """Every song, played or not, ranked by plays, with the running share of all plays."""
     unplayed = songs.select(F.col("id").alias("song_id"), F.lit(0).cast("bigint").alias("plays"))
-    counts = song_plays.select("song_id", "plays").unionByName(unplayed).groupBy("song_id").agg(F.sum("plays").alias("plays"))
+    counts = (
+        song_plays.select("song_id", "plays")
+        .unionByName(unplayed)
+        .groupBy("song_id")
+        .agg(F.sum("plays").alias("plays"))
+    )
     ranks = ranked(counts, [F.desc("plays"), "song_id"], running={"cumulative_plays": "plays"})
     all_plays = ranks.agg(F.sum("plays")).scalar()
     return ranks.withColumn("cumulative_share", F.try_divide("cumulative_plays", all_plays))

@@ -29,12 +29,15 @@ WIDE_PLAYS = Table.of(
 )
 
 
-def wide_plays(events: DataFrame, songs: DataFrame, artists: DataFrame, users: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def wide_plays(
+    events: DataFrame, songs: DataFrame, artists: DataFrame, users: DataFrame, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Exactly one row per fact, with its song, artist, listener and time spelled out.
 
     Artist names are put on the songs first, so the plays go through two joins instead of four.
     """
     names = artists.groupBy(F.col("id").alias("artist_id")).agg(F.min("name").alias("artist_name"))
     described = lookup(match_targets(songs, rules).withColumn("title", F.col("song")), names, ["artist_id"])
-    facts = lookup(lookup(admitted_plays(events, rules).drop("gender"), described, MATCH_KEY), user_genders(users), ["user_id"])
+    facts = lookup(admitted_plays(events, rules).drop("gender"), described, MATCH_KEY)
+    facts = lookup(facts, user_genders(users), ["user_id"])
     return facts.withColumns(calendar_parts("start_time")).select(*WIDE_PLAYS.columns)

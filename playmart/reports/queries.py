@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playmart.plans.dimensions import artist_dimension, song_dimension, user_dimension
 from playmart.plans.facts import counted_matches, play_facts
-from playmart.reports import audience, catalog, charts, exports, sessions, traffic
+from playmart.reports import audience, catalog, charts, exports, retention, sessions, traffic
 from playmart.sources.datasets import read_catalog, read_log
 from playmart.storage.warehouse import Warehouse
 
@@ -73,22 +73,22 @@ def listener_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rolling_active_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily, 7-day and 28-day active listeners for every calendar day."""
-    return audience.rolling_active(read_log(spark, data_dir))
+    return retention.rolling_active(read_log(spark, data_dir))
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many listeners come back in each week after their first play."""
-    return audience.retention(read_log(spark, data_dir))
+    return retention.cohorts(read_log(spark, data_dir))
 
 
 def listening_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listener's longest run of days with a play, and their longest break."""
-    return audience.streaks(read_log(spark, data_dir))
+    return retention.streaks(read_log(spark, data_dir))
 
 
 def upgrade_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many free listeners reach the upgrade page and a subscription, and how fast."""
-    return audience.funnel(read_log(spark, data_dir))
+    return retention.funnel(read_log(spark, data_dir))
 
 
 def plays_by_device(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -75,5 +75,10 @@ def hourly_peaks(events: DataFrame) -> DataFrame:
             F.min_by("second", F.struct(-F.col("running"), "second")).alias("peak_second"),
             F.sum(F.col("step") * (hour + HOUR - F.col("second"))).alias("play_seconds"),
         )
-        .select(to_timestamp("hour").alias("hour_start"), "peak", to_timestamp("peak_second").alias("peak_at"), "play_seconds")
+        .select(
+            to_timestamp("hour").alias("hour_start"),
+            "peak",
+            to_timestamp("peak_second").alias("peak_at"),
+            "play_seconds",
+        )
     )

@@ -115,7 +115,8 @@ class Warehouse:
         folders = [
             self._folder(piece)
             for piece in commit.pieces
-            if (wanted is None or piece.part in wanted) and source in (None, piece.source) and piece.version > after_version
+            if wanted is None or piece.part in wanted
+            if source in (None, piece.source) and piece.version > after_version
         ]
         if not folders:
             return self.spark.sql(_empty_select(commit.types))
@@ -148,7 +149,9 @@ class Warehouse:
         """Make rows the table's whole content. They may be computed from the table itself."""
         return self._write(table, rows, lambda piece: False, batch, notes)
 
-    def replace_parts(self, table: Table, rows: DataFrame, parts: Iterable, batch: Batch | None = None, **notes) -> bool:
+    def replace_parts(
+        self, table: Table, rows: DataFrame, parts: Iterable, batch: Batch | None = None, **notes
+    ) -> bool:
         """Remove the given parts and add rows in one step, leaving all other files alone."""
         removed = set(map(str, parts))
         return self._write(table, rows, lambda piece: piece.part not in removed, batch, notes)

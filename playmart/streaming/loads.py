@@ -28,7 +28,13 @@ from playmart.streaming.runner import start_stream
 
 DISTINCT_PLAYS = Table.of(
     "distinct_plays",
-    {"user_id": "bigint", "session_id": "bigint", "item_in_session": "int", "start_time": "timestamp_ntz", "song": "string"},
+    {
+        "user_id": "bigint",
+        "session_id": "bigint",
+        "item_in_session": "int",
+        "start_time": "timestamp_ntz",
+        "song": "string",
+    },
     sort_by=("start_time", "user_id", "session_id", "item_in_session", "song"),
     part_by=week_number("start_time"),
 )
@@ -51,7 +57,9 @@ def ingest_log(
     return start_stream(warehouse, STG_EVENTS.with_scale(rules.decimal_scale), lines, write, every)
 
 
-def feed_songplays(warehouse: Warehouse, events: DataFrame, rules: Rules = DEFAULT_RULES, every: str | None = None) -> StreamingQuery:
+def feed_songplays(
+    warehouse: Warehouse, events: DataFrame, rules: Rules = DEFAULT_RULES, every: str | None = None
+) -> StreamingQuery:
     """Match arriving plays against the stored songs and append them to the fact, continuing its ids."""
 
     def write(rows: DataFrame, batch: Batch) -> None:

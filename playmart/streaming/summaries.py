@@ -75,7 +75,8 @@ def total_hours(warehouse: Warehouse, events: DataFrame, every: str | None = Non
             weeks = calendar_values(changed, F.expr(HOURLY_PLAYS.part_by))
             stored = warehouse.read(HOURLY_PLAYS, parts=weeks)
             same = [stored[key].eqNullSafe(changed[key]) for key in ("hour_start", "level")]
-            warehouse.replace_parts(HOURLY_PLAYS, stored.join(changed, same, "left_anti").unionByName(changed), weeks, batch)
+            current = stored.join(changed, same, "left_anti").unionByName(changed)
+            warehouse.replace_parts(HOURLY_PLAYS, current, weeks, batch)
 
     return start_stream(warehouse, HOURLY_PLAYS, totals, write, every, output_mode="update")
 
@@ -126,9 +127,9 @@ def chart_trends(warehouse: Warehouse, events: DataFrame, k: int = 5, every: str
             .groupBy("start", *TRACK)
             .agg(F.sum("plays").alias("plays"))
         )
-        ranked = top_per_group(counts, ["start"], [F.desc("plays"), *TRACK], k).withColumn("window_start", to_timestamp("start"))
+        best = top_per_group(counts, ["start"], [F.desc("plays"), *TRACK], k)
         kept = warehouse.read(TRENDING).withColumn("start", to_epoch("window_start")).where(~_among("start", starts))
-        warehouse.replace(TRENDING, kept.unionByName(ranked), refresh)
+        warehouse.replace(TRENDING, kept.unionByName(best.withColumn("window_start", to_timestamp("start"))), refresh)
 
     stream = plays(events, "ts", *TRACK).select(floor_to("ts", TREND_SLOT).alias("slot"), *TRACK)
     return start_stream(warehouse, TRENDING, stream, write, every, memory=SLOT_PLAYS)
@@ -148,8 +149,9 @@ def link_adverts(warehouse: Warehouse, events: DataFrame, every: str | None = No
         adverts = warehouse.read(UPGRADE_SIGNALS, parts={week - back for week in weeks for back in (0, 1)})
         warehouse.replace_parts(ADVERT_LINKS, _links(upgrades, adverts), weeks, refresh)
 
-    stream = filled(events, "user_id", "ts").where(F.col("page").isin("SubmitUpgrade", "Advert"))
-    return start_stream(warehouse, ADVERT_LINKS, stream.select(*UPGRADE_SIGNALS.columns), write, every, memory=UPGRADE_SIGNALS)
+    signals = filled(events, "user_id", "ts").where(F.col("page").isin("SubmitUpgrade", "Advert"))
+    stream = signals.select(*UPGRADE_SIGNALS.columns)
+    return start_stream(warehouse, ADVERT_LINKS, stream, write, every, memory=UPGRADE_SIGNALS)
 
 
 def _links(upgrades: DataFrame, adverts: DataFrame) -> DataFrame:

@@ -46,13 +46,27 @@ def at(ts):
 
 def event(**values):
     """A logged-in play, unless told otherwise."""
-    usual = {"page": "NextSong", "user_id": 1, "session_id": 1, "ts": 1000, "level": "free", "file_day": date(2021, 1, 1)}
+    usual = {
+        "page": "NextSong",
+        "user_id": 1,
+        "session_id": 1,
+        "ts": 1000,
+        "level": "free",
+        "file_day": date(2021, 1, 1),
+    }
     return {**usual, **values}
 
 
 def song(**values):
     """A complete catalog record, unless told otherwise."""
-    usual = {"song_id": "S1", "title": "Tin Roof", "artist_id": "A1", "artist_name": "Oda", "year": 2001, "duration": 200}
+    usual = {
+        "song_id": "S1",
+        "title": "Tin Roof",
+        "artist_id": "A1",
+        "artist_name": "Oda",
+        "year": 2001,
+        "duration": 200,
+    }
     return {**usual, **values}
 
 
@@ -76,7 +90,9 @@ def frame(spark, rows, schema):
     struct = spark.createDataFrame([], schema).schema
     if not rows:
         return spark.createDataFrame([], struct)
-    return spark.createDataFrame(pa.table({field.name: list(column) for field, column in zip(struct, zip(*rows))}), struct)
+    return spark.createDataFrame(
+        pa.table({field.name: list(column) for field, column in zip(struct, zip(*rows))}), struct
+    )
 
 
 def bag(rows, *columns):
@@ -137,7 +153,14 @@ def awkward_datasets(seed, events=2500):
     artists = ["Oda", "oda ", "Kite Club", "Noé", "NOÉ", "Vale", "🎵", "～", ""]
     lengths = [0.4, 1, 60, 60.99999, 61, 62.5, 180.5, 182.5, 183, 200.1, 4000, -3.5]
     places = ["Arlo, XA", " ARLO, XA ", "Ému, XB", "ÉMU, XB", "", "  ", "é" * 255, "é" * 256]
-    anchors = ["2020-11-29T23:30", "2020-12-27T23:59", "2020-12-31T23:00", "2021-01-01T23:59", "2021-01-03T23:30", "2021-02-20T05:59"]
+    anchors = [
+        "2020-11-29T23:30",
+        "2020-12-27T23:59",
+        "2020-12-31T23:00",
+        "2021-01-01T23:59",
+        "2021-01-03T23:30",
+        "2021-02-20T05:59",
+    ]
 
     def record():
         return {
@@ -155,7 +178,9 @@ def awkward_datasets(seed, events=2500):
 
     def logged():
         hot = rng.random() < 1 / 3
-        ts = epoch(rng.choice(anchors)) + rng.choice([0, 0, 1, 29, 30, 31, 1800, 1801, 3599, 3600, 3601, 9000, rng.randrange(200_000)])
+        ts = epoch(rng.choice(anchors)) + rng.choice(
+            [0, 0, 1, 29, 30, 31, 1800, 1801, 3599, 3600, 3601, 9000, rng.randrange(200_000)]
+        )
         return {
             "artist": pick(*artists),
             "auth": pick("Logged In"),
@@ -167,7 +192,9 @@ def awkward_datasets(seed, events=2500):
             "level": pick("free", "free", "paid", "Paid"),
             "location": pick(*places),
             "method": "PUT",
-            "page": pick(*["NextSong"] * 14, "nextsong", "Like", "Dislike", "Advert", "Upgrade", "SubmitUpgrade", "Error"),
+            "page": pick(
+                *["NextSong"] * 14, "nextsong", "Like", "Dislike", "Advert", "Upgrade", "SubmitUpgrade", "Error"
+            ),
             "registration": pick(-1, 0, 1540000000123, 253402300799999, 253402300800000),
             "session_id": 7 if hot else pick(1, 2, 3, 2**35, rng.randrange(100, 400)),
             "song": pick(*titles),
@@ -179,27 +206,45 @@ def awkward_datasets(seed, events=2500):
         }
 
     log = [logged() for _ in range(events)]
-    log += [{**row, "file_day": row["file_day"] + timedelta(days=rng.choice([0, 3]))} for row in rng.choices(log, k=events // 8)]
+    log += [
+        {**row, "file_day": row["file_day"] + timedelta(days=rng.choice([0, 3]))}
+        for row in rng.choices(log, k=events // 8)
+    ]
     catalog = [record() for _ in range(90)]
     catalog += [{**record(), "artist_name": rng.choice(artists)} for _ in range(30)] + rng.choices(catalog, k=10)
     updates = [{**record(), "sent_at": datetime(2021, 2, rng.choice([1, 2]))} for _ in range(40)]
     updates += [{**row, "sent_at": datetime(2021, 2, 3)} for row in rng.choices(catalog, k=15)]
-    updates += [{**record(), "song_id": f"N{n}", "title": rng.choice(titles), "sent_at": datetime(2021, 2, 1)} for n in range(12)]
+    updates += [
+        {**record(), "song_id": f"N{n}", "title": rng.choice(titles), "sent_at": datetime(2021, 2, 1)}
+        for n in range(12)
+    ]
 
     # Deliberately damaged records, made up for the tests.
-    damage = [{}] * 12 + [{"userId": ""}, {"ts": "soon"}, {"ts": 1612156418000}, {"status": 2**31}, {"gender": "FF"}, {"extra": {"a": [1]}}]
-    lines = [json.dumps({**{camel(key): row[key] for key in STG_EVENTS.columns}, **rng.choice(damage)}) for row in log[:300]]
+    damage = [{}] * 12 + [
+        {"userId": ""},
+        {"ts": "soon"},
+        {"ts": 1612156418000},
+        {"status": 2**31},
+        {"gender": "FF"},
+        {"extra": {"a": [1]}},
+    ]
+    lines = [
+        json.dumps({**{camel(key): row[key] for key in STG_EVENTS.columns}, **rng.choice(damage)}) for row in log[:300]
+    ]
     lines += ["", " \t", "null", "[]", '{"artist": "cut of', '{"a": 1} {"a": 2}', '{"userid": "7", "flag": true}']
     rng.shuffle(lines)
     damage = [{}] * 8 + [{"year": "unknown"}, {"duration": ""}, {"duration": "181.9"}, {"title": "x" * 1025}]
-    bodies = [json.dumps({**row, **rng.choice(damage)}, indent=rng.choice([None, 2])) for row in catalog[:60]] + ["", " ", "{", "7"]
+    bodies = [
+        json.dumps({**row, **rng.choice(damage)}, indent=rng.choice([None, 2])) for row in catalog[:60]
+    ] + ["", " ", "{", "7"]
     folders = ["logs/a/", "logs/a b/é+%41/", "_hidden/", ""]
     return {
         "listen_log": log,
         "song_catalog": catalog,
         "catalog_updates": updates,
         "log_lines": [
-            {"file_path": f"{folders[n % 4]}{n % 8}.json", "line_no": n // 8 + 1, "line": line} for n, line in enumerate(lines)
+            {"file_path": f"{folders[n % 4]}{n % 8}.json", "line_no": n // 8 + 1, "line": line}
+            for n, line in enumerate(lines)
         ],
         "song_files": [{"file_path": f"{folders[n % 4]}{n}.json", "body": body} for n, body in enumerate(bodies)],
     }

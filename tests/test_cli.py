@@ -11,22 +11,33 @@ import pytest
 from playmart.cli import STAR_REPORTS, main
 from tests.support import PATHS, song, write_files
 
-PLAY = json.dumps({"page": "NextSong", "userId": "7", "sessionId": 1, "ts": 1609459200, "song": "Tin Roof", "length": 200.4})
+PLAY = json.dumps(
+    {"page": "NextSong", "userId": "7", "sessionId": 1, "ts": 1609459200, "song": "Tin Roof", "length": 200.4}
+)
 
 
 def settings_in(folder, songs=True):
-    locations = {"warehouse": "warehouse", "log_folder": "log", "path_list": "paths.json", **({"song_folder": "songs"} if songs else {})}
+    locations = {
+        "warehouse": "warehouse",
+        "log_folder": "log",
+        "path_list": "paths.json",
+        **({"song_folder": "songs"} if songs else {}),
+    }
     files = {
         "log/a.json": f"{PLAY}\n{PLAY}\nnot json\n",
         "songs/0/a.json": json.dumps(song()),
         "paths.json": json.dumps({"jsonpaths": PATHS}),
-        "settings.toml": "".join(f'{key} = "{folder}/{name}"\n' for key, name in locations.items()) + '[rules]\nmatch = "first"\n',
+        "settings.toml": "".join(
+            f'{key} = "{folder}/{name}"\n' for key, name in locations.items()
+        ) + '[rules]\nmatch = "first"\n',
     }
     return write_files(folder, files) + "/settings.toml"
 
 
 def cells(output):
-    return [[cell.strip() for cell in line.strip("|").split("|")] for line in output.splitlines() if line.startswith("|")][1:]
+    return [
+        [cell.strip() for cell in line.strip("|").split("|")] for line in output.splitlines() if line.startswith("|")
+    ][1:]
 
 
 @pytest.fixture

@@ -21,12 +21,22 @@ def data_dir(request, data_root, awkward_dir):
 
 def crowd(spark, rows, **columns):
     """Many plays, made in Spark, with the given columns computed from their ``id``."""
-    usual = {"page": "'NextSong'", "level": "'free'", "artist": "'Oda'", "ts": "0L", "user_id": "id", "session_id": "id"}
-    return spark.range(0, rows, numPartitions=6).selectExpr(*(f"{sql} AS {name}" for name, sql in {**usual, **columns}.items()))
+    usual = {
+        "page": "'NextSong'",
+        "level": "'free'",
+        "artist": "'Oda'",
+        "ts": "0L",
+        "user_id": "id",
+        "session_id": "id",
+    }
+    return spark.range(0, rows, numPartitions=6).selectExpr(
+        *(f"{sql} AS {name}" for name, sql in {**usual, **columns}.items())
+    )
 
 
 def test_artist_audiences(spark, data_dir):
-    sql = f"SELECT artist, count(*), count(DISTINCT user_id) FROM {PLAYS} AND artist IS NOT NULL AND user_id IS NOT NULL GROUP BY 1"
+    sql = f"""SELECT artist, count(*), count(DISTINCT user_id)
+        FROM {PLAYS} AND artist IS NOT NULL AND user_id IS NOT NULL GROUP BY 1"""
     exact = {artist: counts for artist, *counts in duck(data_dir).sql(sql).fetchall()}
     estimated = queries.approx_listeners_per_artist(spark, data_dir).collect()
     assert {row.artist: row.plays for row in estimated} == {artist: plays for artist, (plays, _) in exact.items()}
@@ -47,7 +57,9 @@ def test_rollup(spark, data_dir):
     )
     exact = {row[:3]: row[3:] for row in duck(data_dir).sql(sql).fetchall()}
     estimated = {row[:3]: row[3:] for row in queries.approx_listeners_rollup(spark, data_dir).collect()}
-    assert estimated == {key: (plays, pytest.approx(listeners, rel=0.06, abs=2)) for key, (plays, listeners) in exact.items()}
+    assert estimated == {
+        key: (plays, pytest.approx(listeners, rel=0.06, abs=2)) for key, (plays, listeners) in exact.items()
+    }
 
 
 def test_summaries_of_two_deliveries_merge_and_stay_small(spark, warehouse):
@@ -56,13 +68,16 @@ def test_summaries_of_two_deliveries_merge_and_stay_small(spark, warehouse):
     summaries = warehouse.read(sketches.DAILY_AUDIENCE)
     registers, header = 2**14, 40
     assert bag(summaries, F.length("listeners")) == {(registers + header,): 2}
-    assert [row[3:] for row in sketches.audience_rollup(summaries).collect()] == [(200_000, pytest.approx(150_000, rel=0.03))] * 4
+    assert [row[3:] for row in sketches.audience_rollup(summaries).collect()] == [
+        (200_000, pytest.approx(150_000, rel=0.03))
+    ] * 4
 
 
 def test_session_quantiles(spark, data_dir):
     sql = f"""SELECT date_trunc('week', start)::DATE, list(span ORDER BY span) FROM (
         SELECT min({DAY}) AS start, max(ts) - min(ts) AS span FROM listen_log
-        WHERE user_id IS NOT NULL AND session_id IS NOT NULL AND ts IS NOT NULL GROUP BY user_id, session_id) GROUP BY 1"""
+        WHERE user_id IS NOT NULL AND session_id IS NOT NULL AND ts IS NOT NULL
+        GROUP BY user_id, session_id) GROUP BY 1"""
     exact = dict(duck(data_dir).sql(sql).fetchall())
     weeks = queries.approx_session_quantiles(spark, data_dir).collect()
     assert {row.week: row.sessions for row in weeks} == {week: len(spans) for week, spans in exact.items()}
@@ -77,7 +92,10 @@ def assert_heavy(found, exact):
     reported = {(row.artist, row.song): row.plays for row in found}
     assert {row.total_plays for row in found} == {total}
     assert {track for track, plays in exact.items() if plays >= 0.005 * total} <= set(reported)
-    assert all(exact[track] >= 0.004 * total and abs(plays - exact[track]) <= 0.001 * total for track, plays in reported.items())
+    assert all(
+        exact[track] >= 0.004 * total and abs(plays - exact[track]) <= 0.001 * total
+        for track, plays in reported.items()
+    )
 
 
 def test_heavy_tracks(spark, data_dir):
@@ -86,12 +104,14 @@ def test_heavy_tracks(spark, data_dir):
 
 
 def test_heavy_tracks_among_far_more_tracks_than_a_sketch_holds(spark):
-    log = crowd(spark, 400_000, song="CASE WHEN id % 2 = 0 THEN string(id) ELSE concat('\"hit\" ', int(sqrt(id % 19997))) END")
+    log = crowd(
+        spark, 400_000, song="CASE WHEN id % 2 = 0 THEN string(id) ELSE concat('\"hit\" ', int(sqrt(id % 19997))) END"
+    )
     assert_heavy(sketches.heavy_tracks(log).collect(), bag(log, "artist", "song"))
 
 
 def test_the_sample_has_exact_quotas_and_all_events(spark, data_dir):
-    sql = """SELECT user_id, CASE WHEN bool_or(page = 'NextSong' AND level = 'paid') THEN 'paid' ELSE 'free' END, count(*)
+    sql = """SELECT user_id, if(bool_or(page = 'NextSong' AND level = 'paid'), 'paid', 'free'), count(*)
         FROM listen_log WHERE user_id IS NOT NULL GROUP BY 1 HAVING bool_or(page = 'NextSong')"""
     listeners = duck(data_dir).sql(sql).fetchall()
     sizes = Counter(stratum for _, stratum, _ in listeners)

@@ -17,11 +17,16 @@ JANUARY, FEBRUARY = date(2021, 1, 1), date(2021, 2, 1)
 
 
 def updates_of(spark, rows):
-    return spark.createDataFrame(arrow_table("catalog_updates", rows)).withColumn("sent_at", F.col("sent_at").cast("timestamp_ntz"))
+    return spark.createDataFrame(arrow_table("catalog_updates", rows)).withColumn(
+        "sent_at", F.col("sent_at").cast("timestamp_ntz")
+    )
 
 
 def test_appended_months_keep_earlier_ids_and_load_once(spark, warehouse):
-    log = log_of(spark, [event(ts=n, file_day=day) for n, day in enumerate([JANUARY, date(2021, 1, 31), FEBRUARY])] + [event(ts=None)])
+    log = log_of(
+        spark,
+        [event(ts=n, file_day=day) for n, day in enumerate([JANUARY, date(2021, 1, 31), FEBRUARY])] + [event(ts=None)],
+    )
     songs = song_dimension(catalog_of(spark, [song()]))
     assert appends.append_months(warehouse, log, songs, [JANUARY]) == [JANUARY]
     first = bag(warehouse.read(SONGPLAYS))
@@ -41,7 +46,9 @@ def test_ids_continue_after_rows_that_were_stored_by_other_means(spark, warehous
 
 def test_late_and_repeated_plays_change_no_profile(spark, warehouse):
     upserts.merge_users(warehouse, log_of(spark, [event(ts=50, level="paid"), event(user_id=2, ts=50)]))
-    later = log_of(spark, [event(ts=10, level="free"), event(user_id=2, ts=60, level="paid"), event(user_id=3, level=None)])
+    later = log_of(
+        spark, [event(ts=10, level="free"), event(user_id=2, ts=60, level="paid"), event(user_id=3, level=None)]
+    )
     merged = bag(upserts.merge_users(warehouse, later), "id", "level", "action")
     assert merged == Counter([(1, "paid", "unchanged"), (2, "paid", "updated"), (3, None, "inserted")])
     assert bag(upserts.merge_users(warehouse, later), "id", "level", "action") == Counter(
@@ -51,7 +58,9 @@ def test_late_and_repeated_plays_change_no_profile(spark, warehouse):
 
 def test_older_and_repeated_records_change_no_song(spark, warehouse):
     upserts.merge_songs(warehouse, catalog_of(spark, [song(), song(song_id="S2")]))
-    newer = updates_of(spark, [song(year=2005, sent_at=datetime(2021, 2, 9)), song(title=None, sent_at=datetime(2021, 2, 10))])
+    newer = updates_of(
+        spark, [song(year=2005, sent_at=datetime(2021, 2, 9)), song(title=None, sent_at=datetime(2021, 2, 10))]
+    )
     older = updates_of(spark, [song(year=1990, sent_at=datetime(2021, 2, 2))])
     for records, action in [(newer, "updated"), (newer, "unchanged"), (older, "unchanged")]:
         merged = upserts.merge_songs(warehouse, records)
@@ -62,17 +71,26 @@ def test_older_and_repeated_records_change_no_song(spark, warehouse):
 def test_a_merge_that_fails_leaves_the_dimension_readable(spark, warehouse):
     upserts.merge_users(warehouse, log_of(spark, [event()]))
     with pytest.raises(Exception, match="lost"):
-        upserts.merge_users(warehouse, log_of(spark, [event(user_id=2)]).withColumn("level", F.raise_error("lost").cast("string")))
+        upserts.merge_users(
+            warehouse, log_of(spark, [event(user_id=2)]).withColumn("level", F.raise_error("lost").cast("string"))
+        )
     assert bag(warehouse.read(upserts.CURRENT_USERS), "id") == Counter([(1,)])
 
 
 def test_rematching_keeps_ids_and_the_files_of_matched_plays(spark, warehouse):
-    log = log_of(spark, [event(ts=n, song=title, length=200.5) for n, title in enumerate(["Tin Roof", "New", "Newer", None])])
+    log = log_of(
+        spark, [event(ts=n, song=title, length=200.5) for n, title in enumerate(["Tin Roof", "New", "Newer", None])]
+    )
     rematch.store_rematchable(warehouse, log, song_dimension(catalog_of(spark, [song()])))
     table = rematch.REMATCHABLE_PLAYS
-    ids, files = bag(warehouse.read(table), "id", "start_time"), warehouse.read(table, parts=[rematch.MATCHED]).inputFiles()
-
-    for arrived in ([song(song_id="S3", title="New"), song(song_id="S2", title="New"), song(song_id="S0")], [song(song_id="S4", title="Newer")]):
+    ids, files = bag(warehouse.read(table), "id", "start_time"), warehouse.read(
+        table, parts=[rematch.MATCHED]
+    ).inputFiles()
+
+    for arrived in (
+        [song(song_id="S3", title="New"), song(song_id="S2", title="New"), song(song_id="S0")],
+        [song(song_id="S4", title="Newer")],
+    ):
         rematch.rematch(warehouse, song_dimension(catalog_of(spark, arrived)))
     assert [row.song_id for row in warehouse.read(table).orderBy("start_time").collect()] == ["S1", "S2", "S4", None]
     assert bag(warehouse.read(table), "id", "start_time") == ids
@@ -81,13 +99,17 @@ def test_rematching_keeps_ids_and_the_files_of_matched_plays(spark, warehouse):
 
 def test_a_delivery_rewrites_only_its_days_and_counts_once(spark, warehouse):
     days = [epoch(f"2021-01-0{n}") for n in (1, 2, 3)]
-    daily_totals.apply_delivery(warehouse, log_of(spark, [event(ts=days[0]), event(ts=days[1], length=1.5)]), Batch("first"))
+    daily_totals.apply_delivery(
+        warehouse, log_of(spark, [event(ts=days[0]), event(ts=days[1], length=1.5)]), Batch("first")
+    )
     kept = warehouse.read(daily_totals.DAILY_TOTALS, parts=[JANUARY]).inputFiles()
     late = log_of(spark, [event(ts=days[1] + 5, length=2), event(ts=days[2], user_id=None)])
 
     assert daily_totals.apply_delivery(warehouse, late, Batch("second")) == [date(2021, 1, 2), date(2021, 1, 3)]
     assert daily_totals.apply_delivery(warehouse, late, Batch("second")) == []
-    assert bag(warehouse.read(daily_totals.DAILY_TOTALS), "plays", "listeners", "seconds") == Counter([(1, 1, 0), (2, 1, 3.5), (1, 0, 0)])
+    assert bag(warehouse.read(daily_totals.DAILY_TOTALS), "plays", "listeners", "seconds") == Counter(
+        [(1, 1, 0), (2, 1, 3.5), (1, 0, 0)]
+    )
     assert warehouse.read(daily_totals.DAILY_TOTALS, parts=[JANUARY]).inputFiles() == kept
 
 
@@ -95,4 +117,6 @@ def test_a_refresh_that_stopped_is_caught_up(spark, warehouse, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(warehouse, "replace_parts", lambda *_: 1 / 0)
         daily_totals.apply_delivery(warehouse, log_of(spark, [event(ts=epoch("2021-01-01"))]), Batch("first"))
-    assert daily_totals.apply_delivery(warehouse, log_of(spark, [event(ts=epoch("2021-02-01"))]), Batch("second")) == [JANUARY, FEBRUARY]
+    assert daily_totals.apply_delivery(
+        warehouse, log_of(spark, [event(ts=epoch("2021-02-01"))]), Batch("second")
+    ) == [JANUARY, FEBRUARY]

@@ -52,7 +52,9 @@ def test_smallest_per_key_puts_nulls_last_and_never_mixes_rows(spark, rows):
     expected = {}
     for row in sorted(rows, key=lambda row: [(value is None, value) for value in row[1:]]):
         expected.setdefault(row[0], row)
-    assert bag(smallest_per_key(frame(spark, rows, "k int, a int, b int"), ["k"], ["a", "b"])) == Counter(expected.values())
+    assert bag(
+        smallest_per_key(frame(spark, rows, "k int, a int, b int"), ["k"], ["a", "b"])
+    ) == Counter(expected.values())
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
@@ -74,8 +76,13 @@ def test_ranks_and_running_sums_carry_over_ranges(spark, rng):
     expected = []
     for group in {row[0] for row in rows}:
         members = sorted((row for row in rows if row[0] == group), key=lambda row: (-row[1], row[2]))
-        expected += [(*row, rank, total) for rank, (row, total) in enumerate(zip(members, accumulate(row[1] for row in members)), 1)]
-    result = ranked(frame(spark, rows, "g int, v bigint, n int"), [F.desc("v"), "n"], within=["g"], running={"total": "v"})
+        expected += [
+            (*row, rank, total)
+            for rank, (row, total) in enumerate(zip(members, accumulate(row[1] for row in members)), 1)
+        ]
+    result = ranked(
+        frame(spark, rows, "g int, v bigint, n int"), [F.desc("v"), "n"], within=["g"], running={"total": "v"}
+    )
     assert bag(result) == Counter(expected)
 
 
@@ -91,9 +98,14 @@ def test_with_next_bridges_slices_and_the_gaps_between_them(spark, rng, slice_se
 def test_as_of_finds_the_latest_mark_however_far_back(spark, rng, slice_seconds):
     marks = {(hot_key(rng), rng.randrange(120)): n for n in range(90)}
     probes = [(hot_key(rng), rng.randrange(120)) for _ in range(400)] + list(marks)[:10]
-    expected = [(key, time, marks.get(max((m for m in marks if m[0] == key and m[1] <= time), default=None))) for key, time in probes]
+    expected = [
+        (key, time, marks.get(max((m for m in marks if m[0] == key and m[1] <= time), default=None)))
+        for key, time in probes
+    ]
     mark_rows = frame(spark, [(*place, n) for place, n in marks.items()], "k int, t bigint, v int")
-    assert bag(as_of(frame(spark, probes, "k int, t bigint"), mark_rows, ["k"], "t", "v", slice_seconds)) == Counter(expected)
+    assert bag(
+        as_of(frame(spark, probes, "k int, t bigint"), mark_rows, ["k"], "t", "v", slice_seconds)
+    ) == Counter(expected)
 
 
 def test_merge_intervals_joins_across_contained_ones(spark, rng):
@@ -104,7 +116,9 @@ def test_merge_intervals_joins_across_contained_ones(spark, rng):
             expected[-1] = (key, expected[-1][1], max(end, expected[-1][2]), expected[-1][3] + weight)
         else:
             expected.append((key, start, end, weight))
-    assert bag(merge_intervals(frame(spark, rows, "k int, s bigint, e bigint, w bigint"), "k", "s", "e", "w", 10)) == Counter(expected)
+    assert bag(
+        merge_intervals(frame(spark, rows, "k int, s bigint, e bigint, w bigint"), "k", "s", "e", "w", 10)
+    ) == Counter(expected)
 
 
 def test_nearest_looks_across_cells_and_breaks_ties_by_payload(spark, rng):
@@ -114,10 +128,14 @@ def test_nearest_looks_across_cells_and_breaks_ties_by_payload(spark, rng):
     probes, targets = [point() for _ in range(300)], [(*point(), n) for n in range(80)]
     expected = []
     for key, value in set(probes):
-        near = [(abs(value - other), n) for target_key, other, n in targets if target_key == key and abs(value - other) <= 2]
+        near = [
+            (abs(value - other), n) for target_key, other, n in targets if target_key == key and abs(value - other) <= 2
+        ]
         expected += [(key, value, *min(near))] if near else []
     asked = frame(spark, [*probes, (None, Decimal(1)), (1, None)], "k int, v decimal(9,1)")
-    assert bag(nearest(asked, frame(spark, targets, "k int, v decimal(9,1), n int"), "k", "v", "n", 2)) == Counter(expected)
+    assert bag(
+        nearest(asked, frame(spark, targets, "k int, v decimal(9,1), n int"), "k", "v", "n", 2)
+    ) == Counter(expected)
 
 
 @pytest.mark.parametrize("max_edits", [1, 2])
@@ -135,7 +153,12 @@ def test_every_close_pair_of_texts_shares_a_key(spark, max_edits):
 def test_components_of_a_long_chain_a_star_and_a_cycle(spark, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "10m"})
     groups = [range(150), range(1000, 1200), range(2000, 2003)]
-    edges = [(n, n + 1) for n in range(149)] + [(1100, n) for n in groups[1]] + [(2000, 2001), (2001, 2002), (2002, 2000), (5000, 5000)]
+    edges = [(n, n + 1) for n in range(149)] + [(1100, n) for n in groups[1]] + [
+        (2000, 2001),
+        (2001, 2002),
+        (2002, 2000),
+        (5000, 5000),
+    ]
     found = defaultdict(list)
     for row in components(frame(spark, edges, "a int, b int")).collect():
         found[row.component].append(row.node)
@@ -145,7 +168,9 @@ def test_components_of_a_long_chain_a_star_and_a_cycle(spark, configure):
 @pytest.mark.parametrize(("min_support", "chunk_size"), [(4, 3), (1, 4), (6, 64)])
 def test_frequent_sets_count_set_aside_and_chunked_baskets_exactly(spark, rng, min_support, chunk_size):
     baskets = [rng.sample(range(14), rng.choice([1, 2, 3, 5, 9, 14])) for _ in range(30)]
-    rows = frame(spark, [(n, item) for n, basket in enumerate(baskets) for item in basket + basket[:1]], "basket int, thing int")
+    rows = frame(
+        spark, [(n, item) for n, basket in enumerate(baskets) for item in basket + basket[:1]], "basket int, thing int"
+    )
     for size, found in enumerate(frequent_sets(rows, ["basket"], "thing", min_support, 4, chunk_size), 1):
         counts = Counter(items for basket in baskets for items in combinations(sorted(basket), size))
         assert sorted((tuple(row["items"]), row.support) for row in found.collect()) == sorted(
@@ -160,7 +185,9 @@ def test_similar_sets_misses_no_pair(spark, rng, threshold):
     expected = [
         (a, b, len(sets[a] & sets[b]), len(sets[a] & sets[b]) / len(sets[a] | sets[b]))
         for a, b in combinations(range(len(sets)), 2)
-        if min(len(sets[a]), len(sets[b])) >= 3 and Fraction(len(sets[a] & sets[b]), len(sets[a] | sets[b])) >= threshold
+        if min(len(sets[a]), len(sets[b])) >= 3 and Fraction(
+            len(sets[a] & sets[b]), len(sets[a] | sets[b])
+        ) >= threshold
     ]
     rows = frame(spark, [(owner, str(e)) for owner, elements in enumerate(sets) for e in elements], "who int, e string")
     assert len(expected) > 5

@@ -79,7 +79,9 @@ def test_top_k_is_limited_before_the_shuffle(spark, sample):
 
 
 def test_a_hot_key_is_split_even_between_two_aggregates(spark, tiny_partitions):
-    rows = spark.range(0, 150_000, numPartitions=12).selectExpr("if(id % 3 = 0, 0, id % 5000) AS k", "xxhash64(id) AS v")
+    rows = spark.range(0, 150_000, numPartitions=12).selectExpr(
+        "if(id % 3 = 0, 0, id % 5000) AS k", "xxhash64(id) AS v"
+    )
     table = spark.range(10_000).selectExpr("id % 5000 AS k").groupBy("k").count()
 
     def summed(joined):
@@ -93,7 +95,9 @@ def test_a_hit_song_is_split_in_the_fact_join(spark, data_root, tiny_partitions)
     folder = str(data_root / "sf0.01")
     log = read_log(spark, folder).repartition(8)
     is_hit = F.col("ts") % 3 == 0
-    log = log.withColumns({"song": F.when(is_hit, "Hit").otherwise(F.col("song")), "length": F.when(~is_hit, F.col("length"))})
+    log = log.withColumns(
+        {"song": F.when(is_hit, "Hit").otherwise(F.col("song")), "length": F.when(~is_hit, F.col("length"))}
+    )
     assert "skew=true" in final_plan_of(play_facts(log, song_dimension(read_catalog(spark, folder))))
 
 

@@ -51,7 +51,9 @@ def deliver(folder, events=EVENTS, songs=SONGS, rules=IN_MS, name="first"):
     files = {f"{name}/songs/{n % 2}/A/{n}.json": json.dumps(row, indent=n % 2 or None) for n, row in enumerate(songs)}
     files |= {f"{name}/log/2018/11/a.json": "\n".join(lines), "paths.json": json.dumps({"jsonpaths": PATHS})}
     write_files(folder, files)
-    return Settings(f"{folder}/warehouse", f"{folder}/{name}/log", f"{folder}/paths.json", f"{folder}/{name}/songs", rules=rules)
+    return Settings(
+        f"{folder}/warehouse", f"{folder}/{name}/log", f"{folder}/paths.json", f"{folder}/{name}/songs", rules=rules
+    )
 
 
 def row_counts(warehouse):
@@ -70,7 +72,15 @@ def loaded(spark, tmp_path_factory):
 
 
 def test_row_counts(loaded):
-    assert row_counts(loaded) == {"stg_events": 9, "stg_songs": 5, "time": 4, "artists": 4, "songs": 4, "users": 4, "songplays": 8}
+    assert row_counts(loaded) == {
+        "stg_events": 9,
+        "stg_songs": 5,
+        "time": 4,
+        "artists": 4,
+        "songs": 4,
+        "users": 4,
+        "songplays": 8,
+    }
 
 
 def test_time_has_iso_weeks_calendar_years_and_sunday_zero(loaded):
@@ -98,7 +108,9 @@ def test_fact_has_a_row_per_fitting_song_and_dense_ids(loaded):
 
 def test_charts_from_the_stored_star_are_not_inflated_by_repeated_ids(loaded):
     song_plays = charts.count_song_plays(loaded.read("songplays"))
-    assert [(row.song_id, row.plays) for row in charts.most_played_songs(song_plays, loaded.read("songs")).collect()] == [
+    assert [
+        (row.song_id, row.plays) for row in charts.most_played_songs(song_plays, loaded.read("songs")).collect()
+    ] == [
         ("S3", 3),
         ("S1", 1),
         ("S2", 1),
@@ -167,7 +179,15 @@ def test_appending_the_same_files_again_multiplies_the_star(tmp_path, warehouse)
     for delivery in ("first", "again"):
         etl.load_delivery(warehouse, settings, delivery)
     counts = row_counts(warehouse)
-    assert counts == {"stg_events": 18, "stg_songs": 10, "time": 8, "artists": 8, "songs": 8, "users": 8, "songplays": 34}
+    assert counts == {
+        "stg_events": 18,
+        "stg_songs": 10,
+        "time": 8,
+        "artists": 8,
+        "songs": 8,
+        "users": 8,
+        "songplays": 34,
+    }
     assert sorted(row.id for row in warehouse.read(SONGPLAYS).collect()) == list(range(34))
 
 
@@ -183,7 +203,9 @@ def test_reset_empties_everything_so_that_a_rerun_gives_the_same(spark, tmp_path
 
 def test_bad_records_are_quarantined_and_accounted_for(tmp_path, warehouse):
     # Deliberately damaged records, made up for the test.
-    settings = deliver(tmp_path, events=[*EVENTS, " ", '{"userId": "guest"}', '{"cut'], songs=[*SONGS, song(year="unknown")])
+    settings = deliver(
+        tmp_path, events=[*EVENTS, " ", '{"userId": "guest"}', '{"cut'], songs=[*SONGS, song(year="unknown")]
+    )
     etl.stage_sources(warehouse, settings)
     assert bag(load_account(warehouse)) == Counter(
         [
@@ -196,7 +218,10 @@ def test_bad_records_are_quarantined_and_accounted_for(tmp_path, warehouse):
         ]
     )
     quarantined = warehouse.read(quarantine_of(STG_EVENTS)).orderBy("reason").collect()
-    assert [(row.column_name, row.record) for row in quarantined] == [("user_id", '{"userId": "guest"}'), (None, '{"cut')]
+    assert [(row.column_name, row.record) for row in quarantined] == [
+        ("user_id", '{"userId": "guest"}'),
+        (None, '{"cut'),
+    ]
     assert all(row.file_path.endswith("/log/2018/11/a.json") for row in quarantined)
 
 
@@ -218,8 +243,16 @@ def test_songs_are_staged_from_the_packed_store_once(spark, tmp_path, warehouse)
 
 
 def test_rows_that_break_a_rule_are_quarantined_with_it(spark, warehouse):
-    events = [event(), event(user_id=None), event(ts=None, session_id=None), event(location="x" * 256), event(page="Home", ts=None)]
-    star.build_star(warehouse, log_of(spark, events), catalog_of(spark, [song(), song(year=None), song(artist_name=None)]))
+    events = [
+        event(),
+        event(user_id=None),
+        event(ts=None, session_id=None),
+        event(location="x" * 256),
+        event(page="Home", ts=None),
+    ]
+    star.build_star(
+        warehouse, log_of(spark, events), catalog_of(spark, [song(), song(year=None), song(artist_name=None)])
+    )
     assert bag(warehouse.read("songplays_rejected"), "rule") == Counter(
         [("user_id is null",), ("start_time is null",), ("location is longer than 255",)]
     )
@@ -230,7 +263,9 @@ def test_rows_that_break_a_rule_are_quarantined_with_it(spark, warehouse):
 
 def test_a_strict_build_refuses_an_anonymous_play(spark, warehouse):
     with pytest.raises(LoadError, match="songplays.*user_id is null"):
-        star.build_star(warehouse, log_of(spark, [event(), event(user_id=None)]), catalog_of(spark, [song()]), Rules(strict=True))
+        star.build_star(
+            warehouse, log_of(spark, [event(), event(user_id=None)]), catalog_of(spark, [song()]), Rules(strict=True)
+        )
     assert not warehouse.exists(SONGPLAYS)
 
 

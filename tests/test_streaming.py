@@ -16,6 +16,7 @@ from playmart.schemas import SONGPLAYS, STG_EVENTS
 from playmart.sources.datasets import stream_log
 from playmart.sources.files import stream_lines
 from playmart.streaming import loads, summaries
+from playmart.streaming.runner import start_stream
 from tests.support import PATHS, arrow_table, at, bag, catalog_of, epoch, event, song, write_files
 
 # Stored parts change on a Thursday, so rows around this instant fall into two of them.
@@ -80,10 +81,16 @@ def test_users_are_inserted_replaced_and_removed_but_not_revived(warehouse, repl
     replay(
         loads.track_users,
         [event(user_id=user, ts=10) for user in (1, 2, 3, 4)],
-        [event(user_id=1, ts=20, level="paid"), event(user_id=2, ts=20, page=None), event(user_id=3, ts=10, level="paid")],
+        [
+            event(user_id=1, ts=20, level="paid"),
+            event(user_id=2, ts=20, page=None),
+            event(user_id=3, ts=10, level="paid"),
+        ],
         [event(user_id=2, ts=15), event(user_id=4, ts=5, level="paid")],
     )
-    assert bag(warehouse.read(loads.LIVE_USERS), "id", "level") == Counter([(1, "paid"), (3, "free"), (3, "paid"), (4, "free")])
+    assert bag(warehouse.read(loads.LIVE_USERS), "id", "level") == Counter(
+        [(1, "paid"), (3, "free"), (3, "paid"), (4, "free")]
+    )
 
 
 def test_a_late_play_corrects_its_hour(warehouse, replay):
@@ -128,3 +135,13 @@ def test_an_advert_that_arrives_after_its_upgrade_replaces_the_empty_link(wareho
     assert bag(warehouse.read(summaries.ADVERT_LINKS), "user_id", "advert_time") == Counter(
         [(1, at(EDGE - 3590)), (1, at(EDGE - 1)), (2, None)]
     )
+
+
+def test_joins_inside_a_micro_batch_can_split_hot_keys(warehouse, replay):
+    plans = []
+
+    def write(rows, batch):
+        plans.append(rows.groupBy("song").count()._jdf.queryExecution().executedPlan().toString())
+
+    replay(lambda opened, events: start_stream(opened, SONGPLAYS, events, write), [event()])
+    assert plans[0].startswith("AdaptiveSparkPlan")

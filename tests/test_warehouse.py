@@ -62,7 +62,9 @@ def test_a_batch_is_written_once(spark, warehouse):
 @pytest.mark.parametrize("write", ["append", "replace"])
 def test_a_failed_write_changes_nothing_and_is_cleared_by_the_next(spark, warehouse, write):
     warehouse.append(NUMBERS, numbers(spark, 3))
-    failing = spark.range(0, 100, numPartitions=4).withColumn("label", F.when(F.col("id") == 99, F.raise_error("disk full")))
+    failing = spark.range(0, 100, numPartitions=4).withColumn(
+        "label", F.when(F.col("id") == 99, F.raise_error("disk full"))
+    )
     with pytest.raises(Exception, match="disk full"):
         getattr(warehouse, write)(NUMBERS, failing, Batch("feed"))
     assert ids(warehouse) == [0, 1, 2]
