@@ -98,17 +98,25 @@ def report(warehouse: Warehouse, settings: Settings, args: argparse.Namespace) -
 def sql(warehouse: Warehouse, settings: Settings, args: argparse.Namespace) -> DataFrame:
     """Run Spark SQL over the warehouse's tables."""
     warehouse.publish()
-    warehouse.spark.catalog.setCurrentDatabase(warehouse.database)
     return warehouse.spark.sql(args.statement)
 
 
 def compact(warehouse: Warehouse, settings: Settings, args: argparse.Namespace) -> DataFrame:
-    """Rewrite the seven tables into one segment each, after many small appends."""
+    """Rewrite the seven tables into one folder each, after many small appends."""
     for table in TABLES:
         warehouse.compact(table)
     return etl.describe_tables(warehouse)
 
 
+def unused(warehouse: Warehouse, settings: Settings, args: argparse.Namespace) -> DataFrame:
+    """List the folders that no table uses any more, which may be deleted."""
+    return warehouse.spark.createDataFrame([(folder,) for folder in warehouse.unused_folders()], "folder string")
+
+
+_CHANGES_TABLES = (reset, run, load, stage, build, ingest, pack, validate, compact)
+_ONLY_READS = (check, report, sql, unused)
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="playmart", description="A star-schema warehouse of listening logs.")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -120,7 +128,7 @@ def build_parser() -> argparse.ArgumentParser:
         return command
 
     jobs = {}
-    for job in (reset, run, load, stage, build, ingest, pack, validate, check, report, sql, compact):
+    for job in _CHANGES_TABLES + _ONLY_READS:
         jobs[job] = add(job.__name__, job.__doc__)
         jobs[job].add_argument("--config", required=True, type=Path, help="the TOML settings file")
         jobs[job].set_defaults(job=job)
@@ -153,7 +161,10 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         result = named_queries()[args.name](spark, args.data)
     else:
         settings = Settings.from_toml(args.config.read_text("utf-8"))
-        result = args.job(etl.open_warehouse(spark, settings), settings, args)
+        warehouse = Warehouse(spark, settings.warehouse)
+        result = args.job(warehouse, settings, args)
+        if settings.database and args.job in _CHANGES_TABLES:
+            warehouse.publish(settings.database)
     if args.output:
         result.write.parquet(args.output)
         log.info("Wrote %s", args.output)

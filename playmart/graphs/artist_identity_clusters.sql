@@ -1,5 +1,6 @@
 WITH RECURSIVE names AS (
-    SELECT DISTINCT artist_id, nullif(lower(trim(artist_name, ' ')), '') AS name FROM song_catalog WHERE artist_id IS NOT NULL
+    SELECT DISTINCT artist_id, nullif(lower(trim(artist_name, ' ')), '') AS name FROM song_catalog
+    WHERE artist_id IS NOT NULL
 ), reach AS (
     SELECT artist_id, artist_id AS reached FROM names
     UNION

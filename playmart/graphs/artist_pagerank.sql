@@ -12,7 +12,8 @@ WITH RECURSIVE steps AS (
            0.15 / n + 0.85 * (coalesce(received, 0) + coalesce(sum(score) FILTER (outflow = 0) OVER (), 0) / n)
     FROM scores
     LEFT JOIN (
-        SELECT target AS artist, sum(score * weight / outflow) AS received FROM scores JOIN edges USING (artist) GROUP BY target
+        SELECT target AS artist, sum(score * weight / outflow) AS received FROM scores JOIN edges USING (artist)
+        GROUP BY target
     ) USING (artist)
     WHERE iteration < 20
 )

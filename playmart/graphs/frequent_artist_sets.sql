@@ -11,5 +11,6 @@ WITH heard AS (
     SELECT threes.*, artist AS artist_4 FROM threes JOIN heard USING (user_id, session_id) WHERE artist_3 < artist
 )
 SELECT artist_1, artist_2, artist_3, artist_4, size, count(*) AS sessions
-FROM (SELECT *, 4 AS size FROM fours UNION ALL BY NAME SELECT *, 3 AS size FROM threes UNION ALL BY NAME SELECT *, 2 AS size FROM twos)
+FROM (SELECT *, 4 AS size FROM fours UNION ALL BY NAME SELECT *, 3 AS size
+    FROM threes UNION ALL BY NAME SELECT *, 2 AS size FROM twos)
 GROUP BY ALL HAVING count(*) >= 20

@@ -21,8 +21,3 @@ def unapplied(warehouse: Warehouse, base: Table, derived: Table) -> tuple[DataFr
 def calendar_values(rows: DataFrame, period: Column | str) -> list:
     """The days, weeks or other calendar periods that rows fall in, in order. The calendar bounds the list."""
     return sorted(row[0] for row in rows.select(period).distinct().collect())
-
-
-def week_number(timestamp: str) -> str:
-    """SQL for the whole weeks from the epoch to a timestamp column: the usual name of a part."""
-    return f"unix_date(CAST({timestamp} AS date)) div 7"

@@ -4,7 +4,8 @@ WITH stored AS (
 ), sent AS (
     SELECT song_id AS id, struct_pack(title, artist_id, year, duration := trunc(duration)::DECIMAL(18, 0)) AS song
     FROM catalog_updates
-    WHERE song_id IS NOT NULL AND title IS NOT NULL AND artist_id IS NOT NULL AND year IS NOT NULL AND duration IS NOT NULL
+    WHERE song_id IS NOT NULL AND title IS NOT NULL AND artist_id IS NOT NULL AND year IS NOT NULL
+      AND duration IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY song_id ORDER BY sent_at DESC, title, artist_id, year, trunc(duration)) = 1
 )
 SELECT id, unnest(coalesce(sent.song, stored.song)),

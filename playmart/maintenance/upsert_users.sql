@@ -9,7 +9,8 @@ WITH profiles AS (
 )
 SELECT n.id, n.first_name, n.last_name, n.gender, n.level, n.as_of,
        CASE WHEN o.id IS NULL THEN 'inserted'
-            WHEN [n.first_name, n.last_name, n.gender, n.level] IS DISTINCT FROM [o.first_name, o.last_name, o.gender, o.level]
+            WHEN [n.first_name, n.last_name, n.gender, n.level] IS DISTINCT FROM [o.first_name, o.last_name, o.gender,
+                o.level]
                 THEN 'updated'
             ELSE 'unchanged' END AS action
 FROM profiles n LEFT JOIN profiles o ON o.id = n.id AND o.only_old

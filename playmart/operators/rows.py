@@ -16,14 +16,21 @@ def filled(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.where(" AND ".join(f"`{column}` IS NOT NULL" for column in columns))
 
 
-def latest_rows(rows: DataFrame, key: str, time: str, among: DataFrame | None = None) -> DataFrame:
-    """Every row at its key's greatest time, ties and repeats included.
+def latest_rows(rows: DataFrame, key: str, time: str) -> DataFrame:
+    """Every row at its key's greatest time, ties and repeats included. A null key or time never qualifies.
 
-    The greatest time is taken over ``among`` if given. Rows with a null key or time never
-    qualify. Only one maximum per key and task is shuffled to find it.
+    The rows are joined to the maxima, since a window would send all of a key's ties to one task.
     """
-    maxima = filled(rows if among is None else among, key, time).groupBy(key).agg(F.max(time).alias(time))
-    return lookup(filled(rows, key, time), maxima, [key, time], "left_semi")
+    rows = filled(rows, key, time)
+    return lookup(rows, rows.groupBy(key).agg(F.max(time).alias(time)), [key, time], "left_semi")
+
+
+def latest_variants(rows: DataFrame, key: str, time: str) -> DataFrame:
+    """The distinct rows of ``latest_rows``, from one scan that shuffles only each variant's last time."""
+    variant = [column for column in rows.columns if column != time]
+    last_seen = filled(rows, key, time).groupBy(*variant).agg(F.max(time).alias(time))
+    recency = F.rank().over(Window.partitionBy(key).orderBy(F.desc(time)))
+    return last_seen.withColumn("_recency", recency).where("_recency = 1").select(*rows.columns)
 
 
 def smallest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:

@@ -9,9 +9,9 @@ from playmart.config import DEFAULT_RULES, Rules
 from playmart.functions.numbers import to_scale
 from playmart.functions.ordering import nulls_last
 from playmart.functions.time import calendar_parts, to_timestamp
-from playmart.operators.rows import latest_rows, smallest_per_key
-from playmart.plans.admission import admitted, plays
-from playmart.schemas import ARTISTS, CATALOG, MEASURE, PROFILE, SONGS, Table
+from playmart.operators.rows import filled, latest_variants, smallest_per_key
+from playmart.plans.admission import admitted, is_play, plays
+from playmart.schemas import ARTISTS, CATALOG, MEASURE, PROFILE, SONGS, USERS, Table
 
 
 def time_dimension(events: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -38,9 +38,15 @@ def user_dimension(events: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame
     So a user who logged out last has no row, and tied plays can give a user two.
     ``Rules.latest_over`` and ``Rules.one_row_per_key`` change that.
     """
-    among = events if rules.latest_over == "events" else None
-    last_plays = latest_rows(plays(events), "user_id", "ts", among)
-    return _variants(last_plays.select(F.col("user_id").alias("id"), *PROFILE), rules)
+    sightings = user_sightings(events if rules.latest_over == "events" else plays(events))
+    profiles = latest_variants(sightings, "id", "ts").where("is_play").select(*USERS.columns)
+    return _variants(profiles, rules) if rules.one_row_per_key else profiles
+
+
+def user_sightings(events: DataFrame) -> DataFrame:
+    """Each dated event of a known user as their ``id`` and profile, its ``ts``, and whether it ``is_play``."""
+    played = F.coalesce(is_play(), F.lit(False))
+    return filled(events, "user_id", "ts").select(F.col("user_id").alias("id"), *PROFILE, "ts", played.alias("is_play"))
 
 
 def latest_profiles(events: DataFrame) -> DataFrame:

@@ -16,7 +16,19 @@ from playmart.plans.dimensions import artist_dimension, song_dimension, time_dim
 from playmart.plans.facts import play_facts, rejected_plays
 from playmart.plans.quarantine import with_quarantine
 from playmart.quality.constraints import foreign_key_report, non_empty_report, unique_key_report
-from playmart.schemas import ARTISTS, CATALOG, SONGPLAYS, SONGS, STAR, STG_EVENTS, STG_SONGS, TIME, USERS, Table
+from playmart.schemas import (
+    ARTISTS,
+    CATALOG,
+    SONGPLAYS,
+    SONGS,
+    STAR,
+    STG_EVENTS,
+    STG_SONGS,
+    TIME,
+    USERS,
+    Table,
+    bucket_of,
+)
 from playmart.session import run_together
 from playmart.storage.scratch import spilled
 from playmart.storage.warehouse import Batch, Warehouse
@@ -138,12 +150,12 @@ def next_id(warehouse: Warehouse, table: Table) -> int:
 
 
 def by_artist(buckets: int = 16) -> Table:
-    """The fact's layout for work per artist: hash buckets, in artist and time order.
+    """The fact's layout for work per artist: a part per hash bucket, in artist and time order.
 
     A bucket may span several files, so the unmatched plays or a star's plays are not
     left to a single task.
     """
-    return replace(SONGPLAYS, bucket_by=("artist_id", buckets), sort_by=("artist_id", "start_time", "id"))
+    return replace(SONGPLAYS, part_by=bucket_of("artist_id", buckets), sort_by=("artist_id", "start_time", "id"))
 
 
 def derive_star(events: DataFrame, catalog: DataFrame, rules: Rules = DEFAULT_RULES) -> dict[str, DataFrame]:

@@ -12,7 +12,7 @@ from playmart.config import DEFAULT_RULES, Rules
 from playmart.functions.numbers import whole
 from playmart.functions.time import day_of, to_timestamp
 from playmart.operators.joins import lookup
-from playmart.operators.rows import filled, latest_rows
+from playmart.operators.rows import filled, latest_variants
 from playmart.plans.admission import meets_rules
 from playmart.plans.dimensions import song_dimension
 from playmart.plans.facts import MATCH_KEY, admitted_plays, keyed_plays, match_targets
@@ -150,10 +150,9 @@ def missing_listeners(events: DataFrame, users: DataFrame) -> DataFrame:
     """Each listener who has plays in the fact but no row in ``users``, and the last page that cost them it."""
     listeners = admitted_plays(events).groupBy("user_id").agg(F.count("*").alias("plays"))
     missing = listeners.join(users.select(F.col("id").alias("user_id")), "user_id", "left_anti")
-    last = latest_rows(events, "user_id", "ts").groupBy("user_id").agg(
-        to_timestamp(F.max("ts")).alias("last_seen"), F.min("page").alias("last_page")
-    )
-    return missing.join(last, "user_id")
+    last = latest_variants(events.select("user_id", "page", "ts"), "user_id", "ts").groupBy("user_id")
+    last_seen = to_timestamp(F.max("ts"))
+    return missing.join(last.agg(last_seen.alias("last_seen"), F.min("page").alias("last_page")), "user_id")
 
 
 def lost_events(events: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ FROM (
     UNION ALL SELECT 'songplays', 'start_time', count(*) - count(ts) FROM plays
     UNION ALL SELECT 'songplays', 'user_id', count(*) - count(user_id) FROM plays
     UNION ALL SELECT 'songplays', 'session_id', count(*) - count(session_id) FROM plays
-    UNION ALL SELECT 'time', unnest(['start_time', 'hour', 'day', 'week', 'month', 'year', 'weekday']), count(*) - count(ts) FROM plays
+    UNION ALL SELECT 'time', unnest(['start_time', 'hour', 'day', 'week', 'month', 'year', 'weekday']),
+    count(*) - count(ts) FROM plays
     UNION ALL SELECT unnest(['songplays', 'users']), 'id', 0
 )

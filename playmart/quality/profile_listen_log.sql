@@ -3,7 +3,8 @@ WITH counts AS (
     FROM (SELECT COLUMNS(*)::VARCHAR FROM listen_log) UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*)))
     GROUP BY ALL
 )
-SELECT column_name, coalesce(sum(n), 0)::BIGINT AS row_count, coalesce(sum(n) FILTER (value IS NULL), 0)::BIGINT AS nulls,
+SELECT column_name, coalesce(sum(n), 0)::BIGINT AS row_count,
+       coalesce(sum(n) FILTER (value IS NULL), 0)::BIGINT AS nulls,
        count(value) AS distinct_values, coalesce(max(n) FILTER (value IS NOT NULL), 0) AS top_count,
        CASE WHEN column_type = 'VARCHAR' THEN coalesce(sum(n) FILTER (trim(value, ' ') = ''), 0)::BIGINT END AS blanks,
        CASE WHEN column_type = 'VARCHAR' THEN max(length(value))::INT END AS longest

@@ -6,7 +6,8 @@ WITH used AS (
 )
 SELECT user_id, count(*) AS plays, count(*) FILTER (level = 'paid') AS paid_plays, count(DISTINCT day) AS active_days,
        count(DISTINCT session_id) AS sessions, count(DISTINCT artist) AS artists,
-       coalesce(sum(length), 0)::DECIMAL(28, 5) AS seconds, top_artist, min(at_time) AS first_play, max(at_time) AS last_play,
+       coalesce(sum(length), 0)::DECIMAL(28, 5) AS seconds, top_artist, min(at_time) AS first_play,
+       max(at_time) AS last_play,
        make_timestamp(1000 * min(registration) FILTER (registration BETWEEN 0 AND 253402300799999)) AS registered_at
 FROM used LEFT JOIN favourites USING (user_id)
 GROUP BY user_id, top_artist

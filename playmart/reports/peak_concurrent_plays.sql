@@ -1,6 +1,7 @@
 WITH running AS (
     SELECT second, count(*) AS n
-    FROM (SELECT unnest(range(ts, ts + seconds)) AS second FROM plays WHERE ts IS NOT NULL AND seconds BETWEEN 1 AND 86400)
+    FROM (SELECT unnest(range(ts, ts + seconds)) AS second FROM plays
+        WHERE ts IS NOT NULL AND seconds BETWEEN 1 AND 86400)
     GROUP BY second
 )
 SELECT make_timestamp(second // 3600 * 3600000000) AS hour_start, max(n) AS peak,

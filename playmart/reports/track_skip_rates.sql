@@ -1,5 +1,6 @@
 WITH heard AS (
-    SELECT artist, song, length, lead(ts) OVER (PARTITION BY user_id, session_id ORDER BY ts, artist, song, length) - ts AS gap
+    SELECT artist, song, length, lead(ts) OVER (PARTITION BY user_id, session_id ORDER BY ts, artist, song,
+           length) - ts AS gap
     FROM (SELECT DISTINCT user_id, session_id, ts, artist, song, length FROM plays)
     WHERE COLUMNS(*) IS NOT NULL
 )

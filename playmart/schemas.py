@@ -34,7 +34,6 @@ class Table:
         over several files.
     part_by: a SQL expression that names the part each row belongs to. Parts can be
         read and replaced on their own.
-    bucket_by: a column and a number of hash buckets.
     """
 
     name: str
@@ -42,7 +41,6 @@ class Table:
     key: str | None = None
     sort_by: tuple[str, ...] = ()
     part_by: str | None = None
-    bucket_by: tuple[str, int] | None = None
 
     @classmethod
     def of(cls, name: str, columns: dict[str, str], **layout) -> Table:
@@ -73,6 +71,16 @@ class Table:
         return self.with_types({field.name: f"decimal(18,{scale})" for field in self.fields if field.type == MEASURE})
 
 
+def bucket_of(column: str, buckets: int) -> str:
+    """A ``part_by`` that spreads a column's values over hash buckets."""
+    return f"pmod(hash({column}), {buckets})"
+
+
+def week_number(timestamp: str) -> str:
+    """A ``part_by`` for a timestamp column: the whole weeks since the epoch."""
+    return f"unix_date(CAST({timestamp} AS date)) div 7"
+
+
 STG_EVENTS = Table(
     "stg_events",
     (

@@ -10,7 +10,8 @@ WITH log AS (
 ), songs AS (
     SELECT DISTINCT song_id AS id, title, artist_id, year, trunc(duration)::DECIMAL(18, 0) AS duration
     FROM song_catalog
-    WHERE song_id IS NOT NULL AND title IS NOT NULL AND artist_id IS NOT NULL AND year IS NOT NULL AND duration IS NOT NULL
+    WHERE song_id IS NOT NULL AND title IS NOT NULL AND artist_id IS NOT NULL AND year IS NOT NULL
+      AND duration IS NOT NULL
 ), artists AS (
     SELECT DISTINCT artist_id AS id, artist_name AS name, artist_location AS location,
            trunc(artist_latitude)::DECIMAL(18, 0) AS latitude, trunc(artist_longitude)::DECIMAL(18, 0) AS longitude
@@ -45,8 +46,10 @@ WITH log AS (
     ) AS c (column_no, name, width, most) JOIN log_paths USING (column_no)
     UNION ALL
     SELECT 'stg_songs', *, name FROM (VALUES
-        (1, 'num_songs', NULL, 2147483647), (2, 'artist_id', 255, NULL), (3, 'artist_latitude', NULL, 999999999999999999),
-        (4, 'artist_longitude', NULL, 999999999999999999), (5, 'artist_location', 512, NULL), (6, 'artist_name', 1024, NULL),
+        (1, 'num_songs', NULL, 2147483647), (2, 'artist_id', 255, NULL),
+        (3, 'artist_latitude', NULL, 999999999999999999),
+        (4, 'artist_longitude', NULL, 999999999999999999), (5, 'artist_location', 512, NULL),
+        (6, 'artist_name', 1024, NULL),
         (7, 'song_id', 255, NULL), (8, 'title', 1024, NULL), (9, 'duration', NULL, 999999999999999999),
         (10, 'year', NULL, 2147483647)
     ) AS c (column_no, name, width, most)
@@ -54,7 +57,8 @@ WITH log AS (
     SELECT * EXCLUDE (record), json_extract_string(record, '/' || key) AS text,
            CASE WHEN most IS NOT NULL THEN trunc(try_cast(text AS DECIMAL(38, 12)))::HUGEINT END AS number,
            most IS NOT NULL AND text <> ''
-               AND NOT coalesce(number BETWEEN CASE name WHEN 'ts' THEN 0 ELSE -most - 1 END AND most, false) AS is_bad_number
+               AND NOT coalesce(number BETWEEN CASE name WHEN 'ts' THEN 0 ELSE -most - 1 END AND most,
+                   false) AS is_bad_number
     FROM raw_objects JOIN staging_columns USING (table_name)
 ), judged_objects AS (
     SELECT table_name, file_path, line_no,

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.schemas import STG_EVENTS, STG_SONGS
+from playmart.sources.files import landing_reader
 
 _SCHEMAS = {
     "listen_log": f"{STG_EVENTS.with_scale(5).ddl}, file_day date",
@@ -38,8 +39,7 @@ def read_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_log(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Parquet files with listen_log's columns, each once as it lands in a folder tree."""
-    reader = spark.readStream.schema(_SCHEMAS["listen_log"]).option("recursiveFileLookup", "true")
-    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)
+    return landing_reader(spark, _SCHEMAS["listen_log"], files_per_batch).parquet(folder)
 
 
 def read_paths(spark: SparkSession, data_dir: str) -> list[str]:

@@ -1,4 +1,4 @@
-"""Small control files on whichever file system Spark is set up to reach."""
+"""Small control files and own folders, on whichever file system Spark is set up to reach."""
 
 from __future__ import annotations
 
@@ -6,6 +6,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# The folders that this process has named, which are the only ones that it may remove.
+_own_folders: set[str] = set()
+
 
 def locate(spark: SparkSession, path: str):
     """Hadoop's file system for a path, and the path in its fully qualified form."""
@@ -19,19 +22,41 @@ def qualify(spark: SparkSession, path: str) -> str:
     return locate(spark, path)[1].toString()
 
 
+def new_folder(parent: str, prefix: str) -> str:
+    """A path under ``parent`` that nothing has used yet, and that this process may later remove."""
+    path = f"{parent}/{prefix}-{uuid.uuid4().hex}"
+    _own_folders.add(path)
+    return path
+
+
+def own_folders(parent: str) -> set[str]:
+    """The paths that ``new_folder`` has given out under ``parent`` and that are not removed yet."""
+    return {path for path in _own_folders.copy() if path.rpartition("/")[0] == parent}
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder from ``new_folder``. Any other path is refused."""
+    if path not in _own_folders:
+        raise ValueError(f"{path} was not made by this process")
+    filesystem, folder = locate(spark, path)
+    filesystem.delete(folder, True)
+    _own_folders.discard(path)
+
+
 class Folder:
-    """A folder of small text files that are written once and appear whole or not at all."""
+    """Lists a folder, and keeps small text files in it that appear whole or not at all."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._filesystem, self._path = locate(spark, path)
         self._new_path = spark._jvm.org.apache.hadoop.fs.Path
 
-    def names(self) -> list[str]:
-        return [entry.getPath().getName() for entry in self._filesystem.globStatus(self._child("*"))]
+    def names(self, pattern: str) -> list[str]:
+        """The last names of the paths that match a glob pattern, in order."""
+        return [entry.getPath().getName() for entry in self._filesystem.globStatus(self._child(pattern))]
 
-    def last_name(self, subfolder: str) -> str | None:
-        """The greatest name in a subfolder."""
-        entries = self._filesystem.globStatus(self._child(f"{subfolder}/*"))
+    def last_name(self, pattern: str) -> str | None:
+        """The last of ``names``, without fetching the others."""
+        entries = self._filesystem.globStatus(self._child(pattern))
         return entries[len(entries) - 1].getPath().getName() if len(entries) else None
 
     def read(self, name: str) -> str:
@@ -43,14 +68,12 @@ class Folder:
 
     def create(self, name: str, text: str) -> None:
         """Write a new file under a draft name and rename it. Raises if the name is taken."""
-        draft, target = self._child(f"_draft-{uuid.uuid4().hex}"), self._child(name)
+        draft, target = self._child(f"{name}.draft-{uuid.uuid4().hex}"), self._child(name)
         stream = self._filesystem.create(draft, False)
         try:
             stream.write(text.encode("utf-8"))
         finally:
             stream.close()
-        if not self._filesystem.exists(target.getParent()):
-            self._filesystem.mkdirs(target.getParent())
         if self._filesystem.exists(target) or not self._filesystem.rename(draft, target):
             self._filesystem.delete(draft, False)
             raise FileExistsError(target.toString())

@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playmart.storage.filesystem import locate
+from playmart.storage.filesystem import new_folder, remove_own_folder
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -31,7 +30,7 @@ def shared_root(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession) -> str:
     """A path under the shared root that nothing has used yet."""
-    return f"{shared_root(spark)}/playmart-{uuid.uuid4().hex}"
+    return new_folder(shared_root(spark), "playmart")
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -55,5 +54,4 @@ def spilled(rows: DataFrame) -> Iterator[DataFrame]:
     try:
         yield spill(rows, path)
     finally:
-        filesystem, folder = locate(rows.sparkSession, path)
-        filesystem.delete(folder, True)
+        remove_own_folder(rows.sparkSession, path)

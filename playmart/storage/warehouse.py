@@ -1,17 +1,20 @@
 """Parquet tables whose writes are complete or absent.
 
 Spark's own overwrite removes a table's files before the new ones exist, and a repeated
-append doubles its rows. So every write here goes to a new *segment*, a managed Parquet
-table in the warehouse's database, and takes effect when a small commit file lists it.
-Commit files are the durable record of what each table holds; the catalog owns the data
-files and frees them when a segment is dropped.
+append doubles its rows. So every write here goes to a new folder, and takes effect when a
+small commit file lists that folder:
 
-A table has one writer at a time. A reader stays valid through the next commit.
+    <root>/<table>/v7-<unique>/[part=<name>/]*.parquet
+    <root>/_commits/<table>/000000000007.json
+
+A folder that the latest commit does not list is never read. This process removes those that
+it wrote itself, and ``unused_folders`` names the ones that earlier runs have left.
+
+A table has one writer at a time. A reader stays valid through the next write.
 """
 
 from __future__ import annotations
 
-import hashlib
 import json
 import logging
 import re
@@ -24,11 +27,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.schemas import Table
-from playmart.storage.filesystem import Folder, qualify
+from playmart.storage.filesystem import Folder, new_folder, own_folders, qualify, remove_own_folder
 from playmart.storage.scratch import scratch_path
 
 log = logging.getLogger(__name__)
 
+_WRITE_FOLDER = re.compile(r"v\d+-[0-9a-f]{32}")
+
 
 class Batch(NamedTuple):
     """Names a write so that repeating it does nothing. A source's numbers must increase."""
@@ -38,9 +43,9 @@ class Batch(NamedTuple):
 
 
 class Piece(NamedTuple):
-    """One folder of Parquet files: a segment, or one part of a segment."""
+    """The files that one write put into its folder, or into one part of it."""
 
-    segment: str
+    folder: str
     part: str | None
     version: int
     source: str | None
@@ -63,19 +68,12 @@ class Commit:
 
 
 class Warehouse:
-    """The tables under one folder."""
+    """The tables under one folder. Wherever a table is only looked up, its name will do."""
 
-    def __init__(self, spark: SparkSession, root: str, database: str | None = None):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = qualify(spark, root)
-        self.database = database or f"playmart_{hashlib.sha256(self.root.encode()).hexdigest()[:16]}"
-        if not re.fullmatch(r"\w+", self.database):
-            raise ValueError(f"Not a database name: {self.database!r}")
-        self._commits = Folder(spark, f"{self.root}/_commits")
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {_quote(self.root)}")
-        location = qualify(spark, spark.catalog.getDatabase(self.database).locationUri) if database else self.root
-        if location != self.root:
-            raise ValueError(f"Database {self.database} lies at {location}, not at {self.root}")
+        self._files = Folder(spark, self.root)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
@@ -83,11 +81,10 @@ class Warehouse:
         return cls(spark, scratch_path(spark))
 
     def state(self, table: Table | str) -> Commit:
-        name = _name(table)
-        latest = self._commits.last_name(name)
+        latest = self._files.last_name(f"_commits/{_name(table)}/*.json")
         if latest is None:
             return Commit()
-        commit = Commit(**json.loads(self._commits.read(f"{name}/{latest}")))
+        commit = Commit(**json.loads(self._files.read(f"_commits/{_name(table)}/{latest}")))
         commit.pieces = [Piece(*piece) for piece in commit.pieces]
         return commit
 
@@ -95,7 +92,7 @@ class Warehouse:
         return self.state(table).table_id is not None
 
     def table_names(self) -> list[str]:
-        return [name for name in self._commits.names() if not name.startswith("_") and self.exists(name)]
+        return [name for name in self._files.names("_commits/*") if self.exists(name)]
 
     def holds(self, table: Table | str, batch: Batch | None) -> bool:
         """Whether this batch, or a later one of its source, has been written to the table."""
@@ -112,15 +109,15 @@ class Warehouse:
         if commit.table_id is None:
             raise LookupError(f"No table {_name(table)} in {self.root}")
         wanted = None if parts is None else set(map(str, parts))
-        folders = [
-            self._folder(piece)
+        paths = [
+            self._path(table, piece)
             for piece in commit.pieces
             if wanted is None or piece.part in wanted
             if source in (None, piece.source) and piece.version > after_version
         ]
-        if not folders:
+        if not paths:
             return self.spark.sql(_empty_select(commit.types))
-        return self.spark.read.schema(Table.of("", commit.types).ddl).parquet(*folders)
+        return self.spark.read.schema(Table.of(_name(table), commit.types).ddl).parquet(*paths)
 
     def create(self, table: Table) -> None:
         """Create the table without rows, unless it exists."""
@@ -129,12 +126,11 @@ class Warehouse:
             self._commit(table.name, before, Commit(table_id=uuid.uuid4().hex, types=table.types))
 
     def drop(self, table: Table | str) -> None:
-        """Drop the table and its segments, if it exists."""
+        """Drop the table with its rows and its record of batches, if it exists."""
         before = self.state(table)
         if before.table_id is not None:
             self._commit(_name(table), before, Commit())
-            self.spark.sql(f"DROP VIEW IF EXISTS {self.database}.`{_name(table)}`")
-            self._drop_segments(_name(table), keep=[])
+            self._tidy(table, keep=[])
             log.info("Dropped %s", _name(table))
 
     def append(self, table: Table, rows: DataFrame, batch: Batch | None = None, **notes) -> bool:
@@ -152,7 +148,7 @@ class Warehouse:
     def replace_parts(
         self, table: Table, rows: DataFrame, parts: Iterable, batch: Batch | None = None, **notes
     ) -> bool:
-        """Remove the given parts and add rows in one step, leaving all other files alone."""
+        """Take out the given parts and add rows in one step, leaving all other files alone."""
         removed = set(map(str, parts))
         return self._write(table, rows, lambda piece: piece.part not in removed, batch, notes)
 
@@ -162,19 +158,32 @@ class Warehouse:
         return self.read(table)
 
     def compact(self, table: Table) -> None:
-        """Rewrite a table that many appends have scattered into one segment."""
-        commit = self.state(table)
-        rows = self.read(table)
+        """Rewrite a table that many appends have scattered into one folder."""
+        commit, rows = self.state(table), self.read(table)
         self.replace(table.with_types(commit.types), rows if table.sort_by else rows.hint("rebalance"), **commit.notes)
 
-    def publish(self) -> None:
-        """Point a view of each table's name, in the warehouse's database, at its current rows."""
+    def unused_folders(self) -> list[str]:
+        """The folders of dropped tables, replaced content and unfinished writes, for an operator to delete.
+
+        A write that is under way looks unfinished, so ask while no job is running.
+        """
+        unused = []
+        for name in self._files.names("[^_]*"):
+            listed = {piece.folder for piece in self.state(name).pieces}
+            folders = [folder for folder in self._files.names(f"{name}/v*") if _WRITE_FOLDER.fullmatch(folder)]
+            unused += [f"{self.root}/{name}/{folder}" for folder in folders if folder not in listed]
+        return unused
+
+    def publish(self, database: str | None = None) -> None:
+        """Point a SQL view of each table's name at its current rows: in a database, or else for this session."""
+        if database:
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
         for name in self.table_names():
             commit = self.state(name)
             columns = ", ".join(f"`{column}`" for column in commit.types)
-            selects = [f"SELECT {columns} FROM parquet.`{self._folder(piece)}`" for piece in commit.pieces]
-            body = " UNION ALL ".join(selects) or _empty_select(commit.types)
-            self.spark.sql(f"CREATE OR REPLACE VIEW {self.database}.`{name}` AS {body}")
+            selects = [f"SELECT {columns} FROM parquet.`{self._path(name, piece)}`" for piece in commit.pieces]
+            view = f"VIEW `{database}`.`{name}`" if database else f"TEMPORARY VIEW `{name}`"
+            self.spark.sql(f"CREATE OR REPLACE {view} AS {' UNION ALL '.join(selects) or _empty_select(commit.types)}")
 
     def _write(
         self, table: Table, rows: DataFrame, keep: Callable[[Piece], bool], batch: Batch | None, notes: dict
@@ -188,11 +197,10 @@ class Warehouse:
             raise ValueError(f"Table {table.name} is stored as {before.types}, not as {table.types}")
         log.info("Writing %s", table.name)
         try:
-            written = self._write_segment(table, rows, before.version + 1, batch.source if batch else None)
             after = Commit(
                 table_id=before.table_id or uuid.uuid4().hex,
                 types=table.types,
-                pieces=kept + written,
+                pieces=kept + self._write_files(table, rows, before.version + 1, batch.source if batch else None),
                 batches={**before.batches, **({batch.source: batch.number} if batch else {})},
                 notes=notes,
             )
@@ -200,37 +208,31 @@ class Warehouse:
         except Exception:
             log.error("Writing %s failed; the table is unchanged", table.name)
             raise
-        self._drop_segments(table.name, keep=before.pieces + after.pieces)
+        self._tidy(table, keep=before.pieces + after.pieces)
         log.info("Stored %s", table.name)
         return True
 
-    def _write_segment(self, table: Table, rows: DataFrame, version: int, source: str | None) -> list[Piece]:
-        segment = f"{table.name}__{version}_{uuid.uuid4().hex[:8]}"
-        target = f"{self.database}.{segment}"
-        layout = " PARTITIONED BY (part string)" if table.part_by else ""
-        if table.bucket_by:
-            column, buckets = table.bucket_by
-            layout += f" CLUSTERED BY ({column}) SORTED BY ({', '.join(table.sort_by)}) INTO {buckets} BUCKETS"
-        self.spark.sql(f"CREATE TABLE {target} ({table.ddl}) USING parquet{layout}")
-        arrange(conform(rows, table), table).write.insertInto(target)
+    def _write_files(self, table: Table, rows: DataFrame, version: int, source: str | None) -> list[Piece]:
+        path = new_folder(f"{self.root}/{table.name}", f"v{version}")
+        folder = path.rpartition("/")[2]
+        arrange(conform(rows, table), table).write.parquet(path, partitionBy="part" if table.part_by else None)
         if not table.part_by:
-            return [Piece(segment, None, version, source)]
-        parts = self.spark.sql(f"SHOW PARTITIONS {target}").collect()
-        return [Piece(segment, row[0].removeprefix("part="), version, source) for row in parts]
+            return [Piece(folder, None, version, source)]
+        parts = self._files.names(f"{table.name}/{folder}/part=*")
+        return [Piece(folder, part.removeprefix("part="), version, source) for part in parts]
 
     def _commit(self, name: str, before: Commit, after: Commit) -> None:
         after.version = before.version + 1
-        self._commits.create(f"{name}/{after.version:012d}.json", json.dumps(asdict(after)))
+        self._files.create(f"_commits/{name}/{after.version:012d}.json", json.dumps(asdict(after)))
 
-    def _drop_segments(self, name: str, keep: list[Piece]) -> None:
-        """Drop superseded segments, and any that a stopped write left unfinished."""
-        live = {piece.segment for piece in keep}
-        for row in self.spark.sql(f"SHOW TABLES IN {self.database} LIKE '{name}__*'").collect():
-            if re.fullmatch(rf"{name}__\d+_[0-9a-f]{{8}}", row.tableName) and row.tableName not in live:
-                self.spark.sql(f"DROP TABLE IF EXISTS {self.database}.{row.tableName}")
+    def _tidy(self, table: Table | str, keep: list[Piece]) -> None:
+        """Remove what this process wrote for the table and no longer needs, unfinished writes included."""
+        parent = f"{self.root}/{_name(table)}"
+        for path in own_folders(parent) - {f"{parent}/{piece.folder}" for piece in keep}:
+            remove_own_folder(self.spark, path)
 
-    def _folder(self, piece: Piece) -> str:
-        return f"{self.root}/{piece.segment}" + ("" if piece.part is None else f"/part={piece.part}")
+    def _path(self, table: Table | str, piece: Piece) -> str:
+        return f"{self.root}/{_name(table)}/{piece.folder}" + ("" if piece.part is None else f"/part={piece.part}")
 
 
 def conform(rows: DataFrame, table: Table) -> DataFrame:
@@ -241,16 +243,12 @@ def conform(rows: DataFrame, table: Table) -> DataFrame:
 def arrange(rows: DataFrame, table: Table) -> DataFrame:
     """Put rows in the table's declared layout.
 
-    Ranges decide which task writes what, so a large part or bucket is shared between
-    tasks instead of landing on one, as it would under hash partitioning.
+    Ranges decide which task writes what, so a large part is shared between tasks instead of
+    landing on one, as it would under hash partitioning.
     """
-    order = [F.col(name) for name in table.sort_by]
-    if table.bucket_by:
-        column, buckets = table.bucket_by
-        order.insert(0, F.pmod(F.hash(column), F.lit(buckets)))
+    order = list(table.sort_by)
     if table.part_by:
-        rows = rows.withColumn("part", F.expr(table.part_by).cast("string"))
-        order.insert(0, F.col("part"))
+        rows, order = rows.withColumn("part", F.expr(table.part_by).cast("string")), ["part", *order]
     return rows.repartitionByRange(*order).sortWithinPartitions(*order) if table.sort_by else rows
 
 
@@ -258,10 +256,6 @@ def _name(table: Table | str) -> str:
     return table if isinstance(table, str) else table.name
 
 
-def _quote(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 def _empty_select(types: dict[str, str]) -> str:
     columns = ", ".join(f"CAST(NULL AS {sql_type}) AS `{name}`" for name, sql_type in types.items())
     return f"SELECT {columns} WHERE false"

@@ -15,12 +15,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from playmart.config import DEFAULT_RULES, Rules
 from playmart.functions.time import to_timestamp
-from playmart.maintenance.refresh import calendar_values, week_number
-from playmart.operators.rows import filled, latest_rows
-from playmart.plans.admission import is_play, plays
+from playmart.maintenance.refresh import calendar_values
+from playmart.operators.rows import latest_variants
+from playmart.plans.admission import plays
+from playmart.plans.dimensions import user_sightings
 from playmart.plans.staging import quarantine_of, receipts_of, stage_events
 from playmart.plans.star import append_songplays
-from playmart.schemas import PROFILE, SONGPLAYS, SONGS, STG_EVENTS, USERS, Table
+from playmart.schemas import SONGPLAYS, SONGS, STG_EVENTS, USERS, Table, bucket_of, week_number
 from playmart.session import run_together
 from playmart.storage.scratch import spilled
 from playmart.storage.warehouse import Batch, Warehouse
@@ -90,7 +91,7 @@ def track_users(warehouse: Warehouse, events: DataFrame, buckets: int = 8, every
     Users are stored in hash buckets, and a batch rewrites the buckets of its users. The
     number of buckets must stay the same for the life of the table.
     """
-    bucket = f"pmod(hash(id), {buckets})"
+    bucket = bucket_of("id", buckets)
     last_events, live_users = replace(LAST_EVENTS, part_by=bucket), replace(LIVE_USERS, part_by=bucket)
     if warehouse.exists(live_users) and warehouse.state(last_events).notes.get("buckets", buckets) != buckets:
         raise ValueError(f"{last_events.name} was not stored in {buckets} buckets")
@@ -98,14 +99,11 @@ def track_users(warehouse: Warehouse, events: DataFrame, buckets: int = 8, every
     def write(rows: DataFrame, batch: Batch) -> None:
         touched = [row[0] for row in rows.selectExpr(bucket).distinct().collect()]
         known = warehouse.read(last_events, parts=touched).unionByName(rows)
-        with spilled(latest_rows(known, "id", "ts").distinct()) as latest:
+        with spilled(latest_variants(known, "id", "ts")) as latest:
             run_together(
                 warehouse.spark,
                 lambda: warehouse.replace_parts(last_events, latest, touched, batch, buckets=buckets),
                 lambda: warehouse.replace_parts(live_users, latest.where("is_play"), touched, batch),
             )
 
-    stream = filled(events, "user_id", "ts").select(
-        F.col("user_id").alias("id"), *PROFILE, "ts", F.coalesce(is_play(), F.lit(False)).alias("is_play")
-    )
-    return start_stream(warehouse, live_users, stream, write, every, memory=last_events)
+    return start_stream(warehouse, live_users, user_sightings(events), write, every, memory=last_events)

@@ -17,7 +17,6 @@ def start_stream(
     stream: DataFrame,
     write: Callable[[DataFrame, Batch], object],
     every: str | None = None,
-    output_mode: str = "append",
     memory: Table | None = None,
 ) -> StreamingQuery:
     """Call ``write`` for each micro-batch, at the interval ``every`` or else until the input is drained.
@@ -35,7 +34,6 @@ def start_stream(
     name = f"{target.name}-{warehouse.state(target).table_id}"
     return (
         stream.writeStream.queryName(name)
-        .outputMode(output_mode)
         .option("checkpointLocation", f"{warehouse.root}/_streams/{name}")
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         .foreachBatch(lambda rows, number: write(rows, Batch(f"stream {name}", number)))

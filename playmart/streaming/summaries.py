@@ -8,13 +8,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from playmart.functions.numbers import total_seconds
 from playmart.functions.time import DAY, HOUR, WEEK, floor_to, to_epoch, to_timestamp
-from playmart.maintenance.refresh import calendar_values, unapplied, week_number
+from playmart.maintenance.refresh import calendar_values, unapplied
 from playmart.operators.joins import lookup
 from playmart.operators.rows import filled, top_per_group
 from playmart.operators.sequences import merge_intervals
 from playmart.plans.admission import plays
-from playmart.schemas import TRACK, Table
-from playmart.storage.scratch import spilled
+from playmart.schemas import TRACK, Table, week_number
 from playmart.storage.warehouse import Batch, Warehouse
 from playmart.streaming.runner import start_stream
 
@@ -59,26 +58,25 @@ TREND_SLOT = 6 * HOUR
 
 
 def total_hours(warehouse: Warehouse, events: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Keep one row of plays and seconds per hour and level.
-
-    The totals are a streaming aggregate, whose state grows with the calendar and not with
-    the traffic. Each micro-batch emits the totals that changed, and they replace the stored ones.
-    """
-    totals = (
-        plays(events, "ts")
-        .groupBy(to_timestamp(floor_to("ts", HOUR)).alias("hour_start"), "level")
-        .agg(F.count("*").alias("plays"), total_seconds("length").alias("seconds"))
-    )
+    """Keep one row of plays and seconds per hour and level. A batch is added to the stored weeks that it falls in."""
 
     def write(rows: DataFrame, batch: Batch) -> None:
-        with spilled(rows) as changed:
-            weeks = calendar_values(changed, F.expr(HOURLY_PLAYS.part_by))
-            stored = warehouse.read(HOURLY_PLAYS, parts=weeks)
-            same = [stored[key].eqNullSafe(changed[key]) for key in ("hour_start", "level")]
-            current = stored.join(changed, same, "left_anti").unionByName(changed)
-            warehouse.replace_parts(HOURLY_PLAYS, current, weeks, batch)
-
-    return start_stream(warehouse, HOURLY_PLAYS, totals, write, every, output_mode="update")
+        weeks = calendar_values(rows, F.expr(HOURLY_PLAYS.part_by))
+        totals = (
+            warehouse.read(HOURLY_PLAYS, parts=weeks)
+            .unionByName(rows)
+            .groupBy("hour_start", "level")
+            .agg(F.sum("plays").alias("plays"), total_seconds("seconds").alias("seconds"))
+        )
+        warehouse.replace_parts(HOURLY_PLAYS, totals, weeks, batch)
+
+    stream = plays(events, "ts").select(
+        to_timestamp(floor_to("ts", HOUR)).alias("hour_start"),
+        "level",
+        F.lit(1).alias("plays"),
+        F.col("length").alias("seconds"),
+    )
+    return start_stream(warehouse, HOURLY_PLAYS, stream, write, every)
 
 
 def follow_spells(warehouse: Warehouse, events: DataFrame, every: str | None = None) -> StreamingQuery:

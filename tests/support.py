@@ -11,7 +11,6 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from playmart.definitions import sql_definition
 from playmart.schemas import STG_EVENTS, STG_SONGS
 
 _ARROW_TYPES = {"string": pa.string(), "int": pa.int32(), "bigint": pa.int64(), "decimal(18,0)": pa.decimal128(18, 5)}
@@ -135,10 +134,6 @@ def assert_matches_sql(result, sql, data_dir):
     assert rows(actual) == rows(expected)
 
 
-def assert_matches_definition(spark, query, data_dir):
-    assert_matches_sql(query(spark, str(data_dir)), sql_definition(query), data_dir)
-
-
 def awkward_datasets(seed, events=2500):
     """All datasets drawn from a few values each, so that ties, nulls, repeats and boundaries abound.
 

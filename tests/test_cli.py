@@ -46,8 +46,7 @@ def command(spark, capsys):
         main(words, spark)
         return cells(capsys.readouterr().out)
 
-    yield run
-    spark.catalog.setCurrentDatabase("default")
+    return run
 
 
 def test_a_full_run_then_reports_checks_and_sql(command, tmp_path, caplog):
@@ -64,11 +63,14 @@ def test_a_full_run_then_reports_checks_and_sql(command, tmp_path, caplog):
     assert {row[-1] for row in command("reset", *config)} == {"0"}
 
 
-def test_packing_staging_and_building_step_by_step(command, tmp_path):
-    config = ("--config", settings_in(tmp_path, songs=False))
+def test_packing_staging_and_building_step_by_step(spark, command, tmp_path):
+    settings = Path(settings_in(tmp_path, songs=False))
+    settings.write_text(f'database = "stepwise"\n{settings.read_text()}')
+    config = ("--config", str(settings))
     command("pack", str(tmp_path / "songs"), *config)
     assert ["stg_events", "malformed", "1", "1"] in command("stage", *config)
     assert ["songs", "1", "1"] in command("build", *config)
+    assert spark.table("stepwise.songplays").count() == 2
 
 
 def test_ingest_takes_only_new_files(command, tmp_path):
@@ -96,3 +98,4 @@ def test_another_process_continues_the_warehouse(command, tmp_path):
         check=True,
     )
     assert ["songplays", "4", "4"] in cells(finished.stdout)
+    assert any("/songplays/v" in folder for (folder,) in command("unused", *config))

@@ -1,21 +1,38 @@
 """Every named query with a SQL definition gives exactly what that SQL gives."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from playmart.definitions import named_queries, sql_definition
-from tests.support import assert_matches_definition
+from tests.support import assert_matches_sql
+
+DEFINED = {name: query for name, query in named_queries().items() if sql_definition(query)}
+
+
+@pytest.fixture(scope="module")
+def folders(data_root, awkward_dir):
+    return {"sample": str(data_root / "sf0.001"), "awkward": awkward_dir}
+
 
-DEFINED = [pytest.param(query, id=name) for name, query in named_queries().items() if sql_definition(query)]
+@pytest.fixture(scope="module")
+def comparisons(request, spark, folders):
+    """The selected comparisons, started side by side: on small data a query mostly waits for its own planning."""
 
+    def compare(name, data):
+        query = DEFINED[name]
+        assert_matches_sql(query(spark, folders[data]), sql_definition(query), folders[data])
 
-@pytest.mark.parametrize("query", DEFINED)
-def test_on_sample_data(spark, data_root, query):
-    assert_matches_definition(spark, query, data_root / "sf0.001")
+    selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {(case["name"], case["data"]): pool.submit(compare, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("query", DEFINED)
-def test_on_awkward_data(spark, awkward_dir, query):
-    assert_matches_definition(spark, query, awkward_dir)
+@pytest.mark.parametrize("name", DEFINED)
+@pytest.mark.parametrize("data", ["sample", "awkward"])
+def test_query_matches_its_definition(comparisons, name, data):
+    comparisons[name, data].result()
 
 
 def test_every_query_says_what_it_is_for():

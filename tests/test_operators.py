@@ -17,7 +17,7 @@ from playmart.operators.itemsets import frequent_sets
 from playmart.operators.joins import lookup
 from playmart.operators.nearest import nearest
 from playmart.operators.numbering import dense_ids, ranked, with_places
-from playmart.operators.rows import latest_rows, smallest_per_key
+from playmart.operators.rows import latest_rows, latest_variants, smallest_per_key
 from playmart.operators.sequences import as_of, merge_intervals, with_next
 from playmart.operators.set_similarity import similar_sets
 from playmart.storage.scratch import spill
@@ -40,10 +40,12 @@ def hot_key(rng):
 
 @few_examples
 @given(rows=st.lists(st.tuples(small, small, small), min_size=12, max_size=40))
-def test_latest_rows_keeps_ties_and_repeats(spark, rows):
+def test_latest_rows_keep_ties_and_repeats_and_latest_variants_only_ties(spark, rows):
     usable = [row for row in rows if None not in row[:2]]
     expected = [row for row in usable if row[1] == max(time for key, time, _ in usable if key == row[0])]
-    assert bag(latest_rows(frame(spark, rows, "k int, t int, v int"), "k", "t")) == Counter(expected)
+    table = frame(spark, rows, "k int, t int, v int")
+    assert bag(latest_rows(table, "k", "t")) == Counter(expected)
+    assert bag(latest_variants(table, "k", "t")) == Counter(set(expected))
 
 
 @few_examples

@@ -68,7 +68,7 @@ def versions(warehouse):
 def loaded(spark, tmp_path_factory):
     settings = deliver(tmp_path_factory.mktemp("example"))
     etl.run_etl(spark, settings)
-    return etl.open_warehouse(spark, settings)
+    return Warehouse(spark, settings.warehouse)
 
 
 def test_row_counts(loaded):
@@ -287,7 +287,7 @@ def test_a_stopped_build_is_finished_without_touching_complete_tables(spark, tmp
         patch.setattr(Warehouse, "_commit", stop_at_users)
         etl.refresh_star(warehouse, IN_MS)
     assert not warehouse.exists(USERS)
-    (unfinished,) = (tmp_path / "warehouse").glob("users__*")
+    (unfinished,) = (tmp_path / "warehouse" / "users").iterdir()
 
     assert etl.refresh_star(Warehouse(spark, warehouse.root), IN_MS) == ["users"]
     assert [warehouse.read(table).count() for table in STAR] == [4, 4, 4, 4, 8]

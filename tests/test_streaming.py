@@ -1,6 +1,7 @@
 """Streams give the batch answer, whatever arrives late and wherever they stop."""
 
 import json
+import os
 from collections import Counter
 from pathlib import Path
 from urllib.parse import urlparse
@@ -44,7 +45,7 @@ def forget_last_batch(warehouse):
         commit.unlink()
 
 
-def test_log_files_are_staged_once_each_and_again_after_a_reset(spark, warehouse, tmp_path):
+def test_log_files_are_staged_once_each_however_old_and_again_after_a_reset(spark, warehouse, tmp_path):
     play = json.dumps({"page": "NextSong", "userId": 1})
     landing = write_files(tmp_path / "landing", {"1/a.json": f"{play}\n\n{play}\nnot json\n"})
 
@@ -54,6 +55,7 @@ def test_log_files_are_staged_once_each_and_again_after_a_reset(spark, warehouse
     ingest()
     forget_last_batch(warehouse)
     write_files(landing, {"2/b.json": "{}\n"})
+    os.utime(f"{landing}/2/b.json", (EDGE, EDGE))
     ingest()
     assert bag(log_file_account(warehouse).drop("file_path")) == Counter([(2, 1, 1, 2), (1, 0, 0, 0)])
     assert warehouse.read(STG_EVENTS).count() == 3

@@ -11,7 +11,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from playmart import Batch, Warehouse
-from playmart.schemas import Table
+from playmart.schemas import Table, bucket_of
+from playmart.storage import filesystem
 from playmart.storage.filesystem import Folder
 from playmart.storage.scratch import shared_root, spilled
 from tests.support import bag
@@ -67,9 +68,9 @@ def test_a_failed_write_changes_nothing_and_is_cleared_by_the_next(spark, wareho
     )
     with pytest.raises(Exception, match="disk full"):
         getattr(warehouse, write)(NUMBERS, failing, Batch("feed"))
-    assert ids(warehouse) == [0, 1, 2]
+    assert (ids(warehouse), len(warehouse.unused_folders())) == ([0, 1, 2], 1)
     assert warehouse.append(NUMBERS, numbers(spark, 3, 4), Batch("feed"))
-    assert len(spark.catalog.listTables(warehouse.database)) == 2
+    assert warehouse.unused_folders() == []
 
 
 def test_a_table_can_be_replaced_from_itself_while_a_reader_holds_the_old_rows(spark, warehouse):
@@ -88,13 +89,14 @@ def test_superseded_and_dropped_data_is_freed(spark, warehouse):
 
 
 def test_dropping_leaves_other_tables_and_files_alone(spark, warehouse, tmp_path):
-    neighbour = replace(NUMBERS, name="numbers__old")
+    neighbour = replace(NUMBERS, name="numbers_old")
     warehouse.append(NUMBERS, numbers(spark, 1))
     warehouse.append(neighbour, numbers(spark, 2))
-    (tmp_path / "warehouse" / "notes.txt").write_text("keep")
+    (tmp_path / "warehouse" / "numbers" / "visitor.txt").write_text("keep")
     warehouse.drop(NUMBERS)
     assert ids(warehouse, neighbour) == [0, 1]
-    assert (tmp_path / "warehouse" / "notes.txt").exists()
+    assert (tmp_path / "warehouse" / "numbers" / "visitor.txt").exists()
+    assert warehouse.unused_folders() == []
 
 
 def test_replacing_parts_leaves_the_files_of_other_parts(spark, warehouse):
@@ -105,17 +107,25 @@ def test_replacing_parts_leaves_the_files_of_other_parts(spark, warehouse):
     assert warehouse.read(BY_TENS, parts=[0]).inputFiles() == untouched
 
 
-def test_tables_outlive_the_catalog_that_wrote_them(spark, warehouse):
+def test_a_later_run_continues_the_tables_and_only_lists_what_earlier_runs_left(spark, warehouse, monkeypatch):
     warehouse.append(NUMBERS, numbers(spark, 2), Batch("feed"))
-    reopened = Warehouse(spark.newSession(), warehouse.root, database="forgetful")
-    assert not reopened.append(NUMBERS, numbers(spark, 2), Batch("feed"))
-    assert reopened.append(NUMBERS, numbers(spark, 2, 3))
-    assert ids(reopened) == [0, 1, 2]
+    earlier_files = data_files(warehouse)
+    monkeypatch.setattr(filesystem, "_own_folders", set())
 
+    later = Warehouse(spark.newSession(), warehouse.root)
+    assert not later.append(NUMBERS, numbers(spark, 2), Batch("feed"))
+    assert later.append(NUMBERS, numbers(spark, 2, 3))
+    assert (ids(later), later.unused_folders()) == ([0, 1, 2], [])
 
-def test_a_database_that_lies_elsewhere_is_refused(spark, warehouse, tmp_path):
-    with pytest.raises(ValueError, match="lies at"):
-        Warehouse(spark, str(tmp_path / "other"), database=warehouse.database)
+    later.drop(NUMBERS)
+    later.create(NUMBERS)
+    assert (ids(later), data_files(later)) == ([], earlier_files)
+    assert later.unused_folders() == [f"file:{earlier_files[0].parent}"]
+
+
+def test_a_folder_that_this_process_did_not_make_is_never_removed(spark, tmp_path):
+    with pytest.raises(ValueError, match="not made by this process"):
+        filesystem.remove_own_folder(spark, str(tmp_path))
 
 
 def test_an_append_must_keep_the_stored_types(spark, warehouse):
@@ -135,10 +145,10 @@ def test_compaction_keeps_rows_and_batches(spark, warehouse):
 def test_published_views_answer_sql(spark, warehouse):
     warehouse.append(BY_TENS, numbers(spark, 25))
     warehouse.create(replace(NUMBERS, name="time"))
-    warehouse.publish()
-    assert spark.table(f"{warehouse.database}.numbers").columns == ["id", "label"]
-    assert spark.sql(f"SELECT sum(id) FROM {warehouse.database}.numbers").first()[0] == 300
-    assert spark.table(f"{warehouse.database}.time").isEmpty()
+    warehouse.publish("published")
+    assert spark.table("published.numbers").columns == ["id", "label"]
+    assert spark.sql("SELECT sum(id) FROM published.numbers").first()[0] == 300
+    assert spark.table("published.time").isEmpty()
 
 
 def test_sorted_tables_are_in_order_within_and_across_files(spark, warehouse, many_tasks):
@@ -151,7 +161,9 @@ def test_sorted_tables_are_in_order_within_and_across_files(spark, warehouse, ma
 
 def test_a_hot_bucket_is_written_by_several_tasks_in_order(spark, warehouse, many_tasks):
     rows = spark.range(6000).withColumn("label", F.when(F.col("id") % 2 == 0, (F.col("id") % 100).cast("string")))
-    files = file_contents(warehouse.store(replace(NUMBERS, bucket_by=("label", 4), sort_by=("label", "id")), rows))
+    files = file_contents(
+        warehouse.store(replace(NUMBERS, part_by=bucket_of("label", 4), sort_by=("label", "id")), rows)
+    )
     assert sum(map(len, files)) == 6000
     assert max(map(len, files)) < 1500
     for file in files:
