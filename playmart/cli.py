@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import argparse
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +16,7 @@ from playmart.plans.staging import load_account
 from playmart.plans.star import read_star, table_counts
 from playmart.quality.constraints import full_report
 from playmart.quality.raw_log import store_bad_lines
-from playmart.reports import audience, catalog, charts, traffic
+from playmart.reports.stored import REPORT_NAMES, run_report
 from playmart.schemas import STG_EVENTS, STG_SONGS, TABLES
 from playmart.session import get_session
 from playmart.sources.files import read_numbered_lines, read_path_list, read_whole_files, stream_lines
@@ -26,15 +26,6 @@ from playmart.streaming.loads import ingest_log
 
 log = logging.getLogger(__name__)
 
-STAR_REPORTS: dict[str, Callable[[dict[str, DataFrame]], DataFrame]] = {
-    "top_songs": lambda star: charts.most_played_songs(charts.count_song_plays(star["songplays"]), star["songs"]),
-    "top_artists": lambda star: charts.most_played_artists(charts.count_song_plays(star["songplays"]), star["artists"]),
-    "listener_segments": lambda star: audience.segments(star["songplays"], star["users"]),
-    "popular_times": lambda star: traffic.busy_times(star["songplays"]),
-    "catalog_long_tail": lambda star: catalog.long_tail(charts.count_song_plays(star["songplays"]), star["songs"]),
-    "plays_by_artist": lambda star: catalog.artist_summary(star["songplays"]),
-}
-
 
 def reset(warehouse: Warehouse, settings: Settings, args: argparse.Namespace) -> DataFrame:
     """Drop the seven tables and create them empty."""
@@ -91,8 +82,8 @@ def check(warehouse: Warehouse, settings: Settings, args: argparse.Namespace) ->
 
 
 def report(warehouse: Warehouse, settings: Settings, args: argparse.Namespace) -> DataFrame:
-    """Answer a business question from the stored star."""
-    return STAR_REPORTS[args.name](read_star(warehouse))
+    """Answer a question from the stored star or the staged log."""
+    return run_report(warehouse, args.name, settings.rules)
 
 
 def sql(warehouse: Warehouse, settings: Settings, args: argparse.Namespace) -> DataFrame:
@@ -137,7 +128,7 @@ def build_parser() -> argparse.ArgumentParser:
     jobs[ingest].add_argument("--every", help="keep running at this interval, such as '5 minutes'")
     jobs[ingest].add_argument("--files-per-batch", type=int)
     jobs[pack].add_argument("folder")
-    jobs[report].add_argument("name", choices=STAR_REPORTS)
+    jobs[report].add_argument("name", choices=REPORT_NAMES)
     jobs[sql].add_argument("statement")
 
     query = add("query", "Run a named query over a folder of Parquet datasets.")

@@ -38,6 +38,12 @@ def to_timestamp(epoch: Column | str, unit: str = "s") -> Column:
     return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + _column(epoch) * F.expr(_TICK[unit])
 
 
+def to_checked_timestamp(epoch: str, unit: str) -> Column:
+    """Like ``to_timestamp``, but a time beyond the year 9999, the usual sign of a wrong unit, fails the job."""
+    hint = f"{epoch} lies beyond the year 9999 with epoch_unit = '{unit}'"
+    return F.when(F.col(epoch) > last_tick(unit), F.raise_error(hint)).otherwise(to_timestamp(epoch, unit))
+
+
 def to_epoch(timestamp: Column | str) -> Column:
     """The epoch second of a UTC timestamp without zone."""
     return F.timestamp_diff("SECOND", F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"), _column(timestamp))

@@ -78,7 +78,7 @@ def _missed_tracks(events: DataFrame, catalog: DataFrame) -> DataFrame:
         .groupBy(*TRACK, whole("length").alias("seconds"))
         .agg(F.count("*").alias("plays"))
     )
-    exact = catalog.select(F.col("title").alias("song"), whole("duration").alias("seconds"))
+    exact = catalog.select(F.col("title").alias("song"), whole("duration").alias("seconds")).distinct()
     return lookup(played, exact, ["song", "seconds"], "left_anti")
 
 

@@ -20,6 +20,8 @@ def lookup(
     shuffle and nothing above relies on the join's partitioning, and an aggregate on the
     same keys, on either side, defeats that. Null-safe comparison hashes the keys
     differently from any aggregate, so the join always gets shuffles of its own.
+
+    Only an inner join can split ``table`` too, so give the others one without repeated keys.
     """
     renamed = {key: f"_lookup_{key}" for key in keys}
     for key in keys:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from playmart.config import DEFAULT_RULES, Rules
 from playmart.functions.numbers import to_scale
 from playmart.functions.ordering import nulls_last
-from playmart.functions.time import calendar_parts, to_timestamp
+from playmart.functions.time import calendar_parts, to_checked_timestamp
 from playmart.operators.rows import filled, latest_variants, smallest_per_key
 from playmart.plans.admission import admitted, is_play, plays
 from playmart.schemas import ARTISTS, CATALOG, MEASURE, PROFILE, SONGS, USERS, Table
@@ -17,9 +17,8 @@ from playmart.schemas import ARTISTS, CATALOG, MEASURE, PROFILE, SONGS, USERS, T
 def time_dimension(events: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each distinct play instant with its calendar parts. Anonymous plays count."""
     instants = plays(events, "ts").select("ts").distinct()
-    return instants.select(to_timestamp("ts", rules.epoch_unit).alias("start_time")).withColumns(
-        calendar_parts("start_time")
-    )
+    start_time = to_checked_timestamp("ts", rules.epoch_unit)
+    return instants.select(start_time.alias("start_time")).withColumns(calendar_parts("start_time"))
 
 
 def song_dimension(catalog: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

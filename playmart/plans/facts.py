@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from playmart.config import DEFAULT_RULES, Rules
 from playmart.functions.numbers import to_scale
-from playmart.functions.time import to_timestamp
+from playmart.functions.time import to_checked_timestamp
 from playmart.operators.joins import lookup
 from playmart.operators.nearest import nearest
 from playmart.operators.rows import filled, smallest_per_key
@@ -26,7 +26,7 @@ def keyed_plays(events: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 def admitted_plays(events: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The plays that the fact can take, each with its ``start_time``."""
     rows = admitted(keyed_plays(events, rules), SONGPLAYS, PLAYS)
-    return rows.withColumn("start_time", to_timestamp("ts", rules.epoch_unit))
+    return rows.withColumn("start_time", to_checked_timestamp("ts", rules.epoch_unit))
 
 
 def rejected_plays(events: DataFrame) -> DataFrame:
@@ -74,7 +74,7 @@ def best_match_facts(events: DataFrame, catalog: DataFrame, tolerance: int = 2,
     Durations are compared at full precision and may differ by ``tolerance`` seconds; the
     fact carries that ``difference``.
     """
-    rows = admitted(plays(events), SONGPLAYS, PLAYS).withColumn("start_time", to_timestamp("ts", epoch_unit))
+    rows = admitted(plays(events), SONGPLAYS, PLAYS).withColumn("start_time", to_checked_timestamp("ts", epoch_unit))
     songs = filled(catalog, "song_id", "artist_id").select(
         F.col("title").alias("song"), F.col("duration").alias("length"), F.struct("song_id", "artist_id").alias("ids")
     )

@@ -107,9 +107,9 @@ def match_outcomes(events: DataFrame, catalog: DataFrame, alternatives: Mapping[
 
 def unmatched_tracks(events: DataFrame, songs: DataFrame) -> DataFrame:
     """Each played title and whole-second length that no song fits, and the likely reason."""
-    targets = match_targets(songs)
+    targets = match_targets(songs).select(*MATCH_KEY).distinct()
     missed = (
-        lookup(keyed_plays(events), targets.select(*MATCH_KEY), MATCH_KEY, "left_anti")
+        lookup(keyed_plays(events), targets, MATCH_KEY, "left_anti")
         .groupBy("song", whole("length").alias("seconds"))
         .agg(F.count("*").alias("plays"), F.count_distinct("user_id").alias("listeners"))
     )

@@ -14,6 +14,7 @@ from playmart.plans.admission import LoadError
 from playmart.plans.staging import load_account, quarantine_of
 from playmart.quality.constraints import full_report
 from playmart.reports import charts
+from playmart.reports.stored import REPORT_NAMES, run_report
 from playmart.schemas import SONGPLAYS, STAR, STG_EVENTS, STG_SONGS, TABLES, USERS
 from playmart.sources.files import read_whole_files
 from playmart.sources.packing import pack_song_files
@@ -120,6 +121,17 @@ def test_charts_from_the_stored_star_are_not_inflated_by_repeated_ids(loaded):
     )
 
 
+def test_every_report_runs_on_the_stored_tables_and_minds_the_epoch_unit(loaded):
+    reports = {name: run_report(loaded, name, IN_MS).collect() for name in REPORT_NAMES}
+    assert {(row.user_id, row.plays, row.first_play.year) for row in reports["listener_profiles"]} == {
+        (1, 3, 2018),
+        (2, 1, 2018),
+        (3, 2, 2018),
+        (4, 1, 2021),
+    }
+    assert sum(row.plays for row in reports["popular_times"] if row.segment == "hour") == 8
+
+
 def test_the_report_finds_exactly_the_planted_violations(loaded):
     report = full_report(loaded.read(STG_EVENTS), loaded.read(STG_SONGS), star.read_star(loaded))
     assert report.count() == 5 + 19 + 13 + 5 + 4
@@ -269,6 +281,12 @@ def test_a_strict_build_refuses_an_anonymous_play(spark, warehouse):
     assert not warehouse.exists(SONGPLAYS)
 
 
+def test_typed_milliseconds_read_as_seconds_fail_the_build(spark, warehouse):
+    with pytest.raises(Exception, match="beyond the year 9999 with epoch_unit = 's'"):
+        star.build_star(warehouse, log_of(spark, [event(ts=1541105830796)]), catalog_of(spark, [song()]))
+    assert not warehouse.exists("time") and not warehouse.exists(SONGPLAYS)
+
+
 def test_a_build_without_plays_fails(spark, warehouse):
     with pytest.raises(LoadError, match=r"songplays \(non_empty\)"):
         star.build_star(warehouse, log_of(spark, [event(page="Home")]), catalog_of(spark, [song()]))
