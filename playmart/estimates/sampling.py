@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.joins import lookup
+from playmart.operators.joins import salted_lookup
 from playmart.operators.numbering import ranked
 from playmart.plans.admission import plays
 from playmart.schemas import Table
@@ -34,7 +34,7 @@ def choose_listeners(events: DataFrame, one_in: int = 10, seed: int = 20210101)
 def store_sample(warehouse: Warehouse, events: DataFrame, chosen: DataFrame) -> DataFrame:
     """Store the chosen listeners and all their events. Returns them with their number of ``events``."""
     listeners = warehouse.store(SAMPLED_LISTENERS, chosen)
-    their_events = lookup(events, listeners.select("user_id"), ["user_id"], "left_semi")
+    their_events = salted_lookup(events, listeners.select("user_id"), ["user_id"], "left_semi")
     stored = warehouse.store(Table.of(SAMPLED_EVENTS, dict(events.dtypes)), their_events)
     counts = stored.groupBy("user_id").agg(F.count("*").alias("events"))
     return listeners.join(counts, "user_id").select("user_id", "stratum", "events", "weight")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.config import DEFAULT_RULES, Rules
-from playmart.operators.joins import lookup
+from playmart.operators.joins import salted_lookup
 from playmart.plans.admission import LoadError
 from playmart.plans.facts import FACT_COLUMNS, MATCH_KEY, match_targets, matched_plays, rejected_plays
 from playmart.plans.quarantine import with_quarantine
@@ -51,7 +51,7 @@ def rematch(warehouse: Warehouse, new_songs: DataFrame, rules: Rules = DEFAULT_R
     table = REMATCHABLE_PLAYS.with_scale(rules.decimal_scale)
     unmatched = warehouse.read(table, parts=[UNMATCHED])
     targets = match_targets(new_songs, replace(rules, match="first"))
-    with spilled(lookup(unmatched.drop("song_id", "artist_id"), targets, MATCH_KEY)) as updated:
+    with spilled(salted_lookup(unmatched.drop("song_id", "artist_id"), targets, MATCH_KEY, by="id")) as updated:
         before, after = unmatched.count(), updated.count()
         if before != after:
             raise LoadError(f"Rematching would turn {before} facts into {after}")

@@ -9,7 +9,7 @@ from playmart.functions.numbers import whole
 from playmart.functions.text import fold
 from playmart.functions.time import to_timestamp
 from playmart.operators.edit_distance import index_keys, probe_keys
-from playmart.operators.joins import lookup
+from playmart.operators.joins import lookup, salted_lookup
 from playmart.operators.rows import filled
 from playmart.plans.admission import plays
 from playmart.schemas import SESSION, TRACK
@@ -25,12 +25,13 @@ def attribute_anonymous(events: DataFrame) -> DataFrame:
         .groupBy("session_id")
         .agg(F.min("user_id").alias("least"), F.max("user_id").alias("greatest"))
     )
-    anonymous = events.where(F.isnull("user_id")).select(
-        "session_id", "item_in_session", "page", to_timestamp("ts").alias("event_time")
-    )
+    anonymous = events.where(F.isnull("user_id")).select("session_id", "item_in_session", "page", "ts")
     only_one = F.col("least") == F.col("greatest")
-    return lookup(anonymous, owners, ["session_id"]).select(
-        *anonymous.columns,
+    return salted_lookup(anonymous, owners, ["session_id"]).select(
+        "session_id",
+        "item_in_session",
+        "page",
+        to_timestamp("ts").alias("event_time"),
         F.when(only_one, F.col("least")).alias("user_id"),
         F.when(only_one, "attributed").when(~only_one, "ambiguous").otherwise("unknown").alias("outcome"),
     )

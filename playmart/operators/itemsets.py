@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.joins import lookup
+from playmart.operators.joins import lookup, salted_lookup
 from playmart.operators.rows import top
 from playmart.storage.scratch import spill
 
@@ -31,27 +31,17 @@ def frequent_sets(
     Each table also has that number as ``support``. An item counts once per basket, and
     neither may be null.
     """
-    members = spill(rows.select(*basket, F.col(item).alias("item")).distinct())
-    sizes = members.groupBy(*basket).agg(F.count("*").alias("size")).where(F.col("size") > chunk_size)
-    aside = top(sizes, [F.desc("size"), *basket], min(min_support - 1, _MASK_BITS)).select(*basket, "rank")
-    large = spill(sizes.join(aside, list(basket), "left"))
-    members = lookup(members, large, basket)
-
-    bit = F.coalesce(F.expr("shiftleft(1L, rank - 1)"), F.lit(0))
+    members = _members(rows, basket, item, min(min_support - 1, _MASK_BITS), chunk_size)
     singles = spill(
         members.groupBy("item")
-        .agg(F.count("*").alias("support"), F.bit_or(bit).alias("mask"))
+        .agg(F.count("*").alias("support"), F.bit_or("bit").alias("mask"))
         .where(F.col("support") >= min_support)
     )
     found = [singles.select(F.array("item").alias("items"), "support")]
 
     # One row per basket and frequent set in it; the set is ``prefix`` followed by ``item``.
-    occurrences = lookup(members.where(F.isnull("rank")), singles, ["item"], "inner").select(
-        *basket,
-        F.coalesce(F.ceil(F.col("size") / chunk_size), F.lit(1)).alias("chunks"),
-        F.slice(F.array("item"), 1, 0).alias("prefix"),
-        "item",
-        "mask",
+    occurrences = salted_lookup(members.where("bit = 0"), singles, ["item"], "inner", by=basket[-1]).select(
+        *basket, "chunks", F.slice(F.array("item"), 1, 0).alias("prefix"), "item", "mask"
     )
     for size in range(2, max_size + 1):
         grown = _grow(occurrences, basket)
@@ -66,6 +56,19 @@ def frequent_sets(
     return found
 
 
+def _members(rows: DataFrame, basket: Sequence[str], item: str, set_aside: int, chunk_size: int) -> DataFrame:
+    """Each basket's distinct items, with its number of ``chunks`` and its ``bit``, 0 unless it is set aside."""
+    members = spill(rows.select(*basket, F.col(item).alias("item")).distinct())
+    sizes = members.groupBy(*basket).agg(F.count("*").alias("size")).where(F.col("size") > chunk_size)
+    largest = top(sizes, [F.desc("size"), *basket], set_aside).select(*basket, "rank")
+    return lookup(members, spill(sizes.join(largest, list(basket), "left")), basket).select(
+        *basket,
+        "item",
+        F.coalesce(F.ceil(F.col("size") / chunk_size), F.lit(1)).alias("chunks"),
+        F.coalesce(F.expr("shiftleft(1L, rank - 1)"), F.lit(0)).alias("bit"),
+    )
+
+
 def _grow(occurrences: DataFrame, basket: Sequence[str]) -> DataFrame:
     """Within a basket, unite each two sets that differ only in their last item."""
 

@@ -7,8 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playmart.storage.scratch import checkpoint
+
 BROADCAST_ROWS = 100_000
 
+# A key is hot if it would fill a quarter of a shuffle partition, and is seen often enough to tell.
+_SHARES_PER_PARTITION = 4
+_SAMPLE_FRACTION, _MIN_SIGHTINGS = 0.01, 10
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", condition: Column | None = None
@@ -23,13 +29,36 @@ def lookup(
 
     Only an inner join can split ``table`` too, so give the others one without repeated keys.
     """
-    renamed = {key: f"_lookup_{key}" for key in keys}
     for key in keys:
         table = table.where(F.isnotnull(key))
-    on = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    if condition is not None:
-        on.append(condition)
-    return rows.join(table.withColumnsRenamed(renamed), on, how).drop(*renamed.values())
+    return _join_null_safe(rows, table, keys, how, condition)
+
+
+def salted_lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    by: str = "ts",
+    sample_from: DataFrame | None = None,
+) -> DataFrame:
+    """``lookup`` for rows that are not aggregated, with the hot keys split beforehand.
+
+    Adaptive execution judges by compressed bytes, and a hot key's rows compress so well that
+    millions of them pass as an ordinary partition. So unless ``table`` will be broadcast, a
+    sample finds the hot keys, each one's rows are dealt over several salts by the column
+    ``by``, and its rows of ``table`` are copied to all of them. The sample only steers and
+    changes no result. ``sample_from`` can offer the same keys in a form that is cheaper to read.
+    """
+    if _will_be_broadcast(table):
+        return lookup(rows, table, keys, how)
+    hot = F.broadcast(_hot_keys(rows if sample_from is None else sample_from, keys))
+    salts = F.coalesce("_salts", F.lit(1))
+    # The task's number parts exact copies. Unlike a random salt, it is the same when a task is retried.
+    salt = F.pmod(F.xxhash64(F.spark_partition_id(), by), salts)
+    dealt = _join_null_safe(rows, hot, keys, "left").withColumn("_salt", salt)
+    copied = _join_null_safe(table, hot, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return lookup(dealt.drop("_salts"), copied.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
 
 
 def translate(rows: DataFrame, column: str, mapping: DataFrame) -> DataFrame:
@@ -44,3 +73,28 @@ def broadcast_if_small(table: DataFrame, counted_rows: int) -> DataFrame:
     For checkpointed tables, whose size Spark cannot estimate until it has shuffled both sides.
     """
     return F.broadcast(table) if counted_rows <= BROADCAST_ROWS else table
+
+
+def _join_null_safe(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, condition: Column | None = None
+) -> DataFrame:
+    renamed = {key: f"_lookup_{key}" for key in keys}
+    on = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    if condition is not None:
+        on.append(condition)
+    return rows.join(table.withColumnsRenamed(renamed), on, how).drop(*renamed.values())
+
+
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys that need several ``_salts``. Shares add up to one, so there are at most four per shuffle partition."""
+    shares = _SHARES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = rows.select(*keys).sample(_SAMPLE_FRACTION, seed=0).groupBy(*keys).count()
+    salts = F.ceil(F.col("count") * shares / counts.agg(F.sum("count")).scalar())
+    frequent = counts.where(F.col("count") >= _MIN_SIGHTINGS)
+    return checkpoint(frequent.select(*keys, salts.alias("_salts")).where("_salts > 1"))
+
+
+def _will_be_broadcast(table: DataFrame) -> bool:
+    """Whether Spark's estimate of the table's size is within its broadcast threshold."""
+    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold

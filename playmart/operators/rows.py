@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.functions.ordering import nulls_last
-from playmart.operators.joins import lookup
+from playmart.operators.joins import salted_lookup
 
 
 def filled(rows: DataFrame, *columns: str) -> DataFrame:
@@ -22,7 +22,7 @@ def latest_rows(rows: DataFrame, key: str, time: str) -> DataFrame:
     The rows are joined to the maxima, since a window would send all of a key's ties to one task.
     """
     rows = filled(rows, key, time)
-    return lookup(rows, rows.groupBy(key).agg(F.max(time).alias(time)), [key, time], "left_semi")
+    return salted_lookup(rows, rows.groupBy(key).agg(F.max(time).alias(time)), [key, time], "left_semi", by=time)
 
 
 def latest_variants(rows: DataFrame, key: str, time: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from playmart.config import DEFAULT_RULES, Rules
 from playmart.functions.numbers import to_scale
 from playmart.functions.time import to_checked_timestamp
-from playmart.operators.joins import lookup
+from playmart.operators.joins import lookup, salted_lookup
 from playmart.operators.nearest import nearest
 from playmart.operators.rows import filled, smallest_per_key
 from playmart.plans.admission import admitted, plays, rejected
@@ -51,7 +51,12 @@ def matched_plays(events: DataFrame, songs: DataFrame, rules: Rules = DEFAULT_RU
 
     Holds the play's staged columns and the song's ``song_id``, ``artist_id`` and ``year``.
     """
-    return lookup(admitted_plays(events, rules), match_targets(songs, rules), MATCH_KEY)
+    return match_plays(events, match_targets(songs, rules), rules)
+
+
+def match_plays(events: DataFrame, targets: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The admitted plays, left-joined to any table that has the ``MATCH_KEY``."""
+    return salted_lookup(admitted_plays(events, rules), targets, MATCH_KEY, sample_from=keyed_plays(events, rules))
 
 
 def play_facts(events: DataFrame, songs: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -81,4 +86,4 @@ def best_match_facts(events: DataFrame, catalog: DataFrame, tolerance: int = 2,
     chosen = nearest(rows, songs, "song", "length", "ids", tolerance).select(
         *MATCH_KEY, "ids.*", F.col("difference").cast("decimal(18,5)")
     )
-    return lookup(rows, chosen, MATCH_KEY).select(*FACT_COLUMNS, "difference")
+    return salted_lookup(rows, chosen, MATCH_KEY, sample_from=plays(events)).select(*FACT_COLUMNS, "difference")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from playmart.config import DEFAULT_RULES, Rules
 from playmart.functions.numbers import whole
 from playmart.functions.time import day_of, to_timestamp
-from playmart.operators.joins import lookup
+from playmart.operators.joins import lookup, salted_lookup
 from playmart.operators.rows import filled, latest_variants
 from playmart.plans.admission import meets_rules
 from playmart.plans.dimensions import song_dimension
@@ -76,13 +76,11 @@ def play_reconciliation(events: DataFrame, songs: DataFrame, rules: Rules = DEFA
     Plays meet the number of songs that fit them, so none is multiplied to be counted.
     """
     fitting = match_targets(songs, rules).groupBy(*MATCH_KEY).agg(F.count("*").alias("songs"))
-    rows = keyed_plays(events, rules).select(
-        day_of("ts").alias("day"), meets_rules(SONGPLAYS, PLAYS).alias("admitted"), *MATCH_KEY
-    )
+    rows = keyed_plays(events, rules).select("ts", meets_rules(SONGPLAYS, PLAYS).alias("admitted"), *MATCH_KEY)
     admitted, matches = F.col("admitted"), F.coalesce("songs", F.lit(0))
     return (
-        lookup(rows, fitting, MATCH_KEY)
-        .groupBy("day")
+        salted_lookup(rows, fitting, MATCH_KEY)
+        .groupBy(day_of("ts").alias("day"))
         .agg(
             F.count("*").alias("plays"),
             F.count_if(~admitted).alias("rejected"),
@@ -109,7 +107,7 @@ def unmatched_tracks(events: DataFrame, songs: DataFrame) -> DataFrame:
     """Each played title and whole-second length that no song fits, and the likely reason."""
     targets = match_targets(songs).select(*MATCH_KEY).distinct()
     missed = (
-        lookup(keyed_plays(events), targets, MATCH_KEY, "left_anti")
+        salted_lookup(keyed_plays(events), targets, MATCH_KEY, "left_anti")
         .groupBy("song", whole("length").alias("seconds"))
         .agg(F.count("*").alias("plays"), F.count_distinct("user_id").alias("listeners"))
     )

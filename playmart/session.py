@@ -11,8 +11,9 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
-# Joins on a popular song or a busy account rely on adaptive execution to split the key.
+# Joins of aggregates rely on adaptive execution to split a popular song or a busy account.
 _SETTINGS = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from playmart.operators.components import components
 from playmart.operators.edit_distance import index_keys, probe_keys
 from playmart.operators.itemsets import frequent_sets
-from playmart.operators.joins import lookup
+from playmart.operators.joins import lookup, salted_lookup
 from playmart.operators.nearest import nearest
 from playmart.operators.numbering import dense_ids, ranked, with_places
 from playmart.operators.rows import latest_rows, latest_variants, smallest_per_key
@@ -67,6 +67,20 @@ def test_lookup_is_an_ordinary_equi_join(spark, how):
     assert bag(lookup(rows, table, ["a", "b"], how)) == bag(rows.join(table, ["a", "b"], how))
 
 
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+def test_salting_changes_no_result(spark, how):
+    key = "CASE WHEN id % 4 = 0 THEN 0 WHEN id % 4 = 1 THEN NULL WHEN id % 8 = 2 THEN -1 ELSE id % 500 END AS k"
+    rows = spark.range(0, 20_000, numPartitions=3).selectExpr(key, "id % 70 AS ts")
+    table = spark.range(400).selectExpr("nullif(id % 300, 7) AS k", "id AS v")
+    assert bag(salted_lookup(rows, table, ["k"], how)) == bag(rows.join(table, ["k"], how))
+
+
+def test_salting_parts_exact_copies_by_their_task(spark):
+    copies = spark.range(0, 40_000, numPartitions=40).selectExpr("0L AS k", "0 AS ts")
+    joined = salted_lookup(copies, spark.range(3).toDF("k"), ["k"])
+    assert max(bag(joined, F.spark_partition_id()).values()) < 40_000 / 3
+
+
 def test_dense_ids_have_no_gaps_over_uneven_and_empty_tasks(spark):
     rows = spark.range(0, 1000, numPartitions=10).where("id < 7 OR id > 450").toDF("n")
     numbered = dense_ids(spill(with_places(rows)), start=2**33 - 5).collect()

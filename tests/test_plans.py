@@ -62,12 +62,15 @@ def tiny_partitions(configure):
 
 
 @pytest.mark.parametrize("name", LAZY_QUERIES)
-def test_no_python_no_cross_join_and_no_forced_broadcast(spark, sample, many_tasks, name):
+def test_no_python_no_cross_join_and_no_forced_broadcast_but_of_hot_keys(spark, sample, many_tasks, name):
     plan = plan_of(named_queries()[name](spark, sample))
-    assert not re.search(r"EvalPython|InPandas|Cartesian|NestedLoop|BroadcastExchange", plan)
+    assert not re.search(r"EvalPython|InPandas|Cartesian|NestedLoop", plan)
+    assert all("_salts" in broadcast for broadcast in re.findall(r"BroadcastExchange.*\n(.*)", plan))
 
 
-def test_the_fact_reads_only_plays_and_the_columns_it_needs(spark, sample):
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_the_fact_reads_only_plays_and_the_columns_it_needs(spark, sample, configure, broadcast_limit):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
     plan = plan_of(play_facts(read_log(spark, sample), song_dimension(read_catalog(spark, sample))))
     scan = next(line for line in plan.splitlines() if "listen_log" in line)
     assert all(pushed in scan for pushed in ("EqualTo(page,NextSong)", "IsNotNull(ts)", "IsNotNull(user_id)"))
@@ -91,14 +94,19 @@ def test_a_hot_key_is_split_even_between_two_aggregates(spark, tiny_partitions):
     assert "skew=true" in final_plan_of(summed(lookup(rows, table, ["k"])))
 
 
-def test_a_hit_song_is_split_in_the_fact_join(spark, data_root, tiny_partitions):
+@pytest.mark.parametrize("hot_title", ["Hit", None])
+def test_a_hit_is_spread_over_the_tasks_of_the_fact_join_at_any_size(spark, data_root, many_tasks, hot_title):
     folder = str(data_root / "sf0.01")
-    log = read_log(spark, folder).repartition(8)
     is_hit = F.col("ts") % 3 == 0
-    log = log.withColumns(
-        {"song": F.when(is_hit, "Hit").otherwise(F.col("song")), "length": F.when(~is_hit, F.col("length"))}
+    log = read_log(spark, folder).withColumns(
+        {
+            "song": F.when(is_hit, F.lit(hot_title)).otherwise(F.col("song")),
+            "length": F.when(is_hit, 200).otherwise(F.col("length")),
+        }
     )
-    assert "skew=true" in final_plan_of(play_facts(log, song_dimension(read_catalog(spark, folder))))
+    facts = play_facts(log, song_dimension(read_catalog(spark, folder)))
+    per_task = [row["count"] for row in facts.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(per_task) < sum(per_task) / 4
 
 
 def test_one_key_is_spread_over_tasks_and_shuffled_in_full_only_once(spark, many_tasks):
