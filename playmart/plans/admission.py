@@ -9,7 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.operators.rows import filled
-from playmart.schemas import PLAY_PAGE, STAGING_OF, Table
+from playmart.schemas import MEASURE, PLAY_PAGE, STAGING_OF, Table
+
+_ANY_MEASURE = "decimal(27,9)"
 
 
 class LoadError(RuntimeError):
@@ -32,9 +34,14 @@ def admitted(staged: DataFrame, table: Table, feed: str) -> DataFrame:
 
 
 def rejected(staged: DataFrame, table: Table, feed: str) -> DataFrame:
-    """The other rows, each with the first ``rule`` that it breaks."""
+    """The other rows, each with the first ``rule`` that it breaks.
+
+    They get the staging columns at full precision, so rows from any source fit one quarantine.
+    """
     broken = [F.when(~holds, rule) for rule, holds in _conditions(table, feed).items()]
-    return staged.where(~meets_rules(table, feed)).withColumn("rule", F.coalesce(*broken))
+    types = {name: _ANY_MEASURE if kind == MEASURE else kind for name, kind in STAGING_OF[feed].types.items()}
+    columns = [F.expr(f"CAST(`{name}` AS {kind}) AS `{name}`") for name, kind in types.items()]
+    return staged.where(~meets_rules(table, feed)).select(*columns, F.coalesce(*broken).alias("rule"))
 
 
 def meets_rules(table: Table, feed: str) -> Column:

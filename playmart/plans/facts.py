@@ -51,10 +51,10 @@ def matched_plays(events: DataFrame, songs: DataFrame, rules: Rules = DEFAULT_RU
 
     Holds the play's staged columns and the song's ``song_id``, ``artist_id`` and ``year``.
     """
-    return match_plays(events, match_targets(songs, rules), rules)
+    return join_plays_to(events, match_targets(songs, rules), rules)
 
 
-def match_plays(events: DataFrame, targets: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def join_plays_to(events: DataFrame, targets: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The admitted plays, left-joined to any table that has the ``MATCH_KEY``."""
     return salted_lookup(admitted_plays(events, rules), targets, MATCH_KEY, sample_from=keyed_plays(events, rules))
 

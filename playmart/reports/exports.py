@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from playmart.config import DEFAULT_RULES, Rules
 from playmart.functions.time import calendar_parts
 from playmart.operators.joins import lookup, salted_lookup
-from playmart.plans.facts import match_plays, match_targets
+from playmart.plans.facts import join_plays_to, match_targets
 from playmart.reports.audience import user_genders
 from playmart.schemas import Table
 
@@ -38,6 +38,6 @@ def wide_plays(
     """
     names = artists.groupBy(F.col("id").alias("artist_id")).agg(F.min("name").alias("artist_name"))
     described = lookup(match_targets(songs, rules).withColumn("title", F.col("song")), names, ["artist_id"])
-    facts = match_plays(events.drop("gender"), described, rules)
+    facts = join_plays_to(events, described, rules).drop("gender")
     facts = salted_lookup(facts, user_genders(users), ["user_id"], sample_from=events)
     return facts.withColumns(calendar_parts("start_time")).select(*WIDE_PLAYS.columns)

@@ -22,6 +22,12 @@ def qualify(spark: SparkSession, path: str) -> str:
     return locate(spark, path)[1].toString()
 
 
+def exists(spark: SparkSession, pattern: str) -> bool:
+    """Whether a path, or any match of a glob pattern, exists."""
+    filesystem, path = locate(spark, pattern)
+    return bool(filesystem.globStatus(path))
+
+
 def new_folder(parent: str, prefix: str) -> str:
     """A path under ``parent`` that nothing has used yet, and that this process may later remove."""
     path = f"{parent}/{prefix}-{uuid.uuid4().hex}"

@@ -164,6 +164,14 @@ def test_matching_at_full_precision(spark, tmp_path, warehouse):
     assert bag(warehouse.read("songplays"), "song_id") == {("S1",): 1, ("S3",): 2, (None,): 4}
 
 
+@pytest.mark.parametrize("mistake", [{"log_folder": "/no/such/folder"}, {"song_folder": None}, {"path_list": None}])
+def test_a_run_with_a_wrong_setting_fails_before_it_resets(spark, loaded, tmp_path, mistake):
+    before = versions(loaded)
+    with pytest.raises((FileNotFoundError, ValueError)):
+        etl.run_etl(spark, replace(deliver(tmp_path), warehouse=loaded.root, **mistake))
+    assert versions(loaded) == before
+
+
 def test_unknown_options_are_refused():
     with pytest.raises(ValueError, match="epoch_unit"):
         Rules(epoch_unit="minutes")

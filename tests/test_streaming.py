@@ -11,14 +11,14 @@ import pytest
 
 from playmart import Warehouse
 from playmart.plans import etl
-from playmart.plans.staging import log_file_account
+from playmart.plans.staging import log_file_account, stage_typed
 from playmart.plans.star import StarWriter
 from playmart.schemas import SONGPLAYS, STG_EVENTS
 from playmart.sources.datasets import stream_log
 from playmart.sources.files import stream_lines
 from playmart.streaming import loads, summaries
 from playmart.streaming.runner import start_stream
-from tests.support import PATHS, arrow_table, at, bag, catalog_of, epoch, event, song, write_files
+from tests.support import PATHS, arrow_table, at, bag, catalog_of, epoch, event, log_of, song, write_files
 
 # Stored parts change on a Thursday, so rows around this instant fall into two of them.
 EDGE = epoch("2021-01-07")
@@ -73,6 +73,15 @@ def test_the_fact_grows_with_dense_ids(spark, warehouse, replay):
     assert bag(warehouse.read("songplays_rejected"), "rule") == Counter([("user_id is null",)])
 
 
+def test_a_stream_continues_a_fact_and_a_quarantine_that_a_build_began(spark, warehouse, replay):
+    events = [event(length=1.5), event(length=1.5, user_id=None)]
+    stage_typed(warehouse, log_of(spark, events), catalog_of(spark, [song()]))
+    etl.refresh_star(warehouse)
+    replay(loads.feed_songplays, events)
+    assert bag(warehouse.read(SONGPLAYS), "id") == Counter([(0,), (1,)])
+    assert bag(warehouse.read("songplays_rejected"), "length") == Counter([(1,), (1.5,)])
+
+
 def test_a_repeat_is_dropped_however_late_and_nulls_are_equal(warehouse, replay):
     first = event(ts=EDGE, user_id=None, song=None)
     replay(loads.pass_plays_once, [first, first], [event(ts=EDGE * 2)], [{**first, "level": "paid"}, event(ts=5)])
