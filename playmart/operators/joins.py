@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playmart.operators.sizing import will_be_broadcast
 from playmart.storage.scratch import checkpoint
 
 BROADCAST_ROWS = 100_000
@@ -50,7 +51,7 @@ def salted_lookup(
     ``by``, and its rows of ``table`` are copied to all of them. The sample only steers and
     changes no result. ``sample_from`` can offer the same keys in a form that is cheaper to read.
     """
-    if _will_be_broadcast(table):
+    if will_be_broadcast(table):
         return lookup(rows, table, keys, how)
     hot = F.broadcast(_hot_keys(rows if sample_from is None else sample_from, keys))
     salts = F.coalesce("_salts", F.lit(1))
@@ -92,9 +93,3 @@ def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     salts = F.ceil(F.col("count") * shares / counts.agg(F.sum("count")).scalar())
     frequent = counts.where(F.col("count") >= _MIN_SIGHTINGS)
     return checkpoint(frequent.select(*keys, salts.alias("_salts")).where("_salts > 1"))
-
-
-def _will_be_broadcast(table: DataFrame) -> bool:
-    """Whether Spark's estimate of the table's size is within its broadcast threshold."""
-    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold

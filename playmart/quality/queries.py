@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playmart.config import Rules
 from playmart.operators.numbering import dense_ids, with_places
+from playmart.operators.sizing import spread_if_small
 from playmart.plans.dimensions import song_dimension, user_dimension
 from playmart.plans.star import derive_star
 from playmart.quality import audits, constraints, raw_log
@@ -92,10 +93,15 @@ def delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each raw log line that a load would reject, with its fault."""
-    lines = read_dataset(spark, data_dir, "log_lines")
-    return raw_log.store_bad_lines(Warehouse.scratch(spark), lines, read_paths(spark, data_dir)).drop("record")
+    lines, paths = _lines(spark, data_dir), read_paths(spark, data_dir)
+    return raw_log.store_bad_lines(Warehouse.scratch(spark), lines, paths).drop("record")
 
 
 def log_key_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys and value types in the raw log, and whether the path list expects them."""
-    return raw_log.key_drift(read_dataset(spark, data_dir, "log_lines"), read_paths(spark, data_dir))
+    return raw_log.key_drift(_lines(spark, data_dir), read_paths(spark, data_dir))
+
+
+def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw lines shrink tenfold in Parquet, so a single split can hold minutes of parsing."""
+    return spread_if_small(read_dataset(spark, data_dir, "log_lines"))

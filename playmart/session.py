@@ -15,6 +15,8 @@ _SETTINGS = {
     # Joins of aggregates rely on adaptive execution to split a popular song or a busy account.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A load runs a few hundred distinct stages, and a stream repeats its own for ever.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.session.timeZone": "UTC",

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from playmart.definitions import named_queries
 from playmart.operators.joins import lookup
 from playmart.operators.sequences import with_next
+from playmart.operators.sizing import spread_if_small
 from playmart.plans.dimensions import song_dimension
 from playmart.plans.facts import play_facts
 from playmart.sources.datasets import read_catalog, read_log
@@ -114,3 +115,8 @@ def test_one_key_is_spread_over_tasks_and_shuffled_in_full_only_once(spark, many
     per_task = steps.groupBy(F.spark_partition_id()).count()
     assert "ReusedExchange" in final_plan_of(per_task)
     assert max(row["count"] for row in per_task.collect()) < 80_000 / 3
+
+
+def test_only_a_small_input_is_spread_over_the_cores(spark):
+    assert "Exchange" in plan_of(spread_if_small(spark.range(0, 1000, numPartitions=1)))
+    assert "Exchange" not in plan_of(spread_if_small(spark.range(10**13)))
