@@ -28,6 +28,11 @@ class Ragged(NamedTuple):
         values = np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]].view(dtype)
         return cls(values, (offsets - offsets[0]) // values.itemsize)
 
+    @classmethod
+    def cut_from(cls, values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> Ragged:
+        """Copies of ranges of an array, which may overlap."""
+        return cls(values[spread(starts, lengths)], offsets_of(lengths))
+
     @property
     def count(self) -> int:
         return len(self.offsets) - 1
@@ -44,6 +49,14 @@ class Ragged(NamedTuple):
     def at(self, number: int) -> np.ndarray:
         return self.values[self.offsets[number] : self.offsets[number + 1]]
 
+    def take(self, numbers: np.ndarray | pa.Array) -> Ragged:
+        """The sequences with these numbers."""
+        return Ragged.of(self.as_binary().take(numbers), self.values.dtype)
+
+    def joined(self, groups: np.ndarray) -> Ragged:
+        """Each run of sequences, from one offset in ``groups`` to the next, as one sequence."""
+        return Ragged(self.values, self.offsets[groups])
+
     def as_binary(self) -> pa.Array:
         """One binary cell per sequence."""
         values = np.ascontiguousarray(self.values)
@@ -81,6 +94,14 @@ def run_offsets(*keys: np.ndarray) -> np.ndarray:
     return np.append(np.flatnonzero(opens_run(*keys)), len(keys[0]))
 
 
+def pack_by(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, Ragged]:
+    """The distinct keys in order, and the values of each."""
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
+    offsets = run_offsets(keys)
+    return keys[offsets[:-1]], Ragged(values[order], offsets)
+
+
 def count_within(owners: np.ndarray, items: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct pairs of an owner and an item below ``2 ** bits``, in order, and how often each occurs."""
     pairs = np.sort((owners.astype(np.int64) << bits) | items.astype(np.int64))

@@ -14,7 +14,7 @@ GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
 # Any odd base has an inverse modulo 2^64.
-_BASE = 0xD6E8FEB86659FD93
+BASE = 0xD6E8FEB86659FD93
 _KEPT_POWERS = 1 << 21
 
 # What a byte is part of. The bytes of all characters beyond ASCII count as letters.
@@ -37,9 +37,9 @@ def mix(values: np.ndarray) -> np.ndarray:
 class PrefixHashes:
     """The polynomial hashes modulo 2^64 of all prefixes, which give that of any substring in constant time."""
 
-    def __init__(self, values: np.ndarray):
+    def __init__(self, values: np.ndarray, base: int = BASE):
         size = len(values)
-        powers, self._inverses = _kept_powers() if size < _KEPT_POWERS else _powers(size + 1)
+        powers, self._inverses = _kept_powers() if base == BASE and size < _KEPT_POWERS else _powers(base, size + 1)
         self._sums = np.zeros(size + 1, np.uint64)
         terms = self._sums[1:]
         np.add(values, np.uint64(1), out=terms)
@@ -68,7 +68,11 @@ class Words(NamedTuple):
 
 def find_words(texts: Ragged, split_marks: bool = False) -> Words:
     """The runs between ASCII white space. With ``split_marks``, a run of punctuation is a word of its own."""
-    kinds = (BYTE_KINDS if split_marks else np.minimum(BYTE_KINDS, LETTER)).take(texts.values)
+    return find_runs(texts, (BYTE_KINDS if split_marks else np.minimum(BYTE_KINDS, LETTER)).take(texts.values))
+
+
+def find_runs(texts: Ragged, kinds: np.ndarray) -> Words:
+    """The runs of bytes of one kind, given a kind for each byte. White space is left out."""
     edges = np.ones(len(kinds) + 1, bool)
     edges[1:-1] = kinds[1:] != kinds[:-1]
     edges[texts.offsets] = True
@@ -89,10 +93,10 @@ def ngrams(hashes: np.ndarray, owners: np.ndarray, n: int) -> tuple[np.ndarray,
     return mix(joined[whole]), owners[:count][whole]
 
 
-def _powers(count: int) -> tuple[np.ndarray, np.ndarray]:
-    return tuple(np.cumprod(np.full(count, base, np.uint64)) for base in (_BASE, pow(_BASE, -1, 1 << 64)))
+def _powers(base: int, count: int) -> tuple[np.ndarray, np.ndarray]:
+    return tuple(np.cumprod(np.full(count, factor, np.uint64)) for factor in (base, pow(base, -1, 1 << 64)))
 
 
 @functools.cache
 def _kept_powers() -> tuple[np.ndarray, np.ndarray]:
-    return _powers(_KEPT_POWERS)
+    return _powers(BASE, _KEPT_POWERS)

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.llm import quality, toxicity
-from playmart.llm.datasets import read_documents, read_table
+from playmart.llm import packing, quality, repeats, tokenization, toxicity
+from playmart.llm.datasets import read_documents, read_table, tokenizer_file
+from playmart.llm.vocabulary import Vocabulary
 
 THRESHOLD = 0.7
 
@@ -26,6 +27,39 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _verdicts(scored, "toxic")
 
 
+def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of tokens, and the digests of its ids and of the text decoded from them."""
+    vocabulary = Vocabulary.from_file(tokenizer_file())
+    return tokenization.encode_documents(read_documents(spark, data_dir), vocabulary, round_trip=True).select(
+        "doc_id",
+        (F.length("ids") / tokenization.ID_TYPE.itemsize).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats 100 bytes or more from earlier in the corpus, and the digest of the rest."""
+    return repeats.find_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text")).select(
+        "document.doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 4096 tokens, with the checksum of its ids."""
+    return pack(read_documents(spark, data_dir)).drop("ids")
+
+
+def pack(documents: DataFrame) -> DataFrame:
+    pieces = packing.pack_documents(documents, Vocabulary.from_file(tokenizer_file()))
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids")
+
+
 def quality_model(spark: SparkSession, data_dir: str) -> quality.QualityModel:
     return quality.fit_quality(read_table(spark, data_dir, "documents"), _training_labels(spark, data_dir, "quality"))
 

@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
-from pyspark.sql.types import DataType
+from pyspark.sql.types import DataType, StructType
 
 import playmart
 from playmart.storage.filesystem import locate
@@ -25,6 +25,9 @@ Columns = Mapping[str, object]
 # Array code needs some tens of times its input as working memory, and is fastest while that stays in cache.
 CHUNK_BYTES = 1 << 19
 
+# What a row counts for besides its bytes, which bounds the rows of a chunk.
+_ROW_BYTES = 256
+
 _supplied = weakref.WeakSet()
 
 
@@ -58,7 +61,7 @@ def valid_text(text: Column | str = "text") -> Column:
 
 def chunk_ranges(values: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[tuple[int, int]]:
     """The start and length of consecutive runs of about ``limit`` bytes. A longer value is never cut."""
-    ends = np.cumsum(pc.binary_length(values).fill_null(0).to_numpy().astype(np.int64) + 1)
+    ends = np.cumsum(pc.binary_length(values).fill_null(0).to_numpy().astype(np.int64) + _ROW_BYTES)
     start = 0
     while start < len(values):
         taken = ends[start - 1] if start else 0
@@ -105,7 +108,11 @@ def map_groups(rows: DataFrame, keys: list[str], function: Callable[[pa.Table],
 
 
 def map_cogroups(
-    left: DataFrame, right: DataFrame, keys: list[str], function: Callable[[pa.Table, pa.Table], Columns], schema: str
+    left: DataFrame,
+    right: DataFrame,
+    keys: list[str],
+    function: Callable[[pa.Table, pa.Table], Columns],
+    schema: str | StructType,
 ) -> DataFrame:
     """``map_groups`` for the rows of two tables that share their keys. Either side may be empty."""
     as_table = _table_maker(left.sparkSession, schema)
@@ -127,9 +134,9 @@ def chunked_udf(
     return F.arrow_udf(run, result)
 
 
-def _table_maker(spark: SparkSession, schema: str) -> Callable[[Columns], pa.Table]:
+def _table_maker(spark: SparkSession, schema: str | StructType) -> Callable[[Columns], pa.Table]:
     supply_executors(spark)
-    fields = to_arrow_schema(DataType.fromDDL(schema))
+    fields = to_arrow_schema(DataType.fromDDL(schema) if isinstance(schema, str) else schema)
 
     def as_table(columns: Columns) -> pa.Table:
         if not columns:

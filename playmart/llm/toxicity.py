@@ -37,9 +37,10 @@ _FILTER_BITS = 20
 class NoisyOrSettings:
     """Of the ``candidates`` features most common in toxic examples, the ``cues`` most telling ones get a weight.
 
-    ``min_evidence`` is the least log-likelihood ratio of a cue. The fit takes ``steps`` with
-    penalty ``l1``, and hides the share ``dropout`` of the sentences from each, so that it
-    learns every insult and not only as few as explain the examples.
+    ``min_evidence`` is the least log-likelihood ratio of a cue. Such a cue bears the penalty
+    ``l1``, and better attested ones less (an adaptive lasso). Each of the fit's ``steps`` hides
+    the share ``dropout`` of the sightings, so that it learns every insult and stem, and not
+    only as few as explain the examples.
     """
 
     candidates: int = 1 << 17
@@ -47,8 +48,8 @@ class NoisyOrSettings:
     min_evidence: float = 5.0
     steps: int = 400
     learning_rate: float = 0.25
-    l1: float = 0.2
-    dropout: float = 0.5
+    l1: float = 1.0
+    dropout: float = 0.25
 
 
 class Sentences(NamedTuple):
@@ -113,10 +114,10 @@ def fit_toxicity(
     """
     context = documents.sparkSession.sparkContext
     with labelled_sample(documents, labels, bound) as (examples, _):
-        cues = _choose_cues(examples, settings)
+        cues, evidence = _choose_cues(examples, settings)
         schema = "key long, label int, sentences long, holders array<int>, cues array<int>"
         bags = map_chunks(examples, partial(_bags, context.broadcast(cues)), schema).toArrow().sort_by("key")
-    weights, leak = _fit_noisy_or(bags, len(cues.hashes), settings)
+    weights, leak = _fit_noisy_or(bags, settings.l1 * (settings.min_evidence / evidence) ** 2, settings)
     used = weights > 0
     return ToxicityModel(Cues(cues.hashes[used]), weights[used], leak)
 
@@ -176,8 +177,8 @@ def split_sentences(texts: pa.Array) -> Sentences:
     return Sentences(spans, owners, *(np.concatenate(column) for column in zip(*features)))
 
 
-def _choose_cues(examples: DataFrame, settings: NoisyOrSettings) -> Cues:
-    """The features that the likelihood-ratio test finds most over-represented in toxic examples."""
+def _choose_cues(examples: DataFrame, settings: NoisyOrSettings) -> tuple[Cues, np.ndarray]:
+    """The features that the likelihood-ratio test finds most over-represented in toxic examples, and its statistic."""
     common = (
         map_chunks(examples.where("label = 1"), _feature_counts, "feature long, texts long")
         .groupBy("feature")
@@ -205,8 +206,8 @@ def _choose_cues(examples: DataFrame, settings: NoisyOrSettings) -> Cues:
         - _log_likelihood(toxic + clean, all_toxic + all_clean)
     )
     telling = np.flatnonzero((evidence >= settings.min_evidence) & (toxic * all_clean > 2 * clean * all_toxic))
-    best = telling[np.argsort(-evidence[telling], kind="stable")[: settings.cues]]
-    return Cues(candidates.hashes[np.sort(best)])
+    best = np.sort(telling[np.argsort(-evidence[telling], kind="stable")[: settings.cues]])
+    return Cues(candidates.hashes[best]), evidence[best]
 
 
 def _log_likelihood(hits: np.ndarray, trials: float) -> np.ndarray:
@@ -253,7 +254,7 @@ def _bags(shared: Broadcast, chunk: pa.RecordBatch) -> dict:
     }
 
 
-def _fit_noisy_or(bags: pa.Table, cue_count: int, settings: NoisyOrSettings) -> tuple[np.ndarray, float]:
+def _fit_noisy_or(bags: pa.Table, penalties: np.ndarray, settings: NoisyOrSettings) -> tuple[np.ndarray, float]:
     """Maximise the penalised likelihood of the labels by Adam steps. Weights stay at or above zero.
 
     A clean sentence's logit starts high, where every cue has a gradient, and sinks to its final value.
@@ -266,15 +267,15 @@ def _fit_noisy_or(bags: pa.Table, cue_count: int, settings: NoisyOrSettings) ->
     holders, owners = np.cumsum(opens) - 1, seen_in[opens]
 
     random = np.random.default_rng(0)
-    weights, mean, square = np.zeros((3, cue_count))
+    weights, mean, square = np.zeros((3, len(penalties)))
     leak = (toxic.sum() + 1) / (len(bags) + 2)
     for step in range(1, settings.steps + 1):
         clean_logit = np.interp(step, [0, 0.7 * settings.steps], [-4.0, _CLEAN_LOGIT])
-        logits = clean_logit + np.bincount(holders, weights[cues], len(owners))
-        shown = random.random(len(owners)) >= settings.dropout
-        hazards = leak + np.bincount(owners, np.logaddexp(0, logits) * shown, len(bags))
+        shown = random.random(len(cues)) >= settings.dropout
+        logits = clean_logit + np.bincount(holders, weights[cues] * shown, len(owners))
+        hazards = leak + np.bincount(owners, np.logaddexp(0, logits), len(bags))
         slopes = np.where(toxic, np.exp(-hazards) / np.expm1(-hazards), 1.0)
-        gradient = np.bincount(cues, (slopes[owners] * sigmoid(logits) * shown)[holders], cue_count) + settings.l1
+        gradient = np.bincount(cues, (slopes[owners] * sigmoid(logits))[holders] * shown, len(weights)) + penalties
         mean += 0.1 * (gradient - mean)
         square += 0.02 * (gradient**2 - square)
         move = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.98**step)) + 1e-9)
