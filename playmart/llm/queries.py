@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.llm import packing, quality, repeats, tokenization, toxicity
+from playmart.llm import archive, near_duplicates, neighbours, packing, quality, repeats, tokenization, toxicity, warc
 from playmart.llm.datasets import read_documents, read_table, tokenizer_file
 from playmart.llm.vocabulary import Vocabulary
+from playmart.storage.scratch import scratch_path
 
 THRESHOLD = 0.7
 
@@ -15,6 +16,24 @@ THRESHOLD = 0.7
 _HELD_OUT = {"quality": (4, 2), "toxic": (3, 1)}
 
 
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest neighbours, among all embeddings, of those whose id is divisible by 100."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return neighbours.search(neighbours.build_index(vectors), vectors.where(F.col("vec_id") % 100 == 0), k=10)
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages, rebuild their records from the archive, and say what each record holds."""
+    folder = scratch_path(spark)
+    archive.archive_pages(read_table(spark, data_dir, "pages"), folder)
+    return warc.describe_records(archive.read_records(spark, folder))
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, the smallest id among its exact and near copies."""
+    return near_duplicates.near_duplicate_classes(read_documents(spark, data_dir))
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability of being good, from a model that has not seen the ``held_out`` labels."""
     scored = quality.score_quality(read_documents(spark, data_dir), quality_model(spark, data_dir))

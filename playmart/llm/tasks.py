@@ -6,6 +6,7 @@ import io
 import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from pathlib import Path
 
 import numpy as np
@@ -28,6 +29,8 @@ CHUNK_BYTES = 1 << 19
 # What a row counts for besides its bytes, which bounds the rows of a chunk.
 _ROW_BYTES = 256
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _supplied = weakref.WeakSet()
 
 
@@ -49,6 +52,20 @@ def supply_executors(spark: SparkSession) -> None:
     _supplied.add(spark.sparkContext)
 
 
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free each job's shuffle files when the job ends, and not at some later garbage collection.
+
+    For a series of steps that each store their result, so that only one step's shuffles take disk at a time.
+    """
+    before = spark.conf.get(_FREE_SHUFFLES)
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, before)
+
+
 def text_bytes(text: Column | str = "text") -> Column:
     """A text as UTF-8 bytes. Null is empty."""
     return F.coalesce(text, F.lit("")).cast("binary")
