@@ -6,7 +6,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _PLAIN = r"\A[+-]?\d+(\.\d*)?\z"
-_ANY_NUMBER = r"\A[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d{1,4})?\z"
+_ANY_NUMBER = r"\A([+-]?)(?=\.?\d)(\d*+)\.?(\d*+)(?:[eE]([+-]?\d++))?\z"
+
+# One more than the largest scale, which is all that cutting or rounding half up looks at.
+_FRACTION_DIGITS = 10
 
 
 def whole(value: Column | str) -> Column:
@@ -45,7 +48,20 @@ def parse_decimal(text: Column, scale: int, rounding: str = "down") -> Column:
 
 
 def _parse_wide(text: Column) -> Column:
-    return F.when(text.rlike(_ANY_NUMBER), text.try_cast("decimal(38,19)"))
+    """Any spelling of a number, cut after ``_FRACTION_DIGITS``. The point is moved in the text, so nothing is rounded."""
+
+    def shifted(parts: Column) -> Column:
+        sign, whole_digits, digits = parts[0], parts[1], F.concat(parts[1], parts[2])
+        point = F.length(whole_digits) + F.coalesce(parts[3].try_cast("double"), F.lit(0))
+        # Beyond these bounds the result is zero, or too large, all the same.
+        point = F.greatest(F.lit(-_FRACTION_DIGITS), F.least(point, F.length(digits) + 40)).cast("int")
+        padded = F.rpad(F.concat(F.lit("0" * _FRACTION_DIGITS), digits), point + 2 * _FRACTION_DIGITS, "0")
+        significant = F.ltrim(padded, F.lit("0"))
+        return F.concat(sign, F.lit("0"), significant, F.lit(f"e-{_FRACTION_DIGITS}"))
+
+    parts = F.split(F.regexp_replace(text, _ANY_NUMBER, "$1 $2 $3 $4"), " ")
+    spelled = F.transform(F.array(parts), shifted)[0]
+    return F.when(text.rlike(_ANY_NUMBER), spelled.try_cast(f"decimal(38,{_FRACTION_DIGITS})"))
 
 
 def total_seconds(length: Column | str) -> Column:

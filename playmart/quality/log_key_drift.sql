@@ -4,5 +4,5 @@ SELECT json_key,
            WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' ELSE 'number' END AS json_type,
        count(*) AS lines, count(DISTINCT file_path) AS files, min(file_path) AS first_file,
        '$[''' || json_key || ''']' IN (SELECT json_path FROM log_paths) AS mapped
-FROM (SELECT file_path, record, unnest(json_keys(record)) AS json_key FROM raw_objects WHERE table_name = 'stg_events')
+FROM (SELECT file_path, record, unnest(list_distinct(json_keys(record))) AS json_key FROM raw_objects WHERE table_name = 'stg_events')
 GROUP BY 1, 2

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType, StringType, VariantType
+from pyspark.sql.types import MapType, StringType
 
 from playmart.config import DEFAULT_RULES, Rules
 from playmart.schemas import Table
-from playmart.sources.records import check_log_lines, faulty_records, with_document
+from playmart.sources.records import JSON_STRING, check_log_lines, faulty_records, with_document
 from playmart.storage.scratch import spilled
 from playmart.storage.warehouse import Warehouse
 
@@ -31,24 +31,32 @@ def store_bad_lines(
 
 
 def key_drift(lines: DataFrame, paths: Sequence[str]) -> DataFrame:
-    """Each top-level key and JSON type in the log, where it first appears and whether it is mapped."""
-    documents = with_document(lines.select("file_path", "line"), "line", MapType(StringType(), VariantType()))
+    """Each top-level key and JSON type in the log, where it first appears and whether it is mapped.
+
+    Of a key that a line repeats, the last value counts, as it does in a load. Values are read as
+    text, with a letter put before the content of every string, so their first character tells their type.
+    """
+    marked = F.regexp_replace("line", f'"({JSON_STRING[1:]})', '"s$1')
+    texts = lines.select("file_path", F.when(F.is_valid_utf8("line"), marked).alias("line"))
+    documents = with_document(texts, "line", MapType(StringType(), StringType()))
     # A plain explode would make Spark infer a filter on the document, and parse each line again for it.
-    members = documents.select("file_path", F.explode_outer("document")).where(F.isnotnull("key"))
-    per_file = members.groupBy(
-        F.col("key").alias("json_key"), F.schema_of_variant("value").alias("variant_type"), "file_path"
-    ).agg(F.count("*").alias("lines"))
-    variant_type = F.col("variant_type")
+    members = documents.select("file_path", F.explode_outer(_last_members(F.col("document"))).alias("member"))
+    first = F.left("member.value", F.lit(1))
     json_type = (
-        F.when(variant_type == "STRING", "string")
-        .when(variant_type.isNull() | (variant_type == "VOID"), "null")
-        .when(variant_type == "BOOLEAN", "boolean")
-        .when(variant_type.startswith("OBJECT"), "object")
-        .when(variant_type.startswith("ARRAY"), "array")
+        F.when(first.isNull(), "null")
+        .when(first == "s", "string")
+        .when(first.isin("t", "f"), "boolean")
+        .when(first == "{", "object")
+        .when(first == "[", "array")
         .otherwise("number")
     )
+    per_file = (
+        members.where(F.isnotnull("member"))
+        .groupBy(F.substr("member.key", F.lit(2)).alias("json_key"), json_type.alias("json_type"), "file_path")
+        .agg(F.count("*").alias("lines"))
+    )
     return (
-        per_file.groupBy("json_key", json_type.alias("json_type"))
+        per_file.groupBy("json_key", "json_type")
         .agg(
             F.sum("lines").alias("lines"),
             F.count_distinct("file_path").alias("files"),
@@ -56,3 +64,10 @@ def key_drift(lines: DataFrame, paths: Sequence[str]) -> DataFrame:
         )
         .withColumn("mapped", F.concat(F.lit("$['"), "json_key", F.lit("']")).isin(list(paths)))
     )
+
+
+def _last_members(document: Column) -> Column:
+    """The entries of a parsed object, without those whose key comes again."""
+    keys, entries = F.map_keys(document), F.map_entries(document)
+    last = F.filter(entries, lambda entry, place: ~F.array_contains(F.slice(keys, place + 2, F.size(keys)), entry["key"]))
+    return F.when(F.size(F.array_distinct(keys)) == F.size(keys), entries).otherwise(last)
