@@ -5,12 +5,15 @@ from __future__ import annotations
 import argparse
 import logging
 from collections.abc import Sequence
+from datetime import date
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.config import Settings
 from playmart.definitions import named_queries
+from playmart.functions.time import TICKS_PER_SECOND, midnight
+from playmart.maintenance.erasure import dormant_accounts, erase_accounts
 from playmart.plans import etl
 from playmart.plans.staging import load_account
 from playmart.plans.star import read_star, table_counts
@@ -19,8 +22,8 @@ from playmart.quality.raw_log import store_bad_lines
 from playmart.reports.stored import REPORT_NAMES, run_report
 from playmart.schemas import STG_EVENTS, STG_SONGS, TABLES
 from playmart.session import get_session
-from playmart.sources.files import read_numbered_lines, read_path_list, read_whole_files, stream_lines
-from playmart.sources.packing import folder_summary, pack_song_files
+from playmart.sources.files import file_groups, read_numbered_lines, read_path_list, read_whole_files, stream_lines
+from playmart.sources.packing import PACKED_SONG_FILES, folder_summary, pack_song_files
 from playmart.storage.warehouse import Warehouse
 from playmart.streaming.loads import ingest_log
 
@@ -39,14 +42,14 @@ def run(warehouse: Warehouse, settings: Settings, args: argparse.Namespace) -> D
 
 
 def load(warehouse: Warehouse, settings: Settings, args: argparse.Namespace) -> DataFrame:
-    """Stage a new delivery beside the old rows and bring the star up to date."""
-    etl.load_delivery(warehouse, settings, args.delivery)
+    """Stage the files that are new beside the old rows and bring the star up to date."""
+    etl.load_delivery(warehouse, settings, args.again)
     return table_counts(warehouse, TABLES)
 
 
 def stage(warehouse: Warehouse, settings: Settings, args: argparse.Namespace) -> DataFrame:
     """Stage both sources and account for every record, without building the star."""
-    etl.stage_sources(warehouse, settings, args.delivery)
+    etl.stage_sources(warehouse, settings, args.again)
     return load_account(warehouse)
 
 
@@ -66,7 +69,9 @@ def ingest(warehouse: Warehouse, settings: Settings, args: argparse.Namespace) -
 
 def pack(warehouse: Warehouse, settings: Settings, args: argparse.Namespace) -> DataFrame:
     """Pack a folder of one-song files, for loads whose settings name no song_folder."""
-    return folder_summary(pack_song_files(warehouse, read_whole_files(warehouse.spark, args.folder)))
+    for group in file_groups(warehouse.spark, args.folder):
+        pack_song_files(warehouse, read_whole_files(warehouse.spark, *group))
+    return folder_summary(warehouse.read(PACKED_SONG_FILES))
 
 
 def validate(warehouse: Warehouse, settings: Settings, args: argparse.Namespace) -> DataFrame:
@@ -93,9 +98,18 @@ def sql(warehouse: Warehouse, settings: Settings, args: argparse.Namespace) -> D
 
 
 def compact(warehouse: Warehouse, settings: Settings, args: argparse.Namespace) -> DataFrame:
-    """Rewrite the seven tables into one folder each, after many small appends."""
-    for table in TABLES:
-        warehouse.compact(table)
+    """Merge the small files that many loads or micro-batches have left, in all tables."""
+    for name in warehouse.table_names():
+        warehouse.compact(name)
+    etl.report_unused(warehouse)
+    return etl.describe_tables(warehouse)
+
+
+def erase(warehouse: Warehouse, settings: Settings, args: argparse.Namespace) -> DataFrame:
+    """Erase the accounts that were last seen before a day from staging, the star and its quarantine."""
+    active_from = midnight(args.active_from) * TICKS_PER_SECOND[settings.rules.epoch_unit]
+    erase_accounts(warehouse, dormant_accounts(warehouse.read(STG_EVENTS), active_from), settings.rules)
+    etl.report_unused(warehouse)
     return etl.describe_tables(warehouse)
 
 
@@ -104,7 +118,7 @@ def unused(warehouse: Warehouse, settings: Settings, args: argparse.Namespace) -
     return warehouse.spark.createDataFrame([(folder,) for folder in warehouse.unused_folders()], "folder string")
 
 
-_CHANGES_TABLES = (reset, run, load, stage, build, ingest, pack, validate, compact)
+_CHANGES_TABLES = (reset, run, load, stage, build, ingest, pack, validate, compact, erase)
 _ONLY_READS = (check, report, sql, unused)
 
 
@@ -124,9 +138,10 @@ def build_parser() -> argparse.ArgumentParser:
         jobs[job].add_argument("--config", required=True, type=Path, help="the TOML settings file")
         jobs[job].set_defaults(job=job)
     for job in (load, stage):
-        jobs[job].add_argument("--delivery", help="a name under which the files are staged only once")
+        jobs[job].add_argument("--again", action="store_true", help="also stage the files that were staged before")
     jobs[ingest].add_argument("--every", help="keep running at this interval, such as '5 minutes'")
     jobs[ingest].add_argument("--files-per-batch", type=int)
+    jobs[erase].add_argument("--active-from", required=True, type=date.fromisoformat, metavar="DAY")
     jobs[pack].add_argument("folder")
     jobs[report].add_argument("name", choices=REPORT_NAMES)
     jobs[sql].add_argument("statement")
@@ -153,9 +168,9 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     else:
         settings = Settings.from_toml(args.config.read_text("utf-8"))
         warehouse = Warehouse(spark, settings.warehouse)
-        result = args.job(warehouse, settings, args)
         if settings.database and args.job in _CHANGES_TABLES:
             warehouse.publish(settings.database)
+        result = args.job(warehouse, settings, args)
     if args.output:
         result.write.parquet(args.output)
         log.info("Wrote %s", args.output)

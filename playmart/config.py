@@ -62,7 +62,7 @@ class Settings:
     path_list: a JSON file whose ``jsonpaths`` array has one path per event column.
     song_folder: a tree of files with one JSON song each. Without it, songs are staged
         from the files that were packed into the warehouse beforehand.
-    database: a catalog database in which each job leaves a view of every table.
+    database: a catalog database that holds an always current view of every table.
     """
 
     warehouse: str

@@ -5,21 +5,43 @@ Each builds its table in a scratch warehouse, applies the later data and reports
 
 from __future__ import annotations
 
-from datetime import date
+import uuid
+from datetime import date, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.maintenance import appends, daily_totals, history, rematch, repair, upserts
+from playmart.functions.time import midnight, to_timestamp
+from playmart.maintenance import appends, daily_totals, erasure, history, rematch, repair, upserts
+from playmart.maintenance.refresh import calendar_values
+from playmart.plans import etl
 from playmart.plans.dimensions import song_dimension
-from playmart.plans.star import StarWriter
+from playmart.plans.staging import append_typed, stage_typed
+from playmart.plans.star import StarWriter, append_songplays
 from playmart.quality.audits import distinct_events
-from playmart.schemas import SONGS, Table
+from playmart.schemas import SONGPLAYS, SONGS, STG_EVENTS, STG_SONGS, TIME, USERS, Table
+from playmart.session import run_together
 from playmart.sources.datasets import read_catalog, read_dataset, read_log
+from playmart.storage.scratch import scratch_path, spill
 from playmart.storage.warehouse import Batch, Warehouse
 
 NEW_DELIVERIES_FROM = date(2021, 1, 1)
 
+# What an analyst asks of the star after each load, by table name alone.
+_LEVEL_REPORT = """
+    SELECT level, sum(plays) AS plays, count(DISTINCT user_id) AS listeners, count(DISTINCT u.id) AS known_listeners,
+           count(DISTINCT s.id) AS songs, count(DISTINCT a.id) AS artists, count(DISTINCT played_on) AS days
+    FROM (
+        SELECT level, user_id, song_id, artist_id, make_date(year, month, day) AS played_on, count(*) AS plays
+        FROM songplays LEFT JOIN time USING (start_time) GROUP BY ALL
+    )
+    LEFT JOIN (SELECT DISTINCT id FROM users) u ON u.id <=> user_id
+    LEFT JOIN (SELECT DISTINCT id FROM songs) s ON s.id <=> song_id
+    LEFT JOIN (SELECT DISTINCT id FROM artists) a ON a.id <=> artist_id
+    GROUP BY level
+"""
+
 
 def append_plays_by_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the plays month by month, offer the last month again, and report each batch's ids."""
@@ -30,6 +52,84 @@ def append_plays_by_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     return appends.month_summary(warehouse, months)
 
 
+def compact_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the log and its facts week by week, compact both tables, and offer the last week again."""
+    warehouse, log = Warehouse.scratch(spark), read_log(spark, data_dir)
+    etl.create_tables(warehouse)
+    StarWriter(warehouse).songs(read_catalog(spark, data_dir))
+
+    def deliver(monday: date) -> None:
+        rows = log.where(F.col("file_day").between(monday, monday + timedelta(days=6)))
+        batch = Batch("weeks", monday.toordinal())
+        run_together(
+            spark,
+            lambda: append_typed(warehouse, STG_EVENTS, rows, batch=batch),
+            lambda: append_songplays(warehouse, rows, warehouse.read(SONGS), batch),
+        )
+
+    weeks = calendar_values(log, F.trunc("file_day", "week"))
+    for monday in weeks:
+        deliver(monday)
+    times = {STG_EVENTS: to_timestamp("ts"), SONGPLAYS: F.col("start_time")}
+    files_before = {table: warehouse.file_count(table)[0] for table in times}
+    for table in times:
+        warehouse.compact(table)
+    for monday in weeks[-1:]:
+        deliver(monday)
+
+    def summary(table: Table) -> DataFrame:
+        files = zip(("files_before", "files_after", "stale_files"), (files_before[table], *warehouse.file_count(table)))
+        return warehouse.read(table).agg(
+            F.lit(table.name).alias("table_name"),
+            F.count("*").alias("row_count"),
+            F.count_distinct("user_id").alias("listeners"),
+            F.min(times[table]).alias("first_time"),
+            F.max(times[table]).alias("last_time"),
+            *(F.lit(count).cast("bigint").alias(name) for name, count in files),
+        )
+
+    return reduce(DataFrame.unionByName, map(summary, times))
+
+
+def erase_dormant_accounts(spark: SparkSession, data_dir: str, active_from: date = date(2021, 1, 1)) -> DataFrame:
+    """Store staging and the star, erase the accounts last seen before a day, and count what went."""
+    warehouse, tables = Warehouse.scratch(spark), (STG_EVENTS, TIME, USERS, SONGPLAYS)
+    stage_typed(warehouse, read_log(spark, data_dir), read_catalog(spark, data_dir))
+    etl.refresh_star(warehouse, allow_empty=True)
+    dormant = spill(erasure.dormant_accounts(warehouse.read(STG_EVENTS), midnight(active_from)))
+    held = erasure.accounts_held(warehouse, dormant)
+    before = spill(etl.describe_tables(warehouse, tables).join(held, "table_name", "left"))
+    erasure.erase_accounts(warehouse, dormant)
+    after = etl.describe_tables(warehouse, tables).select("table_name", F.col("row_count").alias("rows_after"))
+    erased = F.coalesce("accounts", F.lit(0)).alias("accounts_erased")
+    return before.join(after, "table_name").select("table_name", F.col("row_count").alias("rows_before"), "rows_after", erased)
+
+
+def serve_star_to_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the log month by month, and after each load report the levels from an analyst's own SQL session."""
+    warehouse, log = Warehouse.scratch(spark), read_log(spark, data_dir)
+    database, analyst = f"star_{uuid.uuid4().hex}", spark.newSession()
+    etl.create_tables(warehouse)
+    spark.sql(f"CREATE DATABASE {database} LOCATION '{warehouse.root}/_catalog'")
+    warehouse.publish(database)
+    analyst.catalog.setCurrentDatabase(database)
+    analyst.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
+
+    def report(month: date | None) -> DataFrame:
+        path = scratch_path(spark)
+        answer = analyst.sql(_LEVEL_REPORT).select(F.lit(month).cast("date").alias("batch_month"), "*")
+        return spark.read.schema(spill(answer, path).schema).parquet(path)
+
+    append_typed(warehouse, STG_SONGS, read_catalog(spark, data_dir))
+    reports = [report(None)]
+    for month in appends.delivery_months(log):
+        append_typed(warehouse, STG_EVENTS, log.where(F.col("file_day").between(month, F.last_day(F.lit(month)))))
+        etl.refresh_star(warehouse, allow_empty=True)
+        reports.append(report(month))
+    spark.sql(f"DROP DATABASE {database} CASCADE")
+    return reduce(DataFrame.unionByName, reports)
+
+
 def upsert_users(spark: SparkSession, data_dir: str, new_from: date = NEW_DELIVERIES_FROM) -> DataFrame:
     """Store a profile per listener from the older deliveries, then merge the newer ones into it."""
     warehouse, log = Warehouse.scratch(spark), read_log(spark, data_dir)

@@ -15,7 +15,7 @@ def unapplied(warehouse: Warehouse, base: Table, derived: Table) -> tuple[DataFr
     """
     warehouse.create(derived)
     reflected = warehouse.state(derived).batches.get(base.name, 0)
-    return warehouse.read(base, after_version=reflected), Batch(base.name, warehouse.state(base).version)
+    return warehouse.read(base, after_version=reflected), Batch(base.name, warehouse.state(base).content_version)
 
 
 def calendar_values(rows: DataFrame, period: Column | str) -> list:

@@ -75,6 +75,12 @@ def merge_songs(
         .otherwise("updated")
     )
     merged = winners.join(before, "id", "left").join(touched, "id", "left").withColumn("action", action)
-    keep, store = partial(warehouse.append, batch=batch), partial(warehouse.replace, table, merged, batch)
+
+    def keep(quarantine: Table, rejects: DataFrame) -> None:
+        """Records that an earlier merge has quarantined are not added again."""
+        warehouse.create(quarantine)
+        warehouse.append(quarantine, rejects.exceptAll(warehouse.read(quarantine)), batch)
+
+    store = partial(warehouse.replace, table, merged, batch)
     with_quarantine(table, rejected(records, SONGS, CATALOG), rules, keep, store)
     return warehouse.read(table)

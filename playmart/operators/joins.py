@@ -40,7 +40,7 @@ def salted_lookup(
     table: DataFrame,
     keys: Sequence[str],
     how: str = "left",
-    by: str = "ts",
+    by: Column | str = "ts",
     sample_from: DataFrame | None = None,
 ) -> DataFrame:
     """``lookup`` for rows that are not aggregated, with the hot keys split beforehand.

@@ -13,9 +13,11 @@ from playmart.operators.nearest import nearest
 from playmart.operators.rows import filled, smallest_per_key
 from playmart.plans.admission import admitted, plays, rejected
 from playmart.schemas import PLAYS, SONGPLAYS
+from playmart.storage.scratch import spill
 
 MATCH_KEY = ("song", "length")
 FACT_COLUMNS = tuple(SONGPLAYS.columns[1:])
+PLAY_COLUMNS = tuple(column for column in FACT_COLUMNS if column not in ("song_id", "artist_id"))
 
 
 def keyed_plays(events: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -64,6 +66,17 @@ def play_facts(events: DataFrame, songs: DataFrame, rules: Rules = DEFAULT_RULES
     return matched_plays(events, songs, rules).select(*FACT_COLUMNS)
 
 
+def songless_facts(events: DataFrame, songs: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The rows of the fact without their songs, for reports that only count them.
+
+    A play is one fact unless several songs fit it, so it is joined to those few keys alone.
+    They are stored first, which lets Spark see whether they are small enough to spare the plays a shuffle.
+    """
+    ambiguous = match_targets(songs, rules).groupBy(*MATCH_KEY).agg(F.count("*").alias("songs")).where("songs > 1")
+    copies = F.explode(F.sequence(F.lit(1), F.coalesce("songs", F.lit(1))))
+    return join_plays_to(events, spill(ambiguous), rules).select(*PLAY_COLUMNS, copies).select(*PLAY_COLUMNS)
+
+
 def counted_matches(events: DataFrame, songs: DataFrame, *by: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Matched facts as ``plays`` per song record and the play columns in ``by``.
 

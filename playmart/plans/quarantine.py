@@ -27,8 +27,13 @@ def with_quarantine(
 
     Under ``Rules.strict`` a single rejected row fails the job before either starts.
     """
+    refuse_rejects(table, rejects, rules)
+    quarantine = Table.of(quarantine_name(table), dict(rejects.dtypes))
+    run_together(rejects.sparkSession, store, lambda: keep(quarantine, rejects.hint("rebalance")))
+
+
+def refuse_rejects(table: Table, rejects: DataFrame, rules: Rules) -> None:
+    """Under ``Rules.strict``, fail on the first rejected row."""
     if rules.strict:
         for row in rejects.select("rule").take(1):
             raise LoadError(f"Nothing was written to {table.name}: a row's {row.rule}")
-    quarantine = Table.of(quarantine_name(table), dict(rejects.dtypes))
-    run_together(rejects.sparkSession, store, lambda: keep(quarantine, rejects.hint("rebalance")))

@@ -6,21 +6,23 @@ from collections.abc import Callable
 from dataclasses import dataclass, field, replace
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.config import DEFAULT_RULES, Rules
 from playmart.operators.numbering import dense_ids, with_places
-from playmart.plans.admission import LoadError, rejected
+from playmart.operators.rows import filled
+from playmart.plans.admission import LoadError, admitted, is_play, plays, rejected
 from playmart.plans.dimensions import artist_dimension, song_dimension, time_dimension, user_dimension
-from playmart.plans.facts import play_facts, rejected_plays
+from playmart.plans.facts import admitted_plays, play_facts, rejected_plays
 from playmart.plans.quarantine import with_quarantine
-from playmart.quality.constraints import foreign_key_report, non_empty_report, unique_key_report
+from playmart.quality.constraints import foreign_key_report, unique_key_report
 from playmart.schemas import (
     ARTISTS,
     CATALOG,
     SONGPLAYS,
     SONGS,
+    STAGING,
     STAR,
     STG_EVENTS,
     STG_SONGS,
@@ -45,14 +47,14 @@ class StarWriter:
 
     warehouse: Warehouse
     rules: Rules = DEFAULT_RULES
-    build_id: str | None = None
+    build_id: str | dict | None = None
     written: list[str] = field(default_factory=list)
 
     def time(self, events: DataFrame) -> None:
-        self._write(TIME, time_dimension(events, self.rules))
+        self._insert(TIME, time_dimension(events, self.rules))
 
     def users(self, events: DataFrame) -> None:
-        self._write(USERS, user_dimension(events, self.rules))
+        self._insert(USERS, user_dimension(events, self.rules))
 
     def artists(self, catalog: DataFrame) -> None:
         self._from_catalog(ARTISTS, artist_dimension(catalog, self.rules), catalog)
@@ -71,33 +73,51 @@ class StarWriter:
         with_quarantine(layout, rejected_plays(events), self.rules, self._write, store)
 
     def _from_catalog(self, table: Table, rows: DataFrame, catalog: DataFrame) -> None:
-        store = partial(self._write, table.with_scale(self.rules.decimal_scale), rows)
+        store = partial(self._insert, table.with_scale(self.rules.decimal_scale), rows)
         with_quarantine(table, rejected(catalog, table, CATALOG), self.rules, self._write, store)
 
     def _is_built(self, table: Table) -> bool:
         return self.build_id is not None and self.warehouse.state(table).notes.get("build_id") == self.build_id
 
+    def _insert(self, table: Table, rows: DataFrame) -> None:
+        """Store a dimension, whose rows come with the table's columns in its order."""
+        self._store(table, rows, self.warehouse.append_by_position, self.warehouse.replace_by_position)
+
     def _write(self, table: Table, rows: DataFrame, **notes) -> None:
+        self._store(table, rows, self.warehouse.append, self.warehouse.replace, **notes)
+
+    def _store(self, table: Table, rows: DataFrame, append: Callable, overwrite: Callable, **notes) -> None:
         if not self._is_built(table):
-            write = self.warehouse.append if self.rules.mode == "append" else self.warehouse.replace
-            write(table, rows, build_id=self.build_id, **notes)
+            (append if self.rules.mode == "append" else overwrite)(table, rows, build_id=self.build_id, **notes)
             self.written.append(table.name)
 
 
+def staging_stamp(warehouse: Warehouse, rules: Rules) -> dict:
+    """A build id that names the rules and the content of each staging table. Compaction does not change it."""
+    return {"rules": repr(rules), **{table.name: warehouse.state(table).content_version for table in STAGING}}
+
+
 def build_star(
     warehouse: Warehouse,
     events: DataFrame,
     catalog: DataFrame,
     rules: Rules = DEFAULT_RULES,
-    build_id: str | None = None,
+    build_id: str | dict | None = None,
     parallel: bool = True,
+    allow_empty: bool = False,
 ) -> list[str]:
-    """Fill the five star tables from staged rows, check them, and return the names of those written.
+    """Fill the five star tables from staged rows, and return the names of those written.
 
+    The checks come first, so a star that would fail them never replaces a good one.
     Each table stays readable until its new content is complete. A build that stopped is
     finished by calling this again with the same ``build_id``. Only the fact has to wait for
     another table, the stored songs; the rest run side by side unless ``parallel`` is off.
     """
+    if not allow_empty:
+        require_plays(events, rules)
+    if rules.strict_keys:
+        star = derive_star(events, catalog, rules)
+        require_keys({**star, SONGPLAYS.name: star[SONGPLAYS.name].withColumn("id", F.monotonically_increasing_id())})
     writer = StarWriter(warehouse, rules, build_id)
 
     def songplays() -> None:
@@ -113,7 +133,8 @@ def build_star(
     else:
         for step in (time, artists, partial(writer.songs, catalog), users, songplays):
             step()
-    check_star(warehouse, rules)
+    if rules.mode == "append":
+        check_star(warehouse, rules)
     return [table.name for table in STAR if table.name in writer.written]
 
 
@@ -170,15 +191,39 @@ def derive_star(events: DataFrame, catalog: DataFrame, rules: Rules = DEFAULT_RU
     }
 
 
+def star_witnesses(events: DataFrame, catalog: DataFrame) -> dict[str, DataFrame]:
+    """By table name, rows that exist exactly if the table would have any. Only ``users`` needs a shuffle to tell."""
+    return {
+        TIME.name: plays(events, "ts"),
+        ARTISTS.name: admitted(catalog, ARTISTS, CATALOG),
+        SONGS.name: admitted(catalog, SONGS, CATALOG),
+        USERS.name: filled(events, "user_id", "ts").groupBy("user_id").agg(_ends_in_play().alias("kept")).where("kept"),
+        SONGPLAYS.name: admitted_plays(events),
+    }
+
+
+def _ends_in_play() -> Column:
+    return F.max(F.when(is_play(), F.col("ts"))) == F.max("ts")
+
+
 def read_star(warehouse: Warehouse) -> dict[str, DataFrame]:
     return {table.name: warehouse.read(table) for table in STAR}
 
 
 def check_star(warehouse: Warehouse, rules: Rules = DEFAULT_RULES) -> None:
-    """Fail if the fact is empty or, with ``Rules.strict_keys``, if a key repeats or lacks its parent."""
-    reports = [non_empty_report({SONGPLAYS.name: warehouse.read(SONGPLAYS)})]
+    """With ``Rules.strict_keys``, fail if a key of the stored star repeats or lacks its parent."""
     if rules.strict_keys:
-        reports += [unique_key_report(read_star(warehouse)), foreign_key_report(read_star(warehouse))]
+        require_keys(read_star(warehouse))
+
+
+def require_plays(events: DataFrame, rules: Rules = DEFAULT_RULES) -> None:
+    """Fail if the fact would be empty. Every admitted play gives a fact, so one of them settles it."""
+    if admitted_plays(events, rules).isEmpty():
+        raise LoadError("The star fails these checks: songplays (non_empty)")
+
+
+def require_keys(star: dict[str, DataFrame]) -> None:
+    reports = [unique_key_report(star), foreign_key_report(star)]
     failed = [row for report in reports for row in report.where("violations > 0").collect()]
     if failed:
         names = [".".join(filter(None, [row.table_name, row.column_name])) + f" ({row.check_name})" for row in failed]

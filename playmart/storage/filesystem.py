@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -28,6 +29,11 @@ def exists(spark: SparkSession, pattern: str) -> bool:
     return bool(filesystem.globStatus(path))
 
 
+def literal(path: str) -> str:
+    """A path that Spark's readers will not take for a glob pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def new_folder(parent: str, prefix: str) -> str:
     """A path under ``parent`` that nothing has used yet, and that this process may later remove."""
     path = f"{parent}/{prefix}-{uuid.uuid4().hex}"
@@ -35,6 +41,10 @@ def new_folder(parent: str, prefix: str) -> str:
     return path
 
 
+def is_own_folder(path: str) -> bool:
+    return path in _own_folders
+
+
 def own_folders(parent: str) -> set[str]:
     """The paths that ``new_folder`` has given out under ``parent`` and that are not removed yet."""
     return {path for path in _own_folders.copy() if path.rpartition("/")[0] == parent}
@@ -60,10 +70,8 @@ class Folder:
         """The last names of the paths that match a glob pattern, in order."""
         return [entry.getPath().getName() for entry in self._filesystem.globStatus(self._child(pattern))]
 
-    def last_name(self, pattern: str) -> str | None:
-        """The last of ``names``, without fetching the others."""
-        entries = self._filesystem.globStatus(self._child(pattern))
-        return entries[len(entries) - 1].getPath().getName() if len(entries) else None
+    def has(self, name: str) -> bool:
+        return self._filesystem.exists(self._child(name))
 
     def read(self, name: str) -> str:
         stream = self._filesystem.open(self._child(name))

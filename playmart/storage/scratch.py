@@ -5,11 +5,15 @@ from __future__ import annotations
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playmart.session import configured
 from playmart.storage.filesystem import new_folder, remove_own_folder
 
+_spill_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that ``spark.checkpoint.dir`` names.
@@ -39,12 +43,30 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def checkpoint_by(rows: DataFrame, *keys: str) -> DataFrame:
+    """A checkpoint that Spark knows to be partitioned and sorted by keys, so that joins on them leave it in place.
+
+    An adaptive plan would hide that layout from the checkpoint, so this one shuffle runs without.
+    """
+    with configured(rows.sparkSession, "spark.sql.adaptive.enabled", "false"):
+        return checkpoint(rows.repartition(*keys).sortWithinPartitions(*keys))
+
+
 def spill(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Compute rows once into Parquet, so that readers can prune columns and know their size."""
     spark = rows.sparkSession
     path = path or scratch_path(spark)
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    _spill_folders[stored] = path
+    return stored
+
+
+def release(*superseded: DataFrame) -> None:
+    """Remove the folders of results of ``spill`` that nothing will read again. Other DataFrames are passed over."""
+    for rows in superseded:
+        if path := _spill_folders.pop(rows, None):
+            remove_own_folder(rows.sparkSession, path)
 
 
 @contextmanager

@@ -17,17 +17,20 @@ from __future__ import annotations
 
 import json
 import logging
+import math
 import re
 import uuid
-from collections.abc import Callable, Iterable
-from dataclasses import asdict, dataclass, field
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import asdict, dataclass, field, replace
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playmart.operators.joins import lookup
 from playmart.schemas import Table
-from playmart.storage.filesystem import Folder, new_folder, own_folders, qualify, remove_own_folder
+from playmart.storage.filesystem import Folder, literal, new_folder, own_folders, qualify, remove_own_folder
 from playmart.storage.scratch import scratch_path
 
 log = logging.getLogger(__name__)
@@ -43,12 +46,13 @@ class Batch(NamedTuple):
 
 
 class Piece(NamedTuple):
-    """The files that one write put into its folder, or into one part of it."""
+    """The files that one write put into its folder, or into one part of it, less those ``rewritten`` since."""
 
     folder: str
     part: str | None
     version: int
     source: str | None
+    rewritten: Sequence[str] = ()
 
 
 @dataclass
@@ -57,11 +61,16 @@ class Commit:
 
     ``table_id`` is new after every drop, and None while the table is absent. ``notes`` are
     what the last writer said about the content; the next write replaces them.
+    ``content_version`` is the last commit that changed the rows, which compaction does not.
+    Every commit after ``appended_since`` has only added rows, in pieces of its own.
     """
 
     version: int = 0
+    content_version: int = 0
+    appended_since: int = 0
     table_id: str | None = None
     types: dict[str, str] = field(default_factory=dict)
+    layout: dict = field(default_factory=dict)
     pieces: list[Piece] = field(default_factory=list)
     batches: dict[str, int] = field(default_factory=dict)
     notes: dict = field(default_factory=dict)
@@ -74,6 +83,8 @@ class Warehouse:
         self.spark = spark
         self.root = qualify(spark, root)
         self._files = Folder(spark, self.root)
+        self._seen_versions: dict[str, int] = {}
+        self._has_session_views = False
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
@@ -81,10 +92,11 @@ class Warehouse:
         return cls(spark, scratch_path(spark))
 
     def state(self, table: Table | str) -> Commit:
-        latest = self._files.last_name(f"_commits/{_name(table)}/*.json")
-        if latest is None:
+        latest = self._latest_version(_name(table))
+        if not latest:
             return Commit()
-        commit = Commit(**json.loads(self._files.read(f"_commits/{_name(table)}/{latest}")))
+        stored = json.loads(self._files.read(_commit_file(_name(table), latest)))
+        commit = Commit(**{"content_version": latest, "appended_since": latest, **stored})
         commit.pieces = [Piece(*piece) for piece in commit.pieces]
         return commit
 
@@ -102,28 +114,31 @@ class Warehouse:
         return sorted({piece.part for piece in self.state(table).pieces})
 
     def read(
-        self, table: Table | str, parts: Iterable | None = None, source: str | None = None, after_version: int = 0
+        self,
+        table: Table | str,
+        parts: Iterable | None = None,
+        source: str | None = None,
+        after_version: int = 0,
+        until_version: float = math.inf,
     ) -> DataFrame:
-        """A table's rows; optionally only those in some parts, from one source or of later commits."""
+        """A table's rows; optionally only those in some parts, from one source or of a range of commits."""
         commit = self.state(table)
         if commit.table_id is None:
             raise LookupError(f"No table {_name(table)} in {self.root}")
         wanted = None if parts is None else set(map(str, parts))
-        paths = [
-            self._path(table, piece)
+        pieces = [
+            piece
             for piece in commit.pieces
             if wanted is None or piece.part in wanted
-            if source in (None, piece.source) and piece.version > after_version
+            if source in (None, piece.source) and after_version < piece.version <= until_version
         ]
-        if not paths:
-            return self.spark.sql(_empty_select(commit.types))
-        return self.spark.read.schema(Table.of(_name(table), commit.types).ddl).parquet(*paths)
+        return self._scan(table, commit.types, self._paths(table, pieces))
 
     def create(self, table: Table) -> None:
         """Create the table without rows, unless it exists."""
         before = self.state(table)
         if before.table_id is None:
-            self._commit(table.name, before, Commit(table_id=uuid.uuid4().hex, types=table.types))
+            self._commit(table.name, before, Commit(table_id=uuid.uuid4().hex, types=table.types, layout=_layout(table)))
 
     def drop(self, table: Table | str) -> None:
         """Drop the table with its rows and its record of batches, if it exists."""
@@ -135,32 +150,91 @@ class Warehouse:
 
     def append(self, table: Table, rows: DataFrame, batch: Batch | None = None, **notes) -> bool:
         """Add rows, matched to the table's columns by name. False if the batch was there."""
-        return self._write(table, rows, lambda piece: True, batch, notes)
+        return self._write(table, rows, lambda piece: piece, batch, notes)
 
-    def append_by_position(self, table: Table, rows: DataFrame, batch: Batch | None = None) -> bool:
+    def append_by_position(self, table: Table, rows: DataFrame, batch: Batch | None = None, **notes) -> bool:
         """Add rows whose columns are the table's, in order, whatever they are called."""
-        return self.append(table, rows.toDF(*table.columns), batch)
+        return self.append(table, rows.toDF(*table.columns), batch, **notes)
+
+    def replace_by_position(self, table: Table, rows: DataFrame, batch: Batch | None = None, **notes) -> bool:
+        return self.replace(table, rows.toDF(*table.columns), batch, **notes)
 
     def replace(self, table: Table, rows: DataFrame, batch: Batch | None = None, **notes) -> bool:
         """Make rows the table's whole content. They may be computed from the table itself."""
-        return self._write(table, rows, lambda piece: False, batch, notes)
+        return self._write(table, rows, lambda piece: None, batch, notes)
 
     def replace_parts(
         self, table: Table, rows: DataFrame, parts: Iterable, batch: Batch | None = None, **notes
     ) -> bool:
         """Take out the given parts and add rows in one step, leaving all other files alone."""
         removed = set(map(str, parts))
-        return self._write(table, rows, lambda piece: piece.part not in removed, batch, notes)
+        return self._write(table, rows, lambda piece: None if piece.part in removed else piece, batch, notes)
+
+    def update(
+        self,
+        table: Table,
+        keys: DataFrame,
+        rows: DataFrame,
+        parts: Iterable | None = None,
+        batch: Batch | None = None,
+        **notes,
+    ) -> bool:
+        """Take out the rows that have one of the ``keys`` and add ``rows``, in one step.
+
+        Only the files that hold such a row are rewritten. If given, only ``parts`` are searched for them.
+        """
+        located = self.read(table, parts).select(*keys.columns, F.input_file_name().alias("_file"))
+        hits = lookup(located, keys, keys.columns, "left_semi").select("_file").distinct().collect()
+        names = {hit._file.rpartition("/")[2] for hit in hits}
+        files = [literal(unquote(hit._file)) for hit in hits]
+        others = lookup(self._scan(table, table.types, files), keys, keys.columns, "left_anti")
+
+        def without_hits(piece: Piece) -> Piece | None:
+            if not any(f"/{_folder(table, piece)}/" in file for file in files):
+                return piece
+            piece = piece._replace(rewritten=[*piece.rewritten, *names.intersection(self._file_names(table, piece))])
+            return piece if self._file_names(table, piece) else None
+
+        return self._write(table, others.unionByName(conform(rows, table)), without_hits, batch, notes)
 
     def store(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace the table's content and return it as stored."""
         self.replace(table, rows)
         return self.read(table)
 
-    def compact(self, table: Table) -> None:
-        """Rewrite a table that many appends have scattered into one folder."""
-        commit, rows = self.state(table), self.read(table)
-        self.replace(table.with_types(commit.types), rows if table.sort_by else rows.hint("rebalance"), **commit.notes)
+    def declaration(self, table: Table | str) -> Table:
+        """A table's columns and layout, as it was last written."""
+        commit = self.state(table)
+        return Table.of(_name(table), commit.types, **commit.layout)
+
+    def compact(self, table: Table | str) -> None:
+        """Rewrite what many writes have scattered into one folder per source, and free the old files.
+
+        No later read or load can tell, except that a reader from before does not stay valid.
+        Raises, and changes nothing, unless the new files hold the same rows as the old.
+        """
+        before, table = self.state(table), self.declaration(table)
+        pieces = []
+        for source, version in {piece.source: piece.version for piece in before.pieces}.items():
+            rows = self._scan(table, table.types, self._paths(table, [p for p in before.pieces if p.source == source]))
+            packed = rows if table.sort_by else rows.hint("rebalance")
+            written = self._write_files(table, packed, version, source)
+            if _checksum(self._scan(table, table.types, self._paths(table, written))) != _checksum(rows):
+                raise RuntimeError(f"Compaction would have changed the rows of {table.name}")
+            pieces += written
+        if before.pieces:
+            self._commit(table.name, before, replace(before, pieces=pieces, appended_since=before.content_version))
+            self.free_replaced(table)
+
+    def free_replaced(self, table: Table | str) -> None:
+        """Remove now, and not after the next write, the folders of this run that the table no longer uses."""
+        self._tidy(table, keep=self.state(table).pieces)
+
+    def file_count(self, table: Table | str) -> tuple[int, int]:
+        """The number of data files that the table uses, and of the others in its folder."""
+        used = len(self.read(table).inputFiles())
+        stored = self._files.names(f"{_name(table)}/v*/{{*.parquet,part=*/*.parquet}}")
+        return used, len(stored) - used
 
     def unused_folders(self) -> list[str]:
         """The folders of dropped tables, replaced content and unfinished writes, for an operator to delete.
@@ -175,31 +249,59 @@ class Warehouse:
         return unused
 
     def publish(self, database: str | None = None) -> None:
-        """Point a SQL view of each table's name at its current rows: in a database, or else for this session."""
+        """Offer each table to SQL as a view of its name: in a database, or else to this session.
+
+        From then on every commit updates its table's view. The warehouse remembers a
+        database, so that holds for any later job whose catalog has it too.
+        """
         if database:
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+            if not self._files.has(f"_views/{database}"):
+                self._files.create(f"_views/{database}", "")
+        else:
+            self._has_session_views = True
         for name in self.table_names():
-            commit = self.state(name)
+            self._show(name, self.state(name), database)
+
+    def _show(self, name: str, commit: Commit, database: str | None) -> None:
+        """Point a view at a commit's files, as one scan."""
+        view = f"`{database}`.`{name}`" if database else f"`{name}`"
+        if commit.table_id is None:
+            self.spark.sql(f"DROP VIEW IF EXISTS {view}")
+            return
+        select = _empty_select(commit.types)
+        if paths := [path.removeprefix(f"{literal(self.root)}/") for path in self._paths(name, commit.pieces)]:
             columns = ", ".join(f"`{column}`" for column in commit.types)
-            selects = [f"SELECT {columns} FROM parquet.`{self._path(name, piece)}`" for piece in commit.pieces]
-            view = f"VIEW `{database}`.`{name}`" if database else f"TEMPORARY VIEW `{name}`"
-            self.spark.sql(f"CREATE OR REPLACE {view} AS {' UNION ALL '.join(selects) or _empty_select(commit.types)}")
+            select = f"SELECT {columns} FROM parquet.`{literal(self.root)}/{{{','.join(paths)}}}`"
+        self.spark.sql(f"CREATE OR REPLACE {'' if database else 'TEMPORARY'} VIEW {view} AS {select}")
+
+    def _latest_version(self, name: str) -> int:
+        """Commits are numbered without gaps, so a few probes from the last one seen find the latest."""
+        version, step = self._seen_versions.get(name, 0), 1
+        while step:
+            found = self._files.has(_commit_file(name, version + step))
+            version, step = (version + step, 2 * step) if found else (version, step // 2)
+        self._seen_versions[name] = version
+        return version
 
     def _write(
-        self, table: Table, rows: DataFrame, keep: Callable[[Piece], bool], batch: Batch | None, notes: dict
+        self, table: Table, rows: DataFrame, keep: Callable[[Piece], Piece | None], batch: Batch | None, notes: dict
     ) -> bool:
+        """Add rows to what ``keep`` leaves of each stored piece."""
         if self.holds(table, batch):
             log.info("Skipped %s: it already holds %s", table.name, batch)
             return False
         before = self.state(table)
-        kept = [piece for piece in before.pieces if keep(piece)]
+        kept = list(filter(None, map(keep, before.pieces)))
         if kept and before.types != table.types:
             raise ValueError(f"Table {table.name} is stored as {before.types}, not as {table.types}")
         log.info("Writing %s", table.name)
         try:
             after = Commit(
+                appended_since=before.appended_since if kept == before.pieces else 0,
                 table_id=before.table_id or uuid.uuid4().hex,
                 types=table.types,
+                layout=_layout(table),
                 pieces=kept + self._write_files(table, rows, before.version + 1, batch.source if batch else None),
                 batches={**before.batches, **({batch.source: batch.number} if batch else {})},
                 notes=notes,
@@ -222,8 +324,14 @@ class Warehouse:
         return [Piece(folder, part.removeprefix("part="), version, source) for part in parts]
 
     def _commit(self, name: str, before: Commit, after: Commit) -> None:
+        """Number the commit, store it, and update the views. Versions that it leaves at 0 are its own."""
         after.version = before.version + 1
-        self._files.create(f"_commits/{name}/{after.version:012d}.json", json.dumps(asdict(after)))
+        after.content_version = after.content_version or after.version
+        after.appended_since = after.appended_since or after.version
+        self._files.create(_commit_file(name, after.version), json.dumps(asdict(after)))
+        databases = list(filter(self.spark.catalog.databaseExists, self._files.names("_views/*")))
+        for database in databases + [None] * self._has_session_views:
+            self._show(name, after, database)
 
     def _tidy(self, table: Table | str, keep: list[Piece]) -> None:
         """Remove what this process wrote for the table and no longer needs, unfinished writes included."""
@@ -231,8 +339,21 @@ class Warehouse:
         for path in own_folders(parent) - {f"{parent}/{piece.folder}" for piece in keep}:
             remove_own_folder(self.spark, path)
 
-    def _path(self, table: Table | str, piece: Piece) -> str:
-        return f"{self.root}/{_name(table)}/{piece.folder}" + ("" if piece.part is None else f"/part={piece.part}")
+    def _file_names(self, table: Table | str, piece: Piece) -> list[str]:
+        return sorted(set(self._files.names(f"{_folder(table, piece)}/*.parquet")).difference(piece.rewritten))
+
+    def _paths(self, table: Table | str, pieces: Iterable[Piece]) -> list[str]:
+        """The folder of each whole piece, and the remaining files of the others."""
+        paths = []
+        for piece in pieces:
+            folder = f"{literal(self.root)}/{_folder(table, piece)}"
+            paths += [f"{folder}/{name}" for name in self._file_names(table, piece)] if piece.rewritten else [folder]
+        return paths
+
+    def _scan(self, table: Table | str, types: dict[str, str], paths: list[str]) -> DataFrame:
+        if not paths:
+            return self.spark.sql(_empty_select(types))
+        return self.spark.read.schema(Table.of(_name(table), types).ddl).parquet(*paths)
 
 
 def conform(rows: DataFrame, table: Table) -> DataFrame:
@@ -256,6 +377,22 @@ def _name(table: Table | str) -> str:
     return table if isinstance(table, str) else table.name
 
 
+def _layout(table: Table) -> dict:
+    return {"sort_by": table.sort_by, "part_by": table.part_by}
+
+
+def _commit_file(name: str, version: int) -> str:
+    return f"_commits/{name}/{version:012d}.json"
+
+
+def _folder(table: Table | str, piece: Piece) -> str:
+    return f"{_name(table)}/{piece.folder}" + ("" if piece.part is None else f"/part={piece.part}")
+
+
+def _checksum(rows: DataFrame) -> tuple:
+    return tuple(rows.agg(F.count("*"), F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)"))).first())
+
+
 def _empty_select(types: dict[str, str]) -> str:
     columns = ", ".join(f"CAST(NULL AS {sql_type}) AS `{name}`" for name, sql_type in types.items())
     return f"SELECT {columns} WHERE false"

@@ -1,7 +1,7 @@
 """The warehouse's own loads, run continuously.
 
 Events can be weeks late and must still count, so there are no watermarks. What a job has
-to remember lives in warehouse tables, where each micro-batch reads only the parts it touches.
+to remember lives in warehouse tables, where each micro-batch rewrites only what it changes.
 """
 
 from __future__ import annotations
@@ -21,8 +21,7 @@ from playmart.plans.admission import plays
 from playmart.plans.dimensions import user_sightings
 from playmart.plans.staging import quarantine_of, receipts_of, stage_events
 from playmart.plans.star import append_songplays
-from playmart.schemas import SONGPLAYS, SONGS, STG_EVENTS, USERS, Table, bucket_of, week_number
-from playmart.session import run_together
+from playmart.schemas import SONGPLAYS, SONGS, STG_EVENTS, USERS, Table, week_number
 from playmart.storage.scratch import spilled
 from playmart.storage.warehouse import Batch, Warehouse
 from playmart.streaming.runner import start_stream
@@ -42,7 +41,7 @@ DISTINCT_PLAYS = Table.of(
 
 # Also holds users whose last event is no play: a late play must not bring them back.
 LAST_EVENTS = Table.of("user_last_events", {**USERS.types, "ts": "bigint", "is_play": "boolean"}, sort_by=("id",))
-LIVE_USERS = replace(USERS, name="live_users")
+LIVE_USERS = replace(USERS, name="live_users", sort_by=("id",))
 
 
 def ingest_log(
@@ -85,25 +84,19 @@ def pass_plays_once(warehouse: Warehouse, events: DataFrame, every: str | None =
     return start_stream(warehouse, DISTINCT_PLAYS, stream, write, every)
 
 
-def track_users(warehouse: Warehouse, events: DataFrame, buckets: int = 8, every: str | None = None) -> StreamingQuery:
+def track_users(warehouse: Warehouse, events: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep ``live_users`` equal to the user dimension of all events so far, in whatever order they came.
 
-    Users are stored in hash buckets, and a batch rewrites the buckets of its users. The
-    number of buckets must stay the same for the life of the table.
+    Only the files that hold a user whose last event has changed are rewritten. ``live_users``
+    is written first, so that a replayed batch finds the same users changed.
     """
-    bucket = bucket_of("id", buckets)
-    last_events, live_users = replace(LAST_EVENTS, part_by=bucket), replace(LIVE_USERS, part_by=bucket)
-    if warehouse.exists(live_users) and warehouse.state(last_events).notes.get("buckets", buckets) != buckets:
-        raise ValueError(f"{last_events.name} was not stored in {buckets} buckets")
 
     def write(rows: DataFrame, batch: Batch) -> None:
-        touched = [row[0] for row in rows.selectExpr(bucket).distinct().collect()]
-        known = warehouse.read(last_events, parts=touched).unionByName(rows)
-        with spilled(latest_variants(known, "id", "ts")) as latest:
-            run_together(
-                warehouse.spark,
-                lambda: warehouse.replace_parts(last_events, latest, touched, batch, buckets=buckets),
-                lambda: warehouse.replace_parts(live_users, latest.where("is_play"), touched, batch),
-            )
-
-    return start_stream(warehouse, live_users, user_sightings(events), write, every, memory=last_events)
+        known = warehouse.read(LAST_EVENTS).join(rows.select("id").distinct(), "id", "left_semi")
+        with spilled(latest_variants(known.unionByName(rows), "id", "ts")) as latest:
+            with spilled(latest.join(latest.subtract(known), "id", "left_semi")) as changed:
+                ids = changed.select("id").distinct()
+                warehouse.update(LIVE_USERS, ids, changed.where("is_play"), batch=batch)
+                warehouse.update(LAST_EVENTS, ids, changed, batch=batch)
+
+    return start_stream(warehouse, LIVE_USERS, user_sightings(events), write, every, memory=LAST_EVENTS)

@@ -14,6 +14,7 @@ from playmart.operators.rows import filled, top_per_group
 from playmart.operators.sequences import merge_intervals
 from playmart.plans.admission import plays
 from playmart.schemas import TRACK, Table, week_number
+from playmart.storage.scratch import spilled
 from playmart.storage.warehouse import Batch, Warehouse
 from playmart.streaming.runner import start_stream
 
@@ -82,8 +83,9 @@ def total_hours(warehouse: Warehouse, events: DataFrame, every: str | None = Non
 def follow_spells(warehouse: Warehouse, events: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep each user's plays grouped into spells without a pause of over half an hour.
 
-    A play can extend or join only spells that end no more than that pause before it.
-    Spells are stored by the week they end in, so earlier weeks are not touched.
+    A play can extend or join only its own user's spells, and only those within that pause of
+    it. Spells are stored by the week they end in, so earlier weeks are not read, and only the
+    files that hold a spell which changes are rewritten.
     """
 
     def write(rows: DataFrame, batch: Batch) -> None:
@@ -94,9 +96,14 @@ def follow_spells(warehouse: Warehouse, events: DataFrame, every: str | None = N
         stored = warehouse.read(SPELLS, parts=weeks).select(
             "user_id", to_epoch("first_play").alias("start"), to_epoch("last_play").alias("end"), "plays"
         )
-        spells = merge_intervals(stored.unionByName(rows), "user_id", "start", "end", "plays", SPELL_GAP)
-        timed = spells.withColumns({"first_play": to_timestamp("start"), "last_play": to_timestamp("end")})
-        warehouse.replace_parts(SPELLS, timed, weeks, batch)
+        reach = rows.groupBy("user_id").agg(F.min("start").alias("first"), F.max("end").alias("last"))
+        within_reach = (F.col("end") >= F.col("first") - SPELL_GAP) & (F.col("start") <= F.col("last") + SPELL_GAP)
+        with spilled(lookup(stored, reach, ["user_id"], "left_semi", within_reach)) as near:
+            merged = merge_intervals(near.unionByName(rows), "user_id", "start", "end", "plays", SPELL_GAP)
+            with spilled(merged.select(*near.columns)) as spells:
+                times = {"first_play": to_timestamp("start"), "last_play": to_timestamp("end")}
+                outdated = near.subtract(spells).withColumns(times).select("user_id", "first_play")
+                warehouse.update(SPELLS, outdated, spells.subtract(near).withColumns(times), weeks, batch)
 
     stream = plays(events, "user_id", "ts").select(
         "user_id", F.col("ts").alias("start"), F.col("ts").alias("end"), F.lit(1).cast("bigint").alias("plays")

@@ -9,6 +9,7 @@ from pathlib import Path
 import pytest
 
 from playmart.cli import main
+from playmart.storage import filesystem
 from tests.support import PATHS, song, write_files
 
 PLAY = json.dumps(
@@ -88,7 +89,7 @@ def test_another_process_continues_the_warehouse(command, tmp_path):
     config = ("--config", settings_in(tmp_path))
     command("run", *config)
     finished = subprocess.run(
-        [sys.executable, "-m", "playmart", "load", "--delivery", "second", *config],
+        [sys.executable, "-m", "playmart", "load", "--again", *config],
         cwd=tmp_path,
         env={**os.environ, "PYTHONPATH": str(Path(__file__).parents[1])},
         capture_output=True,
@@ -97,4 +98,14 @@ def test_another_process_continues_the_warehouse(command, tmp_path):
         check=True,
     )
     assert ["songplays", "4", "4"] in cells(finished.stdout)
-    assert any("/songplays/v" in folder for (folder,) in command("unused", *config))
+    assert any("/songplays/v" in folder and folder in finished.stderr for (folder,) in command("unused", *config))
+
+
+def test_a_reset_names_the_data_that_another_run_left(command, tmp_path, caplog, monkeypatch):
+    config = ("--config", settings_in(tmp_path))
+    command("run", *config)
+    monkeypatch.setattr(filesystem, "_own_folders", set())
+    command("reset", *config)
+    left = {f"file:{file.parent}" for file in (tmp_path / "warehouse").rglob("*.parquet")}
+    assert left and left == {folder for (folder,) in command("unused", *config)}
+    assert {f"No table uses {folder} any more; it may be deleted" for folder in left} <= set(caplog.messages)

@@ -65,7 +65,7 @@ def test_older_and_repeated_records_change_no_song(spark, warehouse):
     for records, action in [(newer, "updated"), (newer, "unchanged"), (older, "unchanged")]:
         merged = upserts.merge_songs(warehouse, records)
         assert bag(merged, "id", "year", "action") == Counter([("S1", 2005, action), ("S2", 2001, "untouched")])
-    assert set(bag(warehouse.read("current_songs_rejected"), "rule")) == {("title is null",)}
+    assert bag(warehouse.read("current_songs_rejected"), "rule") == {("title is null",): 1}
 
 
 def test_a_merge_that_fails_leaves_the_dimension_readable(spark, warehouse):

@@ -196,8 +196,8 @@ def test_a_second_delivery_matches_both_ways_and_a_repeat_changes_nothing(spark,
 
 def test_appending_the_same_files_again_multiplies_the_star(tmp_path, warehouse):
     settings = deliver(tmp_path, rules=replace(IN_MS, mode="append"))
-    for delivery in ("first", "again"):
-        etl.load_delivery(warehouse, settings, delivery)
+    for again in (False, True):
+        etl.load_delivery(warehouse, settings, again)
     counts = row_counts(warehouse)
     assert counts == {
         "stg_events": 18,

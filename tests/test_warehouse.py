@@ -190,3 +190,46 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_root(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_an_update_rewrites_only_the_files_of_its_keys(spark, warehouse, many_tasks):
+    table = replace(NUMBERS, sort_by=("id",))
+    before = set(warehouse.store(table, numbers(spark, 800)).inputFiles())
+    for key in (5, 795):
+        warehouse.update(table, spark.range(key, key + 1), numbers(spark, key + 1000, key + 1001))
+    assert ids(warehouse) == sorted({*range(800), 1005, 1795} - {5, 795})
+    assert len(before - set(warehouse.read(table).inputFiles())) == 2
+    warehouse.compact(table)
+    assert (len(ids(warehouse)), warehouse.file_count(table)[1]) == (800, 0)
+
+
+def test_compaction_keeps_sources_and_the_content_version(spark, warehouse):
+    for n in range(4):
+        warehouse.append(BY_TENS, numbers(spark, n, n + 1), Batch(f"feed {n % 2}", n), said=n)
+    before = warehouse.state(NUMBERS)
+    warehouse.compact(NUMBERS.name)
+    after = warehouse.state(NUMBERS)
+    assert (ids(warehouse, source="feed 0"), ids(warehouse, source="feed 1", parts=[0])) == ([0, 2], [1, 3])
+    assert (after.content_version, after.notes, warehouse.file_count(NUMBERS)) == (before.content_version, {"said": 3}, (2, 0))
+
+
+def test_views_follow_every_commit_of_any_writer(spark, warehouse):
+    warehouse.publish("followed")
+    reader, writer = spark.newSession(), Warehouse(spark, warehouse.root)
+    for size in (1, 2, 3):
+        writer.replace(NUMBERS, numbers(spark, size))
+        writer.append(NUMBERS, numbers(spark, size))
+        assert reader.table("followed.numbers").count() == 2 * size
+    assert "Union" not in reader.table("followed.numbers")._jdf.queryExecution().executedPlan().toString()
+    writer.drop(NUMBERS)
+    assert not reader.catalog.tableExists("followed.numbers")
+
+
+def test_the_latest_commit_is_found_without_listing_the_history(spark, warehouse, monkeypatch):
+    for _ in range(40):
+        warehouse.create(NUMBERS)
+        warehouse.drop(NUMBERS)
+    probes, has = [], Folder.has
+    monkeypatch.setattr(Folder, "has", lambda folder, name: probes.append(name) or has(folder, name))
+    monkeypatch.setattr(Folder, "names", None)
+    assert Warehouse(spark, warehouse.root).state(NUMBERS).version == 80 and len(probes) < 25
