@@ -8,18 +8,22 @@ name, so the same data gives the same split however it is partitioned.
 
 from __future__ import annotations
 
+import itertools
+import math
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.operators.joins import lookup, translate
-from playmart.storage.scratch import spill
+from playmart.storage.scratch import release, spill
 
 
-def scenes(moves: DataFrame, sweeps_per_level: int = 3, min_gain: float = 0.04, max_levels: int = 10) -> DataFrame:
+def scenes(moves: DataFrame, tolerance: float = 0.005) -> DataFrame:
     """Each artist with a move: their ``strength``, and the smallest artist of their ``community``.
 
-    Stops after the first level that raises modularity by less than the share ``min_gain``.
-    A level that lowers it, as simultaneous moves can, is discarded.
+    Nodes move, and levels follow each other, until a step raises modularity by no more than
+    ``tolerance``, which must be above 0. Modularity cannot exceed 1, so that always comes.
     """
     one_way = spill(moves.where(F.isnotnull("target")))
     named = one_way.unionByName(one_way.select("target", "source", "weight").toDF("source", "target", "weight"))
@@ -27,17 +31,12 @@ def scenes(moves: DataFrame, sweeps_per_level: int = 3, min_gain: float = 0.04,
     edges = spill(_sum_weights(named.withColumns({end: F.xxhash64(end) for end in ("source", "target")})))
     total = edges.agg(F.sum("weight")).first()[0]
 
-    best = -1.0
-    for level in range(max_levels if total else 0):
-        labels = _strengths(edges).withColumn("community", F.col("node"))
-        for sweep in range(sweeps_per_level):
-            labels = spill(_sweep(edges, labels, total, turn=level * sweeps_per_level + sweep))
-        merged = spill(_sum_weights(_relabel(_relabel(edges, "source", labels), "target", labels)))
-        gain = _modularity(merged, total) - best
+    turns, gain = itertools.count(), math.inf if total else 0
+    while gain > tolerance:
+        labels, merged, gain = _level(edges, total, tolerance, turns)
         if gain > 0:
-            edges, membership, best = merged, _relabel(membership, "community", labels), best + gain
-        if gain <= min_gain * abs(best):
-            break
+            release(edges)
+            edges, membership = merged, _relabel(membership, "community", labels)
 
     membership = spill(membership)
     names = membership.groupBy("community").agg(F.min("artist").alias("name"))
@@ -46,6 +45,25 @@ def scenes(moves: DataFrame, sweeps_per_level: int = 3, min_gain: float = 0.04,
     )
 
 
+def _level(edges: DataFrame, total: int, tolerance: float, turns: Iterator[int]) -> tuple[DataFrame, DataFrame, float]:
+    """The nodes' communities once they have settled, the graph of those, and the modularity gained.
+
+    A round gives every node a turn. One that lowers modularity, as simultaneous moves can, is discarded.
+    """
+    labels, merged = _strengths(edges).withColumn("community", F.col("node")), None
+    first = best = _modularity(edges, total)
+    gain = math.inf
+    while gain > tolerance:
+        halfway = spill(_sweep(edges, labels, total, next(turns)))
+        moved = spill(_sweep(edges, halfway, total, next(turns)))
+        graph = spill(_sum_weights(_relabel(_relabel(edges, "source", moved), "target", moved)))
+        gain = _modularity(graph, total) - best
+        if gain > 0:
+            (labels, merged), (moved, graph), best = (moved, graph), (labels, merged), best + gain
+        release(*(rows for rows in (halfway, moved, graph) if rows is not None))
+    return labels, merged, best - first
+
+
 def _sweep(edges: DataFrame, labels: DataFrame, total: int, turn: int) -> DataFrame:
     """Let half of the nodes choose their best community. If all did, neighbours would swap forever."""
     its_turn = F.pmod(F.xxhash64("source", F.lit(turn // 2)), F.lit(2)) == turn % 2

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.operators.itemsets import frequent_sets
-from playmart.operators.joins import lookup
+from playmart.operators.joins import salted_lookup
 from playmart.operators.rows import top_per_group
 from playmart.operators.set_similarity import similar_sets
 from playmart.plans.admission import plays
@@ -22,8 +22,9 @@ def related_artists(events: DataFrame, k: int = 5, min_shared: int = 3) -> DataF
     items = F.col("items")
     both_ways = pairs.withColumn("items", F.explode(F.array(items, F.reverse(items))))
     links = both_ways.select(items[0], items[1], "support").toDF("artist", "other_artist", "shared")
-    for end in ("artist", "other_artist"):
-        links = lookup(links, singles.select(items[0], "support").toDF(end, f"{end}_sessions"), [end], "inner")
+    for end, other_end in [("artist", "other_artist"), ("other_artist", "artist")]:
+        sessions = singles.select(items[0], "support").toDF(end, f"{end}_sessions")
+        links = salted_lookup(links, sessions, [end], "inner", by=other_end)
     either = F.col("artist_sessions") + F.col("other_artist_sessions") - F.col("shared")
     scored = links.withColumn("similarity", F.col("shared") / either)
     best = top_per_group(scored, ["artist"], [F.desc("similarity"), F.desc("shared"), "other_artist"], k)

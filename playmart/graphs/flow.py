@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.joins import broadcast_if_small, lookup
+from playmart.operators.joins import broadcast_if_small, salted_lookup
 from playmart.reports.sessions import play_steps
-from playmart.storage.scratch import checkpoint, spill
+from playmart.storage.scratch import checkpoint, checkpoint_by, spill
+
+_LINKS_PER_SALT = 100_000
 
 
 def artist_moves(events: DataFrame) -> DataFrame:
@@ -26,26 +28,34 @@ def pagerank(moves: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
 
     Scores add up to 1, so whatever is not handed along an edge, by teleport or from an
     artist without successors, is one number that all artists share. Only that number
-    leaves the cluster between iterations.
+    leaves the cluster between iterations. The links are partitioned once, a hub's over several
+    salts, and only the scores are shuffled to them.
     """
     moves = spill(moves)
     outflow = F.sum(F.when(F.isnotnull("target"), F.col("weight"))).alias("outflow")
-    nodes = spill(moves.groupBy("source").agg(outflow).withColumn("node", F.monotonically_increasing_id()))
+    salts = F.ceil(F.count("*") / _LINKS_PER_SALT).alias("salts")
+    nodes = spill(moves.groupBy("source").agg(outflow, salts).withColumn("node", F.monotonically_increasing_id()))
     targets = nodes.select(F.col("source").alias("target"), F.col("node").alias("successor"))
-    links = lookup(lookup(moves, nodes, ["source"], "inner"), targets, ["target"], "inner").select(
-        "node", "successor", (F.col("weight") / F.col("outflow")).alias("share")
+    leaving = salted_lookup(moves.where(F.isnotnull("target")), nodes, ["source"], "inner", by="target")
+    links = salted_lookup(leaving, targets, ["target"], "inner", by="source", sample_from=moves).select(
+        "node",
+        F.pmod(F.xxhash64("successor"), "salts").alias("salt"),
+        "successor",
+        (F.col("weight") / F.col("outflow")).alias("share"),
     )
-    # An empty link to itself keeps an artist in the result when nothing flows to it.
-    links = spill(links.unionByName(nodes.select("node", F.col("node").alias("successor"), F.lit(0.0).alias("share"))))
+    # An empty link to itself keeps an artist in the result when nothing flows to it, and carries its salts.
+    to_itself = nodes.select("node", F.lit(0).alias("salt"), F.col("node").alias("successor"), F.lit(0.0).alias("share"), "salts")
+    links = checkpoint_by(links.unionByName(to_itself, allowMissingColumns=True), "node", "salt")
 
     count = nodes.count()
-    scores = nodes.select("node", F.lit(1 / max(count, 1)).alias("score"))
+    scores = nodes.select("node", "salts", F.lit(1 / max(count, 1)).alias("score"))
     for _ in range(iterations if count else 0):
+        offered = scores.select("node", "score", F.explode(F.sequence(F.lit(0), F.col("salts") - 1)).alias("salt"))
         received = checkpoint(
-            lookup(links, broadcast_if_small(scores, count), ["node"], "inner")
+            links.join(broadcast_if_small(offered, count), ["node", "salt"])
             .groupBy(F.col("successor").alias("node"))
-            .agg(F.sum(F.col("score") * F.col("share")).alias("received"))
+            .agg(F.sum(F.col("score") * F.col("share")).alias("received"), F.max("salts").alias("salts"))
         )
         common = (1 - damping * received.agg(F.sum("received")).first()[0]) / count
-        scores = received.select("node", (common + damping * F.col("received")).alias("score"))
+        scores = received.select("node", "salts", (common + damping * F.col("received")).alias("score"))
     return nodes.join(scores, "node").select(F.col("source").alias("artist"), "score")

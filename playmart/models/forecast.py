@@ -14,16 +14,20 @@ from playmart.storage.scratch import checkpoint
 
 HOURS_PER_WEEK = WEEK // HOUR
 
-# A past hour counts for at most this many times the median of its hour of day, plus the slack.
-_BURST_FACTOR, _BURST_SLACK = 4, 10
 
-
-def hourly_forecast(events: DataFrame, origin: int, weekly_decay: float = 0.85, pooling: float = 0.25) -> DataFrame:
+def hourly_forecast(
+    events: DataFrame,
+    origin: int,
+    weekly_decay: float = 0.85,
+    pooling: float = 0.25,
+    burst_limit: tuple[float, float] | None = (4, 10),
+) -> DataFrame:
     """The 168 hours from the UTC midnight ``origin``: a ``forecast``, the ``actual`` plays and ``last_week``'s.
 
     An hour's forecast is its average over all earlier weeks, recent ones weighing more. To
     damp noise, it is moved by ``pooling`` towards its weekday's volume times the daily
-    curve of all days.
+    curve of all days. With a ``burst_limit`` (factor, slack), a past hour counts for at most
+    that factor times the median of its hour of day, plus the slack.
     """
     if origin % DAY:
         raise ValueError("The origin must be the first second of a UTC day")
@@ -33,7 +37,7 @@ def hourly_forecast(events: DataFrame, origin: int, weekly_decay: float = 0.85,
         return F.sum(F.when(F.col("week") == week, F.col("plays")))
 
     known = counts.groupBy("slot").agg(plays_in(0).alias("actual"), plays_in(-1).alias("last_week"))
-    averages = _slot_averages(counts.where(F.col("week") < 0), weekly_decay)
+    averages = _slot_averages(counts.where(F.col("week") < 0), weekly_decay, burst_limit)
     slots = events.sparkSession.range(HOURS_PER_WEEK).toDF("slot")
     slots = slots.join(averages, "slot", "left").join(known, "slot", "left").fillna(0)
 
@@ -61,12 +65,13 @@ def _hourly_counts(events: DataFrame, origin: int) -> DataFrame:
     )
 
 
-def _slot_averages(history: DataFrame, weekly_decay: float) -> DataFrame:
-    """Each slot's weighted ``average``, with bursts capped. A day without any play is taken as a gap in the log."""
-    usual = F.percentile_approx("plays", 0.5).over(Window.partitionBy(F.col("slot") % 24))
+def _slot_averages(history: DataFrame, weekly_decay: float, burst_limit: tuple[float, float] | None) -> DataFrame:
+    """Each slot's weighted ``average``. A day without any play is taken as a gap in the log."""
+    if burst_limit:
+        usual = F.percentile_approx("plays", 0.5).over(Window.partitionBy(F.col("slot") % 24))
+        history = history.withColumn("plays", F.least("plays", burst_limit[0] * usual + burst_limit[1]))
     history = history.withColumns(
         {
-            "plays": F.least("plays", _BURST_FACTOR * usual + _BURST_SLACK),
             "weekday": floor_to("slot", 24),
             "weight": F.pow(F.lit(weekly_decay), -1 - F.col("week")),
         }

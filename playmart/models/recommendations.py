@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.joins import lookup
+from playmart.operators.joins import lookup, salted_lookup
 from playmart.operators.numbering import ranked
 from playmart.operators.rows import top_per_group
 from playmart.plans.admission import plays
@@ -31,9 +31,9 @@ def recommend(events: DataFrame, k: int = 10, loyalty: float = 0.4) -> DataFrame
     by_audience = [F.desc("audience"), *TRACK]
 
     artist_lists = ranked(audiences, by_audience, within=["artist"])
-    from_artists = lookup(_ranks_to(_tastes(heard, k)), artist_lists, ["artist", "rank"], "inner")
+    from_artists = _read_lists(_tastes(heard, k), artist_lists, ["artist", "rank"])
     everyone = heard.groupBy("user_id").agg((F.count("*") + k).alias("depth"), F.lit(0.0).alias("pull"))
-    from_catalog = lookup(_ranks_to(everyone), ranked(audiences, by_audience), ["rank"], "inner")
+    from_catalog = _read_lists(everyone, ranked(audiences, by_audience), ["rank"])
 
     score = (loyalty * F.col("pull") + (1 - loyalty) / max(heard.count(), 1)) * F.col("audience")
     offers = from_artists.unionByName(from_catalog).select("user_id", *TRACK, score.alias("score"))
@@ -57,6 +57,11 @@ def _tastes(heard: DataFrame, k: int) -> DataFrame:
     )
 
 
+def _read_lists(readers: DataFrame, lists: DataFrame, keys: list[str]) -> DataFrame:
+    """Each reader with the entries of a list down to their depth. Everyone reads the top ranks, so those are salted."""
+    return salted_lookup(_ranks_to(spill(readers)), spill(lists), keys, "inner", by="user_id")
+
+
 def _ranks_to(rows: DataFrame) -> DataFrame:
     """One row for each ``rank`` from 1 to a row's ``depth``. A deep row is spread over tasks in stretches."""
     firsts = F.sequence(F.lit(1), "depth", F.lit(_RANKS_PER_STRETCH))

@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.text import fold
-from playmart.operators.joins import lookup
+from playmart.operators.joins import salted_lookup
 from playmart.operators.rows import filled
-from playmart.storage.scratch import checkpoint
+from playmart.storage.scratch import checkpoint, spill
 
 # Used only if no song at all has a year to learn from.
 _LAST_RESORT = 2000.0
@@ -33,7 +33,9 @@ def estimate_years(catalog: DataFrame, held_out: Column) -> DataFrame:
     is_training = F.isnotnull("known_year") & ~held_out
     training, wanted = songs.where(is_training), songs.where(~is_training)
     for name in groups:
-        wanted = lookup(wanted, training.groupBy(name).agg(F.median("known_year").alias(f"by_{name}")), [name])
+        # Salting also spreads the many songs for which the key is null.
+        medians = spill(training.groupBy(name).agg(F.median("known_year").alias(f"by_{name}")))
+        wanted = salted_lookup(wanted, medians, [name], by="song_id", sample_from=songs.where(~is_training))
     overall = training.agg(F.median("known_year")).scalar()
     estimate = F.coalesce(*(f"by_{name}" for name in groups), overall, F.lit(_LAST_RESORT))
     return wanted.select("song_id", "known_year", estimate.alias("estimate"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.operators.joins import translate
-from playmart.storage.scratch import spill
+from playmart.storage.scratch import release, spill
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -27,9 +27,8 @@ def components(edges: DataFrame) -> DataFrame:
             .agg(F.min("choice")["id"].alias("component"))
         )
         merges.append(merge)
-        for end in "ab":
-            edges = translate(edges, end, merge)
-        edges = _distinct_links(edges)
+        superseded, edges = edges, _distinct_links(translate(translate(edges, "a", merge), "b", merge))
+        release(superseded)
 
     labels = edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
     for merge in reversed(merges):

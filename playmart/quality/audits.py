@@ -9,15 +9,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.config import DEFAULT_RULES, Rules
-from playmart.functions.numbers import whole
+from playmart.functions.numbers import to_scale, whole
 from playmart.functions.time import day_of, to_timestamp
 from playmart.operators.joins import lookup, salted_lookup
 from playmart.operators.rows import filled, latest_variants
-from playmart.plans.admission import meets_rules
+from playmart.plans.admission import admitted, meets_rules, plays
 from playmart.plans.dimensions import song_dimension
 from playmart.plans.facts import MATCH_KEY, admitted_plays, keyed_plays, match_targets
 from playmart.schemas import PLAYS, SONGPLAYS, STG_EVENTS
 
+_ANY_SCALE = "decimal(27,9)"
+
 
 def profile_columns(rows: DataFrame) -> DataFrame:
     """Per column: nulls, exact distinct values and the top value's rows; for text, blanks and length.
@@ -77,30 +79,47 @@ def play_reconciliation(events: DataFrame, songs: DataFrame, rules: Rules = DEFA
     """
     fitting = match_targets(songs, rules).groupBy(*MATCH_KEY).agg(F.count("*").alias("songs"))
     rows = keyed_plays(events, rules).select("ts", meets_rules(SONGPLAYS, PLAYS).alias("admitted"), *MATCH_KEY)
-    admitted, matches = F.col("admitted"), F.coalesce("songs", F.lit(0))
+    is_admitted, matches = F.col("admitted"), F.coalesce("songs", F.lit(0))
     return (
         salted_lookup(rows, fitting, MATCH_KEY)
         .groupBy(day_of("ts").alias("day"))
         .agg(
             F.count("*").alias("plays"),
-            F.count_if(~admitted).alias("rejected"),
-            F.count_if(admitted & (matches == 0)).alias("unmatched"),
-            F.count_if(admitted & (matches == 1)).alias("matched_once"),
-            F.count_if(admitted & (matches > 1)).alias("matched_many"),
-            F.sum(F.when(admitted, F.greatest(matches, F.lit(1))).otherwise(0)).alias("fact_rows"),
+            F.count_if(~is_admitted).alias("rejected"),
+            F.count_if(is_admitted & (matches == 0)).alias("unmatched"),
+            F.count_if(is_admitted & (matches == 1)).alias("matched_once"),
+            F.count_if(is_admitted & (matches > 1)).alias("matched_many"),
+            F.sum(F.when(is_admitted, F.greatest(matches, F.lit(1))).otherwise(0)).alias("fact_rows"),
         )
     )
 
 
 def match_outcomes(events: DataFrame, catalog: DataFrame, alternatives: Mapping[str, Rules]) -> DataFrame:
-    """The reconciliation's totals under each named ``rule``."""
-    counts = ("unmatched", "matched_once", "matched_many", "fact_rows")
-    sums = [F.coalesce(F.sum(count), F.lit(0)).alias(count) for count in counts]
-    totals = [
-        play_reconciliation(events, song_dimension(catalog, rules), rules).agg(F.lit(name).alias("rule"), *sums)
-        for name, rules in alternatives.items()
-    ]
-    return reduce(DataFrame.unionByName, totals)
+    """Under each named ``rule``, the admitted plays by how many songs fit them, and the facts that they give.
+
+    The log is read once, into counts by title and exact length; the rules are applied to those.
+    """
+    counts = admitted(plays(events), SONGPLAYS, PLAYS).groupBy(*MATCH_KEY).agg(F.count("*").alias("plays"))
+    keyed, fitting = [], []
+    for name, rules in alternatives.items():
+        length = to_scale(F.col("length"), rules.decimal_scale, rules.rounding).cast(_ANY_SCALE)
+        keyed.append(F.struct(F.lit(name).alias("rule"), length.alias("length")))
+        targets = match_targets(song_dimension(catalog, rules), rules)
+        fitting.append(targets.select(F.lit(name).alias("rule"), "song", F.col("length").cast(_ANY_SCALE)))
+    keys = ["rule", *MATCH_KEY]
+    songs = reduce(DataFrame.unionByName, fitting).groupBy(*keys).agg(F.count("*").alias("songs"))
+    matched = lookup(counts.select("song", "plays", F.inline(F.array(*keyed))), songs, keys)
+
+    # A row without plays keeps each rule in the report when the log is empty.
+    seeds = events.sparkSession.range(1).select(F.explode(F.lit(list(alternatives))).alias("rule"), F.lit(0).alias("plays"))
+    weights = {
+        "unmatched": F.isnull("songs"),
+        "matched_once": F.col("songs").eqNullSafe(1),
+        "matched_many": F.coalesce(F.col("songs") > 1, F.lit(False)),
+        "fact_rows": F.coalesce("songs", F.lit(1)),
+    }
+    totals = [F.sum(F.col("plays") * weight.cast("bigint")).alias(name) for name, weight in weights.items()]
+    return matched.unionByName(seeds, allowMissingColumns=True).groupBy("rule").agg(*totals)
 
 
 def unmatched_tracks(events: DataFrame, songs: DataFrame) -> DataFrame:
@@ -156,24 +175,40 @@ def missing_listeners(events: DataFrame, users: DataFrame) -> DataFrame:
 def lost_events(events: DataFrame) -> DataFrame:
     """Per day on which sessions began, the events that their numbering shows to be missing.
 
-    A session numbers its events from 0, so a position below its greatest that never arrived
-    was lost. Events lost from the very end leave no trace. Sessions go by id alone, because
-    the events before a login carry no user.
+    A session numbers its events from 0, so a position below its greatest was lost unless it
+    arrived, dated or not, or an event without a position can stand for it. Listeners who share
+    a session id have a session each, and its events without a user count for all of them.
+    Sessions without any time are under a null day. Events lost from the very end leave no trace.
+
+    ``unplaced_events`` are the day's events without a session id: up to so many of the lost
+    may be among them. Redelivered events count once throughout.
     """
+    position = F.when(F.col("item_in_session") >= 0, F.col("item_in_session"))
+    distinct = events.select("session_id", "user_id", position.alias("position"), "ts", "page", "song").distinct()
+    placed = filled(distinct, "session_id")
+    owners = filled(placed, "user_id").select("session_id", "user_id").distinct()
+    adopted = lookup(placed.where(F.isnull("user_id")).drop("user_id"), owners, ["session_id"])
     sessions = (
-        filled(events, "session_id", "ts")
-        .where(F.col("item_in_session") >= 0)
-        .groupBy("session_id")
+        filled(placed, "user_id")
+        .unionByName(adopted)
+        .groupBy("session_id", "user_id")
         .agg(
             day_of(F.min("ts")).alias("day"),
-            F.count_distinct("item_in_session").alias("arrived"),
-            (F.max("item_in_session").cast("bigint") + 1).alias("numbered"),
+            (F.count_distinct("position") + F.count_if(F.isnull("position"))).alias("arrived"),
+            (F.max("position").cast("bigint") + 1).alias("numbered"),
         )
+        .select("day", "arrived", F.greatest("numbered", "arrived").alias("sent"))
     )
-    lost = F.col("numbered") - F.col("arrived")
-    return sessions.groupBy("day").agg(
-        F.count("*").alias("sessions"),
-        F.count_if(lost > 0).alias("sessions_with_gaps"),
-        F.sum(lost).alias("lost_events"),
-        (F.sum(lost) / F.sum("numbered")).alias("loss_rate"),
+    unplaced = distinct.where(F.isnull("session_id")).select(day_of("ts").alias("day"))
+    lost = F.coalesce(F.col("sent") - F.col("arrived"), F.lit(0))
+    return (
+        sessions.unionByName(unplaced, allowMissingColumns=True)
+        .groupBy("day")
+        .agg(
+            F.count("sent").alias("sessions"),
+            F.count_if(lost > 0).alias("sessions_with_gaps"),
+            F.sum(lost).alias("lost_events"),
+            (F.sum(lost) / F.sum("sent")).alias("loss_rate"),
+            F.count_if(F.isnull("sent")).alias("unplaced_events"),
+        )
     )

@@ -8,7 +8,7 @@ from playmart.config import Rules
 from playmart.operators.numbering import dense_ids, with_places
 from playmart.operators.sizing import spread_if_small
 from playmart.plans.dimensions import song_dimension, user_dimension
-from playmart.plans.star import derive_star
+from playmart.plans.star import derive_star, star_witnesses
 from playmart.quality import audits, constraints, raw_log
 from playmart.sources.datasets import read_catalog, read_dataset, read_log, read_paths
 from playmart.storage.scratch import spill
@@ -24,8 +24,7 @@ MATCH_RULES = {
 
 def check_non_empty(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each star table would get any rows."""
-    star = derive_star(read_log(spark, data_dir), read_catalog(spark, data_dir))
-    return constraints.non_empty_report(star)
+    return constraints.non_empty_report(star_witnesses(read_log(spark, data_dir), read_catalog(spark, data_dir)))
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:

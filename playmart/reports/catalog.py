@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.functions.time import floor_to
-from playmart.operators.joins import lookup
+from playmart.operators.joins import salted_lookup
 from playmart.operators.numbering import ranked
 from playmart.operators.rows import filled
 
@@ -50,7 +50,7 @@ def artist_origins(songplays: DataFrame, catalog: DataFrame, degrees: int = 10)
     )
     heard = filled(songplays, "artist_id").groupBy("artist_id", "user_id").agg(F.count("*").alias("plays"))
     return (
-        lookup(heard, cells, ["artist_id"])
+        salted_lookup(heard, cells, ["artist_id"], by="user_id")
         .groupBy("cell_latitude", "cell_longitude")
         .agg(
             F.sum("plays").alias("plays"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.plans.dimensions import artist_dimension, song_dimension, user_dimension
-from playmart.plans.facts import counted_matches, play_facts
+from playmart.plans.facts import counted_matches, play_facts, songless_facts
 from playmart.reports import audience, catalog, charts, exports, retention, sessions, traffic
 from playmart.sources.datasets import read_catalog, read_log
 from playmart.storage.warehouse import Warehouse
@@ -26,12 +26,12 @@ def top_artists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def listener_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listeners and plays by location, by level, by gender and by all three."""
-    return audience.segments(_facts(spark, data_dir), user_dimension(read_log(spark, data_dir)))
+    return audience.segments(_songless_facts(spark, data_dir), user_dimension(read_log(spark, data_dir)))
 
 
 def popular_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plays by hour of day, by weekday and by both."""
-    return traffic.busy_times(_facts(spark, data_dir))
+    return traffic.busy_times(_songless_facts(spark, data_dir))
 
 
 def top_tracks_per_location(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,3 +130,7 @@ def export_wide_plays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return play_facts(read_log(spark, data_dir), song_dimension(read_catalog(spark, data_dir)))
+
+
+def _songless_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return songless_facts(read_log(spark, data_dir), song_dimension(read_catalog(spark, data_dir)))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.functions.time import day_of, week_of
-from playmart.operators.joins import lookup
+from playmart.operators.joins import lookup, salted_lookup
 from playmart.operators.numbering import ranked
 from playmart.operators.rows import filled
 from playmart.plans.admission import plays
@@ -134,5 +134,5 @@ def _daily_changes(visits: DataFrame, names: dict[int, str]) -> DataFrame:
 
 def _then(steps: DataFrame, visits: DataFrame, after: str, name: str) -> DataFrame:
     """Add each user's first visit at or after their previous step."""
-    later = lookup(visits.select("user_id", "ts"), steps, ["user_id"], "inner", F.col("ts") >= F.col(after))
+    later = salted_lookup(visits.select("user_id", "ts"), steps, ["user_id"], "inner").where(F.col("ts") >= F.col(after))
     return checkpoint(steps.join(later.groupBy("user_id").agg(F.min("ts").alias(name)), "user_id", "left"))

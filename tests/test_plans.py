@@ -12,6 +12,7 @@ from playmart.operators.sizing import spread_if_small
 from playmart.plans.dimensions import song_dimension
 from playmart.plans.facts import play_facts
 from playmart.sources.datasets import read_catalog, read_log
+from playmart.storage.scratch import checkpoint_by
 
 LAZY_QUERIES = [
     "attribute_anonymous_events",
@@ -120,3 +121,20 @@ def test_one_key_is_spread_over_tasks_and_shuffled_in_full_only_once(spark, many
 def test_only_a_small_input_is_spread_over_the_cores(spark):
     assert "Exchange" in plan_of(spread_if_small(spark.range(0, 1000, numPartitions=1)))
     assert "Exchange" not in plan_of(spread_if_small(spark.range(10**13)))
+
+
+@pytest.mark.parametrize("name, log_scans, shuffles", [("check_non_empty", 3, 1), ("compare_match_rules", 1, 10)])
+def test_checks_scan_and_shuffle_no_more_than_they_need(spark, sample, many_tasks, name, log_scans, shuffles):
+    plan = plan_of(named_queries()[name](spark, sample))
+    assert plan.count("listen_log") == log_scans and plan.count("Exchange hashpartitioning") <= shuffles
+
+
+def test_counting_reports_do_not_shuffle_the_plays_to_match_them(spark, sample, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "4k"})
+    plan = plan_of(named_queries()["popular_times"](spark, sample))
+    assert plan.count("listen_log") == 1 and "SortMergeJoin" not in plan
+
+
+def test_a_partitioned_checkpoint_is_joined_in_place(spark, many_tasks):
+    links = checkpoint_by(spark.range(1000).withColumn("other", F.col("id") % 7), "id")
+    assert final_plan_of(links.join(spark.range(50), "id")).count("Exchange hashpartitioning") == 1
