@@ -6,7 +6,7 @@ import io
 import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager
 from pathlib import Path
 
 import numpy as np
@@ -18,6 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType, StructType
 
 import playmart
+from playmart.session import configured
 from playmart.storage.filesystem import locate
 from playmart.storage.scratch import scratch_path
 
@@ -29,8 +30,6 @@ CHUNK_BYTES = 1 << 19
 # What a row counts for besides its bytes, which bounds the rows of a chunk.
 _ROW_BYTES = 256
 
-_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
 _supplied = weakref.WeakSet()
 
 
@@ -52,18 +51,12 @@ def supply_executors(spark: SparkSession) -> None:
     _supplied.add(spark.sparkContext)
 
 
-@contextmanager
-def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+def freeing_shuffles(spark: SparkSession) -> AbstractContextManager:
     """Have Spark free each job's shuffle files when the job ends, and not at some later garbage collection.
 
     For a series of steps that each store their result, so that only one step's shuffles take disk at a time.
     """
-    before = spark.conf.get(_FREE_SHUFFLES)
-    spark.conf.set(_FREE_SHUFFLES, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_FREE_SHUFFLES, before)
+    return configured(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
 
 
 def text_bytes(text: Column | str = "text") -> Column:
