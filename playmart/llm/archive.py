@@ -40,12 +40,14 @@ def archive_pages(
         owners = shared.agg(F.max("page_id").alias("owner"), F.count("*").alias("copies")).where("copies > 1")
         is_revisit = F.isnotnull("owner") & ~F.col("page_id").eqNullSafe(F.col("owner"))
         head = page_head(is_revisit, captured_at or datetime.now(UTC)).alias("head")
-        headers = lookup(measured, owners, ["digest"]).select(head, F.when(~is_revisit, F.col("digest")).alias("digest"))
+        headers = lookup(measured, owners, ["digest"]).select(
+            head, F.when(~is_revisit, F.col("digest")).alias("digest")
+        )
         headers.write.parquet(f"{folder}/headers", compression="zstd")
 
 
 def archive_records(records: DataFrame, folder: str) -> None:
-    """Store the WARC records of column ``record``, unchanged, in a new folder. Nulls are skipped; a broken record raises."""
+    """Store each WARC ``record``, unchanged, in a new folder. Nulls are skipped; a broken record raises."""
 
     def split(chunk: pa.RecordBatch) -> dict:
         _, heads, payloads = zip(*map(split_record, chunk["record"].to_pylist()))

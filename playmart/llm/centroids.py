@@ -113,7 +113,9 @@ def _nearest(vectors: np.ndarray, among: np.ndarray, count: int) -> tuple[np.nda
         squares = squared_distances(vectors[start : start + step], among)
         near = np.argpartition(squares, count - 1, axis=1)[:, :count]
         near = np.take_along_axis(near, np.argsort(np.take_along_axis(squares, near, 1), axis=1), 1)
-        numbers[start : start + step], distances[start : start + step] = near, np.take_along_axis(squares, near, 1) ** 0.5
+        numbers[
+            start : start + step
+        ], distances[start : start + step] = near, np.take_along_axis(squares, near, 1) ** 0.5
     return numbers, distances
 
 

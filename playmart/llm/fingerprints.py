@@ -41,7 +41,9 @@ class ParagraphHash:
         """The fingerprint of a whole text."""
         return self.updated(F.lit(None).cast("binary"), inserted=text)
 
-    def updated(self, fingerprint: Column | str, inserted: Column | str | None = None, deleted: Column | str | None = None) -> Column:
+    def updated(
+        self, fingerprint: Column | str, inserted: Column | str | None = None, deleted: Column | str | None = None
+    ) -> Column:
         """The fingerprint after the paragraphs of one text have come in, and those of another have gone."""
         separator = self._separator
 
@@ -67,7 +69,9 @@ class ParagraphHash:
             a, b = paragraph_sums(a, separator), paragraph_sums(b, separator)
             return pa.StructArray.from_arrays([_cells(a), _cells(b), _likeness(a, b)], ["first", "second", "likeness"])
 
-        return F.arrow_udf(compare, "first binary, second binary, likeness double")(text_bytes(first), text_bytes(second))
+        return F.arrow_udf(
+            compare, "first binary, second binary, likeness double"
+        )(text_bytes(first), text_bytes(second))
 
 
 def paragraph_sums(texts: pa.Array, separator: bytes) -> np.ndarray:

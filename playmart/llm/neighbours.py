@@ -30,7 +30,7 @@ _SLACK = 1e-12
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """``postings`` has ``list``, ``vec_id`` and ``embedding``; ``sizes`` counts them by list. No graph means no vectors."""
+    """``postings`` has ``list``, ``vec_id`` and ``embedding``; ``sizes`` counts them. No graph means no vectors."""
 
     graph: CentroidGraph | None
     postings: DataFrame
@@ -51,7 +51,9 @@ def build_index(vectors: DataFrame, settings: IndexSettings = IndexSettings()) -
     usable = usable.where(F.size("embedding") == dimensions)
     luck = F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(rows))
     sample = usable.where(luck < settings.sample).orderBy(luck, "vec_id").limit(settings.sample).toArrow()
-    graph = CentroidGraph(matrix_of((sample if len(sample) else usable.limit(1).toArrow())["embedding"]), rows, settings)
+    graph = CentroidGraph(
+        matrix_of((sample if len(sample) else usable.limit(1).toArrow())["embedding"]), rows, settings
+    )
     shared = vectors.sparkSession.sparkContext.broadcast(graph)
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
@@ -67,7 +69,7 @@ def build_index(vectors: DataFrame, settings: IndexSettings = IndexSettings()) -
 
 
 def search(index: VectorIndex, queries: DataFrame, k: int = 10, exhaustive: bool = False) -> DataFrame:
-    """For each query (``vec_id``, ``embedding``), its ``k`` nearest found: ``query_id``, ``rank``, ``vec_id``, ``score``.
+    """Each query's (``vec_id``, ``embedding``) ``k`` nearest found: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
     The score is the Euclidean distance in double precision, and ties go to the smaller id.
     A query never finds its own id, and gets fewer than ``k`` only if there are no more. Rows
@@ -93,7 +95,9 @@ def search(index: VectorIndex, queries: DataFrame, k: int = 10, exhaustive: bool
         return (_probes(batch, *shared.value, k, exhaustive) for batch in _sliced(batches, _QUERIES_AT_ONCE))
 
     vector = f"vec_id long, embedding {dict(index.postings.dtypes)['embedding']}"
-    postings = map_tasks(index.postings.withColumn("luck", F.xxhash64("vec_id", "embedding")), place, f"shard long, list int, {vector}")
+    postings = map_tasks(
+        index.postings.withColumn("luck", F.xxhash64("vec_id", "embedding")), place, f"shard long, list int, {vector}"
+    )
     probes = map_tasks(queries, route, "shard long, lists array<int>, vec_id long, embedding array<double>")
     found = map_cogroups(
         postings.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))),
@@ -104,7 +108,9 @@ def search(index: VectorIndex, queries: DataFrame, k: int = 10, exhaustive: bool
     )
     nearest_first = Window.partitionBy("query_id").orderBy("score", "vec_id")
     once = found.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
-    return once.select("query_id", F.row_number().over(nearest_first).alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    return once.select(
+        "query_id", F.row_number().over(nearest_first).alias("rank"), "vec_id", "score"
+    ).where(F.col("rank") <= k)
 
 
 def recall(index: VectorIndex, queries: DataFrame, k: int = 10) -> float:

@@ -123,7 +123,7 @@ def featurise(texts: pa.Array, settings: FtrlSettings) -> tuple[np.ndarray, np.n
 
 
 def _shapes(texts: Ragged, words: Words, hashes: np.ndarray) -> np.ndarray:
-    """A hash of how each word begins and ends, whether it is one byte long, and whether it echoes one of the last two."""
+    """A hash of how each word begins and ends, whether it is one byte, and whether it echoes one of the last two."""
     echoes = np.zeros(len(hashes), bool)
     for back in (1, 2):
         echoes[back:] |= (hashes[back:] == hashes[:-back]) & (words.owners[back:] == words.owners[:-back])

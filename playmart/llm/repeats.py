@@ -91,7 +91,9 @@ def find_repeats(documents: DataFrame, settings: RepeatSettings = RepeatSettings
         F.struct(*others).alias("document"),
     )
 
-    counted = map_groups(blocks, ["block"], partial(_count_anchors, settings, buckets), "bucket int, block int, keys binary")
+    counted = map_groups(
+        blocks, ["block"], partial(_count_anchors, settings, buckets), "bucket int, block int, keys binary"
+    )
     repeated = map_groups(counted, ["bucket"], _repeated_anchors, "block int, keys binary")
     parcels = "bucket int, segments binary, text binary, ranges binary"
     segments = map_cogroups(blocks, repeated, ["block"], partial(_send_segments, settings, buckets), parcels)
@@ -105,7 +107,9 @@ def remove_repeats(documents: DataFrame, length: int = 100) -> DataFrame:
     """The rows and columns of ``documents``, each ``text`` without its repeats. A null text becomes empty."""
     found = find_repeats(documents, RepeatSettings(length, whole_characters=True))
     text = F.col("kept").cast("string")
-    return found.select(*((text if name == "text" else F.col("document")[name]).alias(name) for name in documents.columns))
+    return found.select(
+        *((text if name == "text" else F.col("document")[name]).alias(name) for name in documents.columns)
+    )
 
 
 def _lay_out(block: pa.Table) -> tuple[pa.Table, Ragged]:

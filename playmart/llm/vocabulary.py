@@ -16,7 +16,9 @@ from playmart.llm.hashing import BYTE_KINDS, MARK, SPACE, find_runs
 from playmart.llm.transducer import Transducer
 
 # The normaliser and split pattern of vocabularies that lower-case text and drop its white space.
-_LOWER_CASING = [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]
+_LOWER_CASING = [
+    {"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}
+]
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
 # Text that such a vocabulary treats one character at a time: printable ASCII but for the apostrophe
@@ -53,7 +55,9 @@ class Vocabulary:
             self.size,
         )
 
-        stages = tokenizers.Tokenizer.from_str(json.dumps({**definition, "model": {**model, "vocab": {}, "merges": []}}))
+        stages = tokenizers.Tokenizer.from_str(
+            json.dumps({**definition, "model": {**model, "vocab": {}, "merges": []}})
+        )
         self._normalizer, self._pre_tokenizer = stages.normalizer, stages.pre_tokenizer
         self._to_byte = {ord(letter): byte for byte, letter in enumerate(letters)}
         longest_first = "|".join(map(re.escape, sorted(specials, key=len, reverse=True)))

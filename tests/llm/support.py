@@ -17,7 +17,9 @@ def prose(seed, words=120):
     rng = random.Random(seed)
     tokens = []
     for place in range(words):
-        word = rng.choice(["the", "of", "and"]) if place % 4 == 1 else "".join(rng.choices(_SYLLABLES, k=rng.randint(2, 4)))
+        word = rng.choice(["the", "of", "and"]) if place % 4 == 1 else "".join(
+            rng.choices(_SYLLABLES, k=rng.randint(2, 4))
+        )
         tokens.append(word + rng.choices([" ", ", ", ". ", ".\n"], [30, 2, 3, 1])[0])
     return "".join(tokens).strip()
 

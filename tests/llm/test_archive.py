@@ -39,7 +39,12 @@ def expected(rows, least=0):
 @pytest.mark.parametrize("least", [0, 10])
 def test_pages_become_responses_and_revisits(spark, many_tasks, tmp_path, least):
     rows = [(1, "http://a", None), (2, None, ""), (3, "http://b\r\nPage-ID: 9", TRICKY), (None, "http://c", TRICKY)]
-    rows += [(4, "http://d", prose(0, 50_000)), (None, "http://e", "no id"), (5, "http://f", "twice"), (5, "http://f", "twice")]
+    rows += [
+        (4, "http://d", prose(0, 50_000)),
+        (None, "http://e", "no id"),
+        (5, "http://f", "twice"),
+        (5, "http://f", "twice"),
+    ]
     rows += [(n, f"http://hot/{n}", prose(1)) for n in range(10, 60)]
     archive_pages(with_clashing_columns(frame(spark, rows, PAGES)), str(tmp_path / "a"), min_revisit_bytes=least)
     records = read_records(spark, str(tmp_path / "a"))
@@ -69,7 +74,9 @@ def test_a_damaged_payload_or_record_is_noticed(spark, tmp_path):
     """The payload is swapped, and the record cut off, on purpose."""
     archive_pages(frame(spark, [(1, "http://a", "true")], PAGES), str(tmp_path / "a"))
     spark.read.parquet(str(tmp_path / "a/headers")).write.parquet(str(tmp_path / "b/headers"))
-    swapped = spark.read.parquet(str(tmp_path / "a/payloads")).withColumn("payload", F.lit(zstandard.compress(b"false")))
+    swapped = spark.read.parquet(str(tmp_path / "a/payloads")).withColumn(
+        "payload", F.lit(zstandard.compress(b"false"))
+    )
     swapped.write.parquet(str(tmp_path / "b/payloads"))
     with pytest.raises(PythonException, match="missing or damaged"):
         read_records(spark, str(tmp_path / "b")).collect()

@@ -14,7 +14,11 @@ from tests.llm.support import frame, prose, with_clashing_columns
 
 LABELS = "doc_id long, label int"
 INSULTS = ["blorg", "snarfle", "snarfles", "grumpus"]
-JUNK = [str.upper, lambda text: text.replace(" ", " | "), lambda text: " ".join(text.split()[:4] * 2 + text.split()[:1] * 99)]
+JUNK = [
+    str.upper,
+    lambda text: text.replace(" ", " | "),
+    lambda text: " ".join(text.split()[:4] * 2 + text.split()[:1] * 99),
+]
 
 
 def insulting(seed, count=3):
@@ -84,13 +88,17 @@ def test_fits_without_both_kinds_of_example(spark, fit, examples):
 
 def test_the_sample_is_bounded_and_skips_odd_labels(spark):
     documents = frame(spark, [(None, "x"), (5, "abcdefghij"), *((n, "abcdefghij") for n in range(30))])
-    labels = frame(spark, [(None, 1), (0, None), (1, 7), (2, 0), (2, 1), (5, 1), *((n, n % 2) for n in range(3, 30))], LABELS)
+    labels = frame(
+        spark, [(None, 1), (0, None), (1, 7), (2, 0), (2, 1), (5, 1), *((n, n % 2) for n in range(3, 30))], LABELS
+    )
     for bound, size in [(SampleBound(), 27), (SampleBound(documents=10), 10), (SampleBound(text_bytes=45), 4)]:
         with labelled_sample(documents, labels, bound) as (examples, count):
             assert examples.count() == count == size
 
 
-@pytest.mark.parametrize("query, label, accuracy", [(queries.quality_scores, "quality", 0.99), (queries.toxicity_scores, "toxic", 0.975)])
+@pytest.mark.parametrize(
+    "query, label, accuracy", [(queries.quality_scores, "quality", 0.99), (queries.toxicity_scores, "toxic", 0.975)]
+)
 def test_held_out_accuracy_on_the_sample(spark, data_root, query, label, accuracy):
     scores = query(spark, str(data_root / "sf0.1"))
     judged = scores.where("held_out").join(spark.read.parquet(f"{data_root}/sf0.1/labels.parquet"), "doc_id").collect()

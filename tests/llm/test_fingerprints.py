@@ -15,7 +15,9 @@ PARAGRAPHS = [prose(n, 12).replace("\n", " ") for n in range(30)]
 def by_definition(text):
     lanes = [0] * LANES
     for paragraph in filter(None, (text or "").split("\n")):
-        *dense, lane, value = np.frombuffer(hashlib.shake_128(paragraph.encode()).digest(4 * DENSE_LANES + 8), "<u4").tolist()
+        *dense, lane, value = np.frombuffer(
+            hashlib.shake_128(paragraph.encode()).digest(4 * DENSE_LANES + 8), "<u4"
+        ).tolist()
         lanes[:DENSE_LANES] = map(sum, zip(lanes, dense))
         lanes[DENSE_LANES + lane % (LANES - DENSE_LANES)] += value
     return np.array([lane % 2**32 for lane in lanes], "<u4").tobytes()
@@ -39,7 +41,9 @@ def test_an_update_equals_hashing_the_new_text(spark):
 
 def test_likeness_follows_the_share_of_common_paragraphs(spark):
     pairs = [("\n".join(PARAGRAPHS[:15]), "\n".join(PARAGRAPHS[shift : 15 + shift])) for shift in (0, 5, 15)]
-    rows = frame(spark, [(n, *pair) for n, pair in enumerate([*pairs, (None, ""), (None, "a")])], "n int, a string, b string")
+    rows = frame(
+        spark, [(n, *pair) for n, pair in enumerate([*pairs, (None, ""), (None, "a")])], "n int, a string, b string"
+    )
     hashing = ParagraphHash(spark)
     found = rows.select("n", hashing.compared("a", "b")["likeness"], hashing.likeness(hashing.of("a"), hashing.of("b")))
     _, together, apart = zip(*sorted(found.collect()))

@@ -55,7 +55,9 @@ def test_recall_pruning_and_replicas(spark, many_tasks, clustered):
 
 def test_odd_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
     good = {1: [1.0, 0.0], 2: [0.0, 1.0], 3: [-1.0, 0.0], 4: [0.0, -1.0], 9: [1.0, 0.0]}
-    odd = [(5, None), (6, [0.0, 0.0]), (7, [1.0, None]), (8, [math.nan, 1.0]), (10, [math.inf, 1.0]), (11, []), (12, [1.0])]
+    odd = [
+        (5, None), (6, [0.0, 0.0]), (7, [1.0, None]), (8, [math.nan, 1.0]), (10, [math.inf, 1.0]), (11, []), (12, [1.0])
+    ]
     vectors = frame(spark, [*good.items(), *odd, (None, [1.0, 1.0]), (2, [0.0, 1.0])], VECTORS)
     assert sorted(search(build_index(vectors), vectors).collect()) == brute_force(good, good)
 
@@ -68,6 +70,8 @@ def test_tables_without_a_candidate(spark, rows):
 
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.1"])
 def test_the_query_finds_nine_in_ten(spark, data_root, scale):
-    vectors = dict(spark.read.parquet(f"{data_root}/{scale}/embeddings.parquet").select("vec_id", "embedding").collect())
+    vectors = dict(
+        spark.read.parquet(f"{data_root}/{scale}/embeddings.parquet").select("vec_id", "embedding").collect()
+    )
     truth = brute_force(vectors, [vec_id for vec_id in vectors if vec_id % 100 == 0])
     assert share_found(queries.nearest_vectors(spark, str(data_root / scale)).collect(), truth) >= 0.9

@@ -44,7 +44,9 @@ def test_bm25_scores_follow_the_formula():
 
     def weight(term, document):
         rarity = math.log(1 + (4 - holders[term] + 0.5) / (holders[term] + 0.5))
-        return rarity * document.count(term) * (K1 + 1) / (document.count(term) + K1 * (1 - B + B * len(document) / 2.75))
+        return rarity * document.count(term) * (K1 + 1) / (
+            document.count(term) + K1 * (1 - B + B * len(document) / 2.75)
+        )
 
     scores = InvertedIndex(shard, CorpusStatistics(4, 11, holders)).scores(0, query_terms=9)
     assert scores == pytest.approx([weight(1, document) + weight(2, document) for document in documents], rel=1e-5)

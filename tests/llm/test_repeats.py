@@ -93,7 +93,9 @@ def test_null_and_repeated_ids_and_other_columns(spark):
     documents = with_clashing_columns(frame(spark, [(None, first), (5, first), (7, second), (7, second), (8, None)]))
     result = remove_repeats(documents)
     assert result.columns == documents.columns
-    assert sorted(((row.doc_id or 0, row.text) for row in result.collect())) == [(0, ""), (5, first), (7, ""), (7, second), (8, "")]
+    assert sorted(
+        ((row.doc_id or 0, row.text) for row in result.collect())
+    ) == [(0, ""), (5, first), (7, ""), (7, second), (8, "")]
     assert {(row.block, row["a.b"]) for row in result.collect()} == {("block", "a.b")}
     assert remove_repeats(frame(spark, [])).count() == 0
 
@@ -108,7 +110,13 @@ def test_the_query_on_the_sample(spark, data_root):
     folder = data_root / "sf0.001"
     rows = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text").collect()
     expected = {
-        (doc_id, len(kept) + (gone := sum(end - start for start, end in runs)), gone, len(runs), hashlib.sha256(kept).hexdigest())
+        (
+            doc_id,
+            len(kept) + (gone := sum(end - start for start, end in runs)),
+            gone,
+            len(runs),
+            hashlib.sha256(kept).hexdigest(),
+        )
         for doc_id, (runs, kept) in brute_force(rows, 100).items()
     }
     assert set(queries.repeated_passages(spark, str(folder)).collect()) == expected

@@ -125,8 +125,13 @@ def test_documents_with_nulls_repeats_and_other_columns(spark):
     vocabulary, library = both(FILES[1])
     rows = [(1, None), (None, "no id"), (2, "twice"), (2, "twice"), (3, prose(4, 30_000))]
     encoded = encode_documents(with_clashing_columns(frame(spark, rows)), vocabulary)
-    found = [(row.doc_id, np.frombuffer(row.ids, "<u4").tolist(), row.text) for row in decode_documents(encoded, vocabulary).collect()]
-    assert sorted(found, key=str) == sorted(((key, library_ids(library, text), text or "") for key, text in rows), key=str)
+    found = [
+        (row.doc_id, np.frombuffer(row.ids, "<u4").tolist(), row.text)
+        for row in decode_documents(encoded, vocabulary).collect()
+    ]
+    assert sorted(found, key=str) == sorted(
+        ((key, library_ids(library, text), text or "") for key, text in rows), key=str
+    )
     assert encode_documents(frame(spark, []), vocabulary).count() == 0
 
 
