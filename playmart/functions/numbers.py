@@ -48,7 +48,7 @@ def parse_decimal(text: Column, scale: int, rounding: str = "down") -> Column:
 
 
 def _parse_wide(text: Column) -> Column:
-    """Any spelling of a number, cut after ``_FRACTION_DIGITS``. The point is moved in the text, so nothing is rounded."""
+    """Any spelling of a number, cut after ``_FRACTION_DIGITS``. The point moves in the text, so nothing rounds."""
 
     def shifted(parts: Column) -> Column:
         sign, whole_digits, digits = parts[0], parts[1], F.concat(parts[1], parts[2])

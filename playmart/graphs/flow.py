@@ -44,7 +44,9 @@ def pagerank(moves: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
         (F.col("weight") / F.col("outflow")).alias("share"),
     )
     # An empty link to itself keeps an artist in the result when nothing flows to it, and carries its salts.
-    to_itself = nodes.select("node", F.lit(0).alias("salt"), F.col("node").alias("successor"), F.lit(0.0).alias("share"), "salts")
+    to_itself = nodes.select(
+        "node", F.lit(0).alias("salt"), F.col("node").alias("successor"), F.lit(0.0).alias("share"), "salts"
+    )
     links = checkpoint_by(links.unionByName(to_itself, allowMissingColumns=True), "node", "salt")
 
     count = nodes.count()

@@ -102,7 +102,9 @@ def erase_dormant_accounts(spark: SparkSession, data_dir: str, active_from: date
     erasure.erase_accounts(warehouse, dormant)
     after = etl.describe_tables(warehouse, tables).select("table_name", F.col("row_count").alias("rows_after"))
     erased = F.coalesce("accounts", F.lit(0)).alias("accounts_erased")
-    return before.join(after, "table_name").select("table_name", F.col("row_count").alias("rows_before"), "rows_after", erased)
+    return before.join(after, "table_name").select(
+        "table_name", F.col("row_count").alias("rows_before"), "rows_after", erased
+    )
 
 
 def serve_star_to_sql(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -111,7 +111,9 @@ def match_outcomes(events: DataFrame, catalog: DataFrame, alternatives: Mapping[
     matched = lookup(counts.select("song", "plays", F.inline(F.array(*keyed))), songs, keys)
 
     # A row without plays keeps each rule in the report when the log is empty.
-    seeds = events.sparkSession.range(1).select(F.explode(F.lit(list(alternatives))).alias("rule"), F.lit(0).alias("plays"))
+    seeds = events.sparkSession.range(1).select(
+        F.explode(F.lit(list(alternatives))).alias("rule"), F.lit(0).alias("plays")
+    )
     weights = {
         "unmatched": F.isnull("songs"),
         "matched_once": F.col("songs").eqNullSafe(1),

@@ -69,5 +69,7 @@ def key_drift(lines: DataFrame, paths: Sequence[str]) -> DataFrame:
 def _last_members(document: Column) -> Column:
     """The entries of a parsed object, without those whose key comes again."""
     keys, entries = F.map_keys(document), F.map_entries(document)
-    last = F.filter(entries, lambda entry, place: ~F.array_contains(F.slice(keys, place + 2, F.size(keys)), entry["key"]))
+    last = F.filter(
+        entries, lambda entry, place: ~F.array_contains(F.slice(keys, place + 2, F.size(keys)), entry["key"])
+    )
     return F.when(F.size(F.array_distinct(keys)) == F.size(keys), entries).otherwise(last)

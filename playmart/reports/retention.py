@@ -134,5 +134,7 @@ def _daily_changes(visits: DataFrame, names: dict[int, str]) -> DataFrame:
 
 def _then(steps: DataFrame, visits: DataFrame, after: str, name: str) -> DataFrame:
     """Add each user's first visit at or after their previous step."""
-    later = salted_lookup(visits.select("user_id", "ts"), steps, ["user_id"], "inner").where(F.col("ts") >= F.col(after))
+    later = salted_lookup(
+        visits.select("user_id", "ts"), steps, ["user_id"], "inner"
+    ).where(F.col("ts") >= F.col(after))
     return checkpoint(steps.join(later.groupBy("user_id").agg(F.min("ts").alias(name)), "user_id", "left"))

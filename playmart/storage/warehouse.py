@@ -138,7 +138,9 @@ class Warehouse:
         """Create the table without rows, unless it exists."""
         before = self.state(table)
         if before.table_id is None:
-            self._commit(table.name, before, Commit(table_id=uuid.uuid4().hex, types=table.types, layout=_layout(table)))
+            self._commit(
+                table.name, before, Commit(table_id=uuid.uuid4().hex, types=table.types, layout=_layout(table))
+            )
 
     def drop(self, table: Table | str) -> None:
         """Drop the table with its rows and its record of batches, if it exists."""

@@ -158,11 +158,15 @@ def test_joins_inside_a_micro_batch_can_split_hot_keys(warehouse, replay):
     assert plans[0].startswith("AdaptiveSparkPlan")
 
 
-@pytest.mark.parametrize("job, table", [(loads.track_users, loads.LIVE_USERS), (summaries.follow_spells, summaries.SPELLS)])
+@pytest.mark.parametrize(
+    "job, table", [(loads.track_users, loads.LIVE_USERS), (summaries.follow_spells, summaries.SPELLS)]
+)
 def test_a_small_batch_with_a_very_old_row_leaves_most_files_alone(spark, warehouse, tmp_path, many_tasks, job, table):
     history = [event(user_id=user, ts=EDGE + week * 604_800) for user in range(200) for week in range(6)]
     files = []
-    for number, rows in enumerate([history, [event(user_id=7, ts=EDGE + 1), event(user_id=9, ts=EDGE + 5 * 604_800 + 1)]]):
+    for number, rows in enumerate(
+        [history, [event(user_id=7, ts=EDGE + 1), event(user_id=9, ts=EDGE + 5 * 604_800 + 1)]]
+    ):
         (tmp_path / "landing").mkdir(exist_ok=True)
         pq.write_table(arrow_table("listen_log", rows), tmp_path / "landing" / f"{number}.parquet")
         job(warehouse, stream_log(spark, str(tmp_path / "landing"))).awaitTermination()

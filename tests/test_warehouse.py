@@ -210,7 +210,9 @@ def test_compaction_keeps_sources_and_the_content_version(spark, warehouse):
     warehouse.compact(NUMBERS.name)
     after = warehouse.state(NUMBERS)
     assert (ids(warehouse, source="feed 0"), ids(warehouse, source="feed 1", parts=[0])) == ([0, 2], [1, 3])
-    assert (after.content_version, after.notes, warehouse.file_count(NUMBERS)) == (before.content_version, {"said": 3}, (2, 0))
+    assert (
+        after.content_version, after.notes, warehouse.file_count(NUMBERS)
+    ) == (before.content_version, {"said": 3}, (2, 0))
 
 
 def test_views_follow_every_commit_of_any_writer(spark, warehouse):

@@ -27,7 +27,10 @@ def result(spark, tmp_path):
 
 def test_lost_events_by_day(result):
     def session(session_id, *positions, **values):
-        return [event(**{"ts": MONDAY + n, **values}, session_id=session_id, item_in_session=p) for n, p in enumerate(positions)]
+        return [
+            event(**{"ts": MONDAY + n, **values}, session_id=session_id, item_in_session=p)
+            for n, p in enumerate(positions)
+        ]
 
     log = session(1, 0, 1, 4) * 2
     log += session(2, 0, 2) + session(2, 1, ts=None)
@@ -38,7 +41,9 @@ def test_lost_events_by_day(result):
 
 
 def test_log_key_drift(result):
-    lines = ['{"a":1,"a":2}', '{"a":"1","x":{"a":1,"a":2}}', '{"a":[],"a":null,"ts":true,"":"\\"{"}', '{"a":1', '{"a":-1e9}']
+    lines = [
+        '{"a":1,"a":2}', '{"a":"1","x":{"a":1,"a":2}}', '{"a":[],"a":null,"ts":true,"":"\\"{"}', '{"a":1', '{"a":-1e9}'
+    ]
     rows = [{"file_path": f"{n % 3}.json", "line_no": n, "line": line} for n, line in enumerate(lines)]
     assert result("log_key_drift", log_lines=rows) == {
         ("a", "number", 2, 2, "0.json", False),
@@ -52,7 +57,9 @@ def test_log_key_drift(result):
 
 def test_ambiguous_matches_and_the_match_rules(result):
     catalog = [song(duration=200.1), song(duration=200.1), song(song_id="S2", artist_id="A2", duration=200.7)]
-    log = [event(length=length, **ROOF) for length in (200.1, 200.1, 200.6, 199.5, None)] + [event(user_id=None, length=200.1, **ROOF)]
+    log = [
+        event(length=length, **ROOF) for length in (200.1, 200.1, 200.6, 199.5, None)
+    ] + [event(user_id=None, length=200.1, **ROOF)]
     assert result("ambiguous_song_matches", log, song_catalog=catalog) == {("Tin Roof", 200, 2, 2, 2, 3, 3)}
     assert result("compare_match_rules", log, song_catalog=catalog) == {
         ("whole_seconds", 2, 0, 3, 8),
@@ -69,7 +76,9 @@ def test_listeners_missing_from_users(result):
 
 
 def test_rolling_active_listeners(result):
-    log = [event(ts=MONDAY + DAY - 1), event(ts=MONDAY), event(user_id=2, ts=MONDAY + 7 * DAY), event(user_id=None, ts=0)]
+    log = [
+        event(ts=MONDAY + DAY - 1), event(ts=MONDAY), event(user_id=2, ts=MONDAY + 7 * DAY), event(user_id=None, ts=0)
+    ]
     quiet = {(day(n), 0, 1, 1, 0) for n in range(1, 7)}
     assert result("rolling_active_listeners", log) == {(day(0), 1, 1, 1, 1), *quiet, (day(7), 1, 1, 2, 1)}
 
@@ -92,7 +101,9 @@ def test_upgrade_funnel(result):
         for user, times in steps.items()
         for page, after in zip(["NextSong", "Upgrade", "SubmitUpgrade"], times)
     ]
-    assert result("upgrade_funnel", [*log, event(user_id=6, level="paid")]) == {(day(0), 4, 3, 2, 5.5), (day(7), 1, 0, 0, None)}
+    assert result(
+        "upgrade_funnel", [*log, event(user_id=6, level="paid")]
+    ) == {(day(0), 4, 3, 2, 5.5), (day(7), 1, 0, 0, None)}
 
 
 def test_listening_streaks(result):
@@ -119,7 +130,9 @@ def test_peak_concurrent_plays(result):
 
 
 def test_weekly_artist_chart(result):
-    plays = [(0, "b", 1), (0, "a", 1), (0, "c", None), (0, "c", None), (1, "b", 1), (1, "b", 1), (1, "a", 2), (3, "a", 1)]
+    plays = [
+        (0, "b", 1), (0, "a", 1), (0, "c", None), (0, "c", None), (1, "b", 1), (1, "b", 1), (1, "a", 2), (3, "a", 1)
+    ]
     log = [event(ts=MONDAY + week * WEEK, artist=artist, user_id=user) for week, artist, user in plays]
     assert result("weekly_artist_chart", log) == {
         (day(0), 1, "a", 1, 1, None, 1),
@@ -138,9 +151,20 @@ def test_artist_pagerank(result):
 
 
 def test_fuzzy_match_tracks(result):
-    catalog = [song(song_id="S2"), song(song_id="S3", duration=203), song(song_id="S1", title="Tin Roofs", duration=201)]
-    tracks = [("Tin Roof", 200.9), (" tin roof", 202), (" tin roof", 202.5), ("Tn Rof", 197), ("Tn Rf", 200), ("Tin Roof", 207)]
-    assert result("fuzzy_match_tracks", [event(artist="Oda", song=t, length=n) for t, n in tracks], song_catalog=catalog) == {
+    catalog = [
+        song(song_id="S2"), song(song_id="S3", duration=203), song(song_id="S1", title="Tin Roofs", duration=201)
+    ]
+    tracks = [
+        ("Tin Roof", 200.9),
+        (" tin roof", 202),
+        (" tin roof", 202.5),
+        ("Tn Rof", 197),
+        ("Tn Rf", 200),
+        ("Tin Roof", 207),
+    ]
+    assert result(
+        "fuzzy_match_tracks", [event(artist="Oda", song=t, length=n) for t, n in tracks], song_catalog=catalog
+    ) == {
         ("Oda", " tin roof", 202, 2, "S3", 0),
         ("Oda", "Tn Rof", 197, 1, "S2", 2),
         ("Oda", "Tn Rf", 200, 1, None, None),
