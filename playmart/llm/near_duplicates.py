@@ -28,7 +28,7 @@ from playmart.llm.bagminhash import shingle_bags, signatures
 from playmart.llm.hashing import GOLDEN, mix
 from playmart.llm.linking import LINKS, linked_classes, star_links
 from playmart.llm.tasks import chunk_ranges, freeing_shuffles, map_chunks, map_groups, valid_text
-from playmart.operators.joins import lookup, translate
+from playmart.operators.joins import broadcast_if_small, lookup, translate
 from playmart.storage.scratch import spill
 
 # Two bytes of each register's hash are kept.
@@ -98,7 +98,8 @@ def _link(texts: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
     copies = lookup(sketches.select("digest", "node"), originals.select("digest", F.col("node").alias("a")), ["digest"])
 
     members = spill(_shared_buckets(originals, settings))
-    suspects = spill(texts.join(members.select("node").distinct(), "node", "left_semi"))
+    suspected = spill(members.select("node").distinct())
+    suspects = spill(texts.join(broadcast_if_small(suspected, suspected.count()), "node", "left_semi"))
     with_pivots = _verified(_pivot_tiles(members, settings), suspects, settings)
     classes = linked_classes(with_pivots.union(copies.select("a", "node")))
 
