@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,7 +17,7 @@ from playmart.storage.scratch import spill
 LINKS = "a long, b long"
 
 
-def linked_classes(links: DataFrame) -> DataFrame:
+def linked_classes(links: DataFrame, links_per_task: int = 1 << 20) -> DataFrame:
     """For links (``a``, ``b``), each linked ``node`` and the smallest node that it can reach, as ``class_id``.
 
     Each task first replaces its links by stars. Then every node merges into its least
@@ -25,8 +26,9 @@ def linked_classes(links: DataFrame) -> DataFrame:
     long chains too. No step gathers a node's neighbours in one place.
     """
     links, merges = _stored(links), []
-    while not links.isEmpty():
-        stars = map_tasks(links, _task_stars, LINKS)
+    while count := links.count():
+        # The more links a task sees together, the fewer rounds it takes, so small files are read together.
+        stars = map_tasks(links.coalesce(math.ceil(count / links_per_task)), _task_stars, LINKS)
         luck = {end: F.xxhash64(end, F.lit(len(merges))) if len(merges) % 2 else F.lit(0) for end in "ab"}
         ends = [F.struct(luck[end].alias("luck"), F.col(end).alias("id")) for end in "ab"]
         choices = stars.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("choice"))
@@ -58,7 +60,7 @@ def star_links(a: np.ndarray, b: np.ndarray) -> dict:
 
 
 def _task_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    """A task reads one split of stored links, which bounds its memory."""
+    """A task reads its share of the stored links, or one split if that is more, which bounds its memory."""
     if batches := list(batches):
         links = pa.Table.from_batches(batches)
         yield star_links(links["a"].to_numpy(), links["b"].to_numpy())

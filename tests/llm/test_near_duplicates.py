@@ -100,7 +100,7 @@ def test_null_and_repeated_ids_and_other_columns(spark):
 def test_long_chains_and_stars_are_joined(spark, many_tasks):
     links = [(n, n + 1) for n in range(300)] + [(2000, n) for n in range(1000, 1200)] + [(7, 7), (-5, 2**62)]
     nodes = {node for link in links for node in link}
-    assert dict(linked_classes(frame(spark, links, LINKS)).collect()) == classes_of(nodes, links)
+    assert dict(linked_classes(frame(spark, links, LINKS), links_per_task=60).collect()) == classes_of(nodes, links)
 
 
 def test_the_query_on_the_sample(spark, data_root):
