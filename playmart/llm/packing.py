@@ -59,12 +59,13 @@ def pack_documents(
     encoded = spill(_encode(documents, vocabulary, settings.end_id, id_type))
     statistics = CorpusStatistics.gather(encoded, id_type, id_count)
     shards = max(math.ceil(statistics.tokens / settings.shard_tokens), 1)
+    slices = 2 * max(shards, int(spark.conf.get("spark.sql.shuffle.partitions")))
     shared = spark.sparkContext.broadcast(statistics)
 
     def with_topic(chunk: pa.RecordBatch) -> dict:
         topics = shared.value.key_terms(Ragged.of(chunk["ids"], id_type))
-        # A common term may be the key of very many documents, so it is spread over its share of the shards.
-        salts = np.ceil(shared.value.holders[topics] / shared.value.documents * shards * 2).astype(np.int64)
+        # A common term may be the key of very many documents, so it gets a salt for each slice that it could fill.
+        salts = np.ceil(shared.value.holders[topics] / shared.value.documents * slices).astype(np.int64)
         return {"doc_id": chunk["doc_id"], "ids": chunk["ids"], "topic": topics, "salts": salts}
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
