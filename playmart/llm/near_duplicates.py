@@ -61,7 +61,9 @@ class NearDuplicateSettings:
         return mean - 5 * math.sqrt(mean * (1 - self.threshold))
 
 
-def near_duplicate_classes(documents: DataFrame, settings: NearDuplicateSettings = NearDuplicateSettings()) -> DataFrame:
+def near_duplicate_classes(
+    documents: DataFrame, settings: NearDuplicateSettings = NearDuplicateSettings()
+) -> DataFrame:
     """Each row's ``doc_id`` and ``class_id``: the smallest id that a chain of near-duplicate texts leads to.
 
     Words are lower-cased and split at white space. Texts shorter than a shingle are linked
@@ -94,7 +96,9 @@ def _classes(documents: DataFrame, settings: NearDuplicateSettings) -> DataFrame
 def _link(texts: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
     digested = texts.withColumn("digest", F.unhex(F.sha2("text", 256)))
     sketches = spill(map_chunks(digested, partial(_sketch, settings), "node long, digest binary, signature binary"))
-    originals = spill(sketches.groupBy("digest").agg(F.min("node").alias("node"), F.first("signature").alias("signature")))
+    originals = spill(
+        sketches.groupBy("digest").agg(F.min("node").alias("node"), F.first("signature").alias("signature"))
+    )
     copies = lookup(sketches.select("digest", "node"), originals.select("digest", F.col("node").alias("a")), ["digest"])
 
     members = spill(_shared_buckets(originals, settings))
@@ -112,14 +116,18 @@ def _link(texts: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
 
 def _sketch(settings: NearDuplicateSettings, chunk: pa.RecordBatch) -> dict:
     registers = signatures(shingle_bags(chunk["text"], settings.words), settings.registers)
-    short = Ragged(mix(registers.view(np.uint64)).astype(_REGISTER).ravel(), np.arange(len(chunk) + 1) * settings.registers)
+    short = Ragged(
+        mix(registers.view(np.uint64)).astype(_REGISTER).ravel(), np.arange(len(chunk) + 1) * settings.registers
+    )
     return {"node": chunk["node"], "digest": chunk["digest"], "signature": short.as_binary()}
 
 
 def _shared_buckets(originals: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
     """The members of the buckets that have several: ``bucket``, ``node``, and the bucket's ``pivot`` and ``size``."""
     width = settings.rows * _REGISTER.itemsize
-    bands = [F.xxhash64(F.lit(band), F.substring("signature", band * width + 1, width)) for band in range(settings.bands)]
+    bands = [
+        F.xxhash64(F.lit(band), F.substring("signature", band * width + 1, width)) for band in range(settings.bands)
+    ]
     members = originals.select("node", F.explode(F.array(*bands)).alias("bucket"))
     crowds = members.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("size")).where("size > 1")
     return lookup(members, crowds, ["bucket"], "inner")
@@ -158,9 +166,13 @@ def _doubtful_tiles(members: DataFrame, originals: DataFrame, settings: NearDupl
     part = F.when(is_open, F.pmod(luck, "open")).otherwise(F.col("open") + F.pmod(luck, "closed"))
     partners = F.sequence(F.lit(0), F.col("open") - 1 + F.when(is_open, F.col("closed")).otherwise(0))
     signed = lookup(lookup(members, buckets, ["bucket"], "inner"), originals.drop("digest"), ["node"], "inner")
-    met = signed.select("bucket", "node", "class_id", "signature", part.alias("part"), F.explode(partners).alias("partner"))
+    met = signed.select(
+        "bucket", "node", "class_id", "signature", part.alias("part"), F.explode(partners).alias("partner")
+    )
     # Every open part also meets a closed one, and is compared within itself there.
-    tiled = met.where("part != partner").withColumns({"low": F.least("part", "partner"), "high": F.greatest("part", "partner")})
+    tiled = met.where("part != partner").withColumns(
+        {"low": F.least("part", "partner"), "high": F.greatest("part", "partner")}
+    )
     return map_groups(tiled, ["bucket", "low", "high"], partial(_doubtful, settings), "tile long, node long").distinct()
 
 

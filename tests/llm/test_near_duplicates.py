@@ -42,7 +42,12 @@ def brute_force(rows):
 def as_bags(*weights):
     """Bags over the same elements, from a weight for each."""
     owners, elements = np.nonzero(np.array(weights))
-    return Bags(owners, elements.astype(np.uint64) * np.uint64(0xD1B54A32D192ED03), np.array(weights)[owners, elements], len(weights))
+    return Bags(
+        owners,
+        elements.astype(np.uint64) * np.uint64(0xD1B54A32D192ED03),
+        np.array(weights)[owners, elements],
+        len(weights),
+    )
 
 
 @pytest.mark.parametrize(
@@ -76,7 +81,9 @@ def test_overlaps_count_repeated_shingles():
 @pytest.mark.parametrize("tile", [4, 128])
 def test_classes_equal_those_of_all_pairs(spark, many_tasks, tile):
     texts = [None, "", "  ", "Two words", "two  WORDS", "words two", "go " * 400, "go " * 390, "go " * 100]
-    texts += [prose("copy")] * 25 + [prose(n) for n in range(25)] + [prose("long", 20_000), edited(prose("long", 20_000), 90)]
+    texts += [prose("copy")] * 25 + [prose(n) for n in range(25)] + [
+        prose("long", 20_000), edited(prose("long", 20_000), 90)
+    ]
     # A cloud of versions on both sides of the threshold, a drifting chain, and strangers that share a passage.
     texts += [edited(prose("cloud", 200), 2 + n % 5, n) for n in range(70)]
     texts += itertools.accumulate(range(25), lambda text, n: edited(text, 3, n), initial=prose("chain", 200))
@@ -88,9 +95,19 @@ def test_classes_equal_those_of_all_pairs(spark, many_tasks, tile):
 
 
 def test_null_and_repeated_ids_and_other_columns(spark):
-    rows = [(None, prose(1)), (None, prose(1)), (3, prose(1)), (4, edited(prose(1), 1)), (5, prose(2)), (5, prose(2)), (6, None)]
+    rows = [
+        (None, prose(1)),
+        (None, prose(1)),
+        (3, prose(1)),
+        (4, edited(prose(1), 1)),
+        (5, prose(2)),
+        (5, prose(2)),
+        (6, None),
+    ]
     documents = with_clashing_columns(frame(spark, rows))
-    assert Counter(near_duplicate_classes(documents).collect()) == {(None, None): 2, (3, 3): 1, (4, 3): 1, (5, 5): 2, (6, 6): 1}
+    assert Counter(near_duplicate_classes(documents).collect()) == {
+        (None, None): 2, (3, 3): 1, (4, 3): 1, (5, 5): 2, (6, 6): 1
+    }
     kept = drop_near_duplicates(documents)
     assert kept.columns == documents.columns
     assert Counter(row.doc_id for row in kept.collect()) == {None: 2, 3: 1, 5: 1, 6: 1}
