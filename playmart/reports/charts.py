@@ -17,7 +17,6 @@ from playmart.operators.numbering import ranked
 from playmart.operators.rows import filled, top, top_per_group
 from playmart.plans.admission import plays
 from playmart.schemas import TRACK
-from playmart.storage.scratch import spill
 
 
 def count_song_plays(songplays: DataFrame) -> DataFrame:
@@ -69,7 +68,7 @@ def weekly_chart(events: DataFrame, k: int = 20) -> DataFrame:
 
 def _chart(song_plays: DataFrame, key: str, dimension: DataFrame, label: str, k: int) -> DataFrame:
     """Rank first and label afterwards, so an id's several descriptions never multiply its plays."""
-    best = spill(top(song_plays.groupBy(key).agg(F.sum("plays").alias("plays")), [F.desc("plays"), key], k))
-    charted = dimension.withColumnRenamed("id", key).join(best, key, "left_semi")
+    best = top(song_plays.groupBy(key).agg(F.sum("plays").alias("plays")), [F.desc("plays"), key], k)
+    charted = dimension.withColumnRenamed("id", key).join(F.broadcast(best), key, "left_semi")
     labels = charted.groupBy(key).agg(F.min(label).alias(label))
     return lookup(best, labels, [key]).select("rank", key, label, "plays").orderBy("rank")
