@@ -2,10 +2,22 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.llm import archive, near_duplicates, neighbours, packing, quality, repeats, tokenization, toxicity, warc
+from playmart.llm import (
+    archive,
+    matrices,
+    near_duplicates,
+    neighbours,
+    packing,
+    quality,
+    repeats,
+    tokenization,
+    toxicity,
+    warc,
+)
 from playmart.llm.datasets import read_documents, read_table, tokenizer_file
 from playmart.llm.vocabulary import Vocabulary
 from playmart.storage.scratch import scratch_path
@@ -16,6 +28,14 @@ THRESHOLD = 0.7
 _HELD_OUT = {"quality": (4, 2), "toxic": (3, 1)}
 
 
+def token_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents stored as rows of 4096 token ids, with their segment lengths and positions, and read back."""
+    vocabulary = Vocabulary.from_file(tokenizer_file())
+    (end_id,) = tokenization.encode(pa.array(["<|endoftext|>"]), vocabulary).values.tolist()
+    rows = matrices.pack_matrices(read_documents(spark, data_dir), vocabulary, end_id)
+    return matrices.write_matrices(rows, scratch_path(spark))
+
+
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest neighbours, among all embeddings, of those whose id is divisible by 100."""
     vectors = read_table(spark, data_dir, "embeddings")
