@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.itemsets import frequent_sets
+from playmart.operators.itemsets import closest_pairs, frequent_sets
 from playmart.operators.joins import salted_lookup
 from playmart.operators.rows import top_per_group
 from playmart.operators.set_similarity import similar_sets
@@ -18,7 +18,7 @@ from playmart.schemas import SESSION, TRACK
 
 def related_artists(events: DataFrame, k: int = 5, min_shared: int = 3) -> DataFrame:
     """Each artist's ``k`` closest others: sessions with both, as a share of sessions with either."""
-    singles, pairs = frequent_sets(plays(events, *SESSION, "artist"), SESSION, "artist", min_shared, max_size=2)
+    singles, pairs = closest_pairs(plays(events, *SESSION, "artist"), SESSION, "artist", min_shared, k)
     items = F.col("items")
     both_ways = pairs.withColumn("items", F.explode(F.array(items, F.reverse(items))))
     links = both_ways.select(items[0], items[1], "support").toDF("artist", "other_artist", "shared")

@@ -1,11 +1,11 @@
 """Exact counts of the item sets that many baskets share.
 
 Sets grow one item at a time, and only from sets that are already frequent. Two things
-keep huge baskets from turning into all their pairs in one task:
+keep huge baskets from turning into all their pairs:
 
-* The largest baskets, one fewer than the minimum support, are never expanded. A frequent
-  set must also occur in some other basket, where it is found, and a bit mask per item
-  then adds the baskets that were set aside.
+* The 63 largest baskets are never expanded. Each item has a bit mask of those it is in, which
+  is added to the count of a set found in another basket. Sets that occur nowhere else are found
+  by comparing the distinct masks, of which a few baskets make only a few, whatever their size.
 * Any other large basket is cut into chunks, and a task holds two chunks of it at a time.
 """
 
@@ -17,8 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.operators.joins import lookup, salted_lookup
-from playmart.operators.rows import top
-from playmart.storage.scratch import spill
+from playmart.operators.rows import top, top_per_group
+from playmart.storage.scratch import release, spill
 
 _MASK_BITS = 63
 
@@ -31,37 +31,58 @@ def frequent_sets(
     Each table also has that number as ``support``. An item counts once per basket, and
     neither may be null.
     """
-    members = _members(rows, basket, item, min(min_support - 1, _MASK_BITS), chunk_size)
+    singles, occurrences = _frequent_items(rows, basket, item, min_support, chunk_size)
+    found = [singles]
+    for size in range(2, max_size + 1):
+        grown = _unite(_pairs(occurrences, basket))
+        found.append(_count(grown, _unite(_masked_pairs(found[-1], found[-1], min_support, chunk_size)), min_support))
+        counted = occurrences
+        if size < max_size:
+            occurrences = spill(lookup(grown, found[-1].select("prefix", "item"), ["prefix", "item"], "left_semi"))
+        release(counted)
+    return list(map(_listed, found))
+
+
+def closest_pairs(
+    rows: DataFrame, basket: Sequence[str], item: str, min_support: int, k: int, chunk_size: int = 64
+) -> tuple[DataFrame, DataFrame]:
+    """``frequent_sets`` of size 1 and 2, without pairs that cannot be among an item's ``k`` most similar.
+
+    Similarity is the share of baskets with both among those with either, and ties go to greater
+    support and then to the smaller partner. Among partners that have one mask and meet an item in
+    no other basket, the rarest are closest. So each mask offers ``k`` + 1, as one may be the item itself.
+    """
+    singles, occurrences = _frequent_items(rows, basket, item, min_support, chunk_size)
+    rarest = top_per_group(singles.where(F.bit_count("mask") >= min_support), ["mask"], ["support", "item"], k + 1)
+    masked = _masked_pairs(singles, rarest, min_support, chunk_size)
+    return _listed(singles), _listed(_count(_unite(_pairs(occurrences, basket)), _unite(masked), min_support))
+
+
+def _frequent_items(
+    rows: DataFrame, basket: Sequence[str], item: str, min_support: int, chunk_size: int
+) -> tuple[DataFrame, DataFrame]:
+    """The frequent sets of one item, and a row for each in each basket that is not set aside.
+
+    Here and below, a set is ``prefix`` followed by ``item``.
+    """
+    members = _members(rows, basket, item, chunk_size)
     singles = spill(
         members.groupBy("item")
         .agg(F.count("*").alias("support"), F.bit_or("bit").alias("mask"))
         .where(F.col("support") >= min_support)
     )
-    found = [singles.select(F.array("item").alias("items"), "support")]
-
-    # One row per basket and frequent set in it; the set is ``prefix`` followed by ``item``.
-    occurrences = salted_lookup(members.where("bit = 0"), singles, ["item"], "inner", by=basket[-1]).select(
-        *basket, "chunks", F.slice(F.array("item"), 1, 0).alias("prefix"), "item", "mask"
-    )
-    for size in range(2, max_size + 1):
-        grown = _grow(occurrences, basket)
-        frequent = spill(
-            grown.groupBy("prefix", "item", "mask")
-            .agg((F.count("*") + F.bit_count("mask")).alias("support"))
-            .where(F.col("support") >= min_support)
-        )
-        found.append(frequent.select(F.array_append("prefix", F.col("item")).alias("items"), "support"))
-        if size < max_size:
-            occurrences = spill(lookup(grown, frequent.select("prefix", "item"), ["prefix", "item"], "left_semi"))
-    return found
+    occurrences = salted_lookup(members.where("bit = 0"), singles, ["item"], "inner", by=basket[-1])
+    prefix = F.slice(F.array("item"), 1, 0).alias("prefix")
+    return singles.select("*", prefix), occurrences.select(*basket, "chunks", prefix, "item", "mask")
 
 
-def _members(rows: DataFrame, basket: Sequence[str], item: str, set_aside: int, chunk_size: int) -> DataFrame:
+def _members(rows: DataFrame, basket: Sequence[str], item: str, chunk_size: int) -> DataFrame:
     """Each basket's distinct items, with its number of ``chunks`` and its ``bit``, 0 unless it is set aside."""
     members = spill(rows.select(*basket, F.col(item).alias("item")).distinct())
     sizes = members.groupBy(*basket).agg(F.count("*").alias("size")).where(F.col("size") > chunk_size)
-    largest = top(sizes, [F.desc("size"), *basket], set_aside).select(*basket, "rank")
-    return lookup(members, spill(sizes.join(largest, list(basket), "left")), basket).select(
+    largest = top(sizes, [F.desc("size"), *basket], _MASK_BITS).select(*basket, "rank")
+    large = spill(sizes.join(largest, list(basket), "left"))
+    return salted_lookup(members, large, basket, by="item").select(
         *basket,
         "item",
         F.coalesce(F.ceil(F.col("size") / chunk_size), F.lit(1)).alias("chunks"),
@@ -69,8 +90,8 @@ def _members(rows: DataFrame, basket: Sequence[str], item: str, set_aside: int,
     )
 
 
-def _grow(occurrences: DataFrame, basket: Sequence[str]) -> DataFrame:
-    """Within a basket, unite each two sets that differ only in their last item."""
+def _pairs(occurrences: DataFrame, basket: Sequence[str]) -> DataFrame:
+    """Within a basket, each two sets with the same prefix: their last items and masks as ``one`` and ``other``."""
 
     def chunk(item: Column) -> Column:
         return F.pmod(F.xxhash64(item), F.col("chunks"))
@@ -81,16 +102,61 @@ def _grow(occurrences: DataFrame, basket: Sequence[str]) -> DataFrame:
     tiles = (
         occurrences.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
         .groupBy(*basket, "chunks", "prefix", tile(chunk(F.col("item")), F.col("partner")).alias("tile"))
-        .agg(F.sort_array(F.collect_list(F.struct("item", "mask"))).alias("lasts"))
+        .agg(F.collect_list(F.struct("item", "mask")).alias("lasts"))
     )
     pairs = tiles.select("*", F.posexplode("lasts").alias("at", "one")).withColumn(
         "other", F.explode(F.slice("lasts", F.col("at") + 2, F.size("lasts")))
     )
     in_own_tile = (F.col("chunks") == 1) | (tile(chunk(F.col("one.item")), chunk(F.col("other.item"))) == F.col("tile"))
-    return pairs.where(in_own_tile).select(
-        *basket,
-        "chunks",
-        F.array_append("prefix", F.col("one.item")).alias("prefix"),
-        F.col("other.item").alias("item"),
-        F.col("one.mask").bitwiseAND(F.col("other.mask")).alias("mask"),
+    return pairs.where(in_own_tile).select(*basket, "chunks", "prefix", "one", "other")
+
+
+def _masked_pairs(sets: DataFrame, partners: DataFrame, min_support: int, chunk_size: int) -> DataFrame:
+    """Like ``_pairs``, each set with those of ``partners`` that it meets in ``min_support`` baskets set aside."""
+    pairs = _linked_masks(sets, min_support, chunk_size)
+    for end, table in [("one", sets), ("other", partners)]:
+        lasts = table.select("prefix", F.col("mask").alias(f"{end}_mask"), F.struct("item", "mask").alias(end))
+        pairs = lookup(pairs, lasts, ["prefix", f"{end}_mask"], "inner")
+    return pairs.where("one.item != other.item").select("prefix", "one", "other")
+
+
+def _linked_masks(sets: DataFrame, min_support: int, chunk_size: int) -> DataFrame:
+    """Per prefix, the masks that share ``min_support`` bits, in both orders and each with itself.
+
+    Two masks meet at their highest common bit. That has ``min_support`` - 1 others below it,
+    so a mask need not attend its lowest bits, which stand for its largest baskets.
+    """
+    masks = sets.where(F.bit_count("mask") >= min_support).select("prefix", "mask").distinct()
+    bits = F.filter(F.sequence(F.lit(0), F.lit(_MASK_BITS - 1)), lambda bit: F.bit_get("mask", bit) == 1)
+    attending = masks.select(
+        "*", F.col("mask").alias("item"), F.explode(F.slice(bits, min_support, _MASK_BITS)).alias("bit")
     )
+    sizes = attending.groupBy("prefix", "bit").agg(F.ceil(F.count("*") / chunk_size).alias("chunks"))
+    met = _pairs(lookup(attending, sizes, ["prefix", "bit"], "inner"), ["bit"]).where(
+        f"bit_count(one.mask & other.mask) >= {min_support} AND shiftright(one.mask & other.mask, bit) = 1"
+    )
+    both_orders = met.selectExpr("prefix", "stack(2, one.mask, other.mask, other.mask, one.mask)")
+    return both_orders.union(masks.select("prefix", "mask", "mask")).toDF("prefix", "one_mask", "other_mask")
+
+
+def _unite(pairs: DataFrame) -> DataFrame:
+    """The set that each pair makes together."""
+    lasts = ("one.item", "other.item")
+    united = {
+        "prefix": F.array_append("prefix", F.least(*lasts)),
+        "item": F.greatest(*lasts),
+        "mask": F.col("one.mask").bitwiseAND(F.col("other.mask")),
+    }
+    return pairs.withColumns(united).drop("one", "other")
+
+
+def _count(grown: DataFrame, masked: DataFrame, min_support: int) -> DataFrame:
+    """The frequent ones among the sets ``grown`` in baskets, one row each time, and those known from masks."""
+    key = ["prefix", "item", "mask"]
+    sightings = grown.select(*key, F.lit(1).alias("baskets")).union(masked.select(*key, F.lit(0)))
+    counted = sightings.groupBy(*key).agg((F.sum("baskets") + F.bit_count("mask")).alias("support"))
+    return spill(counted.where(F.col("support") >= min_support))
+
+
+def _listed(sets: DataFrame) -> DataFrame:
+    return sets.select(F.array_append("prefix", F.col("item")).alias("items"), "support")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from playmart.operators.components import components
 from playmart.operators.edit_distance import index_keys, probe_keys
-from playmart.operators.itemsets import frequent_sets
+from playmart.operators.itemsets import closest_pairs, frequent_sets
 from playmart.operators.joins import lookup, salted_lookup
 from playmart.operators.nearest import nearest
 from playmart.operators.numbering import dense_ids, ranked, with_places
@@ -194,6 +194,42 @@ def test_frequent_sets_count_set_aside_and_chunked_baskets_exactly(spark, rng, m
         )
 
 
+def basket_rows(spark, baskets):
+    return frame(spark, [(n, item) for n, basket in enumerate(baskets) for item in basket], "basket int, thing int")
+
+
+def test_frequent_sets_count_more_large_baskets_than_a_mask_has_bits(spark, rng):
+    baskets = [rng.sample(range(16), rng.choice([2, 5, 6, 9])) for _ in range(130)]
+    for size, found in enumerate(frequent_sets(basket_rows(spark, baskets), ["basket"], "thing", 5, 3, 3), 1):
+        counts = Counter(items for basket in baskets for items in combinations(sorted(basket), size))
+        assert sorted((tuple(row["items"]), row.support) for row in found.collect()) == sorted(
+            item for item in counts.items() if item[1] >= 5
+        )
+
+
+def test_closest_pairs_keep_every_items_best_but_few_of_the_pairs_in_five_huge_baskets(spark, rng):
+    items, k = range(1500), 3
+    baskets = [rng.sample(items, 1300) for _ in range(5)] + [rng.sample(items[:300], 4) for _ in range(400)]
+    held = [set() for _ in items]
+    for n, basket in enumerate(baskets):
+        for item in basket:
+            held[item].add(n)
+    shared = {(a, b): count for a, b in combinations(items, 2) if (count := len(held[a] & held[b])) >= 3}
+
+    _, pairs = closest_pairs(basket_rows(spark, baskets), ["basket"], "thing", 3, k)
+    found = {tuple(row["items"]): row.support for row in pairs.collect()}
+    assert found.items() <= shared.items()
+    # Five bits make 16 masks with three or more set.
+    assert len(found) <= 16 * (k + 1) * len(items) + 6 * 400 < len(shared) / 8
+
+    partners = [[] for _ in items]
+    for (a, b), count in shared.items():
+        closeness = (-count / (len(held[a]) + len(held[b]) - count), -count)
+        partners[a].append((closeness, b))
+        partners[b].append((closeness, a))
+    assert all((min(a, b), max(a, b)) in found for a in items for _, b in sorted(partners[a])[:k])
+
+
 @pytest.mark.parametrize("threshold", [Fraction(1, 2), Fraction(4, 5)])
 def test_similar_sets_misses_no_pair(spark, rng, threshold):
     seeds = [{int(rng.paretovariate(0.4)) for _ in range(rng.randrange(2, 60))} for _ in range(25)]
