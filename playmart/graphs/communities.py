@@ -3,7 +3,8 @@
 This is the Louvain method (Blondel et al., 2008) with simultaneous moves. Nodes join the
 neighbouring community that raises modularity most, communities become the nodes of a
 smaller graph, and so on. Weights are whole numbers and a node is the hash of its artist's
-name, so the same data gives the same split however it is partitioned.
+name, so the same data gives the same split however it is partitioned. Hubs and large
+communities are salted in every join.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.joins import lookup, translate
+from playmart.operators.joins import salted_lookup, translate
 from playmart.storage.scratch import release, spill
 
 
@@ -36,11 +37,12 @@ def scenes(moves: DataFrame, tolerance: float = 0.005) -> DataFrame:
         labels, merged, gain = _level(edges, total, tolerance, turns)
         if gain > 0:
             release(edges)
-            edges, membership = merged, _relabel(membership, "community", labels)
+            before, edges = membership, merged
+            membership = spill(_relabel(before, "community", labels, by="artist"))
+            release(before, labels)
 
-    membership = spill(membership)
     names = membership.groupBy("community").agg(F.min("artist").alias("name"))
-    return lookup(membership, names, ["community"], "inner").select(
+    return salted_lookup(membership, names, ["community"], "inner", by="artist").select(
         "artist", "strength", F.col("name").alias("community")
     )
 
@@ -56,7 +58,8 @@ def _level(edges: DataFrame, total: int, tolerance: float, turns: Iterator[int])
     while gain > tolerance:
         halfway = spill(_sweep(edges, labels, total, next(turns)))
         moved = spill(_sweep(edges, halfway, total, next(turns)))
-        graph = spill(_sum_weights(_relabel(_relabel(edges, "source", moved), "target", moved)))
+        from_communities = _relabel(edges, "source", moved, by="target")
+        graph = spill(_sum_weights(_relabel(from_communities, "target", moved, by="source", sample_from=edges)))
         gain = _modularity(graph, total) - best
         if gain > 0:
             (labels, merged), (moved, graph), best = (moved, graph), (labels, merged), best + gain
@@ -67,11 +70,14 @@ def _level(edges: DataFrame, total: int, tolerance: float, turns: Iterator[int])
 def _sweep(edges: DataFrame, labels: DataFrame, total: int, turn: int) -> DataFrame:
     """Let half of the nodes choose their best community. If all did, neighbours would swap forever."""
     its_turn = F.pmod(F.xxhash64("source", F.lit(turn // 2)), F.lit(2)) == turn % 2
-    pulls = _relabel(edges.where(its_turn & (F.col("source") != F.col("target"))), "target", labels)
+    pulls = _relabel(edges.where(its_turn & (F.col("source") != F.col("target"))), "target", labels, by="source")
     staying = labels.select(F.col("node").alias("source"), F.col("community").alias("target"), F.lit(0).alias("weight"))
     options = _sum_weights(pulls.unionByName(staying)).toDF("node", "option", "weight")
     sizes = labels.groupBy(F.col("community").alias("option")).agg(F.sum("strength").alias("size"))
-    priced = lookup(lookup(options, sizes, ["option"], "inner"), labels, ["node"], "inner")
+    members = labels.select(F.col("community").alias("option"))
+    sized = salted_lookup(options, sizes, ["option"], "inner", by="node", sample_from=members)
+    ends = edges.select(F.col("source").alias("node"))
+    priced = salted_lookup(sized, labels, ["node"], "inner", by="option", sample_from=ends)
 
     moves = F.col("option") != F.col("community")
     others = F.when(moves, F.col("size")).otherwise(F.col("size") - F.col("strength"))
@@ -96,5 +102,7 @@ def _sum_weights(edges: DataFrame) -> DataFrame:
     return edges.groupBy("source", "target").agg(F.sum("weight").alias("weight"))
 
 
-def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    return translate(rows, column, labels.select("node", "community"))
+def _relabel(
+    rows: DataFrame, column: str, labels: DataFrame, by: str, sample_from: DataFrame | None = None
+) -> DataFrame:
+    return translate(rows, column, labels.select("node", "community"), by, sample_from)

@@ -62,9 +62,15 @@ def salted_lookup(
     return lookup(dealt.drop("_salts"), copied.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
 
 
-def translate(rows: DataFrame, column: str, mapping: DataFrame) -> DataFrame:
-    """Replace a column's values through a table of two columns, old and new. Other values stay."""
-    joined = lookup(rows, mapping.toDF(column, "_translated"), [column])
+def translate(
+    rows: DataFrame, column: str, mapping: DataFrame, by: str | None = None, sample_from: DataFrame | None = None
+) -> DataFrame:
+    """Replace a column's values through a table of two columns, old and new. Other values stay.
+
+    With ``by``, hot values are split as in ``salted_lookup``.
+    """
+    table = mapping.toDF(column, "_translated")
+    joined = salted_lookup(rows, table, [column], "left", by, sample_from) if by else lookup(rows, table, [column])
     return joined.withColumn(column, F.coalesce("_translated", column)).drop("_translated")
 
 
