@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.text import fold
@@ -21,17 +21,29 @@ LIMITS = {
     "plays_per_slot": (12.0, "rapid_fire"),
 }
 
-# Imaginary ordinary days, slots and plays added to each account, so that a short history proves nothing.
-_PRIOR_DAYS, _PRIOR_SLOTS, _PRIOR_PLAYS = 2, 20, 30
+# Likewise the signals that one person can reach, but that are typical of the misuse which staff found.
+HINTS = {
+    "regular_devices": (3, "many_devices"),
+    "artist_variety": (0.76, "scripted_playlist"),
+}
+
+# Imaginary ordinary listening added to each account, so that a short history proves nothing.
+_PRIOR_DAYS, _PRIOR_SLOTS, _PRIOR_PLAYS, _PRIOR_ARTISTS, _PRIOR_TRACKS = 2, 20, 30, 5, 15
 
 
 def account_signals(events: DataFrame) -> DataFrame:
-    """Per listener: five signals, a ``score`` that is 1 where the worst reaches its limit, and the ``reasons``.
+    """Per listener: some counts, seven signals, and two verdicts.
+
+    ``score`` is 1 where the worst of ``LIMITS`` is reached, and the account is then ``flagged``
+    for its ``reasons``: one person could hardly have done that. ``suspicion``, ``suspected`` and
+    ``hints`` take in ``HINTS`` too. They find far more misuse, at the price of some false alarms.
 
     parallel_share: of its active ten-minute slots, those with plays in several sessions.
     places_per_day, hours_per_day: locations and active clock hours per day with a play.
     top_track_share: its most played track's share of its plays.
     plays_per_slot: plays per active slot; a person hears about three.
+    regular_devices: devices seen in several sessions. A new version of the app is no new device.
+    artist_variety: a session's artists per track. People stay with an artist, and scripts do not.
 
     Redelivered plays count once. Each signal is a chain of aggregates, so a huge account is
     reduced before it reaches one task.
@@ -52,12 +64,14 @@ def account_signals(events: DataFrame) -> DataFrame:
     visits = plays(events, "user_id", "ts").select("user_id", floor_to("ts", DAY).alias("day"), "location").distinct()
     places = visits.groupBy("user_id").agg(F.count_distinct("day", place).alias("places"))
     repeats = rows.groupBy("user_id", "track").agg(F.count("track").alias("times"))
-    favourites = repeats.groupBy("user_id").agg(F.max("times").alias("top_plays"))
+    favourites = repeats.groupBy("user_id").agg(F.max("times").alias("top_plays"), F.count("track").alias("tracks"))
 
     days = F.col("days") + _PRIOR_DAYS
     signals = (
         timing.join(places, "user_id")
         .join(favourites, "user_id")
+        .join(_devices(events), "user_id")
+        .join(_artist_variety(events), "user_id")
         .withColumns(
             {
                 "places_per_day": (F.col("places") + _PRIOR_DAYS) / days,
@@ -66,8 +80,35 @@ def account_signals(events: DataFrame) -> DataFrame:
             }
         )
     )
-    score = F.greatest(*(F.col(name) / limit for name, (limit, _) in LIMITS.items()))
-    reasons = F.concat_ws(",", *(F.when(F.col(name) >= limit, reason) for name, (limit, reason) in LIMITS.items()))
-    return signals.select(
-        "user_id", "plays", *LIMITS, score.alias("score"), (score >= 1).alias("flagged"), reasons.alias("reasons")
+    verdicts = _verdict(LIMITS, "score", "flagged", "reasons")
+    verdicts += _verdict(LIMITS | HINTS, "suspicion", "suspected", "hints")
+    return signals.select("user_id", "plays", "tracks", "devices", *LIMITS, *HINTS, *verdicts)
+
+
+def _verdict(limits: dict[str, tuple[float, str]], *names: str) -> list[Column]:
+    """Under three names: the greatest share of a limit that a signal reaches, whether that is all of it, and why."""
+    score = F.greatest(*(F.col(name) / limit for name, (limit, _) in limits.items()))
+    reasons = F.concat_ws(",", *(F.when(F.col(name) >= limit, reason) for name, (limit, reason) in limits.items()))
+    return [column.alias(name) for column, name in zip((score, score >= 1, reasons), names, strict=True)]
+
+
+def _devices(events: DataFrame) -> DataFrame:
+    # Letters alone, which leaves out version numbers and quotes.
+    device = F.nullif(F.regexp_replace("user_agent", r"\P{L}+", ""), F.lit(""))
+    sessions = plays(events, "user_id", "ts").select("user_id", "session_id", "user_agent").distinct()
+    seen = sessions.groupBy("user_id", device.alias("device")).agg(
+        (F.min("session_id") != F.max("session_id")).alias("regular")
+    )
+    return seen.groupBy("user_id").agg(
+        F.count("device").alias("devices"),
+        F.count_if(F.col("regular") & F.isnotnull("device")).alias("regular_devices"),
     )
+
+
+def _artist_variety(events: DataFrame) -> DataFrame:
+    heard = plays(events, "user_id", "ts").select("user_id", "session_id", "artist", "song").distinct()
+    visits = heard.groupBy("user_id", "session_id", "artist").agg(F.count("song").alias("tracks"))
+    known = F.isnotnull("artist") & (F.col("tracks") > 0)
+    tracks = F.sum(F.when(known, F.col("tracks")).otherwise(0))
+    variety = (F.count_if(known) + _PRIOR_ARTISTS) / (tracks + _PRIOR_TRACKS)
+    return visits.groupBy("user_id").agg(variety.alias("artist_variety"))

@@ -9,13 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.time import DAY
-from playmart.models.training import in_fixed_order
+from playmart.models.training import fit_probability
 from playmart.operators.rows import filled
 from playmart.plans.admission import is_play
 from playmart.storage.scratch import checkpoint
@@ -121,18 +119,5 @@ def _backtest(events: DataFrame, cutoff: int, eligible: Column, outcome: Column,
         .where(eligible)
         .select("cutoff", "user_id", "plays", outcome.alias("outcome"), inputs.alias("inputs"))
     )
-    probability = _fit(examples.where(F.col("cutoff") < cutoff))
+    probability = fit_probability(examples.where(F.col("cutoff") < cutoff), penalty=0.1)
     return examples.where(F.col("cutoff") == cutoff).withColumn("probability", F.round(probability, 6))
-
-
-def _fit(training: DataFrame) -> Column:
-    """The outcome's probability as an expression: a logistic regression or, lacking both outcomes, the base rate."""
-    count, positives = training.agg(F.count("*"), F.count_if("outcome")).first()
-    if positives in (0, count):
-        return F.lit((positives + 1) / (count + 2))
-    labelled = in_fixed_order(training, "user_id", count).select(
-        array_to_vector("inputs").alias("features"), F.col("outcome").cast("double").alias("label")
-    )
-    model = LogisticRegression(regParam=0.1, maxIter=50).fit(labelled)
-    terms = (F.col("inputs")[place] * weight for place, weight in enumerate(model.coefficients.toArray().tolist()))
-    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.functions.time import midnight
-from playmart.models import accounts, embeddings, forecast, habits, propensity, recommendations, release_year
-from playmart.sources.datasets import read_catalog, read_log
+from playmart.models import accounts, embeddings, forecast, habits, misuse, propensity, recommendations, release_year
+from playmart.sources.datasets import read_catalog, read_dataset, read_log
 
 
 def recommend_tracks(spark: SparkSession, data_dir: str, as_of: date = date(2021, 1, 11)) -> DataFrame:
@@ -52,5 +52,19 @@ def track_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unusual_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every account scored, and flagged if it listens unlike one person, as shared logins and scripts do."""
+    """Every account scored: flagged if one person could hardly listen so, suspected if it looks shared or scripted."""
     return accounts.account_signals(read_log(spark, data_dir))
+
+
+def review_account_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the audited accounts of each staff verdict are flagged or suspected: the hits and the false alarms."""
+    signals = accounts.account_signals(read_dataset(spark, data_dir, "audit_log"))
+    return misuse.flag_agreement(signals, read_dataset(spark, data_dir, "account_reviews"))
+
+
+def classify_account_misuse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every account's chance of being shared or scripted, learned from the reviews of three in four audited ones."""
+    events = read_log(spark, data_dir).unionByName(read_dataset(spark, data_dir, "audit_log"))
+    held_out = F.pmod(F.xxhash64("user_id"), F.lit(4)) == 0
+    reviews = read_dataset(spark, data_dir, "account_reviews")
+    return misuse.classify_accounts(accounts.account_signals(events), reviews, held_out)

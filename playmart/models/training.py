@@ -1,10 +1,13 @@
-"""Training sets that give the same model whatever the layout of the input."""
+"""Training that gives the same model whatever the layout of the input."""
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 _ROWS_PER_TASK = 20_000
 
@@ -15,3 +18,19 @@ def in_fixed_order(rows: DataFrame, key: str, count: int) -> DataFrame:
     MLlib's seeded sampling and its sums follow the partitioning, so this makes a fit repeatable.
     """
     return rows.repartition(max(1, math.ceil(count / _ROWS_PER_TASK)), key).sortWithinPartitions(key)
+
+
+def fit_probability(training: DataFrame, penalty: float) -> Column:
+    """The probability of ``outcome`` as an expression of the array ``inputs``, from one row per ``user_id``.
+
+    It is a logistic regression with that L2 ``penalty`` or, lacking both outcomes, the base rate.
+    """
+    count, positives = training.agg(F.count("*"), F.count_if("outcome")).first()
+    if positives in (0, count):
+        return F.lit((positives + 1) / (count + 2))
+    labelled = in_fixed_order(training, "user_id", count).select(
+        array_to_vector("inputs").alias("features"), F.col("outcome").cast("double").alias("label")
+    )
+    model = LogisticRegression(regParam=penalty, maxIter=50).fit(labelled)
+    terms = (F.col("inputs")[place] * weight for place, weight in enumerate(model.coefficients.toArray().tolist()))
+    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))

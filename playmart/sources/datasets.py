@@ -6,6 +6,8 @@ catalog_updates  later catalog records, each with the time it was ``sent_at``
 log_lines        raw log files, one row per ``file_path`` and ``line_no``
 song_files       raw song files, one ``body`` per ``file_path``
 log_paths        the ``json_path`` for each ``column_no`` of the event staging table
+audit_log        staged events, as in listen_log, of accounts picked for an audit
+account_reviews  staff's ``verdict`` on audited accounts, one per ``user_id``
 """
 
 from __future__ import annotations
@@ -15,13 +17,16 @@ from pyspark.sql import DataFrame, SparkSession
 from playmart.schemas import STG_EVENTS, STG_SONGS
 from playmart.sources.files import landing_reader
 
+_LOG = f"{STG_EVENTS.with_scale(5).ddl}, file_day date"
 _SCHEMAS = {
-    "listen_log": f"{STG_EVENTS.with_scale(5).ddl}, file_day date",
+    "listen_log": _LOG,
     "song_catalog": STG_SONGS.with_scale(5).ddl,
     "catalog_updates": f"{STG_SONGS.with_scale(5).ddl}, sent_at timestamp_ntz",
     "log_lines": "file_path string, line_no bigint, line string",
     "song_files": "file_path string, body string",
     "log_paths": "column_no bigint, json_path string",
+    "audit_log": _LOG,
+    "account_reviews": "user_id bigint, reviewed_on date, verdict string",
 }
 
 

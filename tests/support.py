@@ -24,6 +24,8 @@ SCHEMAS = {
     "log_lines": pa.schema([("file_path", pa.string()), ("line_no", pa.int64()), ("line", pa.string())]),
     "song_files": pa.schema([("file_path", pa.string()), ("body", pa.string())]),
     "log_paths": pa.schema([("column_no", pa.int64()), ("json_path", pa.string())]),
+    "audit_log": pa.schema([*_EVENT_FIELDS, ("file_day", pa.date32())]),
+    "account_reviews": pa.schema([("user_id", pa.int64()), ("reviewed_on", pa.date32()), ("verdict", pa.string())]),
 }
 
 
