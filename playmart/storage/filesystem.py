@@ -10,6 +10,9 @@ from pyspark.sql import SparkSession
 # The folders that this process has named, which are the only ones that it may remove.
 _own_folders: set[str] = set()
 
+# The part of a write that holds rows which are looked at but not kept.
+SET_ASIDE = "aside"
+
 
 def locate(spark: SparkSession, path: str):
     """Hadoop's file system for a path, and the path in its fully qualified form."""
@@ -52,13 +55,23 @@ def own_folders(parent: str) -> set[str]:
 
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Remove a folder from ``new_folder``. Any other path is refused."""
-    if path not in _own_folders:
-        raise ValueError(f"{path} was not made by this process")
-    filesystem, folder = locate(spark, path)
+    filesystem, folder = locate(spark, _owned(path))
     filesystem.delete(folder, True)
     _own_folders.discard(path)
 
 
+def remove_set_aside(spark: SparkSession, path: str) -> None:
+    """Remove the part ``SET_ASIDE`` of a folder from ``new_folder``. Any other path is refused."""
+    filesystem, part = locate(spark, f"{_owned(path)}/part={SET_ASIDE}")
+    filesystem.delete(part, True)
+
+
+def _owned(path: str) -> str:
+    if path not in _own_folders:
+        raise ValueError(f"{path} was not made by this process")
+    return path
+
+
 class Folder:
     """Lists a folder, and keeps small text files in it that appear whole or not at all."""
 

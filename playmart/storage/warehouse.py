@@ -20,17 +20,28 @@ import logging
 import math
 import re
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
+from functools import partial
 from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.operators.joins import lookup
 from playmart.schemas import Table
-from playmart.storage.filesystem import Folder, literal, new_folder, own_folders, qualify, remove_own_folder
+from playmart.storage.filesystem import (
+    SET_ASIDE,
+    Folder,
+    literal,
+    new_folder,
+    own_folders,
+    qualify,
+    remove_own_folder,
+    remove_set_aside,
+)
 from playmart.storage.scratch import scratch_path
 
 log = logging.getLogger(__name__)
@@ -158,6 +169,29 @@ class Warehouse:
         """Add rows whose columns are the table's, in order, whatever they are called."""
         return self.append(table, rows.toDF(*table.columns), batch, **notes)
 
+    @contextmanager
+    def sifting(
+        self, table: Table, rows: DataFrame, accepted: Column, batch: Batch | None = None
+    ) -> Iterator[DataFrame]:
+        """Write rows once and lend them all to a block. If it ends well, the ``accepted`` are appended as they lie.
+
+        For a table without a declared layout. Further columns stay in its files, and are never read again.
+        """
+        if table.sort_by or table.part_by:
+            raise ValueError(f"Table {table.name} has a layout of its own")
+        path = new_folder(f"{self.root}/{table.name}", f"v{self.state(table).version + 1}")
+        casts = {name: F.col(f"`{name}`").cast(sql_type) for name, sql_type in table.types.items()}
+        parted = rows.withColumns({**casts, "part": F.when(accepted, "accepted").otherwise(SET_ASIDE)})
+        try:
+            parted.write.parquet(path, partitionBy="part")
+            yield self.spark.read.schema(parted.schema).parquet(literal(path)).drop("part")
+        except BaseException:
+            remove_own_folder(self.spark, path)
+            raise
+        remove_set_aside(self.spark, path)
+        if not self._add(table, partial(self._parts_in, table, path), lambda piece: piece, batch, {}):
+            remove_own_folder(self.spark, path)
+
     def replace_by_position(self, table: Table, rows: DataFrame, batch: Batch | None = None, **notes) -> bool:
         return self.replace(table, rows.toDF(*table.columns), batch, **notes)
 
@@ -289,7 +323,17 @@ class Warehouse:
     def _write(
         self, table: Table, rows: DataFrame, keep: Callable[[Piece], Piece | None], batch: Batch | None, notes: dict
     ) -> bool:
-        """Add rows to what ``keep`` leaves of each stored piece."""
+        return self._add(table, partial(self._write_files, table, rows), keep, batch, notes)
+
+    def _add(
+        self,
+        table: Table,
+        write: Callable[[int, str | None], list[Piece]],
+        keep: Callable[[Piece], Piece | None],
+        batch: Batch | None,
+        notes: dict,
+    ) -> bool:
+        """Add the pieces that ``write`` gives for a version and source to what ``keep`` leaves of each stored one."""
         if self.holds(table, batch):
             log.info("Skipped %s: it already holds %s", table.name, batch)
             return False
@@ -304,7 +348,7 @@ class Warehouse:
                 table_id=before.table_id or uuid.uuid4().hex,
                 types=table.types,
                 layout=_layout(table),
-                pieces=kept + self._write_files(table, rows, before.version + 1, batch.source if batch else None),
+                pieces=kept + write(before.version + 1, batch.source if batch else None),
                 batches={**before.batches, **({batch.source: batch.number} if batch else {})},
                 notes=notes,
             )
@@ -318,10 +362,13 @@ class Warehouse:
 
     def _write_files(self, table: Table, rows: DataFrame, version: int, source: str | None) -> list[Piece]:
         path = new_folder(f"{self.root}/{table.name}", f"v{version}")
-        folder = path.rpartition("/")[2]
         arrange(conform(rows, table), table).write.parquet(path, partitionBy="part" if table.part_by else None)
         if not table.part_by:
-            return [Piece(folder, None, version, source)]
+            return [Piece(path.rpartition("/")[2], None, version, source)]
+        return self._parts_in(table, path, version, source)
+
+    def _parts_in(self, table: Table, path: str, version: int, source: str | None) -> list[Piece]:
+        folder = path.rpartition("/")[2]
         parts = self._files.names(f"{table.name}/{folder}/part=*")
         return [Piece(folder, part.removeprefix("part="), version, source) for part in parts]
 

@@ -235,3 +235,31 @@ def test_the_latest_commit_is_found_without_listing_the_history(spark, warehouse
     monkeypatch.setattr(Folder, "has", lambda folder, name: probes.append(name) or has(folder, name))
     monkeypatch.setattr(Folder, "names", None)
     assert Warehouse(spark, warehouse.root).state(NUMBERS).version == 80 and len(probes) < 25
+
+
+def test_sifted_rows_are_written_once_and_only_the_accepted_stay(spark, warehouse):
+    rows = spark.range(6).selectExpr("int(id) AS id", "'x' AS label", "if(id = 5, NULL, id < 4) AS ok")
+    warehouse.append(NUMBERS, numbers(spark, 8, 9))
+    with warehouse.sifting(NUMBERS, rows, F.col("ok"), Batch("feed")) as written:
+        assert (written.columns, written.count(), ids(warehouse)) == (["id", "label", "ok"], 6, [8])
+        lent = written.inputFiles()
+    assert set(warehouse.read(NUMBERS, source="feed").inputFiles()) < set(lent)
+
+    with warehouse.sifting(NUMBERS, rows, F.col("ok"), Batch("feed")):
+        pass
+    assert (ids(warehouse), warehouse.file_count(NUMBERS)[1]) == ([0, 1, 2, 3, 8], 0)
+    warehouse.publish("sifted")
+    assert bag(spark.table("sifted.numbers")) == bag(warehouse.read(NUMBERS))
+    warehouse.compact(NUMBERS)
+    assert ids(warehouse, source="feed") == [0, 1, 2, 3]
+
+
+def test_sifting_keeps_nothing_if_its_block_fails_or_no_row_is_accepted(spark, warehouse):
+    with pytest.raises(KeyError), warehouse.sifting(NUMBERS, numbers(spark, 3), F.lit(True), Batch("feed")):
+        raise KeyError
+    assert not warehouse.exists(NUMBERS) and not data_files(warehouse)
+    for number, size in enumerate((3, 0)):
+        with warehouse.sifting(NUMBERS, numbers(spark, size), F.lit(False), Batch("feed", number)) as written:
+            assert written.count() == size
+        assert warehouse.holds(NUMBERS, Batch("feed", number))
+        assert ids(warehouse) == data_files(warehouse) == warehouse.unused_folders() == []
