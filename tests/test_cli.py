@@ -106,6 +106,7 @@ def test_a_reset_names_the_data_that_another_run_left(command, tmp_path, caplog,
     command("run", *config)
     monkeypatch.setattr(filesystem, "_own_folders", set())
     command("reset", *config)
-    left = {f"file:{file.parent}" for file in (tmp_path / "warehouse").rglob("*.parquet")}
+    root = tmp_path / "warehouse"
+    left = {f"file:{root.joinpath(*file.relative_to(root).parts[:2])}" for file in root.rglob("*.parquet")}
     assert left and left == {folder for (folder,) in command("unused", *config)}
     assert {f"No table uses {folder} any more; it may be deleted" for folder in left} <= set(caplog.messages)
