@@ -1,7 +1,8 @@
-"""BM25 over token ids: statistics of the whole corpus, and the inverted index of one shard."""
+"""BM25 over token ids: statistics of the whole corpus, the inverted index of one shard, and a search of all."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -11,12 +12,23 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.llm.arrays import Ragged, offsets_of, run_offsets, spread
-from playmart.llm.tasks import chunks, map_tasks
+from playmart.llm.arrays import Ragged, offsets_of, pack_by, spread
+from playmart.llm.tasks import chunks, freeing_shuffles, map_groups, map_tasks
 
 # The usual saturation of a term's count, and the usual weight of a document's length.
 K1, B = 1.2, 0.75
 
+# A term that joins this share of all pairs of a query and a document is cheaper in a matrix product than by postings.
+_COMMON_SHARE = 1 / 300
+
+# The most cells in a shard's matrix of common terms, and in one block of scores.
+_MATRIX_CELLS, _BLOCK_CELLS = 1 << 23, 1 << 20
+
+# What a shard reports beyond its share of a ranking, because the best documents are not spread quite evenly.
+_SPARE_HITS = 8
+
+_QUERIES_PER_MERGE = 64
+
 
 class TermCounts(NamedTuple):
     """The distinct ``terms`` of each document, and how often each occurs in it."""
@@ -71,30 +83,139 @@ class CorpusStatistics:
         saturated = counts * (K1 + 1) / (counts + np.repeat(damping.astype(np.float32), terms.lengths))
         return terms, rarity.take(terms.values) * saturated
 
-    def key_terms(self, documents: Ragged) -> np.ndarray:
-        """Each document's weightiest term among those that another document holds too."""
-        terms, weights = self.weigh(documents)
-        weights *= (self.holders > 1).take(terms.values)
-        best = np.flatnonzero(weights == np.repeat(np.maximum.reduceat(weights, terms.offsets[:-1]), terms.lengths))
-        return terms.values[best[run_offsets(np.searchsorted(terms.offsets, best, "right"))[:-1]]]
-
 
 class InvertedIndex:
     """For each term, the documents of one shard that hold it, with its BM25 weight in them."""
 
     def __init__(self, documents: Ragged, statistics: CorpusStatistics):
-        self._terms, self._weights = statistics.weigh(documents)
-        order = np.argsort(self._terms.values, kind="stable")
-        self._posted = np.repeat(np.arange(documents.count, dtype=np.int32), self._terms.lengths).take(order)
-        self._posted_weights = self._weights.take(order)
-        self._lengths = np.bincount(self._terms.values, minlength=len(statistics.holders))
+        terms, weights = statistics.weigh(documents)
+        order = np.argsort(terms.values, kind="stable")
+        self._count = documents.count
+        self._posted = np.repeat(np.arange(documents.count, dtype=np.int32), terms.lengths).take(order)
+        self._posted_weights = weights.take(order)
+        self._lengths = np.bincount(terms.values, minlength=len(statistics.holders))
         self._starts = offsets_of(self._lengths)
 
-    def scores(self, seed: int, query_terms: int) -> np.ndarray:
-        """Every document's score for a query of the seed's weightiest terms that occur elsewhere in the shard."""
-        terms = self._terms.at(seed)
-        if len(terms) > query_terms:
-            weights = Ragged(self._weights, self._terms.offsets).at(seed) * (self._lengths[terms] > 1)
-            terms = terms[np.argsort(-weights, kind="stable")[:query_terms]]
-        postings = spread(self._starts[terms], self._lengths[terms])
-        return np.bincount(self._posted[postings], self._posted_weights[postings], self._terms.count)
+    def scores(self, queries: Ragged) -> Iterator[np.ndarray]:
+        """Every document's score for all the distinct terms of each query: a row per query, in blocks of rows."""
+        pairs = np.bincount(queries.values, minlength=len(self._lengths)) * self._lengths
+        common = np.flatnonzero(pairs > _COMMON_SHARE * queries.count * self._count)
+        common = common[np.argsort(-pairs[common], kind="stable")[: _MATRIX_CELLS // self._count]]
+        places = np.full(len(pairs), -1)
+        places[common] = np.arange(len(common))
+        matrix = np.zeros((len(common), self._count), np.float32)
+        for row, term in zip(matrix, common.tolist()):
+            postings = slice(self._starts[term], self._starts[term + 1])
+            row[self._posted[postings]] = self._posted_weights[postings]
+
+        step = max(_BLOCK_CELLS // max(self._count, len(common)), 1)
+        for first in range(0, queries.count, step):
+            some = [queries.at(number) for number in range(first, min(first + step, queries.count))]
+            asked = np.zeros((len(some), len(common)), np.float32)
+            scores = np.empty((len(some), self._count), np.float32)
+            for row, terms in enumerate(some):
+                place = places.take(terms)
+                asked[row, place[place >= 0]], rare = 1, terms[place < 0]
+                postings = spread(self._starts.take(rare), self._lengths.take(rare))
+                scores[row] = np.bincount(self._posted.take(postings), self._posted_weights.take(postings), self._count)
+            yield scores + asked @ matrix
+
+
+@dataclass(frozen=True)
+class Corpus:
+    """Stored ``rows`` of ``ids``, each with a ``number`` from 0 up. A task indexes at most two shards at a time."""
+
+    rows: DataFrame
+    id_type: np.dtype
+    statistics: CorpusStatistics
+    shard_tokens: int
+
+    def neighbours(self, seeds: np.ndarray, eligible: np.ndarray, depth: int) -> dict[int, np.ndarray]:
+        """For each seed, the start of its exact ranking of all ``eligible`` documents: at least one, at most ``depth``.
+
+        Every shard answers every seed. A merged ranking ends where any shard's answer does, so it has no gaps.
+        """
+        spark, id_type, limit = self.rows.sparkSession, self.id_type, 2 * self.shard_tokens * self.id_type.itemsize
+        seeds, queries = self._queries(seeds)
+        shared = spark.sparkContext.broadcast((self.statistics, seeds, queries, np.packbits(eligible)))
+        share = depth / np.count_nonzero(eligible)
+
+        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+            statistics, asking, terms, bits = shared.value
+            wanted = (batch.filter(_is_set(bits, batch["number"].to_numpy())) for batch in batches)
+            for shard in _gathered(wanted, limit):
+                index, done = InvertedIndex(Ragged.of(shard["ids"], id_type), statistics), 0
+                numbers, hits = shard["number"].to_numpy(), math.ceil(share * len(shard)) + _SPARE_HITS
+                for scores in index.scores(terms):
+                    yield _best(scores, asking[done : done + len(scores)], numbers, hits)
+                    done += len(scores)
+
+        def merge(answers: pa.Table) -> dict:
+            asking, rows = pack_by(answers["seed"].to_numpy(), np.arange(len(answers)))
+            ranks, floors, merged = Ragged.of(answers["ranks"], np.int64), answers["floor"].to_numpy(), []
+            for place, seed in enumerate(asking):
+                found = ranks.take(rows.at(place)).values
+                best = np.sort(found[found >= floors[rows.at(place)].max()])[::-1][:depth]
+                merged.append((best.astype(np.uint32) ^ _salt(seed)).tobytes())
+            return {"seed": asking, "numbers": merged}
+
+        answers = map_tasks(self.rows.select("number", "ids"), search, "seed long, ranks binary, floor long")
+        grouped = answers.withColumn("group", F.pmod(F.hash("seed"), F.lit(math.ceil(len(seeds) / _QUERIES_PER_MERGE))))
+        try:
+            with freeing_shuffles(spark):
+                found = map_groups(grouped, ["group"], merge, "seed long, numbers binary").toArrow()
+        finally:
+            shared.destroy()
+        numbers = Ragged.of(found["numbers"], np.uint32)
+        return {seed: numbers.at(place) for place, seed in enumerate(found["seed"].to_pylist())}
+
+    def _queries(self, seeds: np.ndarray) -> tuple[np.ndarray, Ragged]:
+        """The seeds in order, and all the distinct terms of each."""
+        id_type = self.id_type
+
+        def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+            for chunk in chunks(batches, "ids"):
+                terms = TermCounts.of(Ragged.of(chunk["ids"], id_type)).terms
+                yield {"number": chunk["number"], "terms": terms.as_binary()}
+
+        rows = self.rows.where(f"number IN ({', '.join(map(str, seeds.tolist()))})").select("number", "ids")
+        found = map_tasks(rows, distinct, "number long, terms binary").toArrow().sort_by("number")
+        return found["number"].to_numpy(), Ragged.of(found["terms"], id_type)
+
+
+def _best(scores: np.ndarray, seeds: np.ndarray, numbers: np.ndarray, hits: int) -> dict:
+    """Each seed's highest ``ranks``, and the ``floor`` below which others were left out.
+
+    A rank is the bits of a score, which sort as the score does, above the document's salted number.
+    """
+    ranks = scores.view(np.int32).astype(np.int64)
+    ranks <<= 32
+    ranks |= numbers.astype(np.uint32) ^ _salt(seeds)[:, None]
+    floors = np.zeros(len(seeds), np.int64)
+    if hits < len(numbers):
+        ranks.partition(-hits)
+        ranks, floors = ranks[:, -hits:], ranks[:, -hits].copy()
+    cells = Ragged(ranks.flatten(), np.arange(len(seeds) + 1) * ranks.shape[1]).as_binary()
+    return {"seed": seeds, "ranks": cells, "floor": floors}
+
+
+def _salt(seeds: np.ndarray) -> np.ndarray:
+    """Gives each seed its own order of ties, so that seeds do not all ask for the same few of many copies."""
+    return (seeds * 0x61C88647).astype(np.uint32)
+
+
+def _is_set(bits: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+    return bits[numbers >> 3] & (128 >> (numbers & 7)) > 0
+
+
+def _gathered(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.Table]:
+    """A task's rows, in tables of up to about ``limit`` bytes of ids. Tiny documents count for more than they hold."""
+    held, size = [], 0
+    for chunk in chunks(batches, "ids", limit // 16):
+        held.append(chunk)
+        size += max(chunk["ids"].nbytes, 256 * len(chunk))
+        if size >= limit:
+            yield pa.Table.from_batches(held)
+            held, size = [], 0
+    if held:
+        yield pa.Table.from_batches(held)

@@ -1,15 +1,16 @@
 """Packing related documents into training sequences by lexical retrieval.
 
-Term statistics come from the whole corpus. The inverted index is sharded by topic: a
-document goes to the shard of its weightiest term, and a seed searches its own shard, whose
-task alone knows which documents are still unused. Its best BM25 neighbours fill its window;
-the one that overflows is cut, and its rest is the seed of the next window.
+A window begins with a seed, and is filled with the seed's best BM25 neighbours among all the
+unplaced documents of the corpus. The one that overflows is cut, and its rest seeds another window.
+
+Seeds are sent in blocks to every shard of the index, and Spark merges the answers. A window
+whose neighbours were taken by others stays open and asks again with the next block. The search
+is exact, so its work grows with the number of windows times the number of documents.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,30 +18,36 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.llm.arrays import Ragged
-from playmart.llm.bm25 import CorpusStatistics, InvertedIndex
-from playmart.llm.tasks import chunks, map_chunks, map_tasks, valid_text
+from playmart.llm.arrays import Ragged, offsets_of
+from playmart.llm.bm25 import Corpus, CorpusStatistics
+from playmart.llm.tasks import freeing_shuffles, map_chunks, valid_text
 from playmart.llm.tokenization import ENCODING_CHUNK_BYTES, ID_TYPE, encode
 from playmart.llm.vocabulary import Vocabulary
-from playmart.storage.scratch import spill
+from playmart.storage.scratch import release, scratch_path, spill
 
 PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
-# A sequence id is the shard's number above this many bits of a count.
-_SEQUENCE_BITS = 32
+# ``left`` counts a document's ids from the piece's first to its own last.
+_PLACES = ("number", "left", "length", "sequence_id", "offset")
+
+# Spark's increasing ids are the partition's number above this many bits of a count.
+_ROW_BITS = 33
 
 
 @dataclass(frozen=True)
 class PackingSettings:
-    """Sequences of ``window`` ids, ``end_id`` after each document, queries of ``query_terms``.
+    """Sequences of ``window`` ids, with ``end_id`` after each document.
 
-    A shard holds about ``shard_tokens``, and no task indexes more than twice that at a time.
+    The others bound memory, and not what a seed can find: a shard holds about ``shard_tokens``,
+    and one search takes up to ``block_seeds`` and returns up to ``block_neighbours`` in all.
     """
 
     window: int = 4096
     end_id: int = 2
     query_terms: int = 32
     shard_tokens: int = 1 << 22
+    block_seeds: int = 1 << 12
+    block_neighbours: int = 1 << 22
 
 
 def pack_documents(
@@ -50,35 +57,28 @@ def pack_documents(
 
     A piece is ``length`` ``ids`` of document ``doc_id``, from ``start`` among its
     ``doc_tokens``, at ``offset`` in sequence ``sequence_id``. All sequences are full but the
-    last of each shard. A null or empty text is its end id alone. Rows with a null or repeated
-    ``doc_id`` are packed like any other, and ties go to the smaller key term and then id.
+    last. A null or empty text is its end id alone. Rows with a null or repeated ``doc_id`` are
+    packed like any other, and ties are broken by a hash.
     """
-    spark = documents.sparkSession
-    id_count = max(vocabulary.size, settings.end_id + 1)
-    id_type = np.dtype("<u2") if id_count <= 1 << 16 else ID_TYPE
-    encoded = spill(_encode(documents, vocabulary, settings.end_id, id_type))
-    statistics = CorpusStatistics.gather(encoded, id_type, id_count)
-    shards = max(math.ceil(statistics.tokens / settings.shard_tokens), 1)
-    slices = 2 * max(shards, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    shared = spark.sparkContext.broadcast(statistics)
-
-    def with_topic(chunk: pa.RecordBatch) -> dict:
-        topics = shared.value.key_terms(Ragged.of(chunk["ids"], id_type))
-        # A common term may be the key of very many documents, so it gets a salt for each slice that it could fill.
-        salts = np.ceil(shared.value.holders[topics] / shared.value.documents * slices).astype(np.int64)
-        return {"doc_id": chunk["doc_id"], "ids": chunk["ids"], "topic": topics, "salts": salts}
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        filler = _WindowFiller(shared.value, settings, id_type)
-        return map(filler.fill, _gathered(batches, 2 * settings.shard_tokens * id_type.itemsize))
-
-    sharded = (
-        map_chunks(encoded, with_topic, "doc_id long, ids binary, topic int, salts long", by="ids")
-        .repartition(shards, "topic", F.pmod(F.xxhash64("doc_id", "ids"), "salts"))
-        .sortWithinPartitions("topic", "doc_id", "ids")
-        .select("doc_id", "ids", F.spark_partition_id().alias("shard"))
-    )
-    return map_tasks(sharded, pack, PIECES)
+    spark, path = documents.sparkSession, scratch_path(documents.sparkSession)
+    corpus, lengths = _store(documents, vocabulary, settings)
+    filler, id_type = _WindowFiller(lengths, settings), corpus.id_type
+    if not len(lengths):
+        return spark.createDataFrame([], PIECES)
+    while filler.left.any():
+        seeds = filler.seeds()
+        neighbours = corpus.neighbours(seeds, filler.left > 0, max(settings.block_neighbours // len(seeds), 1))
+        spark.createDataFrame(filler.fill(neighbours)).coalesce(1).write.parquet(path, mode="append")
+
+    def widen(chunk: pa.RecordBatch) -> dict:
+        ids = Ragged.of(chunk["ids"], id_type)
+        wide = Ragged(ids.values.astype(ID_TYPE), ids.offsets).as_binary()
+        return {**dict(zip(chunk.schema.names, chunk.columns)), "ids": wide}
+
+    start = F.col("doc_tokens") - F.col("left")
+    ids = F.substring("ids", start * id_type.itemsize + 1, F.col("length") * id_type.itemsize)
+    pieces = corpus.rows.join(spark.read.parquet(path), "number").withColumns({"start": start, "ids": ids})
+    return map_chunks(pieces.drop("number", "left"), widen, PIECES, by="ids")
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
@@ -96,46 +96,93 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
     )
 
 
+@dataclass
+class _Window:
+    seed: int
+    sequence_id: int
+    size: int
+    filled: int = 0
+
+
 class _WindowFiller:
-    """Fills a shard's sequences one after the other, and keeps its place from one index to the next."""
-
-    def __init__(self, statistics: CorpusStatistics, settings: PackingSettings, id_type: np.dtype):
-        self._statistics, self._settings, self._id_type = statistics, settings, id_type
-        self._placed = 0
-
-    def fill(self, rows: pa.Table) -> dict:
-        documents, window = Ragged.of(rows["ids"], self._id_type), self._settings.window
-        order = self._retrieval_order(documents)
-        stream = documents.take(order)
-        first_edge = window - self._placed % window
-        cuts = np.union1d(stream.offsets, np.arange(first_edge, stream.offsets[-1], window))
-        holders = np.searchsorted(stream.offsets, cuts[:-1], "right") - 1
-        sequences, offsets = np.divmod(self._placed + cuts[:-1], window)
-        self._placed += len(stream.values)
-        return {
-            "doc_id": rows["doc_id"].take(order[holders]),
-            "start": cuts[:-1] - stream.offsets[holders],
-            "length": np.diff(cuts),
-            "doc_tokens": stream.lengths[holders],
-            "sequence_id": (rows["shard"][0].as_py() << _SEQUENCE_BITS) + sequences,
-            "offset": offsets,
-            "ids": Ragged(stream.values.astype(ID_TYPE), cuts).as_binary(),
-        }
-
-    def _retrieval_order(self, documents: Ragged) -> np.ndarray:
-        """Each next document is the best unused neighbour of the one that its window began with."""
-        index, window = InvertedIndex(documents, self._statistics), self._settings.window
-        lengths, used = documents.lengths.tolist(), np.zeros(documents.count, bool)
-        order, placed, scores, chosen = np.empty(documents.count, np.int64), self._placed, None, 0
-        for step in range(documents.count):
-            order[step], used[chosen] = chosen, True
-            room, placed = window - placed % window, placed + lengths[chosen]
-            if scores is None or room == window or lengths[chosen] >= room:
-                scores = index.scores(chosen, self._settings.query_terms)
-                scores[used] = -1
-            scores[chosen] = -1
-            chosen = int(scores.argmax())
-        return order
+    """Decides which window gets a document, from one count per document: how many of its ids are ``left``.
+
+    It opens just the windows that the corpus needs, so all get full. Once the last is open,
+    the rest of a cut document is a neighbour like any other.
+    """
+
+    def __init__(self, lengths: np.ndarray, settings: PackingSettings):
+        self.left, self._settings = lengths.copy(), settings
+        self._tokens = self._unopened = int(lengths.sum(dtype=np.int64))
+        self._open: list[_Window] = []
+        self._places: list[tuple[int, ...]] = []
+
+    def seeds(self) -> np.ndarray:
+        """Those of the open windows, and unplaced documents that may begin new ones."""
+        spare = self._settings.block_seeds - len(self._open) if self._unopened else 0
+        waiting = np.array([window.seed for window in self._open], np.int64)
+        return np.union1d(waiting, np.flatnonzero(self.left)[:spare])
+
+    def fill(self, neighbours: dict[int, np.ndarray]) -> pa.Table:
+        """The places of the pieces that these rankings settle. Open windows choose first."""
+        waiting, self._open, self._places = self._open, [], []
+        for window in waiting:
+            self._follow(window, neighbours)
+        for seed in sorted(neighbours):
+            if self.left[seed] and self.left[neighbours[seed]].any():
+                self._follow(self._begin(seed), neighbours)
+        return pa.table(list(np.array(self._places, np.int64).T), names=_PLACES)
+
+    def _follow(self, window: _Window | None, neighbours: dict[int, np.ndarray]) -> None:
+        """Fill a window, and those that its overflow begins, until one has no known neighbour left."""
+        while window:
+            ranking = neighbours.get(window.seed, np.empty(0, np.uint32))
+            for number in ranking[self.left[ranking] > 0].tolist():
+                self._place(number, window)
+                if window.filled == window.size:
+                    window = self._begin(number)
+                    break
+            else:
+                self._open.append(window)
+                return
+
+    def _begin(self, seed: int) -> _Window | None:
+        """Put what is left of a document at the start of new windows, and return the last if it has room."""
+        while self.left[seed] and self._unopened:
+            sequence_id = (self._tokens - self._unopened) // self._settings.window
+            window = _Window(seed, sequence_id, min(self._settings.window, self._unopened))
+            self._unopened -= window.size
+            self._place(seed, window)
+            if window.filled < window.size:
+                return window
+        return None
+
+    def _place(self, number: int, window: _Window) -> None:
+        left = int(self.left[number])
+        length = min(left, window.size - window.filled)
+        self._places.append((number, left, length, window.sequence_id, window.filled))
+        self.left[number] -= length
+        window.filled += length
+
+
+def _store(documents: DataFrame, vocabulary: Vocabulary, settings: PackingSettings) -> tuple[Corpus, np.ndarray]:
+    """The encoded documents, dealt evenly over shards and numbered, and the length of each."""
+    id_count = max(vocabulary.size, settings.end_id + 1)
+    id_type = np.dtype("<u2") if id_count <= 1 << 16 else ID_TYPE
+    encoded = spill(_encode(documents, vocabulary, settings.end_id, id_type))
+    statistics = CorpusStatistics.gather(encoded, id_type, id_count)
+    shards, digest = max(math.ceil(statistics.tokens / settings.shard_tokens), 1), F.xxhash64("doc_id", "ids")
+    dealt = encoded.repartition(shards, digest).sortWithinPartitions(digest, "doc_id")
+    doc_tokens = (F.length("ids") / id_type.itemsize).cast("int")
+    with freeing_shuffles(documents.sparkSession):
+        stored = spill(dealt.withColumns({"key": F.monotonically_increasing_id(), "doc_tokens": doc_tokens}))
+    release(encoded)
+
+    sizes = stored.select("key", "doc_tokens").toArrow().sort_by("key")
+    firsts = offsets_of(np.bincount(sizes["key"].to_numpy() >> _ROW_BITS))
+    first = f"array({', '.join(map(str, firsts.tolist()))})[int(shiftright(key, {_ROW_BITS}))]"
+    rows = stored.withColumn("number", F.expr(f"{first} + key % {1 << _ROW_BITS}")).drop("key")
+    return Corpus(rows, id_type, statistics, settings.shard_tokens), sizes["doc_tokens"].to_numpy()
 
 
 def _encode(documents: DataFrame, vocabulary: Vocabulary, end_id: int, id_type: np.dtype) -> DataFrame:
@@ -148,16 +195,3 @@ def _encode(documents: DataFrame, vocabulary: Vocabulary, end_id: int, id_type:
 
     texts = documents.select("doc_id", valid_text().alias("text"))
     return map_chunks(texts, run, "doc_id long, ids binary", limit=ENCODING_CHUNK_BYTES)
-
-
-def _gathered(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.Table]:
-    """A task's rows, in tables of up to about ``limit`` bytes of ids. Tiny documents count for more than they hold."""
-    held, size = [], 0
-    for chunk in chunks(batches, "ids", limit // 16):
-        held.append(chunk)
-        size += max(chunk["ids"].nbytes, limit // 16)
-        if size >= limit:
-            yield pa.Table.from_batches(held)
-            held, size = [], 0
-    if held:
-        yield pa.Table.from_batches(held)

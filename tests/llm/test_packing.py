@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 
 from playmart.llm import queries
 from playmart.llm.arrays import Ragged, offsets_of
-from playmart.llm.bm25 import B, K1, CorpusStatistics, InvertedIndex
+from playmart.llm.bm25 import B, K1, Corpus, CorpusStatistics, InvertedIndex
 from playmart.llm.packing import PackingSettings, assemble_sequences, pack_documents
 from playmart.llm.vocabulary import Vocabulary
 from tests.llm.support import frame, prose, tokenizer_path, with_clashing_columns
@@ -48,7 +48,8 @@ def test_bm25_scores_follow_the_formula():
             document.count(term) + K1 * (1 - B + B * len(document) / 2.75)
         )
 
-    scores = InvertedIndex(shard, CorpusStatistics(4, 11, holders)).scores(0, query_terms=9)
+    query = Ragged(np.array([1, 2], "<u2"), offsets_of([2]))
+    ((scores,),) = InvertedIndex(shard, CorpusStatistics(4, 11, holders)).scores(query)
     assert scores == pytest.approx([weight(1, document) + weight(2, document) for document in documents], rel=1e-5)
 
 
@@ -78,6 +79,51 @@ def test_documents_of_one_topic_share_their_sequences(spark, vocabulary):
     assert len({(piece.sequence_id, piece.doc_id % 3) for piece in pieces}) == len(fills(pieces, 128)) == 12
 
 
+def bm25_of(documents):
+    """The score of each document for all the terms of each other one, by the formula."""
+    counts = np.array([np.bincount(ids, minlength=max(map(max, documents)) + 1) for ids in documents])
+    counts = counts[:, counts.any(axis=0)]
+    holders, lengths = (counts > 0).sum(axis=0), counts.sum(axis=1, keepdims=True)
+    rarity = np.log(1 + (len(documents) - holders + 0.5) / (holders + 0.5))
+    return (counts > 0) @ (rarity * counts * (K1 + 1) / (counts + K1 * (1 - B + B * lengths / lengths.mean()))).T
+
+
+def test_rankings_are_those_of_the_whole_corpus(spark):
+    rng = np.random.default_rng(0)
+    documents = [(rng.zipf(1.2, rng.integers(1, 200)) % 3000).astype("<u2") for _ in range(400)]
+    rows = frame(spark, [(n, ids.tobytes()) for n, ids in enumerate(documents)], "number long, ids binary")
+    corpus = Corpus(rows, np.dtype("<u2"), CorpusStatistics.gather(rows, np.dtype("<u2"), 3000), shard_tokens=4000)
+    eligible, scores = rng.random(400) < 0.8, bm25_of(documents)
+    found = corpus.neighbours(np.arange(0, 400, 2), eligible, depth=60)
+    assert sorted(found) == list(range(0, 400, 2))
+    for seed, ranking in found.items():
+        assert eligible[ranking].all() and 8 < len(set(ranking)) == len(ranking) <= 60
+        assert scores[seed, ranking] == pytest.approx(np.sort(scores[seed, eligible])[::-1][: len(ranking)], rel=1e-5)
+
+
+def test_a_seed_finds_its_best_unused_neighbour_in_any_shard(spark, vocabulary, ids_of):
+    rng = np.random.default_rng(0)
+    words = "cat dog horse sheep cow goat red green blue pink brown grey piano drum flute harp violin organ".split()
+    texts = [" ".join(["the", *rng.choice(words, 7)]) for _ in range(60)]
+    settings = PackingSettings(window=18, shard_tokens=60)
+    pieces = pack_documents(frame(spark, list(enumerate(texts))), vocabulary, settings).collect()
+    order = [piece.doc_id for piece in sorted(pieces, key=lambda piece: (piece.sequence_id, piece.offset))]
+    scores = bm25_of([ids_of(text) for text in texts])
+    assert sorted(order) == list(range(60))
+    for place in range(0, 60, 2):
+        seed, neighbour, *others = order[place:]
+        assert scores[seed, neighbour] == pytest.approx(scores[seed, [neighbour, *others]].max(), rel=1e-5)
+
+
+def test_windows_ask_again_when_their_neighbours_are_taken(spark, vocabulary, ids_of):
+    texts = [prose(n, 5 + n % 20) for n in range(24)]
+    settings = PackingSettings(window=128, shard_tokens=400, block_seeds=6, block_neighbours=18)
+    pieces = pack_documents(frame(spark, list(enumerate(texts))), vocabulary, settings).collect()
+    placed = sorted((piece.doc_id, piece.start + step) for piece in pieces for step in range(piece.length))
+    assert placed == [(n, step) for n, text in enumerate(texts) for step in range(len(ids_of(text)))]
+    assert len(fills(pieces, 128)) == math.ceil(len(placed) / 128)
+
+
 def test_null_and_repeated_ids_and_an_empty_table(spark, vocabulary):
     pieces = pack_documents(frame(spark, [(None, "one two"), (4, "same"), (4, "same")]), vocabulary).collect()
     assert Counter((piece.doc_id, piece.length) for piece in pieces) == {(None, 3): 1, (4, 2): 2}
