@@ -3,10 +3,12 @@
 Each paragraph is hashed to a wide vector, and the fingerprint is the sum of the vectors
 modulo 2^32 in every lane (Bellare and Micciancio's lattice hash). So the order of paragraphs
 does not matter, and one is inserted or deleted by adding or subtracting its vector, without
-the rest of the text. The first half of a vector is dense, and makes equality reliable. The
-second is zero but for one lane, so the lanes that agree tell how much two texts share.
+the rest of the text. The first part of a vector is dense, and makes equality reliable. The
+second is zero but for one lane, in one of 16 levels that each get half as many paragraphs as
+the level before. Short or long, two texts have levels that are used but not crowded, and the
+lanes that agree there tell how much they share.
 
-A fingerprint is a binary cell of 256 little-endian unsigned 32-bit lanes. Paragraphs are
+A fingerprint is a binary cell of 640 little-endian unsigned 32-bit lanes. Paragraphs are
 the non-empty parts between separators; a null text has none, and a null fingerprint is zero.
 """
 
@@ -24,8 +26,11 @@ from playmart.llm.arrays import Ragged, run_offsets
 from playmart.llm.tasks import supply_executors, text_bytes
 
 LANE = np.dtype("<u4")
-DENSE_LANES = SPARSE_LANES = 128
-LANES = DENSE_LANES + SPARSE_LANES
+DENSE_LANES, LEVELS, LEVEL_LANES = 128, 16, 32
+LANES = DENSE_LANES + LEVELS * LEVEL_LANES
+
+# The chance that a paragraph falls in a given lane of each level. The last level takes all the rarer ones too.
+_CHANCES = 0.5 ** np.minimum(np.arange(1, LEVELS + 1), LEVELS - 1) / LEVEL_LANES
 
 _PARAGRAPHS_AT_ONCE = 4096
 
@@ -54,7 +59,11 @@ class ParagraphHash:
         return F.arrow_udf(update, "binary")(fingerprint, *changes)
 
     def likeness(self, first: Column | str, second: Column | str) -> Column:
-        """Of two fingerprints: 1 if they are equal, 0 if their texts share no paragraph."""
+        """Of two fingerprints: 1 if they are equal, 0 if their texts share no paragraph.
+
+        Between these it estimates the Jaccard similarity, with a standard error of about 0.06 up to
+        millions of distinct paragraphs. One that the texts repeat unequally often counts as differing.
+        """
 
         def measure(a: pa.Array, b: pa.Array) -> pa.Array:
             return pa.array(_likeness(_lanes(a), _lanes(b)))
@@ -87,15 +96,27 @@ def paragraph_sums(texts: pa.Array, separator: bytes) -> np.ndarray:
         vectors, holders = np.frombuffer(digests, LANE).reshape(len(some), -1), owners[some]
         firsts = run_offsets(holders)[:-1]
         sums[holders[firsts], :DENSE_LANES] += np.add.reduceat(vectors[:, :DENSE_LANES], firsts, dtype=LANE)
-        np.add.at(sums, (holders, DENSE_LANES + vectors[:, -2] % SPARSE_LANES), vectors[:, -1])
+        draws, lanes = np.divmod(vectors[:, -2], LEVEL_LANES)
+        levels = LEVELS - 1 - np.frexp(draws % (1 << LEVELS - 1))[1]
+        np.add.at(sums, (holders, DENSE_LANES + levels * LEVEL_LANES + lanes), vectors[:, -1])
     return sums
 
 
 def _likeness(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """The share of the used sparse lanes that agree: near the Jaccard similarity while lanes outnumber paragraphs."""
-    used = (a[:, DENSE_LANES:] | b[:, DENSE_LANES:]) != 0
-    agreeing = (used & (a[:, DENSE_LANES:] == b[:, DENSE_LANES:])).sum(axis=1)
-    return np.where((a == b).all(axis=1), 1.0, agreeing / np.maximum(used.sum(axis=1), 1))
+    """One less the share of differing paragraphs among all, both counted from the sparse lanes that they mark."""
+    first, second = a[:, DENSE_LANES:], b[:, DENSE_LANES:]
+    differing, either = _paragraph_count(first != second), _paragraph_count((first != 0) | (second != 0))
+    return np.where((a == b).all(axis=1), 1.0, 1 - differing / either)
+
+
+def _paragraph_count(marked: np.ndarray) -> np.ndarray:
+    """For each row, the number of distinct paragraphs that is likeliest to mark so many lanes of each level."""
+    hit = marked.reshape(len(marked), LEVELS, LEVEL_LANES).sum(axis=2)
+    missed, log_count = (LEVEL_LANES - hit) @ _CHANCES, np.full(len(marked), 12.0)
+    for step in 8 * 0.5 ** np.arange(16):
+        loads = np.minimum(np.exp2(log_count)[:, None] * _CHANCES, 50)
+        log_count += np.where((hit / np.expm1(loads)) @ _CHANCES > missed, step, -step)
+    return np.exp2(log_count)
 
 
 def _lanes(cells: pa.Array) -> np.ndarray:

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from playmart.llm.fingerprints import DENSE_LANES, LANES, ParagraphHash
+from playmart.llm.fingerprints import DENSE_LANES, LANES, LEVEL_LANES, LEVELS, ParagraphHash
 from tests.llm.support import frame, prose, with_clashing_columns
 
 PARAGRAPHS = [prose(n, 12).replace("\n", " ") for n in range(30)]
@@ -19,7 +19,8 @@ def by_definition(text):
             hashlib.shake_128(paragraph.encode()).digest(4 * DENSE_LANES + 8), "<u4"
         ).tolist()
         lanes[:DENSE_LANES] = map(sum, zip(lanes, dense))
-        lanes[DENSE_LANES + lane % (LANES - DENSE_LANES)] += value
+        level = LEVELS - 1 - (lane // LEVEL_LANES % 2 ** (LEVELS - 1)).bit_length()
+        lanes[DENSE_LANES + level * LEVEL_LANES + lane % LEVEL_LANES] += value
     return np.array([lane % 2**32 for lane in lanes], "<u4").tobytes()
 
 
@@ -48,3 +49,14 @@ def test_likeness_follows_the_share_of_common_paragraphs(spark):
     found = rows.select("n", hashing.compared("a", "b")["likeness"], hashing.likeness(hashing.of("a"), hashing.of("b")))
     _, together, apart = zip(*sorted(found.collect()))
     assert together == apart == (1, pytest.approx(0.5, abs=0.15), 0, 1, 0)
+
+
+@pytest.mark.parametrize("count", [400, 5_000, 60_000])
+def test_likeness_does_not_fade_on_long_texts(spark, count):
+    def text(first):
+        return "\n".join(f"paragraph {n}" for n in range(first, first + count))
+
+    pairs = [(shift, text(0), text(shift)) for shift in (count // 10, count // 2, count)]
+    found = frame(spark, pairs, "n int, a string, b string").select("n", ParagraphHash(spark).compared("a", "b"))
+    likeness = [compared.likeness for _, compared in sorted(found.collect())]
+    assert likeness == [pytest.approx(9 / 11, abs=0.15), pytest.approx(1 / 3, abs=0.15), 0]
