@@ -44,7 +44,6 @@ class PackingSettings:
 
     window: int = 4096
     end_id: int = 2
-    query_terms: int = 32
     shard_tokens: int = 1 << 22
     block_seeds: int = 1 << 12
     block_neighbours: int = 1 << 22

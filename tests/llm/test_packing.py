@@ -115,6 +115,20 @@ def test_a_seed_finds_its_best_unused_neighbour_in_any_shard(spark, vocabulary,
         assert scores[seed, neighbour] == pytest.approx(scores[seed, [neighbour, *others]].max(), rel=1e-5)
 
 
+def test_all_the_terms_of_a_long_seed_count(spark, vocabulary, ids_of):
+    rng, library = np.random.default_rng(0), Tokenizer.from_file(tokenizer_path())
+    words = sorted({library.decode([token]).strip() for token in range(5000)})
+    words = [word for word in words if word.isascii() and word.isalpha() and len(ids_of(f"the {word}")) == 3][:400]
+    texts = [" ".join(["the", *rng.choice(words, 150, replace=False)]) for _ in range(40)]
+    pieces = pack_documents(frame(spark, list(enumerate(texts))), vocabulary, PackingSettings(window=304)).collect()
+    order = [piece.doc_id for piece in sorted(pieces, key=lambda piece: (piece.sequence_id, piece.offset))]
+    scores = bm25_of([ids_of(text) for text in texts])
+    assert sorted(order) == list(range(40))
+    for place in range(0, 40, 2):
+        seed, *unused = order[place:]
+        assert scores[seed, unused[0]] == pytest.approx(scores[seed, unused].max(), rel=1e-5)
+
+
 def test_windows_ask_again_when_their_neighbours_are_taken(spark, vocabulary, ids_of):
     texts = [prose(n, 5 + n % 20) for n in range(24)]
     settings = PackingSettings(window=128, shard_tokens=400, block_seeds=6, block_neighbours=18)
