@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from playmart.llm import (
     archive,
+    collocations,
     matrices,
+    maxscore,
     near_duplicates,
     neighbours,
     packing,
@@ -93,6 +95,17 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack(read_documents(spark, data_dir)).drop("ids")
 
 
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2000 phrases of two or three words that hold together best."""
+    return collocations.mine_collocations(read_documents(spark, data_dir))
+
+
+def top_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five highest inner products, among all quantized embeddings, of those whose id is divisible by 50."""
+    vectors = maxscore.quantized(read_table(spark, data_dir, "embeddings"))
+    return maxscore.top_scores(maxscore.index_postings(vectors), vectors.where(F.col("vec_id") % 50 == 0), k=5)
+
+
 def pack(documents: DataFrame) -> DataFrame:
     pieces = packing.pack_documents(documents, Vocabulary.from_file(tokenizer_file()))
     checksum = F.crc32("ids").alias("ids_crc32")
