@@ -20,7 +20,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playmart.llm.tasks import freeing_shuffles
+from playmart.llm.phrases import occurrences, short_counts
+from playmart.llm.tasks import freeing_shuffles, valid_text
 from playmart.operators.bloom import bloom_pruned
 from playmart.operators.joins import lookup
 from playmart.operators.rows import top_per_group
@@ -30,11 +31,6 @@ from playmart.storage.scratch import release, spill
 SCALE = 1_000_000
 UNKNOWN_LANGUAGE = "und"
 
-_CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-
-# The characters that end a piece of text, as the full stop does.
-_PIECE_ENDS = ",;:!?\n\v\f\r"
-
 _PAIR = ["lang", "first", "second"]
 
 # The first wave reaches this many pairs per wanted phrase, and each later wave this many times more.
@@ -68,7 +64,7 @@ def mine_collocations(documents: DataFrame, settings: CollocationSettings = Coll
     A null ``lang`` is 'und'. Null and empty texts have no words, a text of any length is read whole,
     and repeated rows count each time. Other columns are ignored, and an empty table gives no rows.
     """
-    texts = documents.select(F.coalesce("lang", F.lit(UNKNOWN_LANGUAGE)).alias("lang"), "text")
+    texts = documents.select(F.coalesce("lang", F.lit(UNKNOWN_LANGUAGE)).alias("lang"), valid_text().alias("text"))
     with freeing_shuffles(documents.sparkSession):
         search = PhraseSearch(texts, settings)
         while not search.is_settled():
@@ -81,8 +77,7 @@ class PhraseSearch:
 
     def __init__(self, texts: DataFrame, settings: CollocationSettings):
         self._texts, self._settings, self._reach = texts, settings, _FIRST_REACH * settings.top
-        self._counts = spill(_short_counts(texts, settings.min_count))
-        self._words = self._counts.where("first IS NOT NULL AND second IS NULL").select("lang", "first", "a")
+        self._counts = spill(short_counts(texts, settings.min_count))
         self._pairs = spill(self._scored_pairs())
         # The languages that are not settled, each with the bound from which on its prefixes are expanded.
         self._open = spill(self._pairs.select("lang", F.lit(SCALE + 1).alias("expanded_from")).distinct())
@@ -118,8 +113,10 @@ class PhraseSearch:
         return ranking
 
     def _scored_pairs(self) -> DataFrame:
-        pairs = self._counts.where(F.isnotnull("second"))
-        counted = self._with_word_count(self._with_word_count(pairs, "first", "l"), "second", "r")
+        words = self._counts.where("first IS NOT NULL AND second IS NULL").select("lang", "first", "a")
+        counted = self._counts.where(F.isnotnull("second"))
+        for word, count in (("first", "l"), ("second", "r")):
+            counted = lookup(counted, words.toDF("lang", word, count), ["lang", word], "inner")
         as_prefix = _scaled_ratio(["a"], ["l"])
         as_absorber = _scaled_ratio(["a", "100"], ["r", str(self._settings.absorbing_percent)])
         bound = F.least(F.greatest(as_prefix, as_absorber), F.lit(SCALE))
@@ -127,13 +124,12 @@ class PhraseSearch:
 
     def _scored_triples(self, prefixes: DataFrame) -> DataFrame:
         """Occurrences are filtered where they are read and counted before any join, so no phrase is a hot key."""
-        occurrences = _occurrences(self._texts, "second", "third").where(F.isnotnull("third"))
-        counts = bloom_pruned(occurrences, prefixes, _PAIR).groupBy(*_PAIR, "third").agg(F.count("*").alias("a"))
-        heads = prefixes.select(*_PAIR, F.col("a").alias("head"))
-        tails = self._pairs.select(*_PAIR, "a").toDF("lang", "second", "third", "tail")
+        likely = bloom_pruned(occurrences(self._texts, "first", "second", "third"), prefixes, _PAIR)
+        counts = likely.groupBy(*_PAIR, "third").agg(F.count("*").alias("a"))
+        heads = prefixes.select(*_PAIR, "a", "l").toDF(*_PAIR, "head", "start")
+        tails = self._pairs.select(*_PAIR, "a", "r").toDF("lang", "second", "third", "tail", "end")
         triples = lookup(counts.where(F.col("a") >= self._settings.min_count), heads, _PAIR, "inner")
         triples = lookup(triples, tails, ["lang", "second", "third"], "inner")
-        triples = self._with_word_count(self._with_word_count(triples, "first", "start"), "third", "end")
         cuts = [
             F.struct(
                 _scaled_ratio(["a", "a"], [left, right]).alias("score"),
@@ -155,34 +151,6 @@ class PhraseSearch:
         phrase = F.concat_ws(" ", "first", "second", "third").alias("phrase")
         return pairs.unionByName(triples, allowMissingColumns=True).select("lang", phrase, "a", "l", "r", "score")
 
-    def _with_word_count(self, phrases: DataFrame, word: str, name: str) -> DataFrame:
-        return lookup(phrases, self._words.toDF("lang", word, name), ["lang", word], "inner")
-
-
-def _occurrences(texts: DataFrame, *following: str) -> DataFrame:
-    """Every word as ``first``, with its ``lang`` and the words that follow it in its piece, null beyond the end."""
-    plain = F.translate("text", f"{_CAPITALS}\t{_PIECE_ENDS}", f"{_CAPITALS.lower()} {'.' * len(_PIECE_ENDS)}")
-    pieces = texts.select("lang", F.explode(F.split(plain, r"\.")).alias("piece"))
-    split = pieces.select("lang", F.array_remove(F.split("piece", " "), "").alias("words"))
-    # A plain explode would make Spark infer a filter on the words, and split each piece again for it.
-    words = split.select("*", F.posexplode_outer("words").alias("place", "first")).where(F.isnotnull("first"))
-    later = [F.get("words", F.col("place") + step).alias(name) for step, name in enumerate(following, 1)]
-    return words.select("lang", "first", *later)
-
-
-def _short_counts(texts: DataFrame, min_count: int) -> DataFrame:
-    """The count ``a`` of each frequent pair, of each frequent word (no ``second``) and of all words (no ``first``).
-
-    Every word begins one pair or ends a piece, so the counts of the pairs add up to those of the words.
-    """
-    pairs = _occurrences(texts, "second").groupBy(*_PAIR).agg(F.count("*").alias("a"))
-    is_candidate = F.isnotnull("second") & (F.col("a") >= min_count)
-    seconds = F.when(is_candidate, F.array("second", F.lit(None))).otherwise(F.array(F.lit(None)))
-    words = pairs.withColumn("second", F.explode(seconds)).groupBy(*_PAIR).agg(F.sum("a").alias("a"))
-    firsts = F.when(F.isnull("second"), F.array("first", F.lit(None))).otherwise(F.array("first"))
-    counts = words.withColumn("first", F.explode(firsts)).where(F.isnull("first") | (F.col("a") >= min_count))
-    return counts.groupBy(*_PAIR).agg(F.sum("a").alias("a"))
-
 
 def _score_at(phrases: DataFrame, rank: int) -> DataFrame:
     """The score at a rank, as ``floor``, for each language that has so many. The scale bounds the window's rows."""

@@ -8,6 +8,7 @@ import pytest
 
 from playmart.llm import collocations, queries
 from playmart.llm.collocations import CollocationSettings, PhraseSearch, mine_collocations
+from playmart.llm.phrases import short_counts
 from tests.llm.support import frame, prose, with_clashing_columns
 
 TEXTS = "lang string, text string"
@@ -66,6 +67,17 @@ def test_the_ranking_is_that_of_counting_everything(spark, many_tasks, settings)
     assert rows_of(mine_collocations(frame(spark, rows, TEXTS), settings)) == by_brute_force(rows, settings)
 
 
+def test_words_and_pairs_are_counted_exactly_over_many_buckets(spark):
+    rows = [(lang or "fr", text) for lang, text in babble(2)]
+    counted = short_counts(frame(spark, rows, TEXTS), min_count=2, bucket_bytes=1000).where("first IS NOT NULL")
+    assert {(row.lang, *filter(None, (row.first, row.second))): row.a for row in counted.collect()} == {
+        (lang, *words): a
+        for lang, counts in count_everything(rows).items()
+        for words, a in counts.items()
+        if len(words) < 3 and a >= 2
+    }
+
+
 def test_bounds_spare_most_triples(spark):
     rows, settings = [("en", text) for _, text in babble(1)], CollocationSettings(top=2, min_count=2)
     search = PhraseSearch(frame(spark, rows, TEXTS), settings)
