@@ -105,11 +105,13 @@ class PhraseSearch:
         """The ranking. Whatever is still in doubt scores below a floor that enough settled phrases reach."""
         top, order = self._settings.top, [F.desc("score"), F.desc("a"), "phrase"]
         totals = self._counts.where(F.isnull("first")).select("lang", F.col("a").alias("n"))
-        best = top_per_group(self._survivors, ["lang"], order, top).join(totals, "lang")
+        cuts = spill(_score_at(self._survivors, top))
+        finalists = lookup(self._survivors, cuts, ["lang"]).where("floor IS NULL OR score >= floor")
+        best = top_per_group(finalists, ["lang"], order, top).join(totals, "lang")
         # By default Spark limits a task's share of a ranking ahead of the shuffle only up to a thousand rows.
         with configured(best.sparkSession, "spark.sql.optimizer.windowGroupLimitThreshold", str(top)):
             ranking = spill(best.select("lang", F.col("rank").cast("long"), "phrase", "a", "l", "r", "n", "score"))
-        release(self._counts, self._pairs, self._open, self._survivors, *self.triples)
+        release(cuts, self._counts, self._pairs, self._open, self._survivors, *self.triples)
         return ranking
 
     def _scored_pairs(self) -> DataFrame:
