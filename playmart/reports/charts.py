@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from playmart.functions.text import fold
 from playmart.functions.time import week_of
-from playmart.operators.joins import lookup
 from playmart.operators.numbering import ranked
 from playmart.operators.rows import filled, top, top_per_group
 from playmart.plans.admission import plays
@@ -67,8 +66,12 @@ def weekly_chart(events: DataFrame, k: int = 20) -> DataFrame:
 
 
 def _chart(song_plays: DataFrame, key: str, dimension: DataFrame, label: str, k: int) -> DataFrame:
-    """Rank first and label afterwards, so an id's several descriptions never multiply its plays."""
-    best = top(song_plays.groupBy(key).agg(F.sum("plays").alias("plays")), [F.desc("plays"), key], k)
-    charted = dimension.withColumnRenamed("id", key).join(F.broadcast(best), key, "left_semi")
-    labels = charted.groupBy(key).agg(F.min(label).alias(label))
-    return lookup(best, labels, [key]).select("rank", key, label, "plays").orderBy("rank")
+    """Rank first and label afterwards, so an id's several descriptions never multiply its plays.
+
+    The ``k`` winners are fetched, so that they are ranked once and their ids reach the scan of the dimension.
+    """
+    best = top(song_plays.groupBy(key).agg(F.sum("plays").alias("plays")), [F.desc("plays"), key], k).toArrow()
+    labels = dimension.where(F.col("id").isin(best[key].to_pylist())).select(F.col("id").alias(key), label)
+    charted = song_plays.sparkSession.createDataFrame(best).unionByName(labels, allowMissingColumns=True)
+    merged = charted.groupBy(key).agg(*(F.min(column).alias(column) for column in ("rank", label, "plays")))
+    return merged.select("rank", key, label, "plays").orderBy("rank").limit(k)
