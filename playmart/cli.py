@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from playmart.config import Settings
 from playmart.definitions import named_queries
 from playmart.functions.time import TICKS_PER_SECOND, midnight
+from playmart.maintenance.changes import export_all, export_changes
 from playmart.maintenance.erasure import dormant_accounts, erase_accounts
+from playmart.maintenance.replay import replay_quarantine
 from playmart.plans import etl
 from playmart.plans.staging import load_account
 from playmart.plans.star import read_star, table_counts
@@ -24,6 +26,7 @@ from playmart.schemas import STG_EVENTS, STG_SONGS, TABLES
 from playmart.session import get_session
 from playmart.sources.files import file_groups, read_numbered_lines, read_path_list, read_whole_files, stream_lines
 from playmart.sources.packing import PACKED_SONG_FILES, folder_summary, pack_song_files
+from playmart.sources.trees import Tree, read_bodies
 from playmart.storage.warehouse import Warehouse
 from playmart.streaming.loads import ingest_log
 
@@ -69,8 +72,12 @@ def ingest(warehouse: Warehouse, settings: Settings, args: argparse.Namespace) -
 
 def pack(warehouse: Warehouse, settings: Settings, args: argparse.Namespace) -> DataFrame:
     """Pack a folder of one-song files, for loads whose settings name no song_folder."""
-    for group in file_groups(warehouse.spark, args.folder):
-        pack_song_files(warehouse, read_whole_files(warehouse.spark, *group))
+    if (tree := Tree(warehouse.spark, args.folder)).is_reachable():
+        with tree.walked() as (names, count):
+            pack_song_files(warehouse, read_bodies(names, count))
+    else:
+        for group in file_groups(warehouse.spark, args.folder):
+            pack_song_files(warehouse, read_whole_files(warehouse.spark, *group))
     return folder_summary(warehouse.read(PACKED_SONG_FILES))
 
 
@@ -93,7 +100,7 @@ def report(warehouse: Warehouse, settings: Settings, args: argparse.Namespace) -
 
 def sql(warehouse: Warehouse, settings: Settings, args: argparse.Namespace) -> DataFrame:
     """Run Spark SQL over the warehouse's tables."""
-    warehouse.publish()
+    warehouse.create_views()
     return warehouse.spark.sql(args.statement)
 
 
@@ -106,20 +113,35 @@ def compact(warehouse: Warehouse, settings: Settings, args: argparse.Namespace)
 
 
 def erase(warehouse: Warehouse, settings: Settings, args: argparse.Namespace) -> DataFrame:
-    """Erase the accounts that were last seen before a day from staging, the star and its quarantine."""
+    """Erase the accounts that were last seen before a day from every table that has them."""
     active_from = midnight(args.active_from) * TICKS_PER_SECOND[settings.rules.epoch_unit]
     erase_accounts(warehouse, dormant_accounts(warehouse.read(STG_EVENTS), active_from), settings.rules)
     etl.report_unused(warehouse)
     return etl.describe_tables(warehouse)
 
 
+def replay(warehouse: Warehouse, settings: Settings, args: argparse.Namespace) -> DataFrame:
+    """Repair the quarantined log lines, and bring them into staging and the star."""
+    return replay_quarantine(warehouse, read_path_list(warehouse.spark, settings.require("path_list")), settings.rules)
+
+
+def export(warehouse: Warehouse, settings: Settings, args: argparse.Namespace) -> DataFrame:
+    """Give copies of the fact what has changed since the last export."""
+    return export_all(warehouse) if args.whole else export_changes(warehouse)
+
+
+def register(warehouse: Warehouse, settings: Settings, args: argparse.Namespace) -> DataFrame:
+    """Register the tables in the settings' database, take their statistics, and show the data dictionary."""
+    return etl.register_tables(warehouse, settings.require("database"))
+
+
 def unused(warehouse: Warehouse, settings: Settings, args: argparse.Namespace) -> DataFrame:
     """List the folders that no table uses any more, which may be deleted."""
     return warehouse.spark.createDataFrame([(folder,) for folder in warehouse.unused_folders()], "folder string")
 
 
-_CHANGES_TABLES = (reset, run, load, stage, build, ingest, pack, validate, compact, erase)
-_ONLY_READS = (check, report, sql, unused)
+_CHANGES_TABLES = (reset, run, load, stage, build, ingest, pack, validate, compact, erase, replay, export)
+_ONLY_READS = (check, report, sql, register, unused)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -142,6 +164,7 @@ def build_parser() -> argparse.ArgumentParser:
     jobs[ingest].add_argument("--every", help="keep running at this interval, such as '5 minutes'")
     jobs[ingest].add_argument("--files-per-batch", type=int)
     jobs[erase].add_argument("--active-from", required=True, type=date.fromisoformat, metavar="DAY")
+    jobs[export].add_argument("--whole", action="store_true", help="export every fact, to start a copy from")
     jobs[pack].add_argument("folder")
     jobs[report].add_argument("name", choices=REPORT_NAMES)
     jobs[sql].add_argument("statement")

@@ -32,6 +32,8 @@ class Rules:
         Appending repeats the rows of earlier builds unless staging was emptied in between.
     strict: fail on the first bad record or row instead of quarantining it.
     strict_keys: fail a build whose star has repeated keys or broken references.
+    artist_buckets: store the fact in so many buckets by artist, so that SQL can group and
+        join on ``artist_id`` without a shuffle. With 0 it is only ordered by time.
     """
 
     epoch_unit: str = "s"
@@ -43,11 +45,14 @@ class Rules:
     mode: str = "overwrite"
     strict: bool = False
     strict_keys: bool = False
+    artist_buckets: int = 0
 
     def __post_init__(self) -> None:
         for name, choices in _CHOICES.items():
             if getattr(self, name) not in choices:
                 raise ValueError(f"{name} must be one of {choices}, not {getattr(self, name)!r}")
+        if self.artist_buckets < 0:
+            raise ValueError("artist_buckets must not be negative")
 
 
 DEFAULT_RULES = Rules()
@@ -62,7 +67,7 @@ class Settings:
     path_list: a JSON file whose ``jsonpaths`` array has one path per event column.
     song_folder: a tree of files with one JSON song each. Without it, songs are staged
         from the files that were packed into the warehouse beforehand.
-    database: a catalog database that holds an always current view of every table.
+    database: a catalog database in which every table is registered and kept current.
     """
 
     warehouse: str

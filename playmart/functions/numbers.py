@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from playmart.functions.text import sql_text
+
 _PLAIN = r"\A[+-]?\d+(\.\d*)?\z"
 _ANY_NUMBER = r"\A([+-]?)(?=\.?\d)(\d*+)\.?(\d*+)(?:[eE]([+-]?\d++))?\z"
 
@@ -29,39 +31,37 @@ def to_scale(value: Column, scale: int, rounding: str = "down") -> Column:
     return value.try_cast(f"decimal(18,{scale})")
 
 
-def parse_integer(text: Column, sql_type: str) -> Column:
-    """Text as a whole number, truncated toward zero; null if it is no number or does not fit.
+def parse_integer(column: str, sql_type: str) -> Column:
+    """A column of text as a whole number, truncated toward zero; null if it is no number or does not fit.
 
     The usual spelling is cut at its decimal point, which is exact at any length and
     much cheaper than building a decimal.
     """
-    return F.when(text.rlike(_PLAIN), F.substring_index(text, ".", 1).try_cast(sql_type)).otherwise(
-        _parse_wide(text).try_cast("bigint").try_cast(sql_type)
-    )
+    plain = f"try_cast(substring_index(`{column}`, '.', 1) AS {sql_type})"
+    other = f"try_cast(try_cast({_wide_number(column)} AS bigint) AS {sql_type})"
+    return F.expr(f"if(`{column}` RLIKE {sql_text(_PLAIN)}, {plain}, {other})")
 
 
-def parse_decimal(text: Column, scale: int, rounding: str = "down") -> Column:
-    """Text as a decimal(18, scale); null if it is no number or does not fit."""
+def parse_decimal(column: str, scale: int, rounding: str = "down") -> Column:
+    """A column of text as a decimal(18, scale); null if it is no number or does not fit."""
     if scale == 0 and rounding == "down":
-        return parse_integer(text, "decimal(18,0)")
-    return to_scale(_parse_wide(text), scale, rounding)
-
-
-def _parse_wide(text: Column) -> Column:
-    """Any spelling of a number, cut after ``_FRACTION_DIGITS``. The point moves in the text, so nothing rounds."""
-
-    def shifted(parts: Column) -> Column:
-        sign, whole_digits, digits = parts[0], parts[1], F.concat(parts[1], parts[2])
-        point = F.length(whole_digits) + F.coalesce(parts[3].try_cast("double"), F.lit(0))
-        # Beyond these bounds the result is zero, or too large, all the same.
-        point = F.greatest(F.lit(-_FRACTION_DIGITS), F.least(point, F.length(digits) + 40)).cast("int")
-        padded = F.rpad(F.concat(F.lit("0" * _FRACTION_DIGITS), digits), point + 2 * _FRACTION_DIGITS, "0")
-        significant = F.ltrim(padded, F.lit("0"))
-        return F.concat(sign, F.lit("0"), significant, F.lit(f"e-{_FRACTION_DIGITS}"))
-
-    parts = F.split(F.regexp_replace(text, _ANY_NUMBER, "$1 $2 $3 $4"), " ")
-    spelled = F.transform(F.array(parts), shifted)[0]
-    return F.when(text.rlike(_ANY_NUMBER), spelled.try_cast(f"decimal(38,{_FRACTION_DIGITS})"))
+        return parse_integer(column, "decimal(18,0)")
+    return to_scale(F.expr(_wide_number(column)), scale, rounding)
+
+
+def _wide_number(column: str) -> str:
+    """SQL for any spelling of a number, cut after ``_FRACTION_DIGITS``. The point moves in the text, so nothing rounds."""
+    sign, whole_digits, fraction, exponent = (f"parts[{place}]" for place in range(4))
+    digits = f"concat({whole_digits}, {fraction})"
+    point = f"length({whole_digits}) + coalesce(try_cast({exponent} AS double), 0)"
+    # Beyond these bounds the result is zero, or too large, all the same.
+    point = f"int(greatest(-{_FRACTION_DIGITS}, least({point}, length({digits}) + 40)))"
+    padded = f"rpad('{'0' * _FRACTION_DIGITS}' || {digits}, {point} + {2 * _FRACTION_DIGITS}, '0')"
+    shifted = f"concat({sign}, '0', trim(LEADING '0' FROM {padded}), 'e-{_FRACTION_DIGITS}')"
+
+    parts = f"split(regexp_replace(`{column}`, {sql_text(_ANY_NUMBER)}, '$1 $2 $3 $4'), ' ')"
+    number = f"try_cast(transform(array({parts}), parts -> {shifted})[0] AS decimal(38,{_FRACTION_DIGITS}))"
+    return f"if(`{column}` RLIKE {sql_text(_ANY_NUMBER)}, {number}, NULL)"
 
 
 def total_seconds(length: Column | str) -> Column:

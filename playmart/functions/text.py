@@ -20,3 +20,8 @@ def device_of(user_agent: Column | str) -> Column:
     """The device class: the first item in a user agent's parentheses, or 'unknown'."""
     device = fold(F.regexp_extract(user_agent, r"\(([^;)]*)", 1))
     return F.coalesce(F.nullif(device, F.lit("")), F.lit("unknown"))
+
+
+def sql_text(value: str) -> str:
+    """A string as a literal of Spark SQL."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"

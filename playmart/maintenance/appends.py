@@ -4,15 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.config import DEFAULT_RULES, Rules
 from playmart.maintenance.refresh import calendar_values
-from playmart.plans.star import append_songplays
+from playmart.plans.star import append_songplays, fact_table
 from playmart.schemas import SONGPLAYS
+from playmart.storage.layout import LOAD
 from playmart.storage.warehouse import Batch, Warehouse
 
 
@@ -25,7 +25,7 @@ def append_months(
     warehouse: Warehouse, log: DataFrame, songs: DataFrame, months: Iterable[date], rules: Rules = DEFAULT_RULES
 ) -> list[date]:
     """Append the plays delivered in each month as one batch. Returns the months that were new."""
-    warehouse.create(SONGPLAYS)
+    warehouse.create(fact_table(rules))
     appended = []
     for month in months:
         delivered = log.where(F.col("file_day").between(month, F.last_day(F.lit(month))))
@@ -36,14 +36,13 @@ def append_months(
 
 def month_summary(warehouse: Warehouse, months: Iterable[date]) -> DataFrame:
     """Per monthly batch with facts: their number, their id range and the earliest play."""
-    nothing = warehouse.read(SONGPLAYS, parts=[]).withColumn("batch_month", F.lit(None).cast("date"))
-    batches = [
-        warehouse.read(SONGPLAYS, source=_batch(month).source).withColumn("batch_month", F.lit(month))
-        for month in months
-    ]
+    loads = warehouse.state(SONGPLAYS).loads
+    month_of = {loads[_batch(month).source]: month for month in months if _batch(month).source in loads}
+    labels = F.create_map(*(F.lit(item) for entry in month_of.items() for item in entry)).cast("map<bigint,date>")
     return (
-        reduce(DataFrame.unionByName, batches, nothing)
-        .groupBy("batch_month")
+        warehouse.read(SONGPLAYS, hidden=True)
+        .where(F.col(LOAD).isin(list(month_of)))
+        .groupBy(labels[F.col(LOAD)].alias("batch_month"))
         .agg(
             F.count("*").alias("fact_rows"),
             F.min("id").alias("first_id"),

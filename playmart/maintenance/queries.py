@@ -5,13 +5,13 @@ Each builds its table in a scratch warehouse, applies the later data and reports
 
 from __future__ import annotations
 
-import uuid
 from datetime import date, timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playmart.config import Rules
 from playmart.functions.time import midnight, to_timestamp
 from playmart.maintenance import appends, daily_totals, erasure, history, rematch, repair, upserts
 from playmart.maintenance.refresh import calendar_values
@@ -23,7 +23,7 @@ from playmart.quality.audits import distinct_events
 from playmart.schemas import SONGPLAYS, SONGS, STG_EVENTS, STG_SONGS, TIME, USERS, Table
 from playmart.session import run_together
 from playmart.sources.datasets import read_catalog, read_dataset, read_log
-from playmart.storage.scratch import scratch_path, spill
+from playmart.storage.scratch import scratch_database, scratch_path, spill
 from playmart.storage.warehouse import Batch, Warehouse
 
 NEW_DELIVERIES_FROM = date(2021, 1, 1)
@@ -110,12 +110,15 @@ def erase_dormant_accounts(spark: SparkSession, data_dir: str, active_from: date
 def serve_star_to_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the log month by month, and after each load report the levels from an analyst's own SQL session."""
     warehouse, log = Warehouse.scratch(spark), read_log(spark, data_dir)
-    database, analyst = f"star_{uuid.uuid4().hex}", spark.newSession()
+    database, analyst = scratch_database(spark), spark.newSession()
     etl.create_tables(warehouse)
-    spark.sql(f"CREATE DATABASE {database} LOCATION '{warehouse.root}/_catalog'")
     warehouse.publish(database)
     analyst.catalog.setCurrentDatabase(database)
     analyst.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
+    # A session remembers a table's size from its first look, so one that outlives loads broadcasts by measured sizes.
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    analyst.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", threshold)
+    analyst.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
 
     def report(month: date | None) -> DataFrame:
         path = scratch_path(spark)
@@ -132,6 +135,14 @@ def serve_star_to_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, reports)
 
 
+def register_warehouse_tables(spark: SparkSession, data_dir: str, buckets: int = 16) -> DataFrame:
+    """Store staging and the star, open them by location in a new SQL database, and read its data dictionary."""
+    stored, rules = Warehouse.scratch(spark), Rules(artist_buckets=buckets)
+    stage_typed(stored, read_log(spark, data_dir), read_catalog(spark, data_dir), rules)
+    etl.refresh_star(stored, rules, allow_empty=True)
+    return etl.register_tables(Warehouse(spark, stored.root), scratch_database(spark))
+
+
 def upsert_users(spark: SparkSession, data_dir: str, new_from: date = NEW_DELIVERIES_FROM) -> DataFrame:
     """Store a profile per listener from the older deliveries, then merge the newer ones into it."""
     warehouse, log = Warehouse.scratch(spark), read_log(spark, data_dir)

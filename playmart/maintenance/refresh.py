@@ -11,11 +11,11 @@ from playmart.storage.warehouse import Batch, Warehouse
 def unapplied(warehouse: Warehouse, base: Table, derived: Table) -> tuple[DataFrame, Batch]:
     """The rows written to ``base`` since ``derived`` was refreshed, and the batch to refresh it under.
 
-    That batch records the base's version, so a refresh that stopped is caught up by the next.
+    That batch records the base's last load, so a refresh that stopped is caught up by the next.
     """
     warehouse.create(derived)
-    reflected = warehouse.state(derived).batches.get(base.name, 0)
-    return warehouse.read(base, after_version=reflected), Batch(base.name, warehouse.state(base).content_version)
+    reflected, last = warehouse.state(derived).batches.get(base.name, 0), warehouse.state(base).last_load
+    return warehouse.split_at(base, reflected, last)[1], Batch(base.name, last)
 
 
 def calendar_values(rows: DataFrame, period: Column | str) -> list:

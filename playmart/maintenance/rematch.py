@@ -1,8 +1,8 @@
 """Giving unmatched plays their songs once the catalog has caught up.
 
-The plain fact forgets what an unmatched play was called. This form of it keeps the title
-and length of those plays, and stores them as a part of their own, so that a rematch
-rewrites only them.
+A load gives a play a fact for every late song that fits it. This form of the fact instead keeps its
+number of rows: it shows the title and length of unmatched plays and stores them as a part of their
+own, and a rematch fills in one song each and rewrites only them.
 """
 
 from __future__ import annotations
@@ -19,16 +19,17 @@ from playmart.plans.admission import LoadError
 from playmart.plans.facts import FACT_COLUMNS, MATCH_KEY, match_targets, matched_plays, rejected_plays
 from playmart.plans.quarantine import with_quarantine
 from playmart.plans.star import write_numbered
-from playmart.schemas import MEASURE, SONGPLAYS, Field
+from playmart.schemas import MATCHED, MEASURE, SONGPLAYS, UNMATCHED, Field, Table
 from playmart.storage.scratch import spilled
 from playmart.storage.warehouse import Warehouse
 
-MATCHED, UNMATCHED, RECOVERED = "matched", "unmatched", "recovered"
+RECOVERED = "recovered"
 
-REMATCHABLE_PLAYS = replace(
-    SONGPLAYS,
-    name="rematchable_songplays",
-    fields=(*SONGPLAYS.fields, Field("song"), Field("length", MEASURE)),
+REMATCHABLE_PLAYS = Table(
+    "rematchable_songplays",
+    (*SONGPLAYS.fields, Field("song"), Field("length", MEASURE)),
+    key=SONGPLAYS.key,
+    sort_by=SONGPLAYS.sort_by,
     part_by=f"CASE WHEN song_id IS NULL THEN '{UNMATCHED}' WHEN song IS NULL THEN '{MATCHED}' ELSE '{RECOVERED}' END",
 )
 
@@ -38,7 +39,7 @@ def store_rematchable(warehouse: Warehouse, events: DataFrame, songs: DataFrame,
     table = REMATCHABLE_PLAYS.with_scale(rules.decimal_scale)
     kept_key = [F.when(F.isnull("song_id"), F.col(name)).alias(name) for name in MATCH_KEY]
     facts = matched_plays(events, songs, rules).select(*FACT_COLUMNS, *kept_key)
-    store = partial(write_numbered, partial(warehouse.replace, table), facts, first_id=0)
+    store = partial(write_numbered, warehouse.replace, table, facts, first_id=0)
     with_quarantine(table, rejected_plays(events), rules, warehouse.replace, store)
 
 

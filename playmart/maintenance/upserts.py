@@ -21,7 +21,7 @@ from playmart.schemas import CATALOG, PROFILE, SONGS, USERS, Table
 from playmart.storage.warehouse import Batch, Warehouse
 
 CURRENT_USERS = Table.of(
-    "current_users", {**USERS.types, "as_of": "timestamp_ntz", "action": "string"}, sort_by=("id",)
+    "current_users", {**USERS.types, "as_of": "timestamp_ntz", "action": "string"}, sort_by=("id",), account="id"
 )
 CURRENT_SONGS = Table.of(
     "current_songs", {**SONGS.types, "sent_at": "timestamp_ntz", "action": "string"}, sort_by=("id",)

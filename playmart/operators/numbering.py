@@ -1,12 +1,13 @@
 """Ids, ranks and running totals over more rows than one task can sort.
 
-Each task numbers its own rows and adds the total of the tasks before it. The rows must
-be stored in between: recomputed after a lost executor, they could fall to other tasks.
+Each task numbers its own rows and adds the total of the tasks before it. In between, the rows
+must be stored or their tasks fixed: planned anew, they could fall to other tasks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,6 +33,35 @@ def dense_ids(placed: DataFrame, name: str = "id", start: int = 0) -> DataFrame:
     return numbered.drop("_task", "_place", "_offset")
 
 
+def numbered_ranges(
+    rows: DataFrame, order: Sequence[Column | str], name: str = "id", start: int = 0
+) -> tuple[DataFrame, int]:
+    """Rows dealt into ranges of ``order`` with the ids ``start``, ``start + 1``, ..., and their number.
+
+    The rows are shuffled once and stored nowhere else. One job counts each range, and whatever
+    reads the result takes the same shuffle again. A row's range depends on its values and on the
+    task that made it, which parts exact copies. So a task that is retried, on either side of the
+    shuffle, handles the same rows as before, and its range keeps its ids.
+    """
+    tiebreak = F.xxhash64(F.spark_partition_id(), *rows.columns)
+    ranges = _planned_once(rows.withColumn("_tiebreak", tiebreak).repartitionByRange(*order, "_tiebreak"))
+    counted = dict(ranges.groupBy(F.spark_partition_id()).count().collect())
+    firsts = list(accumulate((counted.get(task, 0) for task in range(max(counted, default=0) + 1)), initial=start))
+
+    first, task = F.expr(f"array({', '.join(f'{first}L' for first in firsts)})"), F.spark_partition_id()
+    position = F.monotonically_increasing_id().bitwiseAND((1 << _POSITION_BITS) - 1)
+    numbered = ranges.drop("_tiebreak").withColumn(name, first[task] + position)
+    overflow = F.raise_error("A range has more rows than were counted, so its input is not repeatable")
+    checked = F.when(F.col(name) < first[task + 1], F.col(name)).otherwise(overflow)
+    return numbered.withColumn(name, checked), firsts[-1] - start
+
+
+def _planned_once(rows: DataFrame) -> DataFrame:
+    """The rows behind one fixed physical plan, whose shuffles all jobs on the result share. Their lineage stays."""
+    spark, planned = rows.sparkSession, rows._jdf.queryExecution().toRdd()
+    return DataFrame(spark._jsparkSession.internalCreateDataFrame(planned, rows._jdf.schema(), False), spark)
+
+
 def ranked(
     rows: DataFrame, order: Sequence[Column | str], within: Sequence[str] = (), running: dict[str, str] | None = None
 ) -> DataFrame:

@@ -19,6 +19,9 @@ MATCH_KEY = ("song", "length")
 FACT_COLUMNS = tuple(SONGPLAYS.columns[1:])
 PLAY_COLUMNS = tuple(column for column in FACT_COLUMNS if column not in ("song_id", "artist_id"))
 
+# The columns of a matched play that the stored fact keeps out of sight.
+HIDDEN_NAMES = {field.name.removeprefix("_"): field.name for field in SONGPLAYS.hidden}
+
 
 def keyed_plays(events: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """All plays, with ``length`` at the precision at which songs are matched."""
@@ -66,6 +69,16 @@ def play_facts(events: DataFrame, songs: DataFrame, rules: Rules = DEFAULT_RULES
     return matched_plays(events, songs, rules).select(*FACT_COLUMNS)
 
 
+def keyed_facts(events: DataFrame, songs: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """``play_facts`` with the hidden columns of the stored fact."""
+    return as_keyed_facts(matched_plays(events, songs, rules))
+
+
+def as_keyed_facts(matched: DataFrame, *carried: str) -> DataFrame:
+    """Plays joined to songs, reduced to the fact's stored columns without its id."""
+    return matched.select(*FACT_COLUMNS, *(F.col(name).alias(hidden) for name, hidden in HIDDEN_NAMES.items()), *carried)
+
+
 def songless_facts(events: DataFrame, songs: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The rows of the fact without their songs, for reports that only count them.
 

@@ -8,11 +8,14 @@ from __future__ import annotations
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from playmart.config import Rules
 from playmart.plans import dimensions, facts, star
 from playmart.reports.catalog import artist_summary
-from playmart.schemas import ARTISTS, SONGPLAYS, SONGS, STAR, TIME, USERS, Field
+from playmart.schemas import ARTISTS, MATCHED, SONGPLAYS, SONGS, STAR, TIME, UNMATCHED, USERS, Field
 from playmart.sources.datasets import read_catalog, read_log
+from playmart.storage.scratch import scratch_database
 from playmart.storage.warehouse import Warehouse
 
 UNIQUE_USERS = replace(USERS, name="unique_users", sort_by=("id",))
@@ -72,12 +75,18 @@ def fact_songplays_best_match(spark: SparkSession, data_dir: str) -> DataFrame:
     return facts.best_match_facts(read_log(spark, data_dir), read_catalog(spark, data_dir))
 
 
-def store_plays_by_artist(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the fact with each artist's plays together, and summarise it per artist."""
+def store_plays_by_artist(spark: SparkSession, data_dir: str, buckets: int = 16) -> DataFrame:
+    """Store the fact with each artist's plays together, and summarise it per artist.
+
+    The matched facts are grouped in their buckets, without a shuffle. The unmatched ones all
+    share one bucket, so they are read as plain files, by as many tasks as it takes.
+    """
     warehouse = Warehouse.scratch(spark)
     songs = dimensions.song_dimension(read_catalog(spark, data_dir))
-    star.StarWriter(warehouse).songplays(read_log(spark, data_dir), songs, layout=star.by_artist())
-    return artist_summary(warehouse.read(SONGPLAYS))
+    star.StarWriter(warehouse, Rules(artist_buckets=buckets)).songplays(read_log(spark, data_dir), songs)
+    matched = warehouse.publish(scratch_database(spark)).read(SONGPLAYS.name).where(F.col("matching") == MATCHED)
+    unmatched = warehouse.read(SONGPLAYS, star.fact_parts(warehouse, UNMATCHED))
+    return artist_summary(matched).unionByName(artist_summary(unmatched))
 
 
 def build_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,11 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.config import DEFAULT_RULES, Rules
-from playmart.operators.numbering import dense_ids, with_places
+from playmart.operators.numbering import numbered_ranges
 from playmart.operators.rows import filled
 from playmart.plans.admission import LoadError, admitted, is_play, plays, rejected
 from playmart.plans.dimensions import artist_dimension, song_dimension, time_dimension, user_dimension
-from playmart.plans.facts import admitted_plays, play_facts, rejected_plays
+from playmart.plans.facts import admitted_plays, keyed_facts, play_facts, rejected_plays
 from playmart.plans.quarantine import with_quarantine
 from playmart.quality.constraints import foreign_key_report, unique_key_report
 from playmart.schemas import (
@@ -29,10 +29,9 @@ from playmart.schemas import (
     TIME,
     USERS,
     Table,
-    bucket_of,
 )
 from playmart.session import run_together
-from playmart.storage.scratch import spilled
+from playmart.storage.layout import deal, file_order, with_part
 from playmart.storage.warehouse import Batch, Warehouse
 
 _KEY_OF_STAGING = {STG_EVENTS.name: "user_id", STG_SONGS.name: "song_id"}
@@ -62,15 +61,17 @@ class StarWriter:
     def songs(self, catalog: DataFrame) -> None:
         self._from_catalog(SONGS, song_dimension(catalog, self.rules), catalog)
 
-    def songplays(self, events: DataFrame, songs: DataFrame, layout: Table = SONGPLAYS) -> None:
+    def songplays(self, events: DataFrame, songs: DataFrame) -> None:
         """Write the fact, with ids from 0 or, when appending, from the next free one."""
+        table = fact_table(self.rules)
 
         def store() -> None:
-            if not self._is_built(layout):
-                first_id = next_id(self.warehouse, layout) if self.rules.mode == "append" else 0
-                write_numbered(partial(self._write, layout), play_facts(events, songs, self.rules), first_id)
+            if not self._is_built(table):
+                first_id = next_id(self.warehouse, table) if self.rules.mode == "append" else 0
+                write = partial(self._write, songs_load=self.warehouse.state(SONGS).last_load)
+                write_numbered(write, table, keyed_facts(events, songs, self.rules), first_id)
 
-        with_quarantine(layout, rejected_plays(events), self.rules, self._write, store)
+        with_quarantine(table, rejected_plays(events), self.rules, self._write, store)
 
     def _from_catalog(self, table: Table, rows: DataFrame, catalog: DataFrame) -> None:
         store = partial(self._insert, table.with_scale(self.rules.decimal_scale), rows)
@@ -92,9 +93,26 @@ class StarWriter:
             self.written.append(table.name)
 
 
+def fact_table(rules: Rules = DEFAULT_RULES) -> Table:
+    """The fact as these rules store it.
+
+    With ``Rules.artist_buckets``, each file holds one bucket in order of artist and time. A bucket may
+    span several files, so the unmatched plays or a star's plays are not left to a single writing task.
+    """
+    table = SONGPLAYS.with_scale(rules.decimal_scale)
+    if not rules.artist_buckets:
+        return table
+    return replace(table, bucket_by="artist_id", buckets=rules.artist_buckets, sort_by=("artist_id", *table.sort_by))
+
+
+def fact_parts(warehouse: Warehouse, matching: str) -> list[str]:
+    """The parts of the stored fact that hold its matched, or its unmatched, plays."""
+    return [part for part in warehouse.parts(SONGPLAYS) if SONGPLAYS.part_values(part)[-1] == matching]
+
+
 def staging_stamp(warehouse: Warehouse, rules: Rules) -> dict:
-    """A build id that names the rules and the content of each staging table. Compaction does not change it."""
-    return {"rules": repr(rules), **{table.name: warehouse.state(table).content_version for table in STAGING}}
+    """A build id that names the rules and the last load of each staging table. Upkeep does not change it."""
+    return {"rules": repr(rules), **{table.name: warehouse.state(table).last_load for table in STAGING}}
 
 
 def build_star(
@@ -109,9 +127,10 @@ def build_star(
     """Fill the five star tables from staged rows, and return the names of those written.
 
     The checks come first, so a star that would fail them never replaces a good one.
-    Each table stays readable until its new content is complete. A build that stopped is
-    finished by calling this again with the same ``build_id``. Only the fact has to wait for
-    another table, the stored songs; the rest run side by side unless ``parallel`` is off.
+    Each table stays readable until its new content is complete, and SQL sees the old star
+    until all are. A build that stopped is finished by calling this again with the same
+    ``build_id``. Only the fact has to wait for another table, the stored songs; the rest
+    run side by side unless ``parallel`` is off.
     """
     if not allow_empty:
         require_plays(events, rules)
@@ -128,13 +147,14 @@ def build_star(
         songplays()
 
     time, artists, users = partial(writer.time, events), partial(writer.artists, catalog), partial(writer.users, events)
-    if parallel:
-        run_together(warehouse.spark, songs_then_songplays, time, artists, users)
-    else:
-        for step in (time, artists, partial(writer.songs, catalog), users, songplays):
-            step()
-    if rules.mode == "append":
-        check_star(warehouse, rules)
+    with warehouse.loading(STAR):
+        if parallel:
+            run_together(warehouse.spark, songs_then_songplays, time, artists, users)
+        else:
+            for step in (time, artists, partial(writer.songs, catalog), users, songplays):
+                step()
+        if rules.mode == "append":
+            check_star(warehouse, rules)
     return [table.name for table in STAR if table.name in writer.written]
 
 
@@ -142,24 +162,28 @@ def append_songplays(
     warehouse: Warehouse, events: DataFrame, songs: DataFrame, batch: Batch, rules: Rules = DEFAULT_RULES
 ) -> bool:
     """Add one batch's facts under the next free ids. False if the batch was already there."""
-    is_new = not warehouse.holds(SONGPLAYS, batch)
+    table, is_new = fact_table(rules), not warehouse.holds(SONGPLAYS, batch)
     append = partial(warehouse.append, batch=batch)
 
     def store() -> None:
         if is_new:
-            write_numbered(partial(append, SONGPLAYS), play_facts(events, songs, rules), next_id(warehouse, SONGPLAYS))
+            write_numbered(append, table, keyed_facts(events, songs, rules), next_id(warehouse, table))
 
-    with_quarantine(SONGPLAYS, rejected_plays(events), rules, append, store)
+    with_quarantine(table, rejected_plays(events), rules, append, store)
     return is_new
 
 
-def write_numbered(write: Callable[..., object], rows: DataFrame, first_id: int) -> None:
-    """Give rows consecutive ids and hand them to ``write``, which notes the next free id.
+def write_numbered(
+    write: Callable[..., object], table: Table, rows: DataFrame, first_id: int, with_ids: DataFrame | None = None
+) -> None:
+    """Give rows consecutive ids and hand them to ``write``, along with any that come ``with_ids``.
 
-    The spill also spares the sorted write from running the join twice, once to sample it.
+    The shuffle that lays the rows out also numbers them, so they are written once. The next free id is noted.
     """
-    with spilled(with_places(rows)) as placed:
-        write(dense_ids(placed, start=first_id), next_id=first_id + placed.count())
+    numbered, count = numbered_ranges(with_part(rows, table), file_order(table, without="id"), start=first_id)
+    if with_ids is not None:
+        numbered = numbered.unionByName(deal(with_ids, table), allowMissingColumns=True)
+    write(table, numbered, dealt=True, next_id=first_id + count)
 
 
 def next_id(warehouse: Warehouse, table: Table) -> int:
@@ -170,15 +194,6 @@ def next_id(warehouse: Warehouse, table: Table) -> int:
     return warehouse.read(table).agg(F.coalesce(F.max("id") + 1, F.lit(0))).first()[0]
 
 
-def by_artist(buckets: int = 16) -> Table:
-    """The fact's layout for work per artist: a part per hash bucket, in artist and time order.
-
-    A bucket may span several files, so the unmatched plays or a star's plays are not
-    left to a single task.
-    """
-    return replace(SONGPLAYS, part_by=bucket_of("artist_id", buckets), sort_by=("artist_id", "start_time", "id"))
-
-
 def derive_star(events: DataFrame, catalog: DataFrame, rules: Rules = DEFAULT_RULES) -> dict[str, DataFrame]:
     """What a build would store, by table name, without storing it. The fact has no ids yet."""
     songs = song_dimension(catalog, rules)

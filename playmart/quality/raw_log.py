@@ -9,25 +9,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StringType
 
 from playmart.config import DEFAULT_RULES, Rules
-from playmart.schemas import Table
-from playmart.sources.records import JSON_STRING, check_log_lines, faulty_records, with_document
+from playmart.plans.staging import quarantine_of
+from playmart.schemas import STG_EVENTS, Table
+from playmart.sources.records import JSON_STRING, check_log_lines, faulty_lines, with_document
 from playmart.storage.scratch import spilled
 from playmart.storage.warehouse import Warehouse
 
-BAD_LINES = Table.of(
-    "bad_log_lines",
-    {"file_path": "string", "line_no": "bigint", "reason": "string", "column_name": "string", "record": "string"},
-    sort_by=("file_path", "line_no"),
-)
+BAD_LINES = Table.of("bad_log_lines", quarantine_of(STG_EVENTS).types, sort_by=("file_path", "line_no"))
 
 
 def store_bad_lines(
     warehouse: Warehouse, lines: DataFrame, paths: Sequence[str], rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Store and return each line that a load would reject, with its position, fault and text."""
-    verdicts = check_log_lines(lines, paths, rules).select("file_path", "line_no", "outcome", "column_name", "record")
-    with spilled(verdicts) as checked:
-        return warehouse.store(BAD_LINES, faulty_records(checked, "file_path", "line_no"))
+    kept = ("file_path", "line_no", "user_id", "named_user", "outcome", "column_name", "record")
+    with spilled(check_log_lines(lines, paths, rules).select(*kept)) as checked:
+        return warehouse.store(BAD_LINES, faulty_lines(checked, "file_path", "line_no")).drop("user_id")
 
 
 def key_drift(lines: DataFrame, paths: Sequence[str]) -> DataFrame:

@@ -13,6 +13,14 @@ MEASURE = "decimal(18,0)"
 PLAYS = "plays"
 CATALOG = "catalog"
 
+# The two kinds of part that the fact has for each month.
+MATCHED, UNMATCHED = "matched", "unmatched"
+
+# Spark hands no filter on a timestamp without zone to the Parquet reader, so only parts can skip by time.
+_START_MONTH = "left(string(date(start_time)), 7)"
+
+_LAYOUT = ("sort_by", "part_by", "part_names", "bucket_by", "buckets", "searched_by", "account")
+
 
 @dataclass(frozen=True)
 class Field:
@@ -34,6 +42,12 @@ class Table:
         over several files.
     part_by: a SQL expression that names the part each row belongs to. Parts can be
         read and replaced on their own.
+    part_names: the partition columns that SQL sees. A part's name is their values, joined by '_'.
+    bucket_by: a column by whose hash the files are split into ``buckets``, which SQL can
+        group and join on without a shuffle.
+    searched_by: columns of which each row group keeps a Bloom filter.
+    hidden: columns that are stored for the jobs' own use. Their names begin with '_'.
+    account: the column that says whose a row is, if that is not ``user_id``.
     """
 
     name: str
@@ -41,11 +55,32 @@ class Table:
     key: str | None = None
     sort_by: tuple[str, ...] = ()
     part_by: str | None = None
+    part_names: tuple[str, ...] = ("part",)
+    bucket_by: str | None = None
+    buckets: int = 0
+    searched_by: tuple[str, ...] = ()
+    hidden: tuple[Field, ...] = ()
+    account: str | None = None
 
     @classmethod
     def of(cls, name: str, columns: dict[str, str], **layout) -> Table:
         """Declare a table without constraints from its column names and types."""
-        return cls(name, tuple(Field(*column) for column in columns.items()), **layout)
+        fields = [Field(*column) for column in columns.items()]
+        hidden = tuple(field for field in fields if field.name.startswith("_"))
+        return cls(name, tuple(field for field in fields if field not in hidden), hidden=hidden, **layout)
+
+    @property
+    def layout(self) -> dict:
+        """What ``of`` takes besides the columns."""
+        return {name: getattr(self, name) for name in _LAYOUT}
+
+    @property
+    def account_column(self) -> str | None:
+        return self.account or ("user_id" if "user_id" in self.columns else None)
+
+    @property
+    def stored_types(self) -> dict[str, str]:
+        return {field.name: field.type for field in self.fields + self.hidden}
 
     @property
     def columns(self) -> list[str]:
@@ -62,13 +97,22 @@ class Table:
     def field(self, name: str) -> Field:
         return self.fields[self.columns.index(name)]
 
+    def part_values(self, part: str | None) -> list[str]:
+        """The values of the ``part_names`` in a part's name."""
+        return part.split("_", len(self.part_names) - 1) if self.part_by else []
+
     def with_types(self, types: dict[str, str]) -> Table:
         """The same table with other types for the named columns."""
-        return replace(self, fields=tuple(replace(f, type=types.get(f.name, f.type)) for f in self.fields))
+        fields, hidden = (
+            tuple(replace(field, type=types.get(field.name, field.type)) for field in group)
+            for group in (self.fields, self.hidden)
+        )
+        return replace(self, fields=fields, hidden=hidden)
 
     def with_scale(self, scale: int) -> Table:
         """The same table with ``scale`` fraction digits in durations and coordinates."""
-        return self.with_types({field.name: f"decimal(18,{scale})" for field in self.fields if field.type == MEASURE})
+        measures = [name for name, sql_type in self.stored_types.items() if sql_type == MEASURE]
+        return self.with_types(dict.fromkeys(measures, f"decimal(18,{scale})"))
 
 
 def bucket_of(column: str, buckets: int) -> str:
@@ -134,6 +178,8 @@ TIME = Table(
     ),
     key="start_time",
     sort_by=("start_time",),
+    part_by=_START_MONTH,
+    part_names=("start_month",),
 )
 
 ARTISTS = Table(
@@ -173,6 +219,7 @@ USERS = Table(
     ),
     key="id",
     sort_by=("last_name", "id"),
+    account="id",
 )
 
 SONGPLAYS = Table(
@@ -190,6 +237,11 @@ SONGPLAYS = Table(
     ),
     key="id",
     sort_by=("start_time", "id"),
+    part_by=f"{_START_MONTH} || if(song_id IS NULL, '_{UNMATCHED}', '_{MATCHED}')",
+    part_names=("start_month", "matching"),
+    searched_by=("_song",),
+    # The play's title and length, and its song's year: what it takes to match it to a song that comes later.
+    hidden=(Field("_song"), Field("_length", MEASURE), Field("_year", "int")),
 )
 
 STAGING = (STG_EVENTS, STG_SONGS)

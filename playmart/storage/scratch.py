@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playmart.functions.text import sql_text
 from playmart.session import configured
 from playmart.storage.filesystem import new_folder, remove_own_folder
 
@@ -37,6 +39,13 @@ def scratch_path(spark: SparkSession) -> str:
     return new_folder(shared_root(spark), "playmart")
 
 
+def scratch_database(spark: SparkSession) -> str:
+    """The name of a new, empty database in the session's catalog, with its folder under the shared root."""
+    name = f"playmart_{uuid.uuid4().hex}"
+    spark.sql(f"CREATE DATABASE {name} LOCATION {sql_text(scratch_path(spark))}")
+    return name
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute rows once and cut their lineage. The cheaper choice for narrow rows."""
     shared_root(rows.sparkSession)

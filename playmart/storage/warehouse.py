@@ -10,6 +10,7 @@ small commit file lists that folder:
 A folder that the latest commit does not list is never read. This process removes those that
 it wrote itself, and ``unused_folders`` names the ones that earlier runs have left.
 
+A table's writes are its loads, and every row carries the number of the one that brought it.
 A table has one writer at a time. A reader stays valid through the next write.
 """
 
@@ -17,21 +18,19 @@ from __future__ import annotations
 
 import json
 import logging
-import math
 import re
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
-from functools import partial
 from typing import NamedTuple
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.operators.joins import lookup
 from playmart.schemas import Table
+from playmart.session import configured
+from playmart.storage.catalog import Catalog
 from playmart.storage.filesystem import (
     SET_ASIDE,
     Folder,
@@ -42,12 +41,16 @@ from playmart.storage.filesystem import (
     remove_own_folder,
     remove_set_aside,
 )
+from playmart.storage.layout import LOAD, conform, write_files
 from playmart.storage.scratch import scratch_path
 
 log = logging.getLogger(__name__)
 
 _WRITE_FOLDER = re.compile(r"v\d+-[0-9a-f]{32}")
 
+# The commits under this name note, for the tables of an unfinished load, the versions that SQL still sees.
+_HELD_BACK = "_held_back"
+
 
 class Batch(NamedTuple):
     """Names a write so that repeating it does nothing. A source's numbers must increase."""
@@ -57,33 +60,31 @@ class Batch(NamedTuple):
 
 
 class Piece(NamedTuple):
-    """The files that one write put into its folder, or into one part of it, less those ``rewritten`` since."""
+    """The folder of one write, or one part in it."""
 
     folder: str
     part: str | None
-    version: int
-    source: str | None
-    rewritten: Sequence[str] = ()
 
 
 @dataclass
 class Commit:
     """The state of a table.
 
-    ``table_id`` is new after every drop, and None while the table is absent. ``notes`` are
-    what the last writer said about the content; the next write replaces them.
-    ``content_version`` is the last commit that changed the rows, which compaction does not.
-    Every commit after ``appended_since`` has only added rows, in pieces of its own.
+    ``table_id`` is new after every drop, and None while the table is absent. The content began
+    with ``first_load``; later loads have added to it or replaced parts. ``batches`` has each
+    source's latest number, and ``loads`` the load that it was. ``notes`` are what the last load
+    said about the content.
     """
 
     version: int = 0
-    content_version: int = 0
-    appended_since: int = 0
     table_id: str | None = None
+    first_load: int = 0
+    last_load: int = 0
     types: dict[str, str] = field(default_factory=dict)
     layout: dict = field(default_factory=dict)
     pieces: list[Piece] = field(default_factory=list)
     batches: dict[str, int] = field(default_factory=dict)
+    loads: dict[str, int] = field(default_factory=dict)
     notes: dict = field(default_factory=dict)
 
 
@@ -95,7 +96,6 @@ class Warehouse:
         self.root = qualify(spark, root)
         self._files = Folder(spark, self.root)
         self._seen_versions: dict[str, int] = {}
-        self._has_session_views = False
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
@@ -103,13 +103,7 @@ class Warehouse:
         return cls(spark, scratch_path(spark))
 
     def state(self, table: Table | str) -> Commit:
-        latest = self._latest_version(_name(table))
-        if not latest:
-            return Commit()
-        stored = json.loads(self._files.read(_commit_file(_name(table), latest)))
-        commit = Commit(**{"content_version": latest, "appended_since": latest, **stored})
-        commit.pieces = [Piece(*piece) for piece in commit.pieces]
-        return commit
+        return self._state_at(_name(table), self._latest_version(_name(table)))
 
     def exists(self, table: Table | str) -> bool:
         return self.state(table).table_id is not None
@@ -124,51 +118,67 @@ class Warehouse:
     def parts(self, table: Table | str) -> list[str]:
         return sorted({piece.part for piece in self.state(table).pieces})
 
-    def read(
-        self,
-        table: Table | str,
-        parts: Iterable | None = None,
-        source: str | None = None,
-        after_version: int = 0,
-        until_version: float = math.inf,
-    ) -> DataFrame:
-        """A table's rows; optionally only those in some parts, from one source or of a range of commits."""
+    def declaration(self, table: Table | str) -> Table:
+        """A table's columns and layout, as it was last written."""
+        return _declared(_name(table), self.state(table))
+
+    def read(self, table: Table | str, parts: Iterable | None = None, hidden: bool = False) -> DataFrame:
+        """A table's rows, or those in some parts. With ``hidden``, also their hidden columns and load number."""
         commit = self.state(table)
         if commit.table_id is None:
             raise LookupError(f"No table {_name(table)} in {self.root}")
-        wanted = None if parts is None else set(map(str, parts))
-        pieces = [
-            piece
-            for piece in commit.pieces
-            if wanted is None or piece.part in wanted
-            if source in (None, piece.source) and after_version < piece.version <= until_version
-        ]
-        return self._scan(table, commit.types, self._paths(table, pieces))
+        return self._scan(_declared(_name(table), commit), _within(commit.pieces, parts), hidden)
+
+    def split_at(self, table: Table | str, load: int, last: int | None = None) -> tuple[DataFrame, DataFrame]:
+        """A table's rows up to a load, and those after it as far as ``last``. Parquet's statistics skip the others."""
+        rows, columns, number = self.read(table, hidden=True), self.declaration(table).columns, F.col(LOAD)
+        later = number > load if last is None else number.between(load + 1, last)
+        return rows.where(number <= load).select(*columns), rows.where(later).select(*columns)
 
     def create(self, table: Table) -> None:
         """Create the table without rows, unless it exists."""
-        before = self.state(table)
-        if before.table_id is None:
-            self._commit(
-                table.name, before, Commit(table_id=uuid.uuid4().hex, types=table.types, layout=_layout(table))
-            )
+        if not self.exists(table):
+            self.append(table, None)
 
     def drop(self, table: Table | str) -> None:
         """Drop the table with its rows and its record of batches, if it exists."""
-        before = self.state(table)
+        name, before = _name(table), self.state(table)
         if before.table_id is not None:
-            self._commit(_name(table), before, Commit())
-            self._tidy(table, keep=[])
-            log.info("Dropped %s", _name(table))
+            self._hold_back({other: version for other, version in self._held_back().items() if other != name})
+            self._commit(name, before, Commit(last_load=before.last_load))
+            self.free_replaced(name)
+            log.info("Dropped %s", name)
 
-    def append(self, table: Table, rows: DataFrame, batch: Batch | None = None, **notes) -> bool:
-        """Add rows, matched to the table's columns by name. False if the batch was there."""
-        return self._write(table, rows, lambda piece: piece, batch, notes)
+    def append(self, table: Table, rows: DataFrame | None, batch: Batch | None = None, **notes) -> bool:
+        """Add rows, matched to the table's columns by name. False if the batch was there.
+
+        Without rows, the batch and the notes are recorded and no job is run. Here and in the other
+        writes, ``dealt=True`` says that the rows already lie in the ranges of ``layout.file_order``.
+        """
+        return self._write(table, rows, [], batch, **notes)
 
     def append_by_position(self, table: Table, rows: DataFrame, batch: Batch | None = None, **notes) -> bool:
         """Add rows whose columns are the table's, in order, whatever they are called."""
         return self.append(table, rows.toDF(*table.columns), batch, **notes)
 
+    def replace(self, table: Table, rows: DataFrame, batch: Batch | None = None, **notes) -> bool:
+        """Make rows the table's whole content. They may be computed from the table itself."""
+        return self._write(table, rows, None, batch, **notes)
+
+    def replace_by_position(self, table: Table, rows: DataFrame, batch: Batch | None = None, **notes) -> bool:
+        return self.replace(table, rows.toDF(*table.columns), batch, **notes)
+
+    def replace_parts(
+        self, table: Table, rows: DataFrame, parts: Iterable, batch: Batch | None = None, **notes
+    ) -> bool:
+        """Take out the given parts and add rows in one step, leaving all other files alone."""
+        return self._write(table, rows, parts, batch, **notes)
+
+    def store(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Replace the table's content and return it as stored."""
+        self.replace(table, rows)
+        return self.read(table)
+
     @contextmanager
     def sifting(
         self, table: Table, rows: DataFrame, accepted: Column, batch: Batch | None = None
@@ -179,92 +189,50 @@ class Warehouse:
         """
         if table.sort_by or table.part_by:
             raise ValueError(f"Table {table.name} has a layout of its own")
-        path = new_folder(f"{self.root}/{table.name}", f"v{self.state(table).version + 1}")
-        casts = {name: F.col(f"`{name}`").cast(sql_type) for name, sql_type in table.types.items()}
-        parted = rows.withColumns({**casts, "part": F.when(accepted, "accepted").otherwise(SET_ASIDE)})
+        before = self.state(table)
+        path, part = self._new_folder(table, before), F.when(accepted, "accepted").otherwise(SET_ASIDE)
+        parted = rows.withColumns({**conform(rows, table, before.last_load + 1), "part": part})
         try:
-            parted.write.parquet(path, partitionBy="part")
-            yield self.spark.read.schema(parted.schema).parquet(literal(path)).drop("part")
+            # With a file open for each of the two parts, a task need not sort its rows by part.
+            with configured(rows.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", "3"):
+                parted.write.parquet(path, partitionBy="part")
+            yield self.spark.read.schema(parted.schema).parquet(literal(path)).drop("part", LOAD)
         except BaseException:
             remove_own_folder(self.spark, path)
             raise
         remove_set_aside(self.spark, path)
-        if not self._add(table, partial(self._parts_in, table, path), lambda piece: piece, batch, {}):
+        if not self._load(table, lambda _: self._parts_in(table, path), [], batch, {}):
             remove_own_folder(self.spark, path)
 
-    def replace_by_position(self, table: Table, rows: DataFrame, batch: Batch | None = None, **notes) -> bool:
-        return self.replace(table, rows.toDF(*table.columns), batch, **notes)
-
-    def replace(self, table: Table, rows: DataFrame, batch: Batch | None = None, **notes) -> bool:
-        """Make rows the table's whole content. They may be computed from the table itself."""
-        return self._write(table, rows, lambda piece: None, batch, notes)
-
-    def replace_parts(
-        self, table: Table, rows: DataFrame, parts: Iterable, batch: Batch | None = None, **notes
-    ) -> bool:
-        """Take out the given parts and add rows in one step, leaving all other files alone."""
-        removed = set(map(str, parts))
-        return self._write(table, rows, lambda piece: None if piece.part in removed else piece, batch, notes)
-
-    def update(
-        self,
-        table: Table,
-        keys: DataFrame,
-        rows: DataFrame,
-        parts: Iterable | None = None,
-        batch: Batch | None = None,
-        **notes,
-    ) -> bool:
-        """Take out the rows that have one of the ``keys`` and add ``rows``, in one step.
-
-        Only the files that hold such a row are rewritten. If given, only ``parts`` are searched for them.
-        """
-        located = self.read(table, parts).select(*keys.columns, F.input_file_name().alias("_file"))
-        hits = lookup(located, keys, keys.columns, "left_semi").select("_file").distinct().collect()
-        names = {hit._file.rpartition("/")[2] for hit in hits}
-        files = [literal(unquote(hit._file)) for hit in hits]
-        others = lookup(self._scan(table, table.types, files), keys, keys.columns, "left_anti")
-
-        def without_hits(piece: Piece) -> Piece | None:
-            if not any(f"/{_folder(table, piece)}/" in file for file in files):
-                return piece
-            piece = piece._replace(rewritten=[*piece.rewritten, *names.intersection(self._file_names(table, piece))])
-            return piece if self._file_names(table, piece) else None
-
-        return self._write(table, others.unionByName(conform(rows, table)), without_hits, batch, notes)
-
-    def store(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Replace the table's content and return it as stored."""
-        self.replace(table, rows)
-        return self.read(table)
-
-    def declaration(self, table: Table | str) -> Table:
-        """A table's columns and layout, as it was last written."""
-        commit = self.state(table)
-        return Table.of(_name(table), commit.types, **commit.layout)
-
-    def compact(self, table: Table | str) -> None:
-        """Rewrite what many writes have scattered into one folder per source, and free the old files.
+    def rewrite(
+        self, table: Table | str, keep: Callable[[DataFrame], DataFrame] | None, parts: Iterable | None = None
+    ) -> None:
+        """Write what ``keep`` leaves of the rows, or of those in some parts, into one folder, and free the old files.
 
-        No later read or load can tell, except that a reader from before does not stay valid.
-        Raises, and changes nothing, unless the new files hold the same rows as the old.
+        This is upkeep and no load: rows keep their load numbers and the table its batches and notes,
+        so later loads carry on as before. A reader from before does not stay valid.
+        Without ``keep`` every row stays, and nothing changes unless the new files prove to hold the same.
         """
         before, table = self.state(table), self.declaration(table)
-        pieces = []
-        for source, version in {piece.source: piece.version for piece in before.pieces}.items():
-            rows = self._scan(table, table.types, self._paths(table, [p for p in before.pieces if p.source == source]))
-            packed = rows if table.sort_by else rows.hint("rebalance")
-            written = self._write_files(table, packed, version, source)
-            if _checksum(self._scan(table, table.types, self._paths(table, written))) != _checksum(rows):
-                raise RuntimeError(f"Compaction would have changed the rows of {table.name}")
-            pieces += written
-        if before.pieces:
-            self._commit(table.name, before, replace(before, pieces=pieces, appended_since=before.content_version))
-            self.free_replaced(table)
+        if not (old := _within(before.pieces, parts)):
+            return
+        stored = self._scan(table, old, hidden=True)
+        rows = keep(stored) if keep else stored
+        if not table.sort_by:
+            rows = rows.repartitionByRange(LOAD, F.xxhash64(*rows.columns)).sortWithinPartitions(LOAD)
+        new = self._write_files(table, rows, before)
+        if keep is None and _checksum(self._scan(table, new, hidden=True)) != _checksum(stored):
+            raise RuntimeError(f"Compaction would have changed the rows of {table.name}")
+        self._commit(table.name, before, replace(before, pieces=_without(before.pieces, parts) + new))
+        self.free_replaced(table)
+
+    def compact(self, table: Table | str, parts: Iterable | None = None) -> None:
+        """Merge the small files that many loads have left, changing no row and no later load."""
+        self.rewrite(table, None, parts)
 
     def free_replaced(self, table: Table | str) -> None:
         """Remove now, and not after the next write, the folders of this run that the table no longer uses."""
-        self._tidy(table, keep=self.state(table).pieces)
+        self._tidy(_name(table), keep=self.state(table).pieces)
 
     def file_count(self, table: Table | str) -> tuple[int, int]:
         """The number of data files that the table uses, and of the others in its folder."""
@@ -279,37 +247,64 @@ class Warehouse:
         """
         unused = []
         for name in self._files.names("[^_]*"):
-            listed = {piece.folder for piece in self.state(name).pieces}
+            listed = {piece.folder for piece in self.state(name).pieces + self._shown(name).pieces}
             folders = [folder for folder in self._files.names(f"{name}/v*") if _WRITE_FOLDER.fullmatch(folder)]
             unused += [f"{self.root}/{name}/{folder}" for folder in folders if folder not in listed]
         return unused
 
-    def publish(self, database: str | None = None) -> None:
-        """Offer each table to SQL as a view of its name: in a database, or else to this session.
+    def publish(self, database: str) -> Catalog:
+        """Register every table in a database of the session's catalog, and keep it current from then on.
 
-        From then on every commit updates its table's view. The warehouse remembers a
-        database, so that holds for any later job whose catalog has it too.
+        The warehouse remembers the database, so that holds for any later job whose catalog has it too.
         """
-        if database:
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
-            if not self._files.has(f"_views/{database}"):
-                self._files.create(f"_views/{database}", "")
-        else:
-            self._has_session_views = True
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+        for name in self._files.names("_commits/[^_]*"):
+            self._show(name, [database])
+        if not self._files.has(f"_databases/{database}"):
+            self._files.create(f"_databases/{database}", "")
+        return Catalog(self.spark, database, self.root)
+
+    def create_views(self) -> None:
+        """Offer the tables, as they are now, to this session's SQL alone. Nothing is written."""
         for name in self.table_names():
-            self._show(name, self.state(name), database)
+            if (commit := self._shown(name)).table_id:
+                self._scan(_declared(name, commit), commit.pieces).createOrReplaceTempView(name)
 
-    def _show(self, name: str, commit: Commit, database: str | None) -> None:
-        """Point a view at a commit's files, as one scan."""
-        view = f"`{database}`.`{name}`" if database else f"`{name}`"
-        if commit.table_id is None:
-            self.spark.sql(f"DROP VIEW IF EXISTS {view}")
-            return
-        select = _empty_select(commit.types)
-        if paths := [path.removeprefix(f"{literal(self.root)}/") for path in self._paths(name, commit.pieces)]:
-            columns = ", ".join(f"`{column}`" for column in commit.types)
-            select = f"SELECT {columns} FROM parquet.`{literal(self.root)}/{{{','.join(paths)}}}`"
-        self.spark.sql(f"CREATE OR REPLACE {'' if database else 'TEMPORARY'} VIEW {view} AS {select}")
+    @contextmanager
+    def loading(self, tables: Iterable[Table]) -> Iterator[None]:
+        """Let SQL go on seeing these tables as they were, until this block or a later one like it ends well."""
+        held = {**{table.name: self.state(table).version for table in tables}, **self._held_back()}
+        self._hold_back(held)
+        yield
+        self._hold_back({})
+        databases = self._databases()
+        for name in held:
+            self._show(name, databases)
+
+    def _held_back(self) -> dict[str, int]:
+        return self.state(_HELD_BACK).notes
+
+    def _hold_back(self, versions: dict[str, int]) -> None:
+        if versions != (before := self.state(_HELD_BACK)).notes:
+            self._record(_HELD_BACK, Commit(before.version + 1, notes=versions))
+
+    def _shown(self, name: str) -> Commit:
+        """The state of a table that SQL sees."""
+        held = self._held_back()
+        return self._state_at(name, held[name]) if name in held else self.state(name)
+
+    def _databases(self) -> list[str]:
+        return [name for name in self._files.names("_databases/*") if self.spark.catalog.databaseExists(name)]
+
+    def _show(self, name: str, databases: list[str]) -> None:
+        for database in databases:
+            catalog, commit = Catalog(self.spark, database, self.root), self._shown(name)
+            if commit.table_id is None:
+                catalog.unregister(name)
+                continue
+            table = _declared(name, commit)
+            paths = {(*table.part_values(p.part), p.folder): f"{self.root}/{_folder(name, p)}" for p in commit.pieces}
+            catalog.register(table, paths)
 
     def _latest_version(self, name: str) -> int:
         """Commits are numbered without gaps, so a few probes from the last one seen find the latest."""
@@ -320,128 +315,122 @@ class Warehouse:
         self._seen_versions[name] = version
         return version
 
+    def _state_at(self, name: str, version: int) -> Commit:
+        stored = json.loads(self._files.read(_commit_file(name, version))) if version else {}
+        return Commit(**{**stored, "pieces": [Piece(*piece) for piece in stored.get("pieces", [])]})
+
     def _write(
-        self, table: Table, rows: DataFrame, keep: Callable[[Piece], Piece | None], batch: Batch | None, notes: dict
+        self, table: Table, rows: DataFrame | None, parts: Iterable | None, batch: Batch | None, dealt=False, **notes
     ) -> bool:
-        return self._add(table, partial(self._write_files, table, rows), keep, batch, notes)
+        def write(before: Commit) -> list[Piece]:
+            return [] if rows is None else self._write_files(table, rows, before, dealt)
 
-    def _add(
+        return self._load(table, write, parts, batch, notes)
+
+    def _load(
         self,
         table: Table,
-        write: Callable[[int, str | None], list[Piece]],
-        keep: Callable[[Piece], Piece | None],
+        write: Callable[[Commit], list[Piece]],
+        parts: Iterable | None,
         batch: Batch | None,
         notes: dict,
     ) -> bool:
-        """Add the pieces that ``write`` gives for a version and source to what ``keep`` leaves of each stored one."""
+        """Put the pieces that ``write`` gives in the place of some ``parts``, or of all the content."""
         if self.holds(table, batch):
             log.info("Skipped %s: it already holds %s", table.name, batch)
             return False
         before = self.state(table)
-        kept = list(filter(None, map(keep, before.pieces)))
-        if kept and before.types != table.types:
-            raise ValueError(f"Table {table.name} is stored as {before.types}, not as {table.types}")
+        kept, load = _without(before.pieces, parts), before.last_load + 1
+        if kept and _shape(stored := _declared(table.name, before)) != _shape(table):
+            raise ValueError(f"Table {table.name} is stored as {_shape(stored)}, not as {_shape(table)}")
         log.info("Writing %s", table.name)
         try:
             after = Commit(
-                appended_since=before.appended_since if kept == before.pieces else 0,
                 table_id=before.table_id or uuid.uuid4().hex,
-                types=table.types,
-                layout=_layout(table),
-                pieces=kept + write(before.version + 1, batch.source if batch else None),
+                first_load=before.first_load if before.table_id and parts is not None else load,
+                last_load=load,
+                types=table.stored_types,
+                layout=table.layout,
+                pieces=kept + write(before),
                 batches={**before.batches, **({batch.source: batch.number} if batch else {})},
+                loads={**before.loads, **({batch.source: load} if batch else {})},
                 notes=notes,
             )
-            self._commit(table.name, before, after)
         except Exception:
             log.error("Writing %s failed; the table is unchanged", table.name)
             raise
-        self._tidy(table, keep=before.pieces + after.pieces)
+        self._commit(table.name, before, after)
+        self._tidy(table.name, keep=before.pieces + after.pieces)
         log.info("Stored %s", table.name)
         return True
 
-    def _write_files(self, table: Table, rows: DataFrame, version: int, source: str | None) -> list[Piece]:
-        path = new_folder(f"{self.root}/{table.name}", f"v{version}")
-        arrange(conform(rows, table), table).write.parquet(path, partitionBy="part" if table.part_by else None)
-        if not table.part_by:
-            return [Piece(path.rpartition("/")[2], None, version, source)]
-        return self._parts_in(table, path, version, source)
+    def _new_folder(self, table: Table, before: Commit) -> str:
+        return new_folder(f"{self.root}/{table.name}", f"v{before.version + 1}")
+
+    def _write_files(self, table: Table, rows: DataFrame, before: Commit, dealt: bool = False) -> list[Piece]:
+        path = self._new_folder(table, before)
+        write_files(rows, table, path, before.last_load + 1, dealt)
+        return self._parts_in(table, path) if table.part_by else [Piece(path.rpartition("/")[2], None)]
 
-    def _parts_in(self, table: Table, path: str, version: int, source: str | None) -> list[Piece]:
+    def _parts_in(self, table: Table, path: str) -> list[Piece]:
         folder = path.rpartition("/")[2]
-        parts = self._files.names(f"{table.name}/{folder}/part=*")
-        return [Piece(folder, part.removeprefix("part="), version, source) for part in parts]
+        return [Piece(folder, part.removeprefix("part=")) for part in self._files.names(f"{table.name}/{folder}/part=*")]
 
     def _commit(self, name: str, before: Commit, after: Commit) -> None:
-        """Number the commit, store it, and update the views. Versions that it leaves at 0 are its own."""
-        after.version = before.version + 1
-        after.content_version = after.content_version or after.version
-        after.appended_since = after.appended_since or after.version
-        self._files.create(_commit_file(name, after.version), json.dumps(asdict(after)))
-        databases = list(filter(self.spark.catalog.databaseExists, self._files.names("_views/*")))
-        for database in databases + [None] * self._has_session_views:
-            self._show(name, after, database)
-
-    def _tidy(self, table: Table | str, keep: list[Piece]) -> None:
-        """Remove what this process wrote for the table and no longer needs, unfinished writes included."""
-        parent = f"{self.root}/{_name(table)}"
-        for path in own_folders(parent) - {f"{parent}/{piece.folder}" for piece in keep}:
-            remove_own_folder(self.spark, path)
+        self._record(name, replace(after, version=before.version + 1))
+        if name not in self._held_back():
+            self._show(name, self._databases())
 
-    def _file_names(self, table: Table | str, piece: Piece) -> list[str]:
-        return sorted(set(self._files.names(f"{_folder(table, piece)}/*.parquet")).difference(piece.rewritten))
+    def _record(self, name: str, commit: Commit) -> None:
+        self._files.create(_commit_file(name, commit.version), json.dumps(asdict(commit)))
 
-    def _paths(self, table: Table | str, pieces: Iterable[Piece]) -> list[str]:
-        """The folder of each whole piece, and the remaining files of the others."""
-        paths = []
-        for piece in pieces:
-            folder = f"{literal(self.root)}/{_folder(table, piece)}"
-            paths += [f"{folder}/{name}" for name in self._file_names(table, piece)] if piece.rewritten else [folder]
-        return paths
+    def _tidy(self, name: str, keep: list[Piece]) -> None:
+        """Remove what this process wrote for the table and no longer needs, unfinished writes included."""
+        parent = f"{self.root}/{name}"
+        if spare := own_folders(parent) - {f"{parent}/{piece.folder}" for piece in keep}:
+            for path in spare - {f"{parent}/{piece.folder}" for piece in self._shown(name).pieces}:
+                remove_own_folder(self.spark, path)
 
-    def _scan(self, table: Table | str, types: dict[str, str], paths: list[str]) -> DataFrame:
-        if not paths:
-            return self.spark.sql(_empty_select(types))
-        return self.spark.read.schema(Table.of(_name(table), types).ddl).parquet(*paths)
+    def _scan(self, table: Table, pieces: list[Piece], hidden: bool = False) -> DataFrame:
+        types = {**table.stored_types, LOAD: "bigint"} if hidden else table.types
+        if not pieces:
+            nulls = ", ".join(f"CAST(NULL AS {sql_type}) AS `{name}`" for name, sql_type in types.items())
+            return self.spark.sql(f"SELECT {nulls} WHERE false")
+        schema = ", ".join(f"`{name}` {sql_type}" for name, sql_type in types.items())
+        paths = [literal(f"{self.root}/{_folder(table.name, piece)}") for piece in pieces]
+        return self.spark.read.schema(schema).parquet(*paths)
 
 
-def conform(rows: DataFrame, table: Table) -> DataFrame:
-    """The table's columns, in its order and cast to its types."""
-    return rows.selectExpr(*(f"CAST(`{name}` AS {sql_type}) AS `{name}`" for name, sql_type in table.types.items()))
+def _name(table: Table | str) -> str:
+    return table if isinstance(table, str) else table.name
 
 
-def arrange(rows: DataFrame, table: Table) -> DataFrame:
-    """Put rows in the table's declared layout.
+def _declared(name: str, commit: Commit) -> Table:
+    return Table.of(name, commit.types, **commit.layout)
 
-    Ranges decide which task writes what, so a large part is shared between tasks instead of
-    landing on one, as it would under hash partitioning.
-    """
-    order = list(table.sort_by)
-    if table.part_by:
-        rows, order = rows.withColumn("part", F.expr(table.part_by).cast("string")), ["part", *order]
-    return rows.repartitionByRange(*order).sortWithinPartitions(*order) if table.sort_by else rows
 
+def _shape(table: Table) -> tuple:
+    """What all the folders of a table must agree in."""
+    return table.stored_types, table.part_by, table.bucket_by, table.buckets
 
-def _name(table: Table | str) -> str:
-    return table if isinstance(table, str) else table.name
+
+def _within(pieces: list[Piece], parts: Iterable | None) -> list[Piece]:
+    names = None if parts is None else set(map(str, parts))
+    return [piece for piece in pieces if names is None or piece.part in names]
 
 
-def _layout(table: Table) -> dict:
-    return {"sort_by": table.sort_by, "part_by": table.part_by}
+def _without(pieces: list[Piece], parts: Iterable | None) -> list[Piece]:
+    removed = set(_within(pieces, parts))
+    return [piece for piece in pieces if piece not in removed]
 
 
 def _commit_file(name: str, version: int) -> str:
     return f"_commits/{name}/{version:012d}.json"
 
 
-def _folder(table: Table | str, piece: Piece) -> str:
-    return f"{_name(table)}/{piece.folder}" + ("" if piece.part is None else f"/part={piece.part}")
+def _folder(name: str, piece: Piece) -> str:
+    return f"{name}/{piece.folder}" + ("" if piece.part is None else f"/part={piece.part}")
 
 
 def _checksum(rows: DataFrame) -> tuple:
     return tuple(rows.agg(F.count("*"), F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)"))).first())
-
-
-def _empty_select(types: dict[str, str]) -> str:
-    columns = ", ".join(f"CAST(NULL AS {sql_type}) AS `{name}`" for name, sql_type in types.items())
-    return f"SELECT {columns} WHERE false"

@@ -1,13 +1,13 @@
 """The warehouse's own loads, run continuously.
 
-Events can be weeks late and must still count, so there are no watermarks. What a job has
-to remember lives in warehouse tables, where each micro-batch rewrites only what it changes.
+Events can be weeks late and must still count, so there are no watermarks. What a job has to
+remember of every event lives in warehouse tables; what it remembers per user, in Spark's state store.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,8 +20,8 @@ from playmart.operators.rows import latest_variants
 from playmart.plans.admission import plays
 from playmart.plans.dimensions import user_sightings
 from playmart.plans.staging import quarantine_of, receipts_of, stage_events
-from playmart.plans.star import append_songplays
-from playmart.schemas import SONGPLAYS, SONGS, STG_EVENTS, USERS, Table, week_number
+from playmart.plans.star import append_songplays, fact_table
+from playmart.schemas import SONGS, STG_EVENTS, USERS, Table, week_number
 from playmart.storage.scratch import spilled
 from playmart.storage.warehouse import Batch, Warehouse
 from playmart.streaming.runner import start_stream
@@ -39,9 +39,12 @@ DISTINCT_PLAYS = Table.of(
     part_by=week_number("start_time"),
 )
 
-# Also holds users whose last event is no play: a late play must not bring them back.
-LAST_EVENTS = Table.of("user_last_events", {**USERS.types, "ts": "bigint", "is_play": "boolean"}, sort_by=("id",))
-LIVE_USERS = replace(USERS, name="live_users", sort_by=("id",))
+# A user's rows with the greatest ``ts`` replace all their others. If none of these is a play, the user is removed.
+USER_CHANGES = Table.of(
+    "user_changes", {**USERS.types, "ts": "bigint", "is_play": "boolean"}, sort_by=("id",), account="id"
+)
+
+_standing = partial(latest_variants, key="id", time="ts")
 
 
 def ingest_log(
@@ -65,7 +68,7 @@ def feed_songplays(
     def write(rows: DataFrame, batch: Batch) -> None:
         append_songplays(warehouse, rows, warehouse.read(SONGS), batch, rules)
 
-    return start_stream(warehouse, SONGPLAYS, plays(events), write, every)
+    return start_stream(warehouse, fact_table(rules), plays(events), write, every)
 
 
 def pass_plays_once(warehouse: Warehouse, events: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -84,19 +87,29 @@ def pass_plays_once(warehouse: Warehouse, events: DataFrame, every: str | None =
     return start_stream(warehouse, DISTINCT_PLAYS, stream, write, every)
 
 
-def track_users(warehouse: Warehouse, events: DataFrame, every: str | None = None) -> StreamingQuery:
+def track_users(
+    warehouse: Warehouse, events: DataFrame, every: str | None = None, fold_after: int = 100
+) -> StreamingQuery:
     """Keep ``live_users`` equal to the user dimension of all events so far, in whatever order they came.
 
-    Only the files that hold a user whose last event has changed are rewritten. ``live_users``
-    is written first, so that a replayed batch finds the same users changed.
+    Spark's state store holds one number per user, the time of their last event. A batch appends only
+    its events at that time, so it writes no user but its own, and reads no stored one. After
+    ``fold_after`` batches, the rows that have been replaced are dropped from the table.
     """
+    sightings = user_sightings(events)
+    last_seen = sightings.groupBy("id").agg(F.max("ts").alias("ts"))
 
     def write(rows: DataFrame, batch: Batch) -> None:
-        known = warehouse.read(LAST_EVENTS).join(rows.select("id").distinct(), "id", "left_semi")
-        with spilled(latest_variants(known.unionByName(rows), "id", "ts")) as latest:
-            with spilled(latest.join(latest.subtract(known), "id", "left_semi")) as changed:
-                ids = changed.select("id").distinct()
-                warehouse.update(LIVE_USERS, ids, changed.where("is_play"), batch=batch)
-                warehouse.update(LAST_EVENTS, ids, changed, batch=batch)
-
-    return start_stream(warehouse, LIVE_USERS, user_sightings(events), write, every, memory=LAST_EVENTS)
+        """The state's rows outrank late events, and then go. The state advances even if the batch is a replay."""
+        with spilled(_standing(rows).where(F.isnotnull("is_play"))) as changes:
+            warehouse.append(USER_CHANGES, changes, batch)
+        if len(warehouse.state(USER_CHANGES).pieces) > fold_after:
+            warehouse.rewrite(USER_CHANGES, _standing)
+
+    stream = sightings.unionByName(last_seen, allowMissingColumns=True)
+    return start_stream(warehouse, USER_CHANGES, stream, write, every, mode="update")
+
+
+def live_users(warehouse: Warehouse) -> DataFrame:
+    """The user dimension as ``track_users`` has stored it."""
+    return _standing(warehouse.read(USER_CHANGES)).where("is_play").select(*USERS.columns)

@@ -18,6 +18,7 @@ def start_stream(
     write: Callable[[DataFrame, Batch], object],
     every: str | None = None,
     memory: Table | None = None,
+    mode: str = "append",
 ) -> StreamingQuery:
     """Call ``write`` for each micro-batch, at the interval ``every`` or else until the input is drained.
 
@@ -34,6 +35,7 @@ def start_stream(
     name = f"{target.name}-{warehouse.state(target).table_id}"
     return (
         stream.writeStream.queryName(name)
+        .outputMode(mode)
         .option("checkpointLocation", f"{warehouse.root}/_streams/{name}")
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         .foreachBatch(lambda rows, number: write(rows, Batch(f"stream {name}", number)))

@@ -14,7 +14,6 @@ from playmart.operators.rows import filled, top_per_group
 from playmart.operators.sequences import merge_intervals
 from playmart.plans.admission import plays
 from playmart.schemas import TRACK, Table, week_number
-from playmart.storage.scratch import spilled
 from playmart.storage.warehouse import Batch, Warehouse
 from playmart.streaming.runner import start_stream
 
@@ -28,7 +27,8 @@ SPELLS = Table.of(
     "listening_spells",
     {"user_id": "bigint", "first_play": "timestamp_ntz", "last_play": "timestamp_ntz", "plays": "bigint"},
     sort_by=("user_id", "first_play"),
-    part_by=week_number("last_play"),
+    part_by=f"concat_ws('_', {week_number('first_play')}, {week_number('last_play')})",
+    part_names=("first_week", "last_week"),
 )
 SLOT_PLAYS = Table.of(
     "slot_plays",
@@ -84,26 +84,22 @@ def follow_spells(warehouse: Warehouse, events: DataFrame, every: str | None = N
     """Keep each user's plays grouped into spells without a pause of over half an hour.
 
     A play can extend or join only its own user's spells, and only those within that pause of
-    it. Spells are stored by the week they end in, so earlier weeks are not read, and only the
-    files that hold a spell which changes are rewritten.
+    it. Spells are stored by the weeks in which they begin and end, so a batch reads and replaces
+    just the parts that reach into its own weeks, however old some of its plays are.
     """
 
     def write(rows: DataFrame, batch: Batch) -> None:
-        earliest = rows.agg(F.min("start")).first()[0]
-        if earliest is None:
+        reach = f"explode(array((start - {SPELL_GAP}) div {WEEK}, (end + {SPELL_GAP}) div {WEEK}))"
+        if not (weeks := calendar_values(rows, F.expr(reach))):
             return
-        weeks = [week for week in warehouse.parts(SPELLS) if int(week) >= (earliest - SPELL_GAP) // WEEK]
-        stored = warehouse.read(SPELLS, parts=weeks).select(
+        spans = {part: [int(week) for week in SPELLS.part_values(part)] for part in warehouse.parts(SPELLS)}
+        parts = [part for part, (first, last) in spans.items() if any(first <= week <= last for week in weeks)]
+        stored = warehouse.read(SPELLS, parts).select(
             "user_id", to_epoch("first_play").alias("start"), to_epoch("last_play").alias("end"), "plays"
         )
-        reach = rows.groupBy("user_id").agg(F.min("start").alias("first"), F.max("end").alias("last"))
-        within_reach = (F.col("end") >= F.col("first") - SPELL_GAP) & (F.col("start") <= F.col("last") + SPELL_GAP)
-        with spilled(lookup(stored, reach, ["user_id"], "left_semi", within_reach)) as near:
-            merged = merge_intervals(near.unionByName(rows), "user_id", "start", "end", "plays", SPELL_GAP)
-            with spilled(merged.select(*near.columns)) as spells:
-                times = {"first_play": to_timestamp("start"), "last_play": to_timestamp("end")}
-                outdated = near.subtract(spells).withColumns(times).select("user_id", "first_play")
-                warehouse.update(SPELLS, outdated, spells.subtract(near).withColumns(times), weeks, batch)
+        spells = merge_intervals(stored.unionByName(rows), "user_id", "start", "end", "plays", SPELL_GAP)
+        times = {"first_play": to_timestamp("start"), "last_play": to_timestamp("end")}
+        warehouse.replace_parts(SPELLS, spells.withColumns(times), parts, batch)
 
     stream = plays(events, "user_id", "ts").select(
         "user_id", F.col("ts").alias("start"), F.col("ts").alias("end"), F.lit(1).cast("bigint").alias("plays")

@@ -2,7 +2,9 @@
 
 import json
 import random
+import tempfile
 from collections import Counter
+from contextlib import contextmanager
 from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -101,6 +103,35 @@ def bag(rows, *columns):
     return Counter(tuple(row) for row in (rows.select(*columns) if columns else rows).collect())
 
 
+@contextmanager
+def measured(spark):
+    """Count a block's ``jobs`` and the rows that its tasks have ``read`` and ``written``, from an event log of its own."""
+    context, jvm, work = spark.sparkContext._jsc.sc(), spark._jvm, Counter()
+    settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    with tempfile.TemporaryDirectory() as folder:
+        listener = jvm.org.apache.spark.scheduler.EventLoggingListener(
+            "events", jvm.scala.Option.empty(), jvm.java.net.URI(Path(folder).as_uri()), settings
+        )
+        context.listenerBus().waitUntilEmpty()
+        listener.start()
+        context.addSparkListener(listener)
+        try:
+            yield work
+        finally:
+            context.listenerBus().waitUntilEmpty()
+            context.removeSparkListener(listener)
+            listener.stop()
+        for entry in map(json.loads, Path(folder, "events").read_bytes().splitlines()):
+            work["jobs"] += entry["Event"] == "SparkListenerJobStart"
+            if metrics := entry.get("Task Metrics"):
+                work["read"] += metrics["Input Metrics"]["Records Read"]
+                work["written"] += metrics["Output Metrics"]["Records Written"]
+
+
+def files_by_part(warehouse, table):
+    return {part: set(warehouse.read(table, [part]).inputFiles()) for part in warehouse.parts(table)}
+
+
 def write_datasets(folder, datasets):
     paths = [{"column_no": number, "json_path": path} for number, path in enumerate(PATHS, 1)]
     for name in SCHEMAS:

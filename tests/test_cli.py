@@ -110,3 +110,15 @@ def test_a_reset_names_the_data_that_another_run_left(command, tmp_path, caplog,
     left = {f"file:{root.joinpath(*file.relative_to(root).parts[:2])}" for file in root.rglob("*.parquet")}
     assert left and left == {folder for (folder,) in command("unused", *config)}
     assert {f"No table uses {folder} any more; it may be deleted" for folder in left} <= set(caplog.messages)
+
+
+def test_replaying_exporting_and_registering(command, tmp_path):
+    settings = Path(settings_in(tmp_path))
+    settings.write_text(f'database = "registered"\n{settings.read_text().partition("[rules]")[0]}')
+    config = ("--config", str(settings))
+    write_files(tmp_path, {"log/b.json": PLAY.replace("1609459200", "1609459260000")})
+    command("run", *config)
+    assert len(command("export", "--whole", *config)) == 2
+    assert sorted(row[1:5] for row in command("replay", *config)) == [["1", "true", "1", "ts"], ["3", "false", "0", "NULL"]]
+    assert [row[:3] for row in command("export", *config)] == [["inserted", "2", "2021-01-01 00:01:00"]]
+    assert ["songplays", "id", "1", "bigint", "false", "false", "3", "0", "3"] in command("register", "--show", "60", *config)

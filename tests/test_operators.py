@@ -11,17 +11,18 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from playmart.operators.bloom import bloom_pruned
 from playmart.operators.components import components
 from playmart.operators.edit_distance import index_keys, probe_keys
 from playmart.operators.itemsets import closest_pairs, frequent_sets
 from playmart.operators.joins import lookup, salted_lookup
 from playmart.operators.nearest import nearest
-from playmart.operators.numbering import dense_ids, ranked, with_places
+from playmart.operators.numbering import dense_ids, numbered_ranges, ranked, with_places
 from playmart.operators.rows import latest_rows, latest_variants, smallest_per_key
 from playmart.operators.sequences import as_of, merge_intervals, with_next
 from playmart.operators.set_similarity import similar_sets
 from playmart.storage.scratch import spill
-from tests.support import bag, frame
+from tests.support import bag, frame, measured
 
 pytestmark = pytest.mark.usefixtures("many_tasks")
 
@@ -87,6 +88,33 @@ def test_dense_ids_have_no_gaps_over_uneven_and_empty_tasks(spark):
     assert sorted(row.id for row in numbered) == list(range(2**33 - 5, 2**33 - 5 + 556))
 
 
+def test_ranges_are_numbered_from_one_shuffle_and_keep_their_ids_when_it_is_lost(spark):
+    rows = spark.range(0, 9000, numPartitions=9).selectExpr("if(id % 3 = 0, 0, id) AS n")
+    numbered, count = numbered_ranges(rows, ["n"], start=2**33 - 5)
+    placed = numbered.withColumn("task", F.spark_partition_id())
+    with measured(spark) as work:
+        first = placed.collect()
+    assert (count, work["read"]) == (9000, 0) and max(Counter(row.task for row in first).values()) < 3000
+
+    tracker = spark._jvm.org.apache.spark.SparkEnv.get().mapOutputTracker()
+    for shuffle in map(int, tracker.shuffleStatuses().keys().mkString(" ").split()):
+        if tracker.containsShuffle(shuffle):
+            tracker.unregisterAllMapAndMergeOutput(shuffle)
+    with measured(spark) as work:
+        again = placed.select("*").collect()
+    mixed = [row for row in first if row.task % 2] + [row for row in again if not row.task % 2]
+    assert work["read"] == 9000 and Counter(row.n for row in mixed) == Counter(row.n for row in first)
+    assert sorted(row.id for row in mixed) == list(range(2**33 - 5, 2**33 - 5 + 9000))
+
+
+@pytest.mark.parametrize("words, most_passing", [(1 << 20, 1010), (256, 2000), (1, 100_000)])
+def test_a_bloom_filter_loses_no_match_at_any_size(spark, words, most_passing):
+    rows = spark.range(100_000).selectExpr("id AS k", "string(id % 7) AS label")
+    keys = rows.where("k % 100 = 0").selectExpr("int(k) AS k", "label")
+    passed = bloom_pruned(rows, keys, ["k", "label"], words)
+    assert passed.where("k % 100 = 0").count() == 1000 and passed.count() <= most_passing
+
+
 def test_ranks_and_running_sums_carry_over_ranges(spark, rng):
     rows = [(hot_key(rng) or None, rng.randrange(5), n) for n in range(900)]
     expected = []

@@ -18,7 +18,20 @@ from playmart.sources.datasets import stream_log
 from playmart.sources.files import stream_lines
 from playmart.streaming import loads, summaries
 from playmart.streaming.runner import start_stream
-from tests.support import PATHS, arrow_table, at, bag, catalog_of, epoch, event, log_of, song, write_files
+from tests.support import (
+    PATHS,
+    arrow_table,
+    at,
+    bag,
+    catalog_of,
+    epoch,
+    event,
+    files_by_part,
+    log_of,
+    measured,
+    song,
+    write_files,
+)
 
 # Stored parts change on a Thursday, so rows around this instant fall into two of them.
 EDGE = epoch("2021-01-07")
@@ -99,7 +112,7 @@ def test_users_are_inserted_replaced_and_removed_but_not_revived(warehouse, repl
         ],
         [event(user_id=2, ts=15), event(user_id=4, ts=5, level="paid")],
     )
-    assert bag(warehouse.read(loads.LIVE_USERS), "id", "level") == Counter(
+    assert bag(loads.live_users(warehouse), "id", "level") == Counter(
         [(1, "paid"), (3, "free"), (3, "paid"), (4, "free")]
     )
 
@@ -158,17 +171,49 @@ def test_joins_inside_a_micro_batch_can_split_hot_keys(warehouse, replay):
     assert plans[0].startswith("AdaptiveSparkPlan")
 
 
-@pytest.mark.parametrize(
-    "job, table", [(loads.track_users, loads.LIVE_USERS), (summaries.follow_spells, summaries.SPELLS)]
-)
-def test_a_small_batch_with_a_very_old_row_leaves_most_files_alone(spark, warehouse, tmp_path, many_tasks, job, table):
-    history = [event(user_id=user, ts=EDGE + week * 604_800) for user in range(200) for week in range(6)]
-    files = []
-    for number, rows in enumerate(
-        [history, [event(user_id=7, ts=EDGE + 1), event(user_id=9, ts=EDGE + 5 * 604_800 + 1)]]
-    ):
-        (tmp_path / "landing").mkdir(exist_ok=True)
-        pq.write_table(arrow_table("listen_log", rows), tmp_path / "landing" / f"{number}.parquet")
-        job(warehouse, stream_log(spark, str(tmp_path / "landing"))).awaitTermination()
-        files.append(set(warehouse.read(table).inputFiles()))
-    assert len(files[0]) >= 8 and 1 <= len(files[0] - files[1]) <= 2
+@pytest.fixture
+def feed(spark, warehouse, tmp_path):
+    """Land one delivery, run a job until it is drained, and return its measured work."""
+    landing = tmp_path / "landing"
+    landing.mkdir()
+
+    def run(job, rows, **options):
+        pq.write_table(arrow_table("listen_log", rows), landing / f"{len(list(landing.iterdir()))}.parquet")
+        with measured(spark) as work:
+            job(warehouse, stream_log(spark, str(landing)), **options).awaitTermination()
+        return work
+
+    return run
+
+
+def test_a_batch_of_users_from_all_over_the_ids_writes_only_those(warehouse, feed, many_tasks):
+    feed(loads.track_users, [event(user_id=user, ts=100) for user in range(2000)])
+    files = set(warehouse.read(loads.USER_CHANGES).inputFiles())
+    late = [event(user_id=user, ts=50, level="paid") for user in range(1, 2000, 100)]
+    work = feed(loads.track_users, late + [event(user_id=user, ts=200, level="paid") for user in range(0, 2000, 100)])
+
+    assert files < set(warehouse.read(loads.USER_CHANGES).inputFiles())
+    assert warehouse.read(loads.USER_CHANGES).count() == 2020 and work["written"] <= 2 * 20 and work["read"] < 300
+    users = bag(loads.live_users(warehouse))
+    assert bag(loads.live_users(warehouse), "level") == {("paid",): 20, ("free",): 1980}
+
+    feed(loads.track_users, late, fold_after=2)
+    assert warehouse.read(loads.USER_CHANGES).count() == 2000 and bag(loads.live_users(warehouse)) == users
+
+
+def test_a_batch_with_a_very_old_play_reads_and_replaces_only_its_own_weeks(warehouse, feed, many_tasks):
+    week, first = 604_800, EDGE // 604_800
+    feed(summaries.follow_spells, [event(user_id=user, ts=EDGE + 9000 + n * week) for user in range(200) for n in range(12)])
+    files = files_by_part(warehouse, summaries.SPELLS)
+    work = feed(summaries.follow_spells, [event(user_id=7, ts=EDGE + 9001), event(user_id=9, ts=EDGE + 9001 + 11 * week)])
+
+    replaced = [part for part, now in files_by_part(warehouse, summaries.SPELLS).items() if now != files[part]]
+    assert replaced == [f"{first}_{first}", f"{first + 11}_{first + 11}"] and work["read"] < 3 * 200
+    assert bag(warehouse.read(summaries.SPELLS), "plays") == {(1,): 2398, (2,): 2}
+
+
+def test_a_late_play_is_counted_into_a_spell_that_has_lasted_for_weeks(warehouse, feed):
+    times = range(EDGE - 1800, EDGE + 3 * 604_800, 1800)
+    feed(summaries.follow_spells, [event(ts=ts) for ts in times])
+    feed(summaries.follow_spells, [event(ts=EDGE + 100_000)])
+    assert bag(warehouse.read(summaries.SPELLS)) == {(1, at(times[0]), at(times[-1]), len(times) + 1): 1}

@@ -15,7 +15,7 @@ from playmart.schemas import Table, bucket_of
 from playmart.storage import filesystem
 from playmart.storage.filesystem import Folder
 from playmart.storage.scratch import shared_root, spilled
-from tests.support import bag
+from tests.support import bag, files_by_part, measured
 
 NUMBERS = Table.of("numbers", {"id": "bigint", "label": "string"})
 BY_TENS = replace(NUMBERS, part_by="id div 10", sort_by=("id",))
@@ -29,6 +29,10 @@ def ids(warehouse, table=NUMBERS, **selection):
     return sorted(row.id for row in warehouse.read(table, **selection).collect())
 
 
+def ids_by_load(warehouse, table=NUMBERS):
+    return sorted(bag(warehouse.read(table, hidden=True), "_load", "id").elements())
+
+
 def data_files(warehouse):
     return sorted(Path(urlparse(warehouse.root).path).rglob("*.parquet"))
 
@@ -57,7 +61,8 @@ def test_a_batch_is_written_once(spark, warehouse):
     written = [warehouse.append(NUMBERS, numbers(spark, n, n + 1), Batch("feed", n)) for n in (0, 1, 1, 0, 2)]
     assert written == [True, True, False, False, True]
     assert warehouse.append(NUMBERS, numbers(spark, 9, 10), Batch("other feed"))
-    assert (ids(warehouse), ids(warehouse, source="feed")) == ([0, 1, 2, 9], [0, 1, 2])
+    assert ids_by_load(warehouse) == [(1, 0), (2, 1), (3, 2), (4, 9)]
+    assert warehouse.state(NUMBERS).loads == {"feed": 3, "other feed": 4}
 
 
 @pytest.mark.parametrize("write", ["append", "replace"])
@@ -142,15 +147,6 @@ def test_compaction_keeps_rows_and_batches(spark, warehouse):
     assert warehouse.holds(NUMBERS, Batch("feed", 2))
 
 
-def test_published_views_answer_sql(spark, warehouse):
-    warehouse.append(BY_TENS, numbers(spark, 25))
-    warehouse.create(replace(NUMBERS, name="time"))
-    warehouse.publish("published")
-    assert spark.table("published.numbers").columns == ["id", "label"]
-    assert spark.sql("SELECT sum(id) FROM published.numbers").first()[0] == 300
-    assert spark.table("published.time").isEmpty()
-
-
 def test_sorted_tables_are_in_order_within_and_across_files(spark, warehouse, many_tasks):
     shuffled = spark.range(5000).select(F.xxhash64("id").alias("id"), F.lit("x").alias("label"))
     files = file_contents(warehouse.store(replace(NUMBERS, sort_by=("id",)), shuffled))
@@ -192,39 +188,34 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         shared_root(SimpleNamespace(sparkContext=context, conf={}))
 
 
-def test_an_update_rewrites_only_the_files_of_its_keys(spark, warehouse, many_tasks):
-    table = replace(NUMBERS, sort_by=("id",))
-    before = set(warehouse.store(table, numbers(spark, 800)).inputFiles())
-    for key in (5, 795):
-        warehouse.update(table, spark.range(key, key + 1), numbers(spark, key + 1000, key + 1001))
-    assert ids(warehouse) == sorted({*range(800), 1005, 1795} - {5, 795})
-    assert len(before - set(warehouse.read(table).inputFiles())) == 2
-    warehouse.compact(table)
-    assert (len(ids(warehouse)), warehouse.file_count(table)[1]) == (800, 0)
+def test_a_rewrite_touches_only_its_parts_and_is_no_load(spark, warehouse):
+    warehouse.append(BY_TENS, numbers(spark, 30), said="so")
+    before, files = warehouse.state(BY_TENS), files_by_part(warehouse, BY_TENS)
+    warehouse.rewrite(BY_TENS, lambda rows: rows.where("id = 15"), parts=[1])
+    after = warehouse.state(BY_TENS)
+    assert ids(warehouse) == [*range(10), 15, *range(20, 30)]
+    assert [part for part, kept in files_by_part(warehouse, BY_TENS).items() if kept != files[part]] == ["1"]
+    assert (after.first_load, after.last_load, after.notes) == (before.first_load, before.last_load, {"said": "so"})
 
 
-def test_compaction_keeps_sources_and_the_content_version(spark, warehouse):
+@pytest.mark.parametrize("table", [NUMBERS, BY_TENS])
+def test_compaction_keeps_the_load_of_every_row(spark, warehouse, table):
     for n in range(4):
-        warehouse.append(BY_TENS, numbers(spark, n, n + 1), Batch(f"feed {n % 2}", n), said=n)
-    before = warehouse.state(NUMBERS)
+        warehouse.append(table, numbers(spark, n, n + 1), Batch(f"feed {n % 2}", n), said=n)
     warehouse.compact(NUMBERS.name)
     after = warehouse.state(NUMBERS)
-    assert (ids(warehouse, source="feed 0"), ids(warehouse, source="feed 1", parts=[0])) == ([0, 2], [1, 3])
-    assert (
-        after.content_version, after.notes, warehouse.file_count(NUMBERS)
-    ) == (before.content_version, {"said": 3}, (2, 0))
+    assert ids_by_load(warehouse) == [(1, 0), (2, 1), (3, 2), (4, 3)]
+    assert (after.last_load, after.notes, warehouse.file_count(NUMBERS)) == (4, {"said": 3}, (1, 0))
+    assert [sorted(bag(side, "id")) for side in warehouse.split_at(NUMBERS, 1, 3)] == [[(0,)], [(1,), (2,)]]
 
 
-def test_views_follow_every_commit_of_any_writer(spark, warehouse):
-    warehouse.publish("followed")
-    reader, writer = spark.newSession(), Warehouse(spark, warehouse.root)
-    for size in (1, 2, 3):
-        writer.replace(NUMBERS, numbers(spark, size))
-        writer.append(NUMBERS, numbers(spark, size))
-        assert reader.table("followed.numbers").count() == 2 * size
-    assert "Union" not in reader.table("followed.numbers")._jdf.queryExecution().executedPlan().toString()
-    writer.drop(NUMBERS)
-    assert not reader.catalog.tableExists("followed.numbers")
+def test_the_rows_of_earlier_loads_are_skipped_unread(spark, warehouse):
+    warehouse.append(NUMBERS, numbers(spark, 50_000))
+    warehouse.compact(NUMBERS)
+    warehouse.append(NUMBERS, numbers(spark, 3))
+    with measured(spark) as work:
+        assert len(warehouse.split_at(NUMBERS, 1)[1].collect()) == 3
+    assert work["read"] == 3
 
 
 def test_the_latest_commit_is_found_without_listing_the_history(spark, warehouse, monkeypatch):
@@ -243,15 +234,15 @@ def test_sifted_rows_are_written_once_and_only_the_accepted_stay(spark, warehous
     with warehouse.sifting(NUMBERS, rows, F.col("ok"), Batch("feed")) as written:
         assert (written.columns, written.count(), ids(warehouse)) == (["id", "label", "ok"], 6, [8])
         lent = written.inputFiles()
-    assert set(warehouse.read(NUMBERS, source="feed").inputFiles()) < set(lent)
+    assert set() < set(warehouse.read(NUMBERS, parts=["accepted"]).inputFiles()) < set(lent)
 
     with warehouse.sifting(NUMBERS, rows, F.col("ok"), Batch("feed")):
         pass
     assert (ids(warehouse), warehouse.file_count(NUMBERS)[1]) == ([0, 1, 2, 3, 8], 0)
     warehouse.publish("sifted")
-    assert bag(spark.table("sifted.numbers")) == bag(warehouse.read(NUMBERS))
+    assert bag(spark.table("sifted.numbers"), "id", "label") == bag(warehouse.read(NUMBERS))
     warehouse.compact(NUMBERS)
-    assert ids(warehouse, source="feed") == [0, 1, 2, 3]
+    assert ids_by_load(warehouse) == [(1, 8), (2, 0), (2, 1), (2, 2), (2, 3)]
 
 
 def test_sifting_keeps_nothing_if_its_block_fails_or_no_row_is_accepted(spark, warehouse):
