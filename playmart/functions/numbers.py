@@ -50,7 +50,7 @@ def parse_decimal(column: str, scale: int, rounding: str = "down") -> Column:
 
 
 def _wide_number(column: str) -> str:
-    """SQL for any spelling of a number, cut after ``_FRACTION_DIGITS``. The point moves in the text, so nothing rounds."""
+    """SQL for a number in any spelling, cut after ``_FRACTION_DIGITS``. Only its point moves, so nothing rounds."""
     sign, whole_digits, fraction, exponent = (f"parts[{place}]" for place in range(4))
     digits = f"concat({whole_digits}, {fraction})"
     point = f"length({whole_digits}) + coalesce(try_cast({exponent} AS double), 0)"

@@ -34,8 +34,8 @@ def replay_quarantine(warehouse: Warehouse, paths: Sequence[str], rules: Rules =
     batch = Batch(f"replay {state.table_id}", state.last_load)
     replayed = warehouse.state(STG_EVENTS).batches.get(batch.source, 0)
 
-    stored = warehouse.read(quarantine, hidden=True)
-    lines = stored.select("file_path", "line_no", (F.col(LOAD) > replayed).alias("is_new"), F.col("record").alias("line"))
+    stored = warehouse.read(quarantine, hidden=True).withColumn("is_new", F.col(LOAD) > replayed)
+    lines = stored.select("file_path", "line_no", "is_new", F.col("record").alias("line"))
     repaired = spill(repair_log_lines(lines, paths, rules))
     recovered, new = repaired.where("recovered").agg(F.count("*"), F.count_if("is_new")).first()
     if new:

@@ -76,7 +76,7 @@ def keyed_facts(events: DataFrame, songs: DataFrame, rules: Rules = DEFAULT_RULE
 
 def as_keyed_facts(matched: DataFrame, *carried: str) -> DataFrame:
     """Plays joined to songs, reduced to the fact's stored columns without its id."""
-    return matched.select(*FACT_COLUMNS, *(F.col(name).alias(hidden) for name, hidden in HIDDEN_NAMES.items()), *carried)
+    return matched.select(*FACT_COLUMNS, *HIDDEN_NAMES, *carried).withColumnsRenamed(HIDDEN_NAMES)
 
 
 def songless_facts(events: DataFrame, songs: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

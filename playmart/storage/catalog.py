@@ -9,7 +9,9 @@ from __future__ import annotations
 
 import hashlib
 import json
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
+from functools import partial
+from itertools import chain
 from urllib.parse import unquote
 
 import pyarrow as pa
@@ -17,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playmart.functions.text import sql_text
 from playmart.schemas import Table
-from playmart.session import configured
+from playmart.session import configured, run_together
 
 # The values of the partition columns, and the folder that they stand for.
 Partitions = Mapping[tuple[str, ...], str]
@@ -25,7 +27,7 @@ Partitions = Mapping[tuple[str, ...], str]
 _OWNER, _DEFINITION, _SORT_KEY = "playmart.warehouse", "playmart.definition", "playmart.sort_key"
 
 # The standard error of the estimated numbers of distinct values.
-_DISTINCT_ERROR = 0.02
+_DISTINCT_ERROR = 0.04
 
 _DICTIONARY = pa.schema(
     {
@@ -51,34 +53,18 @@ class Catalog:
     def read(self, name: str) -> DataFrame:
         return self._spark.table(self._qualified(name))
 
-    def register(self, table: Table, partitions: Partitions) -> None:
-        """Make the catalog's table consist of these partitions. No row is read, and a repeat changes nothing.
+    def register(self, contents: Sequence[tuple[Table, Partitions]]) -> None:
+        """Make each table consist of its partitions. No row is read, and a repeat changes nothing.
 
-        Added folders appear in one step. Any other change is prepared under another name and
-        swapped in, so that no reader meets a mixture of old and new folders.
+        All tables are prepared before the first is switched, so that they change within moments of each
+        other. Spark drops a changed table's statistics; its size is then taken again, from the file listing.
         """
-        definition = _definition(table)
-        digest = _digest(definition)
-        if self._properties(table.name).get(_DEFINITION) == digest:
-            known = self._partitions(table.name)
-            added = {values: path for values, path in partitions.items() if values not in known}
-            at_once = int(self._spark.conf.get("spark.sql.addPartitionInBatch.size"))
-            if known <= partitions.keys() and len(added) <= at_once:
-                self._add(table.name, table, added)
-                return
-
-        draft = f"{table.name}__next"
-        sort_key = next((name for name in table.sort_by if name != table.bucket_by), "")
-        marks = {_OWNER: _digest(self._root), _DEFINITION: digest, _SORT_KEY: sort_key}
-        properties = ", ".join(f"{sql_text(key)} = {sql_text(value)}" for key, value in marks.items())
-        location = sql_text(f"{self._root}/_sql/{table.name}")
-        self.unregister(draft)
-        self._spark.sql(
-            f"CREATE TABLE {self._qualified(draft)} {definition} LOCATION {location} TBLPROPERTIES ({properties})"
-        )
-        self._add(draft, table, partitions)
-        self.unregister(table.name)
-        self._spark.sql(f"ALTER TABLE {self._qualified(draft)} RENAME TO {self._qualified(table.name)}")
+        switches = [self._prepare(table, partitions) for table, partitions in contents]
+        for statement in chain.from_iterable(switches):
+            self._spark.sql(statement)
+        for (table, partitions), switched in zip(contents, switches):
+            if switched and partitions:
+                self._spark.sql(f"ANALYZE TABLE {self._qualified(table.name)} COMPUTE STATISTICS NOSCAN")
 
     def unregister(self, name: str) -> None:
         """Take a table out of the catalog, if it is there. Its files stay."""
@@ -87,11 +73,14 @@ class Catalog:
 
     def analyze(self, tables: Iterable[Table]) -> None:
         """Keep row and column statistics with each table that lacks them, from one scan. Any change discards them."""
+
+        def scan(table: Table) -> None:
+            if None in self._counts(table.name, table.columns[-1]):
+                name, columns = self._qualified(table.name), _listed(table.columns)
+                self._spark.sql(f"ANALYZE TABLE {name} COMPUTE STATISTICS FOR COLUMNS {columns}")
+
         with configured(self._spark, "spark.sql.statistics.ndv.maxError", str(_DISTINCT_ERROR)):
-            for table in tables:
-                if None in self._counts(table.name, table.columns[-1]):
-                    name, columns = self._qualified(table.name), _listed(table.columns)
-                    self._spark.sql(f"ANALYZE TABLE {name} COMPUTE STATISTICS FOR COLUMNS {columns}")
+            run_together(self._spark, *(partial(scan, table) for table in tables))
 
     def dictionary(self, names: Iterable[str]) -> DataFrame:
         """What the catalog knows of each column: its place, type, role in the layout and statistics, if it has any."""
@@ -109,15 +98,30 @@ class Catalog:
                 entries.append(dict(zip(_DICTIONARY.names, values)))
         return self._spark.createDataFrame(pa.Table.from_pylist(entries, _DICTIONARY))
 
-    def _add(self, name: str, table: Table, partitions: Partitions) -> None:
-        """Spark drops a table's statistics when it changes. Its size is taken again at once, from the file listing."""
-        clauses = []
-        for values, path in partitions.items():
-            spec = ", ".join(f"`{column}` = {sql_text(value)}" for column, value in zip(partition_columns(table), values))
-            clauses.append(f"PARTITION ({spec}) LOCATION {sql_text(path)}")
-        if clauses:
-            self._spark.sql(f"ALTER TABLE {self._qualified(name)} ADD {' '.join(clauses)}")
-            self._spark.sql(f"ANALYZE TABLE {self._qualified(name)} COMPUTE STATISTICS NOSCAN")
+    def _prepare(self, table: Table, partitions: Partitions) -> list[str]:
+        """The statements that switch a table to these partitions.
+
+        Added folders appear in one step. Any other change is built under another name and
+        swapped in, so that no reader meets a mixture of old and new folders.
+        """
+        name, definition = self._qualified(table.name), _definition(table)
+        properties = self._properties(table.name)
+        if properties.get(_DEFINITION) == _digest(definition):
+            known = self._partitions(table.name)
+            added = {values: path for values, path in partitions.items() if values not in known}
+            at_once = int(self._spark.conf.get("spark.sql.addPartitionInBatch.size"))
+            if known <= partitions.keys() and len(added) <= at_once:
+                return [_addition(name, table, added)] if added else []
+
+        sort_key = next((column for column in table.sort_by if column != table.bucket_by), "")
+        marks = {_OWNER: _digest(self._root), _DEFINITION: _digest(definition), _SORT_KEY: sort_key}
+        listed = ", ".join(f"{sql_text(key)} = {sql_text(value)}" for key, value in marks.items())
+        draft, location = self._qualified(f"{table.name}__next"), sql_text(f"{self._root}/_sql/{table.name}")
+        self.unregister(f"{table.name}__next")
+        self._spark.sql(f"CREATE TABLE {draft} {definition} LOCATION {location} TBLPROPERTIES ({listed})")
+        if partitions:
+            self._spark.sql(_addition(draft, table, partitions))
+        return [*([f"DROP TABLE {name}"] if properties else []), f"ALTER TABLE {draft} RENAME TO {name}"]
 
     def _partitions(self, name: str) -> set[tuple[str, ...]]:
         rows = self._spark.sql(f"SHOW PARTITIONS {self._qualified(name)}").collect()
@@ -144,19 +148,27 @@ class Catalog:
         return f"`{self._database}`.`{name}`"
 
 
-def partition_columns(table: Table) -> tuple[str, ...]:
+def _partition_columns(table: Table) -> tuple[str, ...]:
     return (*(table.part_names if table.part_by else ()), "_folder")
 
 
 def _definition(table: Table) -> str:
-    columns = ", ".join([table.ddl, *(f"`{name}` string" for name in partition_columns(table))])
-    definition = f"({columns}) USING parquet PARTITIONED BY ({_listed(partition_columns(table))})"
+    columns = ", ".join([table.ddl, *(f"`{name}` string" for name in _partition_columns(table))])
+    definition = f"({columns}) USING parquet PARTITIONED BY ({_listed(_partition_columns(table))})"
     if not table.bucket_by:
         return definition
     sorted_by = f"SORTED BY ({_listed(table.sort_by)})"
     return f"{definition} CLUSTERED BY (`{table.bucket_by}`) {sorted_by} INTO {table.buckets} BUCKETS"
 
 
+def _addition(name: str, table: Table, partitions: Partitions) -> str:
+    clauses = []
+    for values, path in partitions.items():
+        spec = ", ".join(f"`{column}` = {sql_text(value)}" for column, value in zip(_partition_columns(table), values))
+        clauses.append(f"PARTITION ({spec}) LOCATION {sql_text(path)}")
+    return f"ALTER TABLE {name} ADD {' '.join(clauses)}"
+
+
 def _digest(text: str) -> str:
     return hashlib.sha256(text.encode()).hexdigest()
 

@@ -5,7 +5,6 @@ append doubles its rows. So every write here goes to a new folder, and takes eff
 small commit file lists that folder:
 
     <root>/<table>/v7-<unique>/[part=<name>/]*.parquet
-    <root>/_commits/<table>/000000000007.json
 
 A folder that the latest commit does not list is never read. This process removes those that
 it wrote itself, and ``unused_folders`` names the ones that earlier runs have left.
@@ -16,13 +15,12 @@ A table has one writer at a time. A reader stays valid through the next write.
 
 from __future__ import annotations
 
-import json
 import logging
 import re
 import uuid
 from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field, replace
+from contextlib import AbstractContextManager, contextmanager
+from dataclasses import replace
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,6 +29,7 @@ from pyspark.sql import functions as F
 from playmart.schemas import Table
 from playmart.session import configured
 from playmart.storage.catalog import Catalog
+from playmart.storage.commits import Commit, CommitFiles, Piece
 from playmart.storage.filesystem import (
     SET_ASIDE,
     Folder,
@@ -43,14 +42,12 @@ from playmart.storage.filesystem import (
 )
 from playmart.storage.layout import LOAD, conform, write_files
 from playmart.storage.scratch import scratch_path
+from playmart.storage.serving import Serving
 
 log = logging.getLogger(__name__)
 
 _WRITE_FOLDER = re.compile(r"v\d+-[0-9a-f]{32}")
 
-# The commits under this name note, for the tables of an unfinished load, the versions that SQL still sees.
-_HELD_BACK = "_held_back"
-
 
 class Batch(NamedTuple):
     """Names a write so that repeating it does nothing. A source's numbers must increase."""
@@ -59,35 +56,6 @@ class Batch(NamedTuple):
     number: int = 0
 
 
-class Piece(NamedTuple):
-    """The folder of one write, or one part in it."""
-
-    folder: str
-    part: str | None
-
-
-@dataclass
-class Commit:
-    """The state of a table.
-
-    ``table_id`` is new after every drop, and None while the table is absent. The content began
-    with ``first_load``; later loads have added to it or replaced parts. ``batches`` has each
-    source's latest number, and ``loads`` the load that it was. ``notes`` are what the last load
-    said about the content.
-    """
-
-    version: int = 0
-    table_id: str | None = None
-    first_load: int = 0
-    last_load: int = 0
-    types: dict[str, str] = field(default_factory=dict)
-    layout: dict = field(default_factory=dict)
-    pieces: list[Piece] = field(default_factory=list)
-    batches: dict[str, int] = field(default_factory=dict)
-    loads: dict[str, int] = field(default_factory=dict)
-    notes: dict = field(default_factory=dict)
-
-
 class Warehouse:
     """The tables under one folder. Wherever a table is only looked up, its name will do."""
 
@@ -95,7 +63,8 @@ class Warehouse:
         self.spark = spark
         self.root = qualify(spark, root)
         self._files = Folder(spark, self.root)
-        self._seen_versions: dict[str, int] = {}
+        self._commits = CommitFiles(self._files)
+        self._serving = Serving(spark, self.root, self._files, self._commits)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
@@ -103,13 +72,13 @@ class Warehouse:
         return cls(spark, scratch_path(spark))
 
     def state(self, table: Table | str) -> Commit:
-        return self._state_at(_name(table), self._latest_version(_name(table)))
+        return self._commits.latest(_name(table))
 
     def exists(self, table: Table | str) -> bool:
         return self.state(table).table_id is not None
 
     def table_names(self) -> list[str]:
-        return [name for name in self._files.names("_commits/*") if self.exists(name)]
+        return [name for name in self._commits.table_names() if self.exists(name)]
 
     def holds(self, table: Table | str, batch: Batch | None) -> bool:
         """Whether this batch, or a later one of its source, has been written to the table."""
@@ -120,14 +89,14 @@ class Warehouse:
 
     def declaration(self, table: Table | str) -> Table:
         """A table's columns and layout, as it was last written."""
-        return _declared(_name(table), self.state(table))
+        return self.state(table).declaration(_name(table))
 
     def read(self, table: Table | str, parts: Iterable | None = None, hidden: bool = False) -> DataFrame:
         """A table's rows, or those in some parts. With ``hidden``, also their hidden columns and load number."""
         commit = self.state(table)
         if commit.table_id is None:
             raise LookupError(f"No table {_name(table)} in {self.root}")
-        return self._scan(_declared(_name(table), commit), _within(commit.pieces, parts), hidden)
+        return self._scan(commit.declaration(_name(table)), commit.within(parts), hidden)
 
     def split_at(self, table: Table | str, load: int, last: int | None = None) -> tuple[DataFrame, DataFrame]:
         """A table's rows up to a load, and those after it as far as ``last``. Parquet's statistics skip the others."""
@@ -144,7 +113,6 @@ class Warehouse:
         """Drop the table with its rows and its record of batches, if it exists."""
         name, before = _name(table), self.state(table)
         if before.table_id is not None:
-            self._hold_back({other: version for other, version in self._held_back().items() if other != name})
             self._commit(name, before, Commit(last_load=before.last_load))
             self.free_replaced(name)
             log.info("Dropped %s", name)
@@ -214,7 +182,7 @@ class Warehouse:
         Without ``keep`` every row stays, and nothing changes unless the new files prove to hold the same.
         """
         before, table = self.state(table), self.declaration(table)
-        if not (old := _within(before.pieces, parts)):
+        if not (old := before.within(parts)):
             return
         stored = self._scan(table, old, hidden=True)
         rows = keep(stored) if keep else stored
@@ -223,7 +191,7 @@ class Warehouse:
         new = self._write_files(table, rows, before)
         if keep is None and _checksum(self._scan(table, new, hidden=True)) != _checksum(stored):
             raise RuntimeError(f"Compaction would have changed the rows of {table.name}")
-        self._commit(table.name, before, replace(before, pieces=_without(before.pieces, parts) + new))
+        self._commit(table.name, before, replace(before, pieces=before.without(old) + new))
         self.free_replaced(table)
 
     def compact(self, table: Table | str, parts: Iterable | None = None) -> None:
@@ -247,7 +215,7 @@ class Warehouse:
         """
         unused = []
         for name in self._files.names("[^_]*"):
-            listed = {piece.folder for piece in self.state(name).pieces + self._shown(name).pieces}
+            listed = {piece.folder for piece in self.state(name).pieces + self._serving.shown(name).pieces}
             folders = [folder for folder in self._files.names(f"{name}/v*") if _WRITE_FOLDER.fullmatch(folder)]
             unused += [f"{self.root}/{name}/{folder}" for folder in folders if folder not in listed]
         return unused
@@ -257,67 +225,17 @@ class Warehouse:
 
         The warehouse remembers the database, so that holds for any later job whose catalog has it too.
         """
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
-        for name in self._files.names("_commits/[^_]*"):
-            self._show(name, [database])
-        if not self._files.has(f"_databases/{database}"):
-            self._files.create(f"_databases/{database}", "")
-        return Catalog(self.spark, database, self.root)
+        return self._serving.publish(database)
 
     def create_views(self) -> None:
         """Offer the tables, as they are now, to this session's SQL alone. Nothing is written."""
         for name in self.table_names():
-            if (commit := self._shown(name)).table_id:
-                self._scan(_declared(name, commit), commit.pieces).createOrReplaceTempView(name)
+            if (commit := self._serving.shown(name)).table_id:
+                self._scan(commit.declaration(name), commit.pieces).createOrReplaceTempView(name)
 
-    @contextmanager
-    def loading(self, tables: Iterable[Table]) -> Iterator[None]:
+    def loading(self, tables: Iterable[Table]) -> AbstractContextManager:
         """Let SQL go on seeing these tables as they were, until this block or a later one like it ends well."""
-        held = {**{table.name: self.state(table).version for table in tables}, **self._held_back()}
-        self._hold_back(held)
-        yield
-        self._hold_back({})
-        databases = self._databases()
-        for name in held:
-            self._show(name, databases)
-
-    def _held_back(self) -> dict[str, int]:
-        return self.state(_HELD_BACK).notes
-
-    def _hold_back(self, versions: dict[str, int]) -> None:
-        if versions != (before := self.state(_HELD_BACK)).notes:
-            self._record(_HELD_BACK, Commit(before.version + 1, notes=versions))
-
-    def _shown(self, name: str) -> Commit:
-        """The state of a table that SQL sees."""
-        held = self._held_back()
-        return self._state_at(name, held[name]) if name in held else self.state(name)
-
-    def _databases(self) -> list[str]:
-        return [name for name in self._files.names("_databases/*") if self.spark.catalog.databaseExists(name)]
-
-    def _show(self, name: str, databases: list[str]) -> None:
-        for database in databases:
-            catalog, commit = Catalog(self.spark, database, self.root), self._shown(name)
-            if commit.table_id is None:
-                catalog.unregister(name)
-                continue
-            table = _declared(name, commit)
-            paths = {(*table.part_values(p.part), p.folder): f"{self.root}/{_folder(name, p)}" for p in commit.pieces}
-            catalog.register(table, paths)
-
-    def _latest_version(self, name: str) -> int:
-        """Commits are numbered without gaps, so a few probes from the last one seen find the latest."""
-        version, step = self._seen_versions.get(name, 0), 1
-        while step:
-            found = self._files.has(_commit_file(name, version + step))
-            version, step = (version + step, 2 * step) if found else (version, step // 2)
-        self._seen_versions[name] = version
-        return version
-
-    def _state_at(self, name: str, version: int) -> Commit:
-        stored = json.loads(self._files.read(_commit_file(name, version))) if version else {}
-        return Commit(**{**stored, "pieces": [Piece(*piece) for piece in stored.get("pieces", [])]})
+        return self._serving.holding_back(table.name for table in tables)
 
     def _write(
         self, table: Table, rows: DataFrame | None, parts: Iterable | None, batch: Batch | None, dealt=False, **notes
@@ -340,8 +258,8 @@ class Warehouse:
             log.info("Skipped %s: it already holds %s", table.name, batch)
             return False
         before = self.state(table)
-        kept, load = _without(before.pieces, parts), before.last_load + 1
-        if kept and _shape(stored := _declared(table.name, before)) != _shape(table):
+        kept, load = before.without(before.within(parts)), before.last_load + 1
+        if kept and _shape(stored := before.declaration(table.name)) != _shape(table):
             raise ValueError(f"Table {table.name} is stored as {_shape(stored)}, not as {_shape(table)}")
         log.info("Writing %s", table.name)
         try:
@@ -374,21 +292,18 @@ class Warehouse:
 
     def _parts_in(self, table: Table, path: str) -> list[Piece]:
         folder = path.rpartition("/")[2]
-        return [Piece(folder, part.removeprefix("part=")) for part in self._files.names(f"{table.name}/{folder}/part=*")]
+        parts = self._files.names(f"{table.name}/{folder}/part=*")
+        return [Piece(folder, part.removeprefix("part=")) for part in parts]
 
     def _commit(self, name: str, before: Commit, after: Commit) -> None:
-        self._record(name, replace(after, version=before.version + 1))
-        if name not in self._held_back():
-            self._show(name, self._databases())
-
-    def _record(self, name: str, commit: Commit) -> None:
-        self._files.create(_commit_file(name, commit.version), json.dumps(asdict(commit)))
+        self._commits.write(name, replace(after, version=before.version + 1))
+        self._serving.committed(name, after)
 
     def _tidy(self, name: str, keep: list[Piece]) -> None:
         """Remove what this process wrote for the table and no longer needs, unfinished writes included."""
         parent = f"{self.root}/{name}"
         if spare := own_folders(parent) - {f"{parent}/{piece.folder}" for piece in keep}:
-            for path in spare - {f"{parent}/{piece.folder}" for piece in self._shown(name).pieces}:
+            for path in spare - {f"{parent}/{piece.folder}" for piece in self._serving.shown(name).pieces}:
                 remove_own_folder(self.spark, path)
 
     def _scan(self, table: Table, pieces: list[Piece], hidden: bool = False) -> DataFrame:
@@ -397,7 +312,7 @@ class Warehouse:
             nulls = ", ".join(f"CAST(NULL AS {sql_type}) AS `{name}`" for name, sql_type in types.items())
             return self.spark.sql(f"SELECT {nulls} WHERE false")
         schema = ", ".join(f"`{name}` {sql_type}" for name, sql_type in types.items())
-        paths = [literal(f"{self.root}/{_folder(table.name, piece)}") for piece in pieces]
+        paths = [literal(f"{self.root}/{table.name}/{piece.path}") for piece in pieces]
         return self.spark.read.schema(schema).parquet(*paths)
 
 
@@ -405,32 +320,10 @@ def _name(table: Table | str) -> str:
     return table if isinstance(table, str) else table.name
 
 
-def _declared(name: str, commit: Commit) -> Table:
-    return Table.of(name, commit.types, **commit.layout)
-
-
 def _shape(table: Table) -> tuple:
     """What all the folders of a table must agree in."""
     return table.stored_types, table.part_by, table.bucket_by, table.buckets
 
 
-def _within(pieces: list[Piece], parts: Iterable | None) -> list[Piece]:
-    names = None if parts is None else set(map(str, parts))
-    return [piece for piece in pieces if names is None or piece.part in names]
-
-
-def _without(pieces: list[Piece], parts: Iterable | None) -> list[Piece]:
-    removed = set(_within(pieces, parts))
-    return [piece for piece in pieces if piece not in removed]
-
-
-def _commit_file(name: str, version: int) -> str:
-    return f"_commits/{name}/{version:012d}.json"
-
-
-def _folder(name: str, piece: Piece) -> str:
-    return f"{name}/{piece.folder}" + ("" if piece.part is None else f"/part={piece.part}")
-
-
 def _checksum(rows: DataFrame) -> tuple:
     return tuple(rows.agg(F.count("*"), F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)"))).first())

@@ -105,7 +105,7 @@ def bag(rows, *columns):
 
 @contextmanager
 def measured(spark):
-    """Count a block's ``jobs`` and the rows that its tasks have ``read`` and ``written``, from an event log of its own."""
+    """Count the rows that a block's tasks have ``read`` and ``written``, from an event log of its own."""
     context, jvm, work = spark.sparkContext._jsc.sc(), spark._jvm, Counter()
     settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
     with tempfile.TemporaryDirectory() as folder:
@@ -122,7 +122,6 @@ def measured(spark):
             context.removeSparkListener(listener)
             listener.stop()
         for entry in map(json.loads, Path(folder, "events").read_bytes().splitlines()):
-            work["jobs"] += entry["Event"] == "SparkListenerJobStart"
             if metrics := entry.get("Task Metrics"):
                 work["read"] += metrics["Input Metrics"]["Records Read"]
                 work["written"] += metrics["Output Metrics"]["Records Written"]

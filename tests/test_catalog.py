@@ -93,7 +93,8 @@ def test_matched_facts_are_grouped_by_artist_without_a_shuffle(spark, data_root)
 
 
 def test_the_dictionary_has_the_types_layout_and_statistics_of_all_columns(spark, awkward_dir):
-    entries = {(e.table_name, e.column_name): e for e in queries.register_warehouse_tables(spark, awkward_dir).collect()}
+    dictionary = queries.register_warehouse_tables(spark, awkward_dir)
+    entries = {(entry.table_name, entry.column_name): entry for entry in dictionary.collect()}
     assert [(*key, e.position, e.data_type) for key, e in entries.items()] == [
         (table.name, field.name, place, field.type) for table in TABLES for place, field in enumerate(table.fields, 1)
     ]

@@ -119,6 +119,8 @@ def test_replaying_exporting_and_registering(command, tmp_path):
     write_files(tmp_path, {"log/b.json": PLAY.replace("1609459200", "1609459260000")})
     command("run", *config)
     assert len(command("export", "--whole", *config)) == 2
-    assert sorted(row[1:5] for row in command("replay", *config)) == [["1", "true", "1", "ts"], ["3", "false", "0", "NULL"]]
+    replayed = sorted(row[1:5] for row in command("replay", *config))
+    assert replayed == [["1", "true", "1", "ts"], ["3", "false", "0", "NULL"]]
     assert [row[:3] for row in command("export", *config)] == [["inserted", "2", "2021-01-01 00:01:00"]]
-    assert ["songplays", "id", "1", "bigint", "false", "false", "3", "0", "3"] in command("register", "--show", "60", *config)
+    dictionary = command("register", "--show", "60", *config)
+    assert ["songplays", "id", "1", "bigint", "false", "false", "3", "0", "3"] in dictionary

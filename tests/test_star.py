@@ -16,9 +16,11 @@ from playmart.quality.constraints import full_report
 from playmart.reports import charts
 from playmart.reports.stored import REPORT_NAMES, run_report
 from playmart.schemas import SONGPLAYS, STAR, STG_EVENTS, STG_SONGS, TABLES, USERS
+from playmart.sources.datasets import read_catalog, read_log
 from playmart.sources.files import read_whole_files
 from playmart.sources.packing import pack_song_files
 from tests.support import PATHS, assert_matches_sql, bag, catalog_of, event, log_of, song, write_files
+from tests.test_warehouse import file_contents
 
 LISBON = {"artist_location": "Lisbon", "artist_latitude": 38.72, "artist_longitude": -9.64}
 
@@ -325,3 +327,16 @@ def test_the_stored_fact_equals_its_definition_whatever_the_number_of_tasks(spar
     shared = sql_definition(queries.dim_songs).rpartition("SELECT * FROM (")[0]
     assert_matches_sql(facts.drop("id"), f"{shared} SELECT {', '.join(SONGPLAYS.columns[1:])} FROM facts", awkward_dir)
     assert sorted(row.id for row in facts.select("id").collect()) == list(range(facts.count()))
+
+
+@pytest.mark.parametrize("buckets", [0, 4])
+def test_every_part_is_stored_in_its_declared_order(spark, warehouse, awkward_dir, many_tasks, buckets):
+    rules = Rules(artist_buckets=buckets)
+    star.build_star(warehouse, read_log(spark, awkward_dir), read_catalog(spark, awkward_dir), rules)
+    for table in map(warehouse.declaration, ("time", "songplays")):
+        for part in warehouse.parts(table):
+            files = file_contents(warehouse.read(table, [part]))
+            assert {f"{row['start_time']:%Y-%m}" for file in files for row in file} == {part[:7]}
+            for rows in files if table.bucket_by else [sum(files, [])]:
+                order = [[row[name] for name in table.sort_by] for row in rows]
+                assert order == sorted(order)

@@ -202,10 +202,10 @@ def test_a_batch_of_users_from_all_over_the_ids_writes_only_those(warehouse, fee
 
 
 def test_a_batch_with_a_very_old_play_reads_and_replaces_only_its_own_weeks(warehouse, feed, many_tasks):
-    week, first = 604_800, EDGE // 604_800
-    feed(summaries.follow_spells, [event(user_id=user, ts=EDGE + 9000 + n * week) for user in range(200) for n in range(12)])
+    times, first = [EDGE + 9000 + week * 604_800 for week in range(12)], EDGE // 604_800
+    feed(summaries.follow_spells, [event(user_id=user, ts=ts) for user in range(200) for ts in times])
     files = files_by_part(warehouse, summaries.SPELLS)
-    work = feed(summaries.follow_spells, [event(user_id=7, ts=EDGE + 9001), event(user_id=9, ts=EDGE + 9001 + 11 * week)])
+    work = feed(summaries.follow_spells, [event(user_id=7, ts=times[0] + 1), event(user_id=9, ts=times[-1] + 1)])
 
     replaced = [part for part, now in files_by_part(warehouse, summaries.SPELLS).items() if now != files[part]]
     assert replaced == [f"{first}_{first}", f"{first + 11}_{first + 11}"] and work["read"] < 3 * 200

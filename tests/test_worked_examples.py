@@ -170,3 +170,17 @@ def test_fuzzy_match_tracks(result):
         ("Oda", "Tn Rf", 200, 1, None, None),
         ("Oda", "Tin Roof", 207, 1, None, None),
     }
+
+
+def test_serve_star_to_sql(result):
+    """Two songs fit each play. In February user 1 logs out, and a late January play of user 2 arrives."""
+    january, february = date(2021, 1, 1), date(2021, 2, 1)
+    log = [event(ts=MONDAY, length=200, **ROOF), event(ts=MONDAY + DAY, level="paid")]
+    log += [event(ts=MONDAY + 5 * WEEK, page="Logout", file_day=february)]
+    log += [event(ts=MONDAY + DAY, user_id=2, length=200, file_day=february, **ROOF)]
+    assert result("serve_star_to_sql", log, song_catalog=[song(), song(song_id="S2", artist_name="ODA")]) == {
+        (january, "free", 2, 1, 1, 2, 1, 1),
+        (january, "paid", 1, 1, 1, 0, 0, 1),
+        (february, "free", 4, 2, 1, 2, 1, 2),
+        (february, "paid", 1, 1, 0, 0, 0, 1),
+    }
