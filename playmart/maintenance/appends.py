@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.config import DEFAULT_RULES, Rules
-from playmart.maintenance.refresh import calendar_values
+from playmart.operators.rows import calendar_values
 from playmart.plans.star import append_songplays, fact_table
 from playmart.schemas import SONGPLAYS
 from playmart.storage.layout import LOAD

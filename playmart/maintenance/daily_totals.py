@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from playmart.functions.numbers import total_seconds
 from playmart.functions.time import day_of
-from playmart.maintenance.refresh import calendar_values, unapplied
+from playmart.maintenance.refresh import unapplied
+from playmart.operators.rows import calendar_values
 from playmart.plans.admission import plays
 from playmart.schemas import Table
 from playmart.storage.warehouse import Batch, Warehouse

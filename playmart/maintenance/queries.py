@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from playmart.config import Rules
 from playmart.functions.time import midnight, to_timestamp
 from playmart.maintenance import appends, daily_totals, erasure, history, rematch, repair, upserts
-from playmart.maintenance.refresh import calendar_values
+from playmart.operators.rows import calendar_values
 from playmart.plans import etl
 from playmart.plans.dimensions import song_dimension
 from playmart.plans.staging import append_typed, stage_typed

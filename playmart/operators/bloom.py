@@ -16,9 +16,24 @@ from pyspark.sql import functions as F
 # Up to about five million keys, fewer than one in a hundred of the other rows pass.
 FILTER_WORDS = 1 << 20
 
+# The most keys that are handed to a scan as a list.
+PUSHED_KEYS = 2_000
+
 _BITS_PER_KEY, _BITS_PER_CHOICE = 5, 6
 
 
+def pruned_scan(stored: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame | None:
+    """Every stored row that equals one of ``keys`` in the columns ``on``, and some others. None if there are no keys.
+
+    Few keys go to the Parquet reader, which skips each row group whose own Bloom filter or dictionary of the
+    first column has none of them. Many would hit all row groups anyway, and thin out the rows as they are read.
+    """
+    values = [row[0] for row in keys.select(on[0]).take(PUSHED_KEYS + 1)]
+    if len(values) > PUSHED_KEYS:
+        return bloom_pruned(stored, keys, on)
+    return stored.where(F.col(on[0]).isin(list(dict.fromkeys(values)))) if values else None
+
+
 def bloom_pruned(rows: DataFrame, keys: DataFrame, on: Sequence[str], words: int = FILTER_WORDS) -> DataFrame:
     """Every row that equals one of ``keys`` in the columns ``on``, and a few others. The rows are not shuffled.
 

@@ -16,6 +16,11 @@ def filled(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.where(" AND ".join(f"`{column}` IS NOT NULL" for column in columns))
 
 
+def calendar_values(rows: DataFrame, period: Column | str) -> list:
+    """The days, weeks or parts of a table that rows fall in, in order. The calendar or the layout bounds the list."""
+    return sorted(row[0] for row in rows.select(period).distinct().collect())
+
+
 def latest_rows(rows: DataFrame, key: str, time: str) -> DataFrame:
     """Every row at its key's greatest time, ties and repeats included. A null key or time never qualifies.
 

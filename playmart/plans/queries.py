@@ -18,7 +18,7 @@ from playmart.sources.datasets import read_catalog, read_log
 from playmart.storage.scratch import scratch_database
 from playmart.storage.warehouse import Warehouse
 
-UNIQUE_USERS = replace(USERS, name="unique_users", sort_by=("id",))
+UNIQUE_USERS = replace(USERS, name="unique_users", sort_by=("id",), part_by=None)
 UNIQUE_ARTISTS = replace(
     ARTISTS, name="unique_artists", fields=(*ARTISTS.with_scale(5).fields, Field("variants", "bigint"))
 )

@@ -71,7 +71,8 @@ def _chart(song_plays: DataFrame, key: str, dimension: DataFrame, label: str, k:
     The ``k`` winners are fetched, so that they are ranked once and their ids reach the scan of the dimension.
     """
     best = top(song_plays.groupBy(key).agg(F.sum("plays").alias("plays")), [F.desc("plays"), key], k).toArrow()
-    labels = dimension.where(F.col("id").isin(best[key].to_pylist())).select(F.col("id").alias(key), label)
-    charted = song_plays.sparkSession.createDataFrame(best).unionByName(labels, allowMissingColumns=True)
-    merged = charted.groupBy(key).agg(*(F.min(column).alias(column) for column in ("rank", label, "plays")))
-    return merged.select("rank", key, label, "plays").orderBy("rank").limit(k)
+    charted = dimension.where(F.col("id").isin(best[key].to_pylist()))
+    labels = charted.groupBy(F.col("id").alias(key)).agg(F.min(label).alias(label))
+    halves = song_plays.sparkSession.createDataFrame(best).unionByName(labels, allowMissingColumns=True).coalesce(1)
+    merged = halves.groupBy(key).agg(*(F.min(column).alias(column) for column in ("rank", label, "plays")))
+    return merged.select("rank", key, label, "plays").orderBy("rank")

@@ -17,7 +17,7 @@ CATALOG = "catalog"
 MATCHED, UNMATCHED = "matched", "unmatched"
 
 # Spark hands no filter on a timestamp without zone to the Parquet reader, so only parts can skip by time.
-_START_MONTH = "left(string(date(start_time)), 7)"
+_START_MONTH = "concat(year(start_time), '-', lpad(month(start_time), 2, '0'))"
 
 _LAYOUT = ("sort_by", "part_by", "part_names", "bucket_by", "buckets", "searched_by", "account")
 
@@ -219,6 +219,10 @@ USERS = Table(
     ),
     key="id",
     sort_by=("last_name", "id"),
+    # Ranges of initials, which keep the order: up to C, D to G, and so on.
+    part_by="least(greatest(ascii(last_name) - 64, 0), 27) div 4",
+    part_names=("name_range",),
+    searched_by=("id",),
     account="id",
 )
 

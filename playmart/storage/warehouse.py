@@ -137,7 +137,7 @@ class Warehouse:
         return self.replace(table, rows.toDF(*table.columns), batch, **notes)
 
     def replace_parts(
-        self, table: Table, rows: DataFrame, parts: Iterable, batch: Batch | None = None, **notes
+        self, table: Table, rows: DataFrame | None, parts: Iterable, batch: Batch | None = None, **notes
     ) -> bool:
         """Take out the given parts and add rows in one step, leaving all other files alone."""
         return self._write(table, rows, parts, batch, **notes)

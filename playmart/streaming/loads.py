@@ -15,8 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from playmart.config import DEFAULT_RULES, Rules
 from playmart.functions.time import to_timestamp
-from playmart.maintenance.refresh import calendar_values
-from playmart.operators.rows import latest_variants
+from playmart.operators.rows import calendar_values, latest_variants
 from playmart.plans.admission import plays
 from playmart.plans.dimensions import user_sightings
 from playmart.plans.staging import quarantine_of, receipts_of, stage_events

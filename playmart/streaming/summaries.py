@@ -8,9 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from playmart.functions.numbers import total_seconds
 from playmart.functions.time import DAY, HOUR, WEEK, floor_to, to_epoch, to_timestamp
-from playmart.maintenance.refresh import calendar_values, unapplied
+from playmart.maintenance.refresh import unapplied
 from playmart.operators.joins import lookup
-from playmart.operators.rows import filled, top_per_group
+from playmart.operators.rows import calendar_values, filled, top_per_group
 from playmart.operators.sequences import merge_intervals
 from playmart.plans.admission import plays
 from playmart.schemas import TRACK, Table, week_number
