@@ -4,11 +4,13 @@ Documents longer than a row are split into full rows and a rest. The segments ar
 longest first, each in the fullest row that still takes it, which a segment tree over the rows'
 free capacities finds in logarithmic time (Ding et al., "Fewer truncations improve language
 modeling", ICML 2024). Thousands of segments already leave next to no padding, so each task
-packs its own input, a bounded pool at a time, and nothing is shuffled.
+packs its own input, a bounded pool at a time. Only the rows that stay under-filled are
+shuffled and packed again together, so small inputs to the tasks cost no padding.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,17 +18,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.llm.arrays import Ragged, run_offsets, spread
+from playmart.llm.arrays import Ragged, offsets_of, run_offsets, spread
 from playmart.llm.tasks import chunks, map_tasks, valid_text
 from playmart.llm.tokenization import ENCODING_CHUNK_BYTES, ID_TYPE, encode
 from playmart.llm.vocabulary import Vocabulary
+from playmart.storage.scratch import scratch_path
 
 POSITION_TYPE = np.dtype("<u2")
 
 _ROWS = "row_id long, ids binary, positions binary, cu_seqlens array<int>, doc_ids array<long>, starts array<long>"
 
-# A row id is the task's number above this many bits of a count.
-_ROW_BITS = 32
+# A row id is the task's number above this many bits of a count. Those of the second packing begin far above.
+_ROW_BITS, _REPACKED_IDS = 32, 1 << 62
+
+# A row with a larger share of padding is packed again.
+_TOLERATED_PADDING = 1 / 128
 
 
 class CapacityTree:
@@ -82,22 +88,34 @@ def pack_matrices(
     many 16-bit numbers, which restart at 0 with each segment and are 0 in the padding.
     ``cu_seqlens`` is 0 and the end of each segment; ``doc_ids`` and ``starts`` say where in
     which document each begins. A null or empty text is its end id alone. Rows with a null or
-    repeated ``doc_id`` are packed like any other, and other columns are left out.
+    repeated ``doc_id`` are packed like any other, and a text of any length takes as many rows as it
+    needs. Other columns are left out, and an empty table gives no rows.
     """
     if not 0 < width <= 1 << 16:
         raise ValueError("width must be between 1 and 65536")
     shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        made = 0
-        for pool in _pools(batches, shared.value, end_id, pool_tokens):
+    def pack(segments: Iterator[pa.RecordBatch], made: int) -> Iterator[dict]:
+        for pool in _pools(segments, pool_tokens):
             columns = _fill(pool, end_id, width)
             count = len(columns["ids"])
             yield {"row_id": (pool["task"][0].as_py() << _ROW_BITS) + made + np.arange(count), **columns}
             made += count
 
-    texts = documents.select("doc_id", valid_text().alias("text"), F.spark_partition_id().alias("task"))
-    return map_tasks(texts, pack, _ROWS)
+    def pack_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        texts = chunks(batches, "text", min(ENCODING_CHUNK_BYTES, pool_tokens))
+        return pack((_encoded(chunk, shared.value, end_id) for chunk in texts), 0)
+
+    def repack(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        return pack((_segments(chunk, width) for chunk in chunks(batches, "ids")), _REPACKED_IDS)
+
+    task = F.spark_partition_id().alias("task")
+    packed = map_tasks(documents.select("doc_id", valid_text().alias("text"), task), pack_texts, _ROWS)
+    rows = write_matrices(packed, scratch_path(documents.sparkSession))
+    is_loose = F.element_at("cu_seqlens", -1) < (1 - _TOLERATED_PADDING) * width
+    loose = rows.where(is_loose).drop("positions")
+    dealt = loose.repartition(max(math.ceil(loose.count() * width / pool_tokens), 1), "row_id")
+    return rows.where(~is_loose).union(map_tasks(dealt.sortWithinPartitions("row_id").select("*", task), repack, _ROWS))
 
 
 def write_matrices(rows: DataFrame, folder: str) -> DataFrame:
@@ -106,14 +124,35 @@ def write_matrices(rows: DataFrame, folder: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-def _pools(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, end_id: int, tokens: int) -> Iterator[pa.Table]:
-    """A task's documents with their ``ids``, in tables of about so many tokens."""
+def _encoded(texts: pa.RecordBatch, vocabulary: Vocabulary, end_id: int) -> pa.RecordBatch:
+    """Each document as one segment, with its ``ids`` and their ``start``."""
+    ids = encode(texts["text"], vocabulary)
+    ended = Ragged(np.insert(ids.values, ids.offsets[1:], end_id), ids.offsets + np.arange(ids.count + 1))
+    encoded = texts.drop_columns("text").append_column("ids", ended.as_binary())
+    return encoded.append_column("start", pa.repeat(0, len(texts)))
+
+
+def _segments(rows: pa.RecordBatch, width: int) -> pa.RecordBatch:
+    """The segments of packed rows, without the padding."""
+    bounds = rows["cu_seqlens"].flatten().to_numpy()
+    sizes, owners = np.diff(bounds)[bounds[1:] > 0], rows["starts"].value_parent_indices().to_numpy()
+    cells = spread(owners * width + bounds[bounds > 0] - sizes, sizes)
+    return pa.record_batch(
+        {
+            "doc_id": rows["doc_ids"].flatten(),
+            "task": rows["task"].take(owners),
+            "ids": Ragged(Ragged.of(rows["ids"], ID_TYPE).values[cells], offsets_of(sizes)).as_binary(),
+            "start": rows["starts"].flatten(),
+        }
+    )
+
+
+def _pools(segments: Iterator[pa.RecordBatch], tokens: int) -> Iterator[pa.Table]:
+    """A task's segments, in tables of about so many tokens."""
     held, size = [], 0
-    for chunk in chunks(batches, "text", min(ENCODING_CHUNK_BYTES, tokens)):
-        ids = encode(chunk["text"], vocabulary)
-        ended = Ragged(np.insert(ids.values, ids.offsets[1:], end_id), ids.offsets + np.arange(ids.count + 1))
-        held.append(chunk.drop_columns("text").append_column("ids", ended.as_binary()))
-        size += len(ended.values)
+    for some in segments:
+        held.append(some)
+        size += len(Ragged.of(some["ids"], ID_TYPE).values)
         if size >= tokens:
             yield pa.Table.from_batches(held)
             held, size = [], 0
@@ -143,5 +182,5 @@ def _fill(pool: pa.Table, pad_id: int, width: int) -> dict:
             np.insert((offsets + sizes)[order], by_row[:-1], 0), by_row + np.arange(len(by_row))
         ).as_lists(),
         "doc_ids": pa.ListArray.from_arrays(by_row.astype(np.int32), doc_ids),
-        "starts": Ragged(starts[order], by_row).as_lists(),
+        "starts": Ragged((pool["start"].to_numpy()[owners] + starts)[order], by_row).as_lists(),
     }

@@ -51,6 +51,15 @@ def test_only_overlong_documents_are_cut_and_nothing_is_lost(spark):
     assert_lossless(rows.collect(), texts, 128)
 
 
+def test_padding_does_not_depend_on_how_the_input_is_split(spark):
+    texts, vocabulary = [(n, prose(n, 5 + n % 60)) for n in range(400)], Vocabulary.from_file(tokenizer_path())
+    few, many = (
+        assert_lossless(pack_matrices(frame(spark, texts, partitions=n), vocabulary, END, 512).collect(), texts, 512)
+        for n in (4, 211)
+    )
+    assert few < 0.02 and many < 0.02
+
+
 def test_repeated_rows_and_an_empty_table(spark):
     vocabulary = Vocabulary.from_file(tokenizer_path())
     rows = pack_matrices(frame(spark, [(4, "same"), (4, "same")]), vocabulary, END).collect()
