@@ -18,7 +18,8 @@ _TRIAL_QUERIES, _TRIAL_NEIGHBOURS = 256, 10
 class IndexSettings:
     """How the index is fitted, laid out and searched.
 
-    At most ``sample`` vectors give a centroid per ``list_size`` rows, up to ``max_lists``.
+    At most ``sample`` vectors give a centroid per ``list_size`` rows, but each needs eight of
+    them. Beyond that the lists grow, and are still read whole; raise the sample with the table.
     A vector is posted to up to ``replicas`` lists whose centroids are within ``closure`` times
     the distance of its nearest. The graph has ``degree`` links per centroid and is searched
     with a ``beam``. The pruning ratio is set to reach ``recall`` on the sample. A task holds
@@ -27,7 +28,6 @@ class IndexSettings:
 
     sample: int = 50_000
     list_size: int = 64
-    max_lists: int = 4096
     replicas: int = 4
     closure: float = 1.15
     degree: int = 24
@@ -49,7 +49,7 @@ class CentroidGraph:
         """``sample`` has at least one vector, and stands for ``rows`` of them."""
         self.settings = settings
         distinct = np.unique(sample, axis=0)
-        lists = np.clip(rows // settings.list_size, 1, min(settings.max_lists, max(len(distinct) // 8, 1)))
+        lists = np.clip(rows // settings.list_size, 1, max(len(distinct) // 8, 1))
         self.centroids = _refined(distinct, np.array(_balanced_means(distinct, int(lists))))
         # A ring through all centroids keeps the graph connected.
         ring = np.roll(np.arange(len(self.centroids)), 1)
@@ -113,9 +113,8 @@ def _nearest(vectors: np.ndarray, among: np.ndarray, count: int) -> tuple[np.nda
         squares = squared_distances(vectors[start : start + step], among)
         near = np.argpartition(squares, count - 1, axis=1)[:, :count]
         near = np.take_along_axis(near, np.argsort(np.take_along_axis(squares, near, 1), axis=1), 1)
-        numbers[
-            start : start + step
-        ], distances[start : start + step] = near, np.take_along_axis(squares, near, 1) ** 0.5
+        numbers[start : start + step] = near
+        distances[start : start + step] = np.take_along_axis(squares, near, 1) ** 0.5
     return numbers, distances
 
 

@@ -2,7 +2,8 @@
 
 The lists lie end to end and are cut into shards of equal size, so small lists share a task
 and an overfull one, as many copies of a vector make, is spread over several. Queries go to
-the shards of their lists in blocks, and each shard returns its best few for each query.
+the shards of their lists, and each shard returns its best few for each query. A shard is copied
+once for every block of the queries that probe it, and not read at all if none does.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,8 @@ from pyspark.sql import functions as F
 from playmart.llm.arrays import Ragged, matrix_of, offsets_of, opens_run, pack_by, run_offsets, spread
 from playmart.llm.centroids import CentroidGraph, IndexSettings, squared_distances
 from playmart.llm.tasks import map_cogroups, map_tasks
+from playmart.operators.joins import lookup
+from playmart.storage.scratch import spill
 
 _FOUND = "query_id long, vec_id long, score double"
 _ROWS_AT_ONCE, _QUERIES_AT_ONCE = 1024, 32
@@ -37,18 +40,28 @@ class VectorIndex:
     sizes: np.ndarray
 
 
+def nearest_neighbours(
+    vectors: DataFrame, queries: DataFrame, k: int = 10, settings: IndexSettings = IndexSettings()
+) -> DataFrame:
+    """``search`` among vectors of any lengths. Only those of equal length have a distance, so each has its index."""
+    lengths = [length for length, _ in _lengths(_usable(vectors))] or [0]
+    indexes = (build_index(vectors.where(F.size("embedding") == length), settings) for length in lengths)
+    return reduce(DataFrame.union, (search(index, queries, k) for index in indexes))
+
+
 def build_index(vectors: DataFrame, settings: IndexSettings = IndexSettings()) -> VectorIndex:
-    """Index every row's ``embedding`` under its ``vec_id``. The postings are lazy; store them to search often.
+    """Index every row's ``embedding`` under its ``vec_id``, and store the postings. Raises if lengths differ.
 
-    Rows take no part if their id or vector is null, if the vector is zero or has a null or
-    non-finite component, or if it is not of the most common length.
+    Rows take no part if their id or vector is null, or if the vector is zero or has a null or
+    non-finite component. Other columns are ignored, and an empty table gives an empty index.
     """
     usable = _usable(vectors)
-    commonest = usable.groupBy(F.size("embedding").alias("length")).count().orderBy(F.desc("count"), "length").first()
-    if commonest is None:
+    lengths = dict(_lengths(usable))
+    if not lengths:
         return VectorIndex(None, usable.select(F.lit(0).alias("list"), "*"), np.zeros(0, np.int64))
-    dimensions, rows = commonest
-    usable = usable.where(F.size("embedding") == dimensions)
+    if len(lengths) > 1:
+        raise ValueError(f"One index cannot hold vectors of the lengths {sorted(lengths)}")
+    (rows,) = lengths.values()
     luck = F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(rows))
     sample = usable.where(luck < settings.sample).orderBy(luck, "vec_id").limit(settings.sample).toArrow()
     graph = CentroidGraph(
@@ -62,7 +75,7 @@ def build_index(vectors: DataFrame, settings: IndexSettings = IndexSettings()) -
             posted = batch.take(np.nonzero(lists >= 0)[0])
             yield {"list": lists[lists >= 0], "vec_id": posted["vec_id"], "embedding": posted["embedding"]}
 
-    postings = map_tasks(usable, post, f"list int, vec_id long, embedding {dict(usable.dtypes)['embedding']}")
+    postings = spill(map_tasks(usable, post, f"list int, vec_id long, embedding {dict(usable.dtypes)['embedding']}"))
     counted, sizes = postings.groupBy("list").count().toArrow(), np.zeros(len(graph.centroids), np.int64)
     sizes[counted["list"].to_numpy()] = counted["count"].to_numpy()
     return VectorIndex(graph, postings, sizes)
@@ -74,14 +87,13 @@ def search(index: VectorIndex, queries: DataFrame, k: int = 10, exhaustive: bool
     The score is the Euclidean distance in double precision, and ties go to the smaller id.
     A query never finds its own id, and gets fewer than ``k`` only if there are no more. Rows
     that share an id count once, by the nearest. Queries take part under the rules of
-    ``build_index``. An ``exhaustive`` search reads every list, and so is exact.
+    ``build_index``, if they have the index's length. An ``exhaustive`` search reads every list, and so is exact.
     """
     spark = queries.sparkSession
     if index.graph is None:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     settings, offsets = index.graph.settings, offsets_of(index.sizes)
     queries = _usable(queries).where(F.size("embedding") == index.graph.centroids.shape[1])
-    blocks = max(math.ceil(queries.count() / settings.query_block), 1)
     shared = spark.sparkContext.broadcast((index.graph, offsets))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
@@ -98,14 +110,12 @@ def search(index: VectorIndex, queries: DataFrame, k: int = 10, exhaustive: bool
     postings = map_tasks(
         index.postings.withColumn("luck", F.xxhash64("vec_id", "embedding")), place, f"shard long, list int, {vector}"
     )
-    probes = map_tasks(queries, route, "shard long, lists array<int>, vec_id long, embedding array<double>")
-    found = map_cogroups(
-        postings.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))),
-        probes.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int")),
-        ["shard", "block"],
-        partial(_search_shard, k),
-        _FOUND,
-    )
+    probes = spill(map_tasks(queries, route, "shard long, lists array<int>, vec_id long, embedding array<double>"))
+    demand = probes.groupBy("shard").agg(F.ceil(F.count("*") / settings.query_block).alias("blocks"))
+    copied = postings.join(demand, "shard").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    dealt = lookup(probes, demand, ["shard"], "inner").withColumn("block", F.pmod(F.xxhash64("vec_id"), "blocks"))
+    search_shard = partial(_search_shard, k)
+    found = map_cogroups(copied.drop("blocks"), dealt.drop("blocks"), ["shard", "block"], search_shard, _FOUND)
     nearest_first = Window.partitionBy("query_id").orderBy("score", "vec_id")
     once = found.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
     return once.select(
@@ -126,6 +136,11 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return rows.where(F.isnotnull("vec_id") & finite & F.exists("embedding", lambda value: value != 0))
 
 
+def _lengths(vectors: DataFrame) -> list[tuple[int, int]]:
+    """Each length and its number of vectors."""
+    return vectors.groupBy(F.size("embedding")).count().collect()
+
+
 def _sliced(batches: Iterator[pa.RecordBatch], rows: int = _ROWS_AT_ONCE) -> Iterator[pa.RecordBatch]:
     return (batch.slice(start, rows) for batch in batches for start in range(0, len(batch), rows))
 

@@ -41,7 +41,7 @@ def token_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest neighbours, among all embeddings, of those whose id is divisible by 100."""
     vectors = read_table(spark, data_dir, "embeddings")
-    return neighbours.search(neighbours.build_index(vectors), vectors.where(F.col("vec_id") % 100 == 0), k=10)
+    return neighbours.nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 100 == 0), k=10)
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ import pytest
 
 from playmart.llm import queries
 from playmart.llm.centroids import IndexSettings
-from playmart.llm.neighbours import build_index, recall, search
+from playmart.llm.neighbours import build_index, nearest_neighbours, recall, search
 from tests.llm.support import frame, with_clashing_columns
 
 VECTORS = "vec_id long, embedding array<float>"
@@ -59,13 +59,21 @@ def test_odd_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
         (5, None), (6, [0.0, 0.0]), (7, [1.0, None]), (8, [math.nan, 1.0]), (10, [math.inf, 1.0]), (11, []), (12, [1.0])
     ]
     vectors = frame(spark, [*good.items(), *odd, (None, [1.0, 1.0]), (2, [0.0, 1.0])], VECTORS)
-    assert sorted(search(build_index(vectors), vectors).collect()) == brute_force(good, good)
+    assert sorted(nearest_neighbours(vectors, vectors).collect()) == brute_force(good, good)
+
+
+def test_each_length_is_searched_apart(spark):
+    short, long = {1: [1.0], 2: [3.0]}, {3: [1.0, 0.0], 4: [0.0, 1.0], 5: [2.0, 2.0]}
+    vectors = frame(spark, list((short | long).items()), VECTORS)
+    assert sorted(nearest_neighbours(vectors, vectors).collect()) == brute_force(short, short) + brute_force(long, long)
+    with pytest.raises(ValueError, match="lengths"):
+        build_index(vectors)
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None)], [(1, [1.0])]])
 def test_tables_without_a_candidate(spark, rows):
     vectors = frame(spark, rows, VECTORS)
-    assert search(build_index(vectors), vectors).collect() == []
+    assert nearest_neighbours(vectors, vectors).collect() == []
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.1"])
