@@ -80,7 +80,7 @@ def build_manifest(
 
 
 def verify(entries: DataFrame, leaf: Column | str) -> DataFrame:
-    """Fold a presented ``leaf`` with each entry's proof into ``folded_root``; it is ``verified`` if that is the root."""
+    """Fold a presented ``leaf`` with each entry's proof into ``folded_root``: ``verified`` if that is the root."""
     folded = F.aggregate("proof", leaf, lambda node, step: F.sha2(F.concat(step["left"], node, step["right"]), 256))
     return entries.withColumn("folded_root", folded).withColumn("verified", F.expr("folded_root <=> root"))
 

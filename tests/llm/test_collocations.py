@@ -56,7 +56,8 @@ def babble(seed, documents=60):
     items = [*words, *(" ".join(rng.sample(words, rng.choice([2, 3, 4]))) for _ in range(25)), ".", ",", "\n"]
     rng.shuffle(items)
     weights = [1 / (rank + 3) for rank in range(len(items))]
-    return [(rng.choice(["en", "en", "de", None]), " ".join(rng.choices(items, weights, k=150))) for _ in range(documents)]
+    langs = ["en", "en", "de", None]
+    return [(rng.choice(langs), " ".join(rng.choices(items, weights, k=150))) for _ in range(documents)]
 
 
 @pytest.mark.parametrize(

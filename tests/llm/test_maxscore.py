@@ -71,7 +71,7 @@ def test_shards_and_blocks_give_the_ranking_of_the_whole(spark, settings):
 
 
 def test_odd_rows(spark):
-    usable = [(0, [0.5, -0.001]), (0, [0.5, -0.001]), (1, []), (2, [0.0]), (3, [-1.0, 2.0, 9.0]), (3, [1.0]), (-4, [-2.0])]
+    usable = [(0, [0.5, -0.001])] * 2 + [(1, []), (2, [0.0]), (3, [-1.0, 2.0, 9.0]), (3, [1.0]), (-4, [-2.0])]
     unusable = [(5, None), (6, [1.0, None]), (7, [math.nan]), (8, [-math.inf]), (None, [1.0])]
     rows = quantized(with_clashing_columns(frame(spark, usable + unusable, "vec_id long, embedding array<double>")))
     whole = [(vec_id, [math.floor(256 * x) for x in vector]) for vec_id, vector in usable]

@@ -89,5 +89,6 @@ def test_a_stored_manifest_finds_the_rows_that_changed_or_are_gone(spark, tmp_pa
 
 
 def test_the_plan_has_no_python_and_no_cross_join(spark):
-    plan = build_manifest(frame(spark, documents(en=300, de=2), COLUMNS))._jdf.queryExecution().executedPlan().toString()
+    manifest = build_manifest(frame(spark, documents(en=300, de=2), COLUMNS))
+    plan = manifest._jdf.queryExecution().executedPlan().toString()
     assert not any(name in plan for name in ("Python", "Arrow", "Cartesian", "NestedLoop"))
