@@ -9,6 +9,7 @@ to matter (Ertl, "BagMinHash: minwise hashing algorithm for weighted sets", KDD
 
 from __future__ import annotations
 
+import hashlib
 import math
 from typing import NamedTuple
 
@@ -23,6 +24,12 @@ from playmart.llm.hashing import GOLDEN, PrefixHashes, find_words, mix, ngrams
 _TICK_BITS = 40
 _NEVER = np.iinfo(np.int64).max
 
+# The scripts that are written without spaces. In UTF-8, all their characters begin with this byte or a greater one.
+_UNSPACED, _UNSPACED_LEAD = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}])", 0xE0
+
+# Longer words can be built to collide under any polynomial hash modulo 2^64.
+_SHORT_WORD_BYTES = 64
+
 
 class Bags(NamedTuple):
     """The distinct elements of ``count`` multisets, ordered by bag, and the whole weight of each."""
@@ -47,10 +54,18 @@ class _Processes(NamedTuple):
 
 
 def shingle_bags(texts: pa.Array, words_per_shingle: int) -> Bags:
-    """The shingles of each text's lower-cased words. A text too short for one has a single shingle of all its words."""
+    """The shingles of each text's lower-cased words. A text too short for one has a single shingle of all its words.
+
+    In a script without spaces, every character counts as a word.
+    """
     lowered = Ragged.of(pc.utf8_lower(texts))
+    if lowered.values.max(initial=0) >= _UNSPACED_LEAD:
+        lowered = Ragged.of(pc.replace_substring_regex(pc.utf8_lower(texts), _UNSPACED, r" \1 "))
     words = find_words(lowered)
     hashes = mix(PrefixHashes(lowered.values).between(words.starts, words.ends))
+    for word in np.flatnonzero(words.ends - words.starts > _SHORT_WORD_BYTES):
+        spelling = lowered.values[words.starts[word] : words.ends[word]]
+        hashes[word] = int.from_bytes(hashlib.blake2b(spelling, digest_size=8).digest())
     shingles, owners = ngrams(hashes, words.owners, words_per_shingle)
 
     sizes = np.bincount(words.owners, minlength=lowered.count)

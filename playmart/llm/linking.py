@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from playmart.llm.tasks import map_tasks
 from playmart.operators.joins import lookup, translate
-from playmart.storage.scratch import spill
+from playmart.storage.scratch import release, spill
 
 LINKS = "a long, b long"
 
@@ -33,16 +33,19 @@ def linked_classes(links: DataFrame, links_per_task: int = 1 << 20) -> DataFrame
         ends = [F.struct(luck[end].alias("luck"), F.col(end).alias("id")) for end in "ab"]
         choices = stars.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("choice"))
         merges.append(spill(choices.groupBy("node").agg(F.min("choice")["id"].alias("class_id"))))
-        links = _stored(translate(translate(stars, "a", merges[-1]), "b", merges[-1]))
+        superseded, links = links, _stored(translate(translate(stars, "a", merges[-1]), "b", merges[-1]))
+        release(superseded)
 
     if len(merges) < 2:
         return merges[0] if merges else links.toDF("node", "class_id")
-    labels = merges.pop()
-    for merge in reversed(merges):
+    labels = merges[-1]
+    for merge in reversed(merges[:-1]):
         labels = translate(merge, "class_id", labels)
     labels = spill(labels)
     least = labels.groupBy("class_id").agg(F.min("node").alias("least"))
-    return spill(lookup(labels, least, ["class_id"], "inner").select("node", F.col("least").alias("class_id")))
+    classes = spill(lookup(labels, least, ["class_id"], "inner").select("node", F.col("least").alias("class_id")))
+    release(links, labels, *merges)
+    return classes
 
 
 def star_links(a: np.ndarray, b: np.ndarray) -> dict:

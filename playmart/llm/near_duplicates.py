@@ -29,7 +29,7 @@ from playmart.llm.hashing import GOLDEN, mix
 from playmart.llm.linking import LINKS, linked_classes, star_links
 from playmart.llm.tasks import chunk_ranges, freeing_shuffles, map_chunks, map_groups, valid_text
 from playmart.operators.joins import broadcast_if_small, lookup, translate
-from playmart.storage.scratch import spill
+from playmart.storage.scratch import release, spill
 
 # Two bytes of each register's hash are kept.
 _REGISTER = np.dtype("<u2")
@@ -66,9 +66,11 @@ def near_duplicate_classes(
 ) -> DataFrame:
     """Each row's ``doc_id`` and ``class_id``: the smallest id that a chain of near-duplicate texts leads to.
 
-    Words are lower-cased and split at white space. Texts shorter than a shingle are linked
-    if their words are equal, so null, empty and blank texts form one class. Rows that share
-    an id are one document, linked wherever one of their texts is. A null id has a null class.
+    Words are lower-cased and split at white space, or are the characters of a script without
+    spaces. Texts shorter than a shingle are linked if their words are equal, so null, empty and
+    blank texts form one class. A text of any length is compared whole. Rows that share an id are
+    one document, linked wherever one of their texts is. A null id has a null class. Other columns
+    are ignored, and an empty table gives no rows.
     """
     rows = documents.select("doc_id", F.col("doc_id").alias("class_id"))
     return translate(rows, "class_id", _classes(documents, settings))
@@ -108,10 +110,13 @@ def _link(texts: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
     classes = linked_classes(with_pivots.union(copies.select("a", "node")))
 
     unsettled = members.where("node != pivot AND size > 2").select("bucket", "node", F.col("node").alias("class_id"))
-    tiles = spill(_doubtful_tiles(spill(translate(unsettled, "class_id", classes)), originals, settings))
-    if tiles.isEmpty():
-        return classes
-    return linked_classes(_verified(tiles, suspects, settings).union(classes))
+    labelled = spill(translate(unsettled, "class_id", classes))
+    tiles = spill(_doubtful_tiles(labelled, originals, settings))
+    if not tiles.isEmpty():
+        superseded, classes = classes, linked_classes(_verified(tiles, suspects, settings).union(classes))
+        release(superseded)
+    release(sketches, originals, members, suspected, suspects, labelled, tiles)
+    return classes
 
 
 def _sketch(settings: NearDuplicateSettings, chunk: pa.RecordBatch) -> dict:

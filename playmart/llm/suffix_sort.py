@@ -2,14 +2,14 @@
 
 Prefix hashes tell in constant time whether two substrings are equal, so a binary search
 finds how far two suffixes agree, and the next byte decides their order. Hashes can collide:
-the finished order is checked against the bytes, and made again with another base if wrong.
+the finished order is checked against the bytes, and made again with another base if wrong. Some
+long strings collide under every base, so the last attempt compares the bytes themselves.
 All merges of one level run together, one array operation for all of them.
 """
 
 from __future__ import annotations
 
-import itertools
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
@@ -17,6 +17,8 @@ from numpy.lib.stride_tricks import sliding_window_view
 from playmart.llm.arrays import Ragged, run_offsets
 from playmart.llm.hashing import BASE, GOLDEN, PrefixHashes
 
+_BASES = (BASE, int(GOLDEN))
+
 
 class Suffixes:
     """The suffixes of ``data`` from ``starts``, each cut off after its ``lengths``, compared through hashes."""
@@ -47,14 +49,21 @@ class Suffixes:
 
     def confirms(self, a: np.ndarray, b: np.ndarray, shared: np.ndarray) -> bool:
         """Whether, by the bytes themselves, each ``a`` shares just so much with its ``b`` and is not greater."""
+        return bool((self.shared_bytes(a, b) == shared).all() and self.in_order(a, b, shared).all())
+
+    def shared_bytes(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         views = sliding_window_view(self._data, self._longest + 1)
         differs = views[self._starts[a]] != views[self._starts[b]]
         differs[np.arange(len(a)), np.minimum(self._lengths[a], self._lengths[b])] = True
-        return bool((differs.argmax(axis=1) == shared).all() and self.in_order(a, b, shared).all())
+        return differs.argmax(axis=1)
+
+
+class _LiteralSuffixes(Suffixes):
+    common_extension = Suffixes.shared_bytes
 
 
 def sort_suffixes(
-    data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, groups: np.ndarray, bases: Iterable[int] | None = None
+    data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, groups: np.ndarray, bases: Iterable[int] = _BASES
 ) -> tuple[np.ndarray, np.ndarray]:
     """The suffix array within each run of equal ``groups``, and what each entry shares with the one before.
 
@@ -62,14 +71,18 @@ def sort_suffixes(
     """
     members = Ragged(np.arange(len(starts)), run_offsets(groups))
     later = np.flatnonzero(groups[1:] == groups[:-1]) + 1
-    for base in bases or ((BASE + 2 * attempt * int(GOLDEN)) % (1 << 64) for attempt in itertools.count()):
-        suffixes = Suffixes(data, starts, lengths, base)
+    for suffixes in _attempts(data, starts, lengths, bases):
         order = _mergesort(suffixes, members)
         common = np.full(len(order), -1)
         common[later] = suffixes.common_extension(order[later - 1], order[later])
         if suffixes.confirms(order[later - 1], order[later], common[later]):
-            return order, common
-    raise ValueError("Hashes collided under every base")
+            break
+    return order, common
+
+
+def _attempts(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, bases: Iterable[int]) -> Iterator[Suffixes]:
+    yield from (Suffixes(data, starts, lengths, base) for base in bases)
+    yield _LiteralSuffixes(data, starts, lengths)
 
 
 def _mergesort(suffixes: Suffixes, members: Ragged) -> np.ndarray:

@@ -32,6 +32,11 @@ def edited(text, edits, seed=0):
     return " ".join(words)
 
 
+def thue_morse_pair(length=2048):
+    """Two strings that collide under every polynomial hash modulo 2^64."""
+    return ["".join(letters[n.bit_count() % 2] for n in range(length)) for letters in ("ab", "ba")]
+
+
 def frame(spark, rows, schema=DOCUMENTS, partitions=3):
     return spark.createDataFrame(rows, schema).repartition(partitions)
 

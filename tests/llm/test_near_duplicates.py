@@ -17,7 +17,7 @@ from playmart.llm.near_duplicates import (
     multiset_overlaps,
     near_duplicate_classes,
 )
-from tests.llm.support import edited, frame, prose, with_clashing_columns
+from tests.llm.support import edited, frame, prose, thue_morse_pair, with_clashing_columns
 
 
 def shingles(text):
@@ -124,3 +124,12 @@ def test_the_query_on_the_sample(spark, data_root):
     folder = data_root / "sf0.001"
     rows = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text").collect()
     assert dict(queries.near_duplicate_classes(spark, str(folder)).collect()) == brute_force(rows)
+
+
+def test_long_words_that_are_built_to_collide_do_not_overlap():
+    assert multiset_overlaps(pa.array(thue_morse_pair()), 5).tolist() == [[1, 0], [0, 1]]
+
+
+def test_text_without_spaces_is_compared_by_its_characters():
+    text = "".join(chr(0x4E00 + n) for n in range(2000))
+    assert multiset_overlaps(pa.array([text, f"{text[:900]}雨{text[901:]}"]), 5).tolist() == [[1996, 1991], [1991, 1996]]

@@ -11,7 +11,7 @@ from playmart.llm import queries
 from playmart.llm.hashing import BASE
 from playmart.llm.repeats import RepeatSettings, find_repeats, remove_repeats
 from playmart.llm.suffix_sort import sort_suffixes
-from tests.llm.support import edited, frame, prose, with_clashing_columns
+from tests.llm.support import edited, frame, prose, thue_morse_pair, with_clashing_columns
 
 
 def brute_force(rows, length):
@@ -57,9 +57,15 @@ def test_suffixes_are_sorted_within_their_groups(seed):
 def test_collisions_are_noticed_and_the_sort_is_made_again():
     """Under base 1, strings with the same sum of bytes collide."""
     case = random_suffixes(0)
-    with pytest.raises(ValueError, match="collided"):
-        sort_suffixes(*case, bases=[1])
-    assert_sorted(*case, *sort_suffixes(*case, bases=[1, BASE]))
+    for bases in ([1], [1, BASE]):
+        assert_sorted(*case, *sort_suffixes(*case, bases=bases))
+
+
+def test_strings_that_collide_under_every_base_are_sorted():
+    first, second = thue_morse_pair()
+    data = np.frombuffer((second + first).encode(), np.uint8)
+    order, common = sort_suffixes(data, np.array([0, 2048]), np.array([2048, 2048]), np.zeros(2, int))
+    assert (order.tolist(), common.tolist()) == ([1, 0], [-1, 0])
 
 
 @pytest.mark.parametrize("length, hot_anchor", [(1, 50), (9, 4096), (14, 3), (21, 40)])
