@@ -94,7 +94,8 @@ def fit_quality(
 def score_quality(documents: DataFrame, model: QualityModel, column: str = "score") -> DataFrame:
     """Every row, with the probability that its whole ``text`` is good in ``column``, which replaces one of that name.
 
-    A null or empty text has no features and is scored by the bias alone. Nothing is shuffled.
+    A null or empty text has no features and is scored by the bias alone. A text of any length is scored
+    whole, repeated rows each get their score, and an empty table stays empty. Nothing is shuffled.
     """
     spark = documents.sparkSession
     shared = spark.sparkContext.broadcast(model)

@@ -7,6 +7,7 @@ finds out which sentences offend.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial
@@ -24,6 +25,8 @@ from playmart.llm.hashing import BYTE_KINDS, GOLDEN, LETTER, SPACE, PrefixHashes
 from playmart.llm.tasks import chunked_udf, chunks, map_chunks, map_tasks, valid_text
 from playmart.llm.training import SampleBound, labelled_sample, sigmoid
 
+log = logging.getLogger(__name__)
+
 # The lengths in bytes of the word beginnings that stand for a word's inflected forms.
 _STEM_BYTES = (4, 5, 6)
 _ENDS_SENTENCE = np.isin(np.arange(256), list(b".!?"))
@@ -41,10 +44,12 @@ class NoisyOrSettings:
     ``l1``, and better attested ones less (an adaptive lasso). Each of the fit's ``steps`` hides
     the share ``dropout`` of the sightings, so that it learns every insult and stem, and not
     only as few as explain the examples.
+
+    Either number may be None, which leaves the sample as the only bound. A fit that reaches one says so in a warning.
     """
 
-    candidates: int = 1 << 17
-    cues: int = 4096
+    candidates: int | None = 1 << 17
+    cues: int | None = 4096
     min_evidence: float = 5.0
     steps: int = 400
     learning_rate: float = 0.25
@@ -125,7 +130,8 @@ def fit_toxicity(
 def score_toxicity(documents: DataFrame, model: ToxicityModel, column: str = "score") -> DataFrame:
     """Every row, with the probability that its whole ``text`` is toxic in ``column``, which replaces one of that name.
 
-    A null or empty text has no sentences and scores the leak alone. Nothing is shuffled.
+    A null or empty text has no sentences and scores the leak alone. A text of any length is scored
+    whole, repeated rows each get their score, and an empty table stays empty. Nothing is shuffled.
     """
     spark = documents.sparkSession
     shared = spark.sparkContext.broadcast(model)
@@ -184,10 +190,10 @@ def _choose_cues(examples: DataFrame, settings: NoisyOrSettings) -> tuple[Cues,
         .groupBy("feature")
         .agg(F.sum("texts").alias("texts"))
         .where("texts > 1")
-        .orderBy(F.desc("texts"), "feature")
-        .limit(settings.candidates)
-        .toArrow()
     )
+    if settings.candidates is not None:
+        common = common.orderBy(F.desc("texts"), "feature").limit(settings.candidates)
+    common = common.toArrow()
     candidates = Cues(np.sort(common["feature"].to_numpy().astype(np.uint64)))
     shared = examples.sparkSession.sparkContext.broadcast(candidates)
     totals = (
@@ -207,6 +213,9 @@ def _choose_cues(examples: DataFrame, settings: NoisyOrSettings) -> tuple[Cues,
     )
     telling = np.flatnonzero((evidence >= settings.min_evidence) & (toxic * all_clean > 2 * clean * all_toxic))
     best = np.sort(telling[np.argsort(-evidence[telling], kind="stable")[: settings.cues]])
+    for name, count in (("candidates", len(common)), ("cues", len(best))):
+        if count == getattr(settings, name):
+            log.warning("The toxicity model has reached its limit of %d %s; raise it or set it to None", count, name)
     return Cues(candidates.hashes[best]), evidence[best]
 
 

@@ -1,14 +1,26 @@
 """The quality and toxicity models on held-out documents. The junk and the insults are made up."""
 
+import math
 import random
+import re
+import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from playmart.llm import queries
-from playmart.llm.quality import FtrlSettings, fit_quality, score_quality
-from playmart.llm.toxicity import fit_toxicity, offending_sentences, score_toxicity
+from playmart.llm.quality import FtrlSettings, featurise, fit_quality, score_quality
+from playmart.llm.toxicity import (
+    Cues,
+    ToxicityModel,
+    fit_toxicity,
+    offending_sentences,
+    score_toxicity,
+    split_sentences,
+)
 from playmart.llm.training import SampleBound, labelled_sample
 from tests.llm.support import frame, prose, with_clashing_columns
 
@@ -55,6 +67,66 @@ def test_ftrl_weights_are_zero_within_the_penalty():
     assert weights.tolist() == pytest.approx([0, 2 / 3, -0.5])
 
 
+def test_features_are_the_root_shares_of_word_and_shape_ngrams():
+    text = "The cat saw the Cat, the cat ran 42 m!"
+    words = re.findall(r"\w+|[^\w\s]+", text)
+    lowered = [word.lower() for word in words]
+
+    def look(character):
+        return character.isupper(), character.isdigit(), character.isalnum()
+
+    echoes = [word in lowered[max(place - 2, 0) : place] for place, word in enumerate(lowered)]
+    shapes = [(look(word[0]), look(word[-1]), len(word) == 1, echo) for word, echo in zip(words, echoes)]
+    grams = Counter(gram for items in (lowered, shapes) for gram in (*zip(items), *zip(items, items[1:])))
+    expected = sorted(math.sqrt(count / (grams.total() + 64)) for count in grams.values())
+    assert sorted(featurise(pa.array([text]), FtrlSettings())[2]) == pytest.approx(expected)
+
+
+def test_the_fit_takes_the_steps_of_ftrl_one_weight_at_a_time(spark):
+    settings = FtrlSettings(bits=8, rounds=2, passes=2)
+    documents = frame(spark, [(n, JUNK[n % 3](prose(n, 20)) if n % 2 else prose(n, 20)) for n in range(12)])
+    z, squares = Counter(), Counter()
+
+    def weight(feature):
+        rate = (settings.beta + math.sqrt(squares[feature])) / settings.alpha + settings.l2
+        return -math.copysign(max(abs(z[feature]) - settings.l1, 0), z[feature]) / rate
+
+    for doc_id, text, _ in documents.selectExpr("*", "xxhash64(doc_id) AS key").orderBy("key").collect() * 4:
+        vector = {**dict(zip(*featurise(pa.array([text]), settings)[1:])), 256: 1.0}
+        error = 1 / (1 + math.exp(-sum(weight(feature) * x for feature, x in vector.items()))) - (1 - doc_id % 2)
+        for feature, x in vector.items():
+            grown = squares[feature] + (error * x) ** 2
+            z[feature] += error * x - (grown**0.5 - squares[feature] ** 0.5) / settings.alpha * weight(feature)
+            squares[feature] = grown
+    model = fit_quality(documents, documents.selectExpr("doc_id", "1 - doc_id % 2 AS label"), settings)
+    assert model.weights.tolist() == pytest.approx([weight(feature) for feature in range(257)], abs=1e-4)
+
+
+def test_a_document_is_clean_only_if_the_leak_and_every_sentence_are():
+    weights = {"ugh": 15.0, "bah": 2.5}
+    hashes = {split_sentences(pa.array([word])).features[0]: weight for word, weight in weights.items()}
+    model = ToxicityModel(Cues(np.array(sorted(hashes))), np.array([hashes[cue] for cue in sorted(hashes)]), leak=0.01)
+    sentences = ["Ugh, ugh!", "All is well.", "Bah and ugh?", "bah"]
+    logits = [-16 + sum(weight for word, weight in weights.items() if word in text.lower()) for text in sentences]
+    clean = math.exp(-0.01) * math.prod(1 - 1 / (1 + math.exp(-logit)) for logit in logits)
+    assert model.probabilities(pa.array([" ".join(sentences)]))[0] == pytest.approx(1 - clean)
+
+
+@pytest.mark.parametrize(
+    "query, label, divisor, remainder",
+    [(queries.quality_scores, "quality", 4, 2), (queries.toxicity_scores, "toxic", 3, 1)],
+)
+def test_held_out_labels_change_no_score(spark, tmp_path, query, label, divisor, remainder):
+    texts, scores = [insulting(n) if n % 3 == 0 else prose(n) for n in range(90)], []
+    for flip in (False, True):
+        labels = [int((n % 3 == 0) ^ (flip and zlib.crc32(b"%d" % n) % divisor == remainder)) for n in range(90)]
+        (folder := tmp_path / str(flip)).mkdir()
+        pq.write_table(pa.table({"doc_id": range(90), "text": texts}), folder / "documents.parquet")
+        pq.write_table(pa.table({"doc_id": range(90), label: labels}), folder / "labels.parquet")
+        scores.append(sorted(query(spark, str(folder)).collect()))
+    assert scores[0] == scores[1] and len({row.score for row in scores[0]}) > 1
+
+
 def test_one_insult_in_a_long_text_is_found_and_length_alone_is_harmless(toxicity_model):
     long = prose("long", 60_000)
     texts = [long, f"{long} Blorg.", *(insulting(-n, 1) for n in range(1, 20)), *(prose(-n) for n in range(1, 20))]
