@@ -30,7 +30,8 @@ def archive_pages(
 
     The payload is the html in UTF-8; null is empty. Of pages with equal payloads of at least
     ``min_revisit_bytes``, those with the largest id get a response, and the others revisit it.
-    A null id is the smallest, and a null URL is ``about:blank``.
+    A null id is the smallest, and a null URL is ``about:blank``. A repeated row gives the same
+    record again, record id included. Other columns are ignored, and an empty table gives an empty archive.
     """
     bodies = pages.select("page_id", "url", text_bytes("html").alias("payload"))
     _write_payloads(bodies, folder)

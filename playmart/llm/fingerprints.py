@@ -10,6 +10,7 @@ lanes that agree there tell how much they share.
 
 A fingerprint is a binary cell of 640 little-endian unsigned 32-bit lanes. Paragraphs are
 the non-empty parts between separators; a null text has none, and a null fingerprint is zero.
+A text of any length is hashed whole. Rows, repeated or not, and their other columns are left as they are.
 """
 
 from __future__ import annotations
