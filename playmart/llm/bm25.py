@@ -1,19 +1,24 @@
-"""BM25 over token ids: statistics of the whole corpus, the inverted index of one shard, and a search of all."""
+"""BM25 over token ids: a stored, sharded inverted index, and an exact search of all its shards."""
 
 from __future__ import annotations
 
+import io
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.llm.arrays import Ragged, offsets_of, pack_by, spread
-from playmart.llm.tasks import chunks, freeing_shuffles, map_groups, map_tasks
+from playmart.llm.arrays import Ragged, offsets_of, spread
+from playmart.llm.tasks import chunks, map_groups, map_tasks
+from playmart.storage.scratch import scratch_path
 
 # The usual saturation of a term's count, and the usual weight of a document's length.
 K1, B = 1.2, 0.75
@@ -29,6 +34,24 @@ _SPARE_HITS = 8
 
 _QUERIES_PER_MERGE = 64
 
+# A document's number is its shard above so many bits of its place there, and a shard's its lot above a count.
+PLACE_BITS, _SHARD_BITS = 24, 12
+
+# The ids of so many documents in a row are stored together, under the number of the first.
+_BUNDLE = 64
+
+# What is left of up to so many documents, 4 bytes each, is broadcast. Beyond that the index is shuffled to it.
+_BROADCAST_DOCUMENTS = 1 << 23
+
+_INDEX = "shard long, postings binary, bundle long, doc_ids array<long>, ids binary, lengths array<int>"
+_ANSWERS = "group long, seeds binary, hits binary, floors binary"
+
+NEIGHBOUR = np.dtype([("number", "<i8"), ("left", "<i4")])
+_HIT = np.dtype([("rank", "<i8"), ("neighbour", NEIGHBOUR)])
+
+# An odd factor, which scrambles 32-bit numbers one to one.
+_SCRAMBLE = 0x9E3779B1
+
 
 class TermCounts(NamedTuple):
     """The distinct ``terms`` of each document, and how often each occurs in it."""
@@ -48,6 +71,41 @@ class TermCounts(NamedTuple):
         return cls(Ragged(ordered[runs[:-1]], np.searchsorted(runs, documents.offsets)), np.diff(runs))
 
 
+class Postings(NamedTuple):
+    """For each term from 0 up, its ``sizes`` postings: the ``holders`` by place, and its ``counts`` in them."""
+
+    sizes: np.ndarray
+    holders: np.ndarray
+    counts: np.ndarray
+    document_lengths: np.ndarray
+
+    @classmethod
+    def of(cls, documents: Ragged, vocabulary_size: int) -> Postings:
+        terms, counts = TermCounts.of(documents)
+        order, sizes = np.argsort(terms.values, kind="stable"), np.bincount(terms.values, minlength=vocabulary_size)
+        return cls(sizes, _narrow(terms.owners).take(order), _narrow(counts).take(order), documents.lengths)
+
+    @classmethod
+    def from_cell(cls, cell: pa.Scalar) -> Postings:
+        stream = io.BytesIO(cell.as_py())
+        return cls(*(np.load(stream) for _ in cls._fields))
+
+    def as_cell(self) -> bytes:
+        stream = io.BytesIO()
+        for values in self:
+            np.save(stream, _narrow(values))
+        return stream.getvalue()
+
+    def among(self, places: np.ndarray) -> Postings:
+        """The postings of some documents, which take new places in the order given."""
+        renumbered = np.full(len(self.document_lengths), -1, np.int32)
+        renumbered[places] = np.arange(len(places))
+        holders = renumbered.take(self.holders)
+        kept = np.flatnonzero(holders >= 0)
+        sizes = np.diff(np.searchsorted(kept, offsets_of(self.sizes)))
+        return Postings(sizes, holders.take(kept), self.counts.take(kept), self.document_lengths.take(places))
+
+
 @dataclass(frozen=True)
 class CorpusStatistics:
     """The number of documents and tokens, and of the documents that hold each term."""
@@ -57,43 +115,38 @@ class CorpusStatistics:
     holders: np.ndarray
 
     @classmethod
-    def gather(cls, encoded: DataFrame, id_type: np.dtype, vocabulary_size: int) -> CorpusStatistics:
-        """Count over the ``ids`` of all rows. Each task sends, and the result has, at most a row per term."""
+    def gather(cls, shards: DataFrame, vocabulary_size: int) -> CorpusStatistics:
+        """Add up the ``postings`` of all shards. Each task sends, and the result has, at most a row per term."""
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
             totals = np.zeros(vocabulary_size + 2, np.int64)
-            for chunk in chunks(batches, "ids"):
-                documents = Ragged.of(chunk["ids"], id_type)
-                totals += np.bincount(TermCounts.of(documents).terms.values, minlength=len(totals))
-                totals[-2:] += documents.count, len(documents.values)
+            for postings in (Postings.from_cell(cell) for batch in batches for cell in batch["postings"]):
+                totals[:-2] += postings.sizes
+                totals[-2:] += len(postings.document_lengths), postings.document_lengths.sum(dtype=np.int64)
             yield {"term": np.flatnonzero(totals), "total": totals[totals > 0]}
 
-        counted = map_tasks(encoded.select("ids"), count, "term int, total long")
+        counted = map_tasks(shards.select("postings"), count, "term int, total long")
         summed = counted.groupBy("term").agg(F.sum("total").alias("total")).toArrow()
         totals = np.zeros(vocabulary_size + 2, np.int64)
         totals[summed["term"].to_numpy()] = summed["total"].to_numpy()
         return cls(int(totals[-2]), int(totals[-1]), totals[:-2])
 
-    def weigh(self, documents: Ragged) -> tuple[Ragged, np.ndarray]:
-        """The distinct terms of each document, and what each adds to the document's BM25 score."""
-        terms, counts = TermCounts.of(documents)
+    def weigh(self, postings: Postings) -> np.ndarray:
+        """What each posting adds to its document's BM25 score."""
         rarity = np.log1p((self.documents - self.holders + 0.5) / (self.holders + 0.5)).astype(np.float32)
-        damping = K1 * (1 - B + B * documents.lengths * self.documents / self.tokens)
-        counts = counts.astype(np.float32)
-        saturated = counts * (K1 + 1) / (counts + np.repeat(damping.astype(np.float32), terms.lengths))
-        return terms, rarity.take(terms.values) * saturated
+        damping = K1 * (1 - B + B * postings.document_lengths * self.documents / self.tokens)
+        counts = postings.counts.astype(np.float32)
+        saturated = counts * (K1 + 1) / (counts + damping.astype(np.float32).take(postings.holders))
+        return np.repeat(rarity, postings.sizes) * saturated
 
 
 class InvertedIndex:
-    """For each term, the documents of one shard that hold it, with its BM25 weight in them."""
-
-    def __init__(self, documents: Ragged, statistics: CorpusStatistics):
-        terms, weights = statistics.weigh(documents)
-        order = np.argsort(terms.values, kind="stable")
-        self._count = documents.count
-        self._posted = np.repeat(np.arange(documents.count, dtype=np.int32), terms.lengths).take(order)
-        self._posted_weights = weights.take(order)
-        self._lengths = np.bincount(terms.values, minlength=len(statistics.holders))
+    """The postings of one shard, with their BM25 weights."""
+
+    def __init__(self, postings: Postings, statistics: CorpusStatistics):
+        self._count = len(postings.document_lengths)
+        self._posted, self._posted_weights = postings.holders, statistics.weigh(postings)
+        self._lengths = postings.sizes.astype(np.int64)
         self._starts = offsets_of(self._lengths)
 
     def scores(self, queries: Ragged) -> Iterator[np.ndarray]:
@@ -123,93 +176,156 @@ class InvertedIndex:
 
 @dataclass(frozen=True)
 class Corpus:
-    """Stored ``rows`` of ``ids``, each with a ``number`` from 0 up. A task indexes at most two shards at a time."""
+    """The stored ``shards``, each one row of postings, and the ``bundles`` of their documents' ids."""
 
-    rows: DataFrame
+    shards: DataFrame
+    bundles: DataFrame
     id_type: np.dtype
     statistics: CorpusStatistics
-    shard_tokens: int
-
-    def neighbours(self, seeds: np.ndarray, eligible: np.ndarray, depth: int) -> dict[int, np.ndarray]:
-        """For each seed, the start of its exact ranking of all ``eligible`` documents: at least one, at most ``depth``.
 
-        Every shard answers every seed. A merged ranking ends where any shard's answer does, so it has no gaps.
+    @classmethod
+    def index(
+        cls, encoded: DataFrame, id_type: np.dtype, vocabulary_size: int, tokens: int, shard_tokens: int
+    ) -> Corpus:
+        """Deal about so many ``tokens`` (``doc_id``, ``ids``) evenly over shards, and build their postings once."""
+        # The task's number parts repeated rows. Unlike a random salt, it is the same when a task is retried.
+        lots = max(math.ceil(tokens / shard_tokens), 1)
+        drawn = encoded.withColumn("luck", F.xxhash64("doc_id", "ids", F.spark_partition_id()))
+        dealt = drawn.withColumn("lot", F.pmod("luck", F.lit(lots))).repartition(lots, "lot")
+        built = map_groups(dealt, ["lot"], partial(_build, id_type, vocabulary_size, shard_tokens), _INDEX)
+
+        # Parquet would gather a hundred of these large cells into one page before it looks at the page's size.
+        path, spark = scratch_path(encoded.sparkSession), encoded.sparkSession
+        built.write.option("parquet.page.size.row.check.min", 1).parquet(path, compression="zstd")
+        stored = spark.read.schema(_INDEX).parquet(path)
+        shards = stored.where(F.isnotnull("shard")).select("shard", "postings", "lengths")
+        bundles = stored.where(F.isnotnull("bundle")).select("bundle", "doc_ids", "ids", "lengths")
+        return cls(shards, bundles, id_type, CorpusStatistics.gather(shards, vocabulary_size))
+
+    @contextmanager
+    def searching(self, seeds: np.ndarray, unplaced: DataFrame, count: int, depth: int) -> Iterator[DataFrame]:
+        """For each ``seed``, the start of its exact ranking as ``neighbours``: at least one, at most ``depth``.
+
+        ``unplaced`` lists per ``shard`` how much is ``left`` of each document, and only the ``count`` documents
+        with something left are ranked. Every shard answers every seed. A merged ranking ends where any
+        shard's answer does, so it has no gaps. The queries are shared with the tasks for the length of the block.
         """
-        spark, id_type, limit = self.rows.sparkSession, self.id_type, 2 * self.shard_tokens * self.id_type.itemsize
-        seeds, queries = self._queries(seeds)
-        shared = spark.sparkContext.broadcast((self.statistics, seeds, queries, np.packbits(eligible)))
-        share = depth / np.count_nonzero(eligible)
-
-        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-            statistics, asking, terms, bits = shared.value
-            wanted = (batch.filter(_is_set(bits, batch["number"].to_numpy())) for batch in batches)
-            for shard in _gathered(wanted, limit):
-                index, done = InvertedIndex(Ragged.of(shard["ids"], id_type), statistics), 0
-                numbers, hits = shard["number"].to_numpy(), math.ceil(share * len(shard)) + _SPARE_HITS
-                for scores in index.scores(terms):
-                    yield _best(scores, asking[done : done + len(scores)], numbers, hits)
-                    done += len(scores)
-
-        def merge(answers: pa.Table) -> dict:
-            asking, rows = pack_by(answers["seed"].to_numpy(), np.arange(len(answers)))
-            ranks, floors, merged = Ragged.of(answers["ranks"], np.int64), answers["floor"].to_numpy(), []
-            for place, seed in enumerate(asking):
-                found = ranks.take(rows.at(place)).values
-                best = np.sort(found[found >= floors[rows.at(place)].max()])[::-1][:depth]
-                merged.append((best.astype(np.uint32) ^ _salt(seed)).tobytes())
-            return {"seed": asking, "numbers": merged}
-
-        answers = map_tasks(self.rows.select("number", "ids"), search, "seed long, ranks binary, floor long")
-        grouped = answers.withColumn("group", F.pmod(F.hash("seed"), F.lit(math.ceil(len(seeds) / _QUERIES_PER_MERGE))))
+        wanted = unplaced.select("shard", "left")
+        wanted = F.broadcast(wanted) if self.statistics.documents <= _BROADCAST_DOCUMENTS else wanted
+        shared = unplaced.sparkSession.sparkContext.broadcast((self.statistics, *self._queries(seeds)))
+        indexed = self.shards.select("shard", "postings").join(wanted, "shard")
+        answers = map_tasks(indexed, partial(_search, shared, depth / count), _ANSWERS)
         try:
-            with freeing_shuffles(spark):
-                found = map_groups(grouped, ["group"], merge, "seed long, numbers binary").toArrow()
+            yield map_groups(answers, ["group"], partial(_merge, depth), "seed long, neighbours binary")
         finally:
             shared.destroy()
-        numbers = Ragged.of(found["numbers"], np.uint32)
-        return {seed: numbers.at(place) for place, seed in enumerate(found["seed"].to_pylist())}
 
     def _queries(self, seeds: np.ndarray) -> tuple[np.ndarray, Ragged]:
         """The seeds in order, and all the distinct terms of each."""
         id_type = self.id_type
 
         def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-            for chunk in chunks(batches, "ids"):
-                terms = TermCounts.of(Ragged.of(chunk["ids"], id_type)).terms
-                yield {"number": chunk["number"], "terms": terms.as_binary()}
-
-        rows = self.rows.where(f"number IN ({', '.join(map(str, seeds.tolist()))})").select("number", "ids")
-        found = map_tasks(rows, distinct, "number long, terms binary").toArrow().sort_by("number")
+            for bundle in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
+                numbers = seeds[seeds - seeds % _BUNDLE == bundle["bundle"][0].as_py()]
+                documents = documents_of(bundle, id_type).take(numbers % _BUNDLE)
+                yield {"number": numbers, "terms": TermCounts.of(documents).terms.as_binary()}
+
+        bundles = self.bundles.where(f"bundle IN ({', '.join(map(str, np.unique(seeds - seeds % _BUNDLE).tolist()))})")
+        found = map_tasks(bundles.drop("doc_ids"), distinct, "number long, terms binary")
+        found = found.toArrow().sort_by("number")
         return found["number"].to_numpy(), Ragged.of(found["terms"], id_type)
 
 
-def _best(scores: np.ndarray, seeds: np.ndarray, numbers: np.ndarray, hits: int) -> dict:
-    """Each seed's highest ``ranks``, and the ``floor`` below which others were left out.
-
-    A rank is the bits of a score, which sort as the score does, above the document's salted number.
+def shard_of(number: str) -> Column:
+    return F.shiftright(number, PLACE_BITS).alias("shard")
+
+
+def bundle_of(number: str) -> Column:
+    return (F.col(number) - F.col(number) % _BUNDLE).alias("bundle")
+
+
+def documents_of(bundle: pa.Table | pa.RecordBatch, id_type: np.dtype) -> Ragged:
+    """The ids of each document, from the one row of their bundle."""
+    return Ragged(Ragged.of(bundle["ids"], id_type).values, offsets_of(bundle["lengths"][0].values.to_numpy()))
+
+
+def _build(id_type: np.dtype, vocabulary_size: int, shard_tokens: int, lot: pa.Table) -> dict:
+    """The rows of a lot's shard and of its bundles. A lot that turns out too large gives several shards."""
+    rows = []
+    for count, part in enumerate(_gathered(lot.sort_by("luck").to_batches(), 2 * shard_tokens * id_type.itemsize)):
+        shard, documents = (lot["lot"][0].as_py() << _SHARD_BITS) + count, Ragged.of(part["ids"], id_type)
+        lengths = documents.lengths.tolist()
+        rows.append({"shard": shard, "postings": Postings.of(documents, vocabulary_size).as_cell(), "lengths": lengths})
+        for first in range(0, len(part), _BUNDLE):
+            some = part.slice(first, _BUNDLE)
+            rows.append(
+                {
+                    "bundle": (shard << PLACE_BITS) + first,
+                    "doc_ids": some["doc_id"].to_pylist(),
+                    "ids": Ragged.of(some["ids"]).values.tobytes(),
+                    "lengths": lengths[first : first + _BUNDLE],
+                }
+            )
+    return {name: [row.get(name) for row in rows] for name in {*rows[0], *rows[1]}}
+
+
+def _search(shared: Broadcast, share: float, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """A shard's answers to the seeds that are merged together travel as one row."""
+    statistics, seeds, queries = shared.value
+    groups = np.append(np.arange(0, len(seeds), _QUERIES_PER_MERGE), len(seeds))
+    for batch in batches:
+        for shard, cell, left in zip(batch["shard"], batch["postings"], batch["left"]):
+            left = left.values.to_numpy()
+            places = np.flatnonzero(left)
+            documents = np.empty(len(places), NEIGHBOUR)
+            documents["number"], documents["left"] = (shard.as_py() << PLACE_BITS) + places, left[places]
+
+            hits = np.empty((len(seeds), min(math.ceil(share * len(places)) + _SPARE_HITS, len(places))), _HIT)
+            index, done = InvertedIndex(Postings.from_cell(cell).among(places), statistics), 0
+            for scores in index.scores(queries):
+                some, done = slice(done, done + len(scores)), done + len(scores)
+                hits["rank"][some], hits["neighbour"][some] = _best(scores, seeds[some], documents, hits.shape[1])
+            floors = hits["rank"].min(axis=1) * (hits.shape[1] < len(places))
+            yield {
+                "group": groups[:-1],
+                "seeds": Ragged(seeds, groups).as_binary(),
+                "hits": Ragged(hits.ravel(), groups * hits.shape[1]).as_binary(),
+                "floors": Ragged(floors, groups).as_binary(),
+            }
+
+
+def _best(scores: np.ndarray, seeds: np.ndarray, documents: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each seed's ``count`` highest ranks, and their documents.
+
+    A rank is the bits of a score, which sort as the score does, above a scrambled place. Each seed
+    scrambles in its own way, so that seeds do not all ask for the same few of many copies.
     """
+    salts, shift = (seeds * _SCRAMBLE).astype(np.uint32)[:, None], np.uint32(documents["number"][0] % 0xFFFFFFFB)
     ranks = scores.view(np.int32).astype(np.int64)
     ranks <<= 32
-    ranks |= numbers.astype(np.uint32) ^ _salt(seeds)[:, None]
-    floors = np.zeros(len(seeds), np.int64)
-    if hits < len(numbers):
-        ranks.partition(-hits)
-        ranks, floors = ranks[:, -hits:], ranks[:, -hits].copy()
-    cells = Ragged(ranks.flatten(), np.arange(len(seeds) + 1) * ranks.shape[1]).as_binary()
-    return {"seed": seeds, "ranks": cells, "floor": floors}
+    ranks |= (np.arange(len(documents), dtype=np.uint32) + shift) * np.uint32(_SCRAMBLE) ^ salts
+    ranks.partition(-count)
+    ranks = ranks[:, -count:]
+    return ranks, documents[(ranks.astype(np.uint32) ^ salts) * np.uint32(pow(_SCRAMBLE, -1, 1 << 32)) - shift]
 
 
-def _salt(seeds: np.ndarray) -> np.ndarray:
-    """Gives each seed its own order of ties, so that seeds do not all ask for the same few of many copies."""
-    return (seeds * 0x61C88647).astype(np.uint32)
+def _merge(depth: int, answers: pa.Table) -> dict:
+    """A shard has left out nothing above its floor, so the hits above the highest floor are complete."""
+    seeds, hits = Ragged.of(answers["seeds"], np.int64).at(0), Ragged.of(answers["hits"], _HIT)
+    floors = Ragged.of(answers["floors"], np.int64).values.reshape(-1, len(seeds)).max(axis=0)
+    merged = []
+    for found, floor in zip(np.hstack([hits.at(row).reshape(len(seeds), -1) for row in range(hits.count)]), floors):
+        found = found[found["rank"] >= floor]
+        merged.append(found["neighbour"][np.argsort(-found["rank"])[:depth]].tobytes())
+    return {"seed": seeds, "neighbours": merged}
 
 
-def _is_set(bits: np.ndarray, numbers: np.ndarray) -> np.ndarray:
-    return bits[numbers >> 3] & (128 >> (numbers & 7)) > 0
+def _narrow(values: np.ndarray) -> np.ndarray:
+    return values.astype(np.min_scalar_type(values.max(initial=0)), copy=False)
 
 
-def _gathered(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.Table]:
-    """A task's rows, in tables of up to about ``limit`` bytes of ids. Tiny documents count for more than they hold."""
+def _gathered(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.Table]:
+    """Rows in tables of up to about ``limit`` bytes of ids. Tiny documents count for more than they hold."""
     held, size = [], 0
     for chunk in chunks(batches, "ids", limit // 16):
         held.append(chunk)

@@ -3,35 +3,44 @@
 A window begins with a seed, and is filled with the seed's best BM25 neighbours among all the
 unplaced documents of the corpus. The one that overflows is cut, and its rest seeds another window.
 
-Seeds are sent in blocks to every shard of the index, and Spark merges the answers. A window
-whose neighbours were taken by others stays open and asks again with the next block. The search
-is exact, so its work grows with the number of windows times the number of documents.
+Seeds are sent in blocks to every shard of the stored index, Spark merges the answers, and a task
+settles which of the block's windows gets which document. A window whose neighbours were taken by
+others stays open and asks again with the next block. What is placed and what is left lies in stored
+tables, and nothing larger than a block reaches the driver. The search is exact, so its work grows
+with the number of windows times the number of documents.
 """
 
 from __future__ import annotations
 
-import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from playmart.llm.arrays import Ragged, offsets_of
-from playmart.llm.bm25 import Corpus, CorpusStatistics
-from playmart.llm.tasks import freeing_shuffles, map_chunks, valid_text
+from playmart.llm.bm25 import NEIGHBOUR, PLACE_BITS, Corpus, bundle_of, documents_of, shard_of
+from playmart.llm.tasks import freeing_shuffles, map_chunks, map_cogroups, map_tasks, small_batches, valid_text
 from playmart.llm.tokenization import ENCODING_CHUNK_BYTES, ID_TYPE, encode
 from playmart.llm.vocabulary import Vocabulary
 from playmart.storage.scratch import release, scratch_path, spill
 
 PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
-# ``left`` counts a document's ids from the piece's first to its own last.
-_PLACES = ("number", "left", "length", "sequence_id", "offset")
+# ``left`` counts a document's ids from the piece's first to its own last. A row
+# with ``room`` is no piece, but a window that is still open, under the number of its seed.
+_PLACE_COLUMNS = ("number", "left", "length", "sequence_id", "offset", "room")
+_PLACES = ", ".join(f"{name} long" for name in _PLACE_COLUMNS)
 
-# Spark's increasing ids are the partition's number above this many bits of a count.
-_ROW_BITS = 33
+# Only sizes the shards. One that turns out too large is split.
+_BYTES_PER_TOKEN = 3
+
+# A batch of texts of this size is still encoded as one chunk.
+_BATCH_BYTES = ENCODING_CHUNK_BYTES * 3 // 4
 
 
 @dataclass(frozen=True)
@@ -57,27 +66,18 @@ def pack_documents(
     A piece is ``length`` ``ids`` of document ``doc_id``, from ``start`` among its
     ``doc_tokens``, at ``offset`` in sequence ``sequence_id``. All sequences are full but the
     last. A null or empty text is its end id alone. Rows with a null or repeated ``doc_id`` are
-    packed like any other, and ties are broken by a hash.
+    packed like any other, and ties are broken by a hash. A text of any length is encoded whole and
+    spans as many sequences as it takes. Other columns are left out, and an empty table gives no pieces.
     """
     spark, path = documents.sparkSession, scratch_path(documents.sparkSession)
-    corpus, lengths = _store(documents, vocabulary, settings)
-    filler, id_type = _WindowFiller(lengths, settings), corpus.id_type
-    if not len(lengths):
-        return spark.createDataFrame([], PIECES)
-    while filler.left.any():
-        seeds = filler.seeds()
-        neighbours = corpus.neighbours(seeds, filler.left > 0, max(settings.block_neighbours // len(seeds), 1))
-        spark.createDataFrame(filler.fill(neighbours)).coalesce(1).write.parquet(path, mode="append")
-
-    def widen(chunk: pa.RecordBatch) -> dict:
-        ids = Ragged.of(chunk["ids"], id_type)
-        wide = Ragged(ids.values.astype(ID_TYPE), ids.offsets).as_binary()
-        return {**dict(zip(chunk.schema.names, chunk.columns)), "ids": wide}
-
-    start = F.col("doc_tokens") - F.col("left")
-    ids = F.substring("ids", start * id_type.itemsize + 1, F.col("length") * id_type.itemsize)
-    pieces = corpus.rows.join(spark.read.parquet(path), "number").withColumns({"start": start, "ids": ids})
-    return map_chunks(pieces.drop("number", "left"), widen, PIECES, by="ids")
+    with freeing_shuffles(spark), small_batches(spark, _BATCH_BYTES):
+        corpus = _index(documents, vocabulary, settings)
+        if not corpus.statistics.documents:
+            return spark.createDataFrame([], PIECES)
+        _place_all(corpus, settings, path)
+    places = spark.read.schema(_PLACES).parquet(path, recursiveFileLookup=True).where("room = 0")
+    cut = partial(_cut_pieces, corpus.id_type)
+    return map_cogroups(corpus.bundles, places.select(bundle_of("number"), "*"), ["bundle"], cut, PIECES)
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
@@ -95,93 +95,170 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
     )
 
 
+def _place_all(corpus: Corpus, settings: PackingSettings, path: str) -> None:
+    """Store the places of all pieces under a path, a folder per block of seeds."""
+    unplaced = corpus.shards.select("shard", F.col("lengths").alias("left"), F.size("lengths").alias("documents"))
+    documents, tokens, windows = corpus.statistics.documents, corpus.statistics.tokens, []
+    for block in count():
+        unopened = tokens - sum(window.room for window in windows)
+        fresh = _first_documents(unplaced, settings.block_seeds - len(windows) if unopened else 0)
+        seeds = np.array(sorted({*fresh, *(window.seed for window in windows)}))
+        filler = _WindowFiller(windows, fresh, corpus.statistics.tokens, unopened, settings.window)
+        with corpus.searching(seeds, unplaced, documents, max(settings.block_neighbours // len(seeds), 1)) as rankings:
+            places = spill(map_tasks(rankings.repartition(1), filler.fill, _PLACES), f"{path}/{block}")
+        still_open = places.where("room > 0").select("number", "sequence_id", "offset", "room").collect()
+        windows = [_Window(*row) for row in sorted(still_open, key=lambda row: row.sequence_id)]
+
+        totals, superseded = Observation(), unplaced
+        rest = _less_placed(unplaced, places.where("room = 0"))
+        unplaced = spill(rest.observe(totals, *(F.sum(name).alias(name) for name in ("documents", "tokens"))))
+        documents, tokens = totals.get["documents"], totals.get["tokens"]
+        release(superseded)
+        if not documents:
+            release(unplaced)
+            return
+
+
+def _first_documents(unplaced: DataFrame, wanted: int) -> dict[int, int]:
+    """By number, what is left of the first so many documents that are not placed yet."""
+    shards = unplaced.select("shard", "documents").orderBy("shard").take(wanted)
+    if not shards:
+        return {}
+    last = shards[np.searchsorted(np.cumsum([shard.documents for shard in shards[:-1]]), wanted)].shard
+    listed = unplaced.where(F.col("shard") <= last).select("shard", F.posexplode("left").alias("place", "left"))
+    number = (F.shiftleft("shard", PLACE_BITS) + F.col("place")).alias("number")
+    return dict(listed.where("left > 0").select(number, "left").orderBy("number").take(wanted))
+
+
+def _less_placed(unplaced: DataFrame, pieces: DataFrame) -> DataFrame:
+    """The shards that have something ``left`` after one block's pieces, with their ``documents`` and ``tokens``."""
+
+    def subtract(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for batch in batches:
+            left, places = batch["left"].flatten().to_numpy().copy(), batch["places"]
+            offsets = offsets_of(batch["left"].value_lengths().to_numpy())
+            entries = offsets[places.value_parent_indices().to_numpy()] + places.flatten().to_numpy()
+            left[entries] -= batch["placed"].flatten().to_numpy()
+            yield {
+                "shard": batch["shard"],
+                "left": Ragged(left, offsets).as_lists(),
+                "documents": np.add.reduceat(left > 0, offsets[:-1], dtype=np.int64),
+                "tokens": np.add.reduceat(left, offsets[:-1], dtype=np.int64),
+            }
+
+    # The seeds and the rankings of a block bound the documents that it can touch.
+    placed = pieces.coalesce(1).groupBy("number").agg(F.sum("length").alias("placed"))
+    touched = placed.groupBy(shard_of("number")).agg(
+        F.collect_list(F.col("number") % (1 << PLACE_BITS)).alias("places"), F.collect_list("placed").alias("placed")
+    )
+    joined = unplaced.select("shard", "left").join(F.broadcast(touched), "shard", "left")
+    return map_tasks(joined, subtract, "shard long, left array<int>, documents long, tokens long").where("tokens > 0")
+
+
 @dataclass
 class _Window:
     seed: int
     sequence_id: int
-    size: int
-    filled: int = 0
+    filled: int
+    room: int
 
 
 class _WindowFiller:
-    """Decides which window gets a document, from one count per document: how many of its ids are ``left``.
+    """Decides, for one block, which window gets a document. ``fresh`` seeds come with the ids that are left of them.
 
     It opens just the windows that the corpus needs, so all get full. Once the last is open,
     the rest of a cut document is a neighbour like any other.
     """
 
-    def __init__(self, lengths: np.ndarray, settings: PackingSettings):
-        self.left, self._settings = lengths.copy(), settings
-        self._tokens = self._unopened = int(lengths.sum(dtype=np.int64))
-        self._open: list[_Window] = []
+    def __init__(self, waiting: list[_Window], fresh: dict[int, int], tokens: int, unopened: int, size: int):
+        self._waiting, self._fresh, self._tokens, self._unopened, self._size = waiting, fresh, tokens, unopened, size
+        # The block's documents in order of number. Everything else knows them by their entry here.
+        self._numbers = self._left = np.empty(0, np.int64)
+        self._rankings: dict[int, np.ndarray] = {}
         self._places: list[tuple[int, ...]] = []
 
-    def seeds(self) -> np.ndarray:
-        """Those of the open windows, and unplaced documents that may begin new ones."""
-        spare = self._settings.block_seeds - len(self._open) if self._unopened else 0
-        waiting = np.array([window.seed for window in self._open], np.int64)
-        return np.union1d(waiting, np.flatnonzero(self.left)[:spare])
-
-    def fill(self, neighbours: dict[int, np.ndarray]) -> pa.Table:
-        """The places of the pieces that these rankings settle. Open windows choose first."""
-        waiting, self._open, self._places = self._open, [], []
-        for window in waiting:
-            self._follow(window, neighbours)
-        for seed in sorted(neighbours):
-            if self.left[seed] and self.left[neighbours[seed]].any():
-                self._follow(self._begin(seed), neighbours)
-        return pa.table(list(np.array(self._places, np.int64).T), names=_PLACES)
-
-    def _follow(self, window: _Window | None, neighbours: dict[int, np.ndarray]) -> None:
+    def fill(self, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        """The places of the pieces that these rankings settle, and the windows left open. Open windows choose first."""
+        self._read(batches)
+        for window in self._waiting:
+            self._follow(window)
+        for seed in sorted(self._rankings):
+            entry = int(self._numbers.searchsorted(seed))
+            if self._left[entry] and self._left[self._rankings[seed]].any():
+                self._follow(self._begin(entry))
+        yield dict(zip(_PLACE_COLUMNS, np.array(self._places, np.int64).T))
+
+    def _read(self, batches: Iterator[pa.RecordBatch]) -> None:
+        """Rankings overlap a great deal, so each batch is at once reduced to its distinct documents and codes."""
+        reduced = []
+        for batch in batches:
+            neighbours = Ragged.of(batch["neighbours"], NEIGHBOUR)
+            coded = pa.array(neighbours.values["number"]).dictionary_encode()
+            codes, distinct = coded.indices.to_numpy(), np.empty(len(coded.dictionary), NEIGHBOUR)
+            distinct[codes] = neighbours.values
+            reduced.append((batch["seed"].to_pylist(), distinct, Ragged(codes, neighbours.offsets)))
+
+        self._numbers = np.unique(np.concatenate([np.append(seeds, found["number"]) for seeds, found, _ in reduced]))
+        self._left = np.zeros(len(self._numbers), np.int64)
+        self._left[self._numbers.searchsorted(list(self._fresh))] = list(self._fresh.values())
+        for seeds, distinct, codes in reduced:
+            entries = self._numbers.searchsorted(distinct["number"]).astype(np.int32)
+            self._left[entries] = distinct["left"]
+            self._rankings |= {seed: entries.take(codes.at(row)) for row, seed in enumerate(seeds)}
+
+    def _follow(self, window: _Window | None) -> None:
         """Fill a window, and those that its overflow begins, until one has no known neighbour left."""
         while window:
-            ranking = neighbours.get(window.seed, np.empty(0, np.uint32))
-            for number in ranking[self.left[ranking] > 0].tolist():
-                self._place(number, window)
-                if window.filled == window.size:
-                    window = self._begin(number)
+            ranking = self._rankings.get(window.seed, np.empty(0, np.int32))
+            for entry in ranking[self._left[ranking] > 0].tolist():
+                self._place(entry, window)
+                if not window.room:
+                    window = self._begin(entry)
                     break
             else:
-                self._open.append(window)
+                self._places.append((window.seed, 0, 0, window.sequence_id, window.filled, window.room))
                 return
 
-    def _begin(self, seed: int) -> _Window | None:
+    def _begin(self, entry: int) -> _Window | None:
         """Put what is left of a document at the start of new windows, and return the last if it has room."""
-        while self.left[seed] and self._unopened:
-            sequence_id = (self._tokens - self._unopened) // self._settings.window
-            window = _Window(seed, sequence_id, min(self._settings.window, self._unopened))
-            self._unopened -= window.size
-            self._place(seed, window)
-            if window.filled < window.size:
+        while self._left[entry] and self._unopened:
+            sequence_id = (self._tokens - self._unopened) // self._size
+            window = _Window(int(self._numbers[entry]), sequence_id, 0, min(self._size, self._unopened))
+            self._unopened -= window.room
+            self._place(entry, window)
+            if window.room:
                 return window
         return None
 
-    def _place(self, number: int, window: _Window) -> None:
-        left = int(self.left[number])
-        length = min(left, window.size - window.filled)
-        self._places.append((number, left, length, window.sequence_id, window.filled))
-        self.left[number] -= length
-        window.filled += length
-
-
-def _store(documents: DataFrame, vocabulary: Vocabulary, settings: PackingSettings) -> tuple[Corpus, np.ndarray]:
-    """The encoded documents, dealt evenly over shards and numbered, and the length of each."""
+    def _place(self, entry: int, window: _Window) -> None:
+        left = int(self._left[entry])
+        length = min(left, window.room)
+        self._places.append((self._numbers[entry], left, length, window.sequence_id, window.filled, 0))
+        self._left[entry] -= length
+        window.filled, window.room = window.filled + length, window.room - length
+
+
+def _cut_pieces(id_type: np.dtype, bundle: pa.Table, places: pa.Table) -> dict:
+    """In order of document and start, a bundle's pieces lie end to end in its ids."""
+    documents = documents_of(bundle, id_type)
+    places = places.sort_by([("number", "ascending"), ("left", "descending")])
+    owners = places["number"].to_numpy() - bundle["bundle"][0].as_py()
+    return {
+        **{name: places[name] for name in ("length", "sequence_id", "offset")},
+        "doc_id": bundle["doc_ids"][0].values.take(owners),
+        "doc_tokens": documents.lengths[owners],
+        "start": documents.lengths[owners] - places["left"].to_numpy(),
+        "ids": Ragged(documents.values.astype(ID_TYPE), offsets_of(places["length"].to_numpy())).as_binary(),
+    }
+
+
+def _index(documents: DataFrame, vocabulary: Vocabulary, settings: PackingSettings) -> Corpus:
     id_count = max(vocabulary.size, settings.end_id + 1)
     id_type = np.dtype("<u2") if id_count <= 1 << 16 else ID_TYPE
-    encoded = spill(_encode(documents, vocabulary, settings.end_id, id_type))
-    statistics = CorpusStatistics.gather(encoded, id_type, id_count)
-    shards, digest = max(math.ceil(statistics.tokens / settings.shard_tokens), 1), F.xxhash64("doc_id", "ids")
-    dealt = encoded.repartition(shards, digest).sortWithinPartitions(digest, "doc_id")
-    doc_tokens = (F.length("ids") / id_type.itemsize).cast("int")
-    with freeing_shuffles(documents.sparkSession):
-        stored = spill(dealt.withColumns({"key": F.monotonically_increasing_id(), "doc_tokens": doc_tokens}))
-    release(encoded)
-
-    sizes = stored.select("key", "doc_tokens").toArrow().sort_by("key")
-    firsts = offsets_of(np.bincount(sizes["key"].to_numpy() >> _ROW_BITS))
-    first = f"array({', '.join(map(str, firsts.tolist()))})[int(shiftright(key, {_ROW_BITS}))]"
-    rows = stored.withColumn("number", F.expr(f"{first} + key % {1 << _ROW_BITS}")).drop("key")
-    return Corpus(rows, id_type, statistics, settings.shard_tokens), sizes["doc_tokens"].to_numpy()
+    size, rows = documents.agg(F.sum(F.octet_length("text")), F.count("*")).first()
+    tokens = (size or 0) // _BYTES_PER_TOKEN + rows
+    encoded = _encode(documents, vocabulary, settings.end_id, id_type)
+    return Corpus.index(encoded, id_type, id_count, tokens, settings.shard_tokens)
 
 
 def _encode(documents: DataFrame, vocabulary: Vocabulary, end_id: int, id_type: np.dtype) -> DataFrame:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import ctypes
 import io
+import sys
 import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
@@ -59,6 +61,11 @@ def freeing_shuffles(spark: SparkSession) -> AbstractContextManager:
     return configured(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
 
 
+def small_batches(spark: SparkSession, size: int) -> AbstractContextManager:
+    """Have Spark send Python about so many bytes at a time. Both sides hold a batch outside the JVM's heap."""
+    return configured(spark, "spark.sql.execution.arrow.maxBytesPerBatch", str(size))
+
+
 def text_bytes(text: Column | str = "text") -> Column:
     """A text as UTF-8 bytes. Null is empty."""
     return F.coalesce(text, F.lit("")).cast("binary")
@@ -96,6 +103,7 @@ def map_tasks(
     def run(batches):
         for columns in function(batches):
             yield from as_table(columns).to_batches()
+        _return_memory()
 
     return rows.mapInArrow(run, schema)
 
@@ -144,6 +152,13 @@ def chunked_udf(
     return F.arrow_udf(run, result)
 
 
+def _return_memory() -> None:
+    """A worker outlives its task, and its allocators would hold on to all that the task has freed."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def _table_maker(spark: SparkSession, schema: str | StructType) -> Callable[[Columns], pa.Table]:
     supply_executors(spark)
     fields = to_arrow_schema(DataType.fromDDL(schema) if isinstance(schema, str) else schema)

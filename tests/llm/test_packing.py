@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 
 from playmart.llm import queries
 from playmart.llm.arrays import Ragged, offsets_of
-from playmart.llm.bm25 import B, K1, Corpus, CorpusStatistics, InvertedIndex
+from playmart.llm.bm25 import B, K1, NEIGHBOUR, PLACE_BITS, Corpus, CorpusStatistics, InvertedIndex, Postings
 from playmart.llm.packing import PackingSettings, assemble_sequences, pack_documents
 from playmart.llm.vocabulary import Vocabulary
 from tests.llm.support import frame, prose, tokenizer_path, with_clashing_columns
@@ -49,7 +49,7 @@ def test_bm25_scores_follow_the_formula():
         )
 
     query = Ragged(np.array([1, 2], "<u2"), offsets_of([2]))
-    ((scores,),) = InvertedIndex(shard, CorpusStatistics(4, 11, holders)).scores(query)
+    ((scores,),) = InvertedIndex(Postings.of(shard, 6), CorpusStatistics(4, 11, holders)).scores(query)
     assert scores == pytest.approx([weight(1, document) + weight(2, document) for document in documents], rel=1e-5)
 
 
@@ -91,10 +91,20 @@ def bm25_of(documents):
 def test_rankings_are_those_of_the_whole_corpus(spark):
     rng = np.random.default_rng(0)
     documents = [(rng.zipf(1.2, rng.integers(1, 200)) % 3000).astype("<u2") for _ in range(400)]
-    rows = frame(spark, [(n, ids.tobytes()) for n, ids in enumerate(documents)], "number long, ids binary")
-    corpus = Corpus(rows, np.dtype("<u2"), CorpusStatistics.gather(rows, np.dtype("<u2"), 3000), shard_tokens=4000)
+    rows = frame(spark, [(n, ids.tobytes()) for n, ids in enumerate(documents)], "doc_id long, ids binary")
+    corpus = Corpus.index(rows, np.dtype("<u2"), 3000, tokens=12_000, shard_tokens=4000)
+    doc_of = {row.bundle + place: n for row in corpus.bundles.collect() for place, n in enumerate(row.doc_ids)}
     eligible, scores = rng.random(400) < 0.8, bm25_of(documents)
-    found = corpus.neighbours(np.arange(0, 400, 2), eligible, depth=60)
+    left = defaultdict(list)
+    for number, n in sorted(doc_of.items()):
+        left[number >> PLACE_BITS].append(int(eligible[n]))
+    unplaced = frame(spark, list(left.items()), "shard long, left array<int>")
+    seeds = np.array([number for number, n in doc_of.items() if n % 2 == 0])
+    with corpus.searching(seeds, unplaced, eligible.sum(), depth=60) as rankings:
+        found = {
+            doc_of[seed]: [doc_of[number] for number in np.frombuffer(neighbours, NEIGHBOUR)["number"]]
+            for seed, neighbours in rankings.collect()
+        }
     assert sorted(found) == list(range(0, 400, 2))
     for seed, ranking in found.items():
         assert eligible[ranking].all() and 8 < len(set(ranking)) == len(ranking) <= 60
