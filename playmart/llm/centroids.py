@@ -22,8 +22,8 @@ class IndexSettings:
     them. Beyond that the lists grow, and are still read whole; raise the sample with the table.
     A vector is posted to up to ``replicas`` lists whose centroids are within ``closure`` times
     the distance of its nearest. The graph has ``degree`` links per centroid and is searched
-    with a ``beam``. The pruning ratio is set to reach ``recall`` on the sample. A task holds
-    about ``shard_rows`` postings and ``query_block`` queries.
+    with at least a ``beam``. That and the pruning ratio are set to reach ``recall`` on the sample.
+    A task holds about ``shard_rows`` postings and ``query_block`` queries.
     """
 
     sample: int = 50_000
@@ -54,7 +54,10 @@ class CentroidGraph:
         # A ring through all centroids keeps the graph connected.
         ring = np.roll(np.arange(len(self.centroids)), 1)
         self._links = np.column_stack([_nearest(self.centroids, self.centroids, settings.degree + 1)[0], ring])
-        self.ratio = self._sufficient_ratio(distinct)
+        trials = np.random.default_rng(0).permutation(distinct)[:_TRIAL_QUERIES]
+        self.ratio, self.beam = self._sufficient_ratio(trials, distinct), settings.beam
+        while self.beam < len(self.centroids) and self._share_reaching_home(trials) < settings.recall:
+            self.beam *= 2
 
     def postings(self, vectors: np.ndarray) -> np.ndarray:
         """For each vector, its nearest list and further ones across a near boundary; -1 fills the row.
@@ -84,14 +87,18 @@ class CentroidGraph:
             seen = seen[np.argsort(distances[seen], kind="stable")]
             within = np.searchsorted(distances[seen], self.ratio * _reference(distances[seen]), "right")
             chosen = max(within, np.searchsorted(np.cumsum(sizes[seen]), wanted * self.settings.replicas) + 1)
-            best = seen[: max(chosen, self.settings.beam)]
+            best = seen[: max(chosen, self.beam)]
             reached = np.unique(self._links[best[~expanded[best]]])
             reached, expanded[best] = reached[np.isinf(distances[reached])], True
         return seen[:chosen]
 
-    def _sufficient_ratio(self, sample: np.ndarray) -> float:
+    def _share_reaching_home(self, trials: np.ndarray) -> float:
+        """How often a search finds the nearest centroid. Between distant clusters the graph gives little direction."""
+        homes, sizes = _nearest(trials, self.centroids, 1)[0][:, 0], np.ones(len(self.centroids))
+        return float(np.mean([home in self.lists_for(query, sizes, 0) for query, home in zip(trials, homes)]))
+
+    def _sufficient_ratio(self, trials: np.ndarray, sample: np.ndarray) -> float:
         """The least ratio at which trial queries from the sample read a list of enough of their true neighbours."""
-        trials = np.random.default_rng(0).permutation(sample)[:_TRIAL_QUERIES]
         ratios = [1.0]
         for query, neighbours in zip(trials, _nearest(trials, sample, _TRIAL_NEIGHBOURS + 1)[0]):
             distances = np.linalg.norm(self.centroids - query, axis=1)

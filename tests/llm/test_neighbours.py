@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from playmart.llm import queries
-from playmart.llm.centroids import IndexSettings
+from playmart.llm.centroids import CentroidGraph, IndexSettings
 from playmart.llm.neighbours import build_index, nearest_neighbours, recall, search
 from tests.llm.support import frame, with_clashing_columns
 
@@ -53,6 +53,15 @@ def test_recall_pruning_and_replicas(spark, many_tasks, clustered):
     assert np.mean(read) < len(index.sizes) / 5
 
 
+def test_the_beam_widens_until_queries_find_their_own_cluster():
+    rng = np.random.default_rng(0)
+    centres = rng.normal(size=(600, 64))
+    sample = np.repeat(centres, 8, axis=0) + 0.1 * rng.normal(size=(4800, 64))
+    graph = CentroidGraph(sample, 600 * 64, IndexSettings(degree=4, beam=2))
+    homes = graph.postings(centres)[:, 0]
+    assert np.mean([home in graph.lists_for(query, np.full(600, 64), 11) for query, home in zip(centres, homes)]) > 0.9
+
+
 def test_odd_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
     good = {1: [1.0, 0.0], 2: [0.0, 1.0], 3: [-1.0, 0.0], 4: [0.0, -1.0], 9: [1.0, 0.0]}
     odd = [
