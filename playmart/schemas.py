@@ -115,11 +115,6 @@ class Table:
         return self.with_types(dict.fromkeys(measures, f"decimal(18,{scale})"))
 
 
-def bucket_of(column: str, buckets: int) -> str:
-    """A ``part_by`` that spreads a column's values over hash buckets."""
-    return f"pmod(hash({column}), {buckets})"
-
-
 def week_number(timestamp: str) -> str:
     """A ``part_by`` for a timestamp column: the whole weeks since the epoch."""
     return f"unix_date(CAST({timestamp} AS date)) div 7"

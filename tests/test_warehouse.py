@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from playmart import Batch, Warehouse
-from playmart.schemas import Table, bucket_of
+from playmart.schemas import Table
 from playmart.storage import filesystem
 from playmart.storage.filesystem import Folder
 from playmart.storage.scratch import shared_root, spilled
@@ -158,7 +158,7 @@ def test_sorted_tables_are_in_order_within_and_across_files(spark, warehouse, ma
 def test_a_hot_bucket_is_written_by_several_tasks_in_order(spark, warehouse, many_tasks):
     rows = spark.range(6000).withColumn("label", F.when(F.col("id") % 2 == 0, (F.col("id") % 100).cast("string")))
     files = file_contents(
-        warehouse.store(replace(NUMBERS, part_by=bucket_of("label", 4), sort_by=("label", "id")), rows)
+        warehouse.store(replace(NUMBERS, part_by="pmod(hash(label), 4)", sort_by=("label", "id")), rows)
     )
     assert sum(map(len, files)) == 6000
     assert max(map(len, files)) < 1500
