@@ -9,12 +9,15 @@ optimizations", 1995).
 
 A shard is a series of ever larger segments in order of id. Each has bounds of its own, and the
 score to beat rises from one to the next. Queries visit the shards in blocks, and Spark merges the answers.
+The shards in turn are searched in ever larger waves, each from the scores that the earlier ones have
+reached together. So a query's answers grow with the number of waves, and not with that of the shards.
 """
 
 from __future__ import annotations
 
 import math
 from bisect import bisect_left
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import accumulate
@@ -23,25 +26,35 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType
 
 from playmart.llm.arrays import Ragged, offsets_of, run_offsets, spread
 from playmart.llm.tasks import map_cogroups, map_groups
+from playmart.operators.joins import lookup
 from playmart.operators.rows import top_per_group
-from playmart.storage.scratch import spill, spilled
+from playmart.storage.scratch import release, spill, spilled
 
 _SEGMENTS = "shard long, segment int, ids binary, terms binary, offsets binary, holders binary, weights binary"
 _HITS = "query_id long, vec_id long, score long"
 
 _HOLDER = np.dtype("<i4")
-_FIRST_SEGMENT, _SEGMENT_GROWTH = 128, 8
+_FIRST_SEGMENT, _SEGMENT_GROWTH, _WAVE_GROWTH = 128, 8, 4
 
 
 @dataclass(frozen=True)
 class SearchSettings:
-    """A task holds a shard of about ``shard_cells`` components and a block of queries of about ``block_cells``."""
+    """A task holds a shard of about ``shard_cells`` components and a block of queries of about ``block_cells``.
+
+    The ``first_wave`` of shards is searched without a score to beat.
+    """
 
     shard_cells: int = 1 << 19
     block_cells: int = 1 << 20
+    first_wave: int = 8
+
+    def __post_init__(self) -> None:
+        if min(self.shard_cells, self.block_cells, self.first_wave) < 1:
+            raise ValueError("shard_cells, block_cells and first_wave must be at least 1")
 
 
 @dataclass(frozen=True)
@@ -64,10 +77,13 @@ def quantized(vectors: DataFrame, scale: int = 256) -> DataFrame:
 
 
 def index_postings(vectors: DataFrame, settings: SearchSettings = SearchSettings()) -> PostingIndex:
-    """Index every row's whole ``weights`` under its ``vec_id``. Rows with a null in either take no part."""
+    """Index every row's whole ``weights`` under its ``vec_id``. Rows with a null in either take no part.
+
+    The weights are an array, whose places are the terms, or for sparse vectors a map from whole numbers.
+    """
     with spilled(_distinct_vectors(vectors)) as rows:
         shards = _parts_needed(rows, settings.shard_cells)
-        segments = map_groups(rows.withColumn("shard", _part(shards)), ["shard"], _invert, _SEGMENTS)
+        segments = map_groups(rows.withColumn("shard", _part(rows, shards)), ["shard"], _invert, _SEGMENTS)
         return PostingIndex(spill(segments), shards, settings)
 
 
@@ -82,18 +98,16 @@ def top_scores(index: PostingIndex, queries: DataFrame, k: int) -> DataFrame:
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    asked = spill(_distinct_vectors(queries))
-    blocks = _parts_needed(asked, index.settings.block_cells)
-    hits = map_cogroups(
-        index.segments.withColumn("block", _each_of(blocks)),
-        asked.withColumn("block", _part(blocks)).withColumn("shard", _each_of(index.shards)),
-        ["shard", "block"],
-        partial(_search_shard, k),
-        _HITS,
-    )
-    merged = hits.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
-    best = top_per_group(merged, ["query_id"], [F.desc("score"), "vec_id"], k)
-    return best.select("query_id", "rank", "vec_id", "score")
+    with spilled(_distinct_vectors(queries)) as asked:
+        blocks = _parts_needed(asked, index.settings.block_cells)
+        first, *later = _waves(index.shards, index.settings.first_wave)
+        best = spill(_merged(_hits(index, first, asked.withColumn("floor", F.lit(None).cast("long")), blocks, k), k))
+        for wave in later:
+            floors = best.where(F.col("rank") == k).selectExpr("query_id AS vec_id", "score AS floor")
+            hits = _hits(index, wave, lookup(asked, floors, ["vec_id"]), blocks, k)
+            superseded, best = best, spill(_merged(hits.unionByName(best.drop("rank")), k))
+            release(superseded)
+    return best
 
 
 class Segment:
@@ -108,8 +122,9 @@ class Segment:
         self._places = {term: place for place, term in enumerate(terms.tolist())}
 
     @classmethod
-    def of(cls, ids: np.ndarray, vectors: Ragged) -> Segment:
-        terms = spread(np.zeros_like(vectors.lengths), vectors.lengths)
+    def of(cls, ids: np.ndarray, vectors: Ragged, terms: np.ndarray | None = None) -> Segment:
+        """Invert vectors whose values belong to these ``terms``, or to their places."""
+        terms = _places_in(vectors) if terms is None else terms
         posted = np.flatnonzero(vectors.values)
         posted = posted[np.argsort(terms[posted], kind="stable")]
         runs = run_offsets(terms[posted])
@@ -167,11 +182,16 @@ class Segment:
         return self.ids[rivals], scores
 
 
-def best_of(segments: list[Segment], query_id: int, query: dict[int, int], k: int) -> dict[int, int]:
-    """The ``k`` best scores by id. Ids ascend from segment to segment, so a later vector must beat them outright."""
+def best_of(
+    segments: list[Segment], query_id: int, query: dict[int, int], k: int, floor: float = -math.inf
+) -> dict[int, int]:
+    """The ``k`` best scores by id that reach the ``floor`` of other shards, where a tie may still win by its id.
+
+    Ids ascend from segment to segment, so a later vector must beat this shard's own best outright.
+    """
     best: dict[int, int] = {}
     for segment in segments:
-        ids, scores = segment.reaching(query, min(best.values()) + 1 if len(best) == k else -math.inf)
+        ids, scores = segment.reaching(query, min(best.values()) + 1 if len(best) == k else floor)
         hits = sorted([*best.items(), *zip(ids.tolist(), scores.tolist())], key=lambda hit: (-hit[1], hit[0]))
         best = {}
         for vec_id, score in hits:
@@ -182,8 +202,39 @@ def best_of(segments: list[Segment], query_id: int, query: dict[int, int], k: in
     return best
 
 
+def _waves(shards: int, first: int) -> Iterator[range]:
+    start, stop = 0, first
+    while start < shards:
+        yield range(start, min(stop, shards))
+        start, stop = stop, stop * _WAVE_GROWTH
+
+
+def _hits(index: PostingIndex, shards: range, queries: DataFrame, blocks: int, k: int) -> DataFrame:
+    """Each of these shards' ``k`` best for every query, as far as they reach its ``floor``."""
+    segments = index.segments.where(F.col("shard").between(shards[0], shards[-1]))
+    return map_cogroups(
+        segments.withColumn("block", _each_of(range(blocks))),
+        queries.withColumn("block", _part(queries, blocks)).withColumn("shard", _each_of(shards)),
+        ["shard", "block"],
+        partial(_search_shard, k),
+        _HITS,
+    )
+
+
+def _merged(hits: DataFrame, k: int) -> DataFrame:
+    distinct = hits.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+    best = top_per_group(distinct, ["query_id"], [F.desc("score"), "vec_id"], k)
+    return best.select("query_id", "rank", "vec_id", "score")
+
+
 def _distinct_vectors(vectors: DataFrame) -> DataFrame:
-    rows = vectors.select(F.col("vec_id").cast("long"), F.col("weights").cast("array<long>"))
+    """``vec_id`` and an array of ``weights``; for maps also their ``terms``, in order."""
+    parts = {"weights": F.col("weights")}
+    if isinstance(vectors.schema["weights"].dataType, MapType):
+        entries = F.sort_array(F.map_entries("weights"))
+        parts = {"weights": entries["value"], "terms": entries["key"]}
+    arrays = (values.cast("array<long>").alias(name) for name, values in parts.items())
+    rows = vectors.select(F.col("vec_id").cast("long"), *arrays)
     return rows.where(F.isnotnull("vec_id") & F.forall("weights", F.isnotnull)).distinct()
 
 
@@ -191,25 +242,32 @@ def _parts_needed(vectors: DataFrame, cells: int) -> int:
     return math.ceil((vectors.agg(F.sum(F.size("weights") + 1)).first()[0] or 1) / cells)
 
 
-def _part(parts: int) -> Column:
+def _part(vectors: DataFrame, parts: int) -> Column:
     """Distinct rows hash evenly, even if many share their vector or their id."""
-    return F.pmod(F.xxhash64("vec_id", "weights"), F.lit(parts))
+    return F.pmod(F.xxhash64(*vectors.columns), F.lit(parts))
+
+
+def _each_of(parts: range) -> Column:
+    return F.explode(F.sequence(F.lit(parts[0]).cast("long"), F.lit(parts[-1])))
 
 
-def _each_of(parts: int) -> Column:
-    return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1)))
+def _places_in(vectors: Ragged) -> np.ndarray:
+    return spread(np.zeros_like(vectors.lengths), vectors.lengths)
 
 
-def _vectors_of(rows: pa.Table) -> Ragged:
+def _vectors_of(rows: pa.Table) -> tuple[Ragged, np.ndarray]:
+    """The weights of each row, and the term of each weight."""
     lists = rows["weights"].combine_chunks()
-    return Ragged(lists.flatten().to_numpy(), offsets_of(lists.value_lengths().to_numpy()))
+    weights = Ragged(lists.flatten().to_numpy(), offsets_of(lists.value_lengths().to_numpy()))
+    is_sparse = "terms" in rows.column_names
+    return weights, rows["terms"].combine_chunks().flatten().to_numpy() if is_sparse else _places_in(weights)
 
 
 def _invert(shard: pa.Table) -> dict:
     shard, rows, start, size = shard.sort_by("vec_id"), [], 0, _FIRST_SEGMENT
     while start < len(shard):
         some = shard.slice(start, size)
-        segment = Segment.of(some["vec_id"].to_numpy(), _vectors_of(some))
+        segment = Segment.of(some["vec_id"].to_numpy(), *_vectors_of(some))
         rows.append({"shard": shard["shard"][0].as_py(), "segment": len(rows), **segment.as_row()})
         start, size = start + size, size * _SEGMENT_GROWTH
     return {name: [row[name] for row in rows] for name in rows[0]}
@@ -219,8 +277,10 @@ def _search_shard(k: int, shard: pa.Table, queries: pa.Table) -> dict:
     if not len(shard) or not len(queries):
         return {}
     segments = [Segment.from_row(row) for row in shard.sort_by("segment").to_pylist()]
-    vectors, hits = _vectors_of(queries), []
-    for number, query_id in enumerate(queries["vec_id"].to_pylist()):
-        query = {term: factor for term, factor in enumerate(vectors.at(number).tolist()) if factor}
-        hits += [(query_id, *hit) for hit in best_of(segments, query_id, query, k).items()]
+    (weights, terms), hits = _vectors_of(queries), []
+    terms = Ragged(terms, weights.offsets)
+    for number, (query_id, floor) in enumerate(zip(queries["vec_id"].to_pylist(), queries["floor"].to_pylist())):
+        query = {term: factor for term, factor in zip(terms.at(number).tolist(), weights.at(number).tolist()) if factor}
+        best = best_of(segments, query_id, query, k, -math.inf if floor is None else floor)
+        hits += [(query_id, *hit) for hit in best.items()]
     return dict(zip(("query_id", "vec_id", "score"), zip(*hits)))

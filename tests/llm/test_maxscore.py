@@ -59,7 +59,34 @@ def test_the_long_postings_of_weak_terms_are_only_probed():
     assert segments[1].postings_read < np.count_nonzero(rows[200:]) / 8
 
 
-@pytest.mark.parametrize("settings", [SearchSettings(), SearchSettings(shard_cells=2000, block_cells=150)])
+def test_the_floor_of_other_shards_saves_postings_and_answers():
+    rng = np.random.default_rng(2)
+    common, rare = rng.integers(1, 4, (2000, 20)), rng.integers(50, 99, (2000, 10)) * (rng.random((2000, 10)) < 0.02)
+    rows, query = np.hstack([common, rare]), dict.fromkeys(range(30), 1)
+    alone, primed, floor = segment_of(rows.tolist()), segment_of(rows.tolist()), int(rows.sum(axis=1).max())
+    tied = {vec_id: score for vec_id, score in best_of([alone], -1, query, 5).items() if score == floor}
+    assert best_of([primed], -1, query, 5, floor) == tied and 0 < len(tied) < 5
+    assert primed.postings_read < alone.postings_read / 20
+
+
+def test_sparse_vectors_over_a_huge_vocabulary(spark):
+    rng = np.random.default_rng(3)
+    vocabulary = [-(2**62), *rng.integers(0, 2**62, 39).tolist()]
+    dense = list(enumerate((rng.integers(-2, 6, (600, 40)) * (rng.random((600, 40)) < 0.06)).tolist()))
+    maps = [(vec_id, {term: x for term, x in zip(vocabulary, vector) if x}) for vec_id, vector in dense]
+    rows = frame(spark, [*maps, maps[0], (620, None), (640, {1: None})], "vec_id long, weights map<long, int>")
+    index = index_postings(rows, SearchSettings(shard_cells=400, first_wave=1))
+    assert rows_of(top_scores(index, rows.where("vec_id % 20 = 0"), 4)) == by_brute_force(dense, dense[::20], 4)
+
+
+@pytest.mark.parametrize(
+    "settings",
+    [
+        SearchSettings(),
+        SearchSettings(shard_cells=2000, block_cells=150),
+        SearchSettings(shard_cells=2000, block_cells=150, first_wave=1),
+    ],
+)
 def test_shards_and_blocks_give_the_ranking_of_the_whole(spark, settings):
     """A third of the rows are one vector, and small values make many other scores tie."""
     rng = np.random.default_rng(1)
@@ -77,6 +104,8 @@ def test_odd_rows(spark):
     whole = [(vec_id, [math.floor(256 * x) for x in vector]) for vec_id, vector in usable]
     rows = with_clashing_columns(rows)
     assert rows_of(top_scores(index_postings(rows), rows, 9)) == by_brute_force(whole, whole, 9)
+    in_waves = index_postings(rows.selectExpr("*", "1 AS terms"), SearchSettings(shard_cells=3, first_wave=1))
+    assert rows_of(top_scores(in_waves, rows.selectExpr("*", "99 AS floor"), 2)) == by_brute_force(whole, whole, 2)
 
 
 def test_empty_sides_and_a_lone_row(spark):
