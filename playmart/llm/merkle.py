@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from playmart.operators.numbering import ranked
 from playmart.storage.scratch import spill, spilled
 
+INTACT, CHANGED, MISSING, ADDED = "intact", "changed", "missing", "added"
+
 _DIGITS = 64
 _PROOF = "array<struct<left: string, right: string>>"
 
@@ -63,20 +65,42 @@ def build_manifest(
     are hashed whole. Equal keys go by their leaf, and a repeated row is a leaf each time. Other
     columns are ignored, and an empty table has no entries.
     """
-    named = {layout.key: F.col(f"`{layout.key}`"), layout.group: F.col(f"`{layout.group}`"), **(beside or {})}
-    leaves = rows.select(
-        F.struct(named[layout.group].alias("name")).alias("tree"),
-        named[layout.key].alias("key"),
-        leaf_digest(layout.fields).alias("digest"),
-        F.struct(*(value.alias(name) for name, value in named.items())).alias("item"),
+    return _entries(rows, leaf_digest(layout.fields), layout, beside or {})
+
+
+def audit(
+    rows: DataFrame, manifest: DataFrame, root: str | None, layout: ManifestLayout = ManifestLayout()
+) -> DataFrame:
+    """Compare rows with their release: per key, its ``status`` and the rows ``released``, ``present`` and ``intact``.
+
+    Only ``root`` is trusted. Proofs cannot show that entries were taken out along with their rows, so the
+    root is first derived again from the manifest's leaves, and a manifest that gives another one raises.
+
+    A key is 'intact' if it has exactly its released rows, each as often; 'missing' if it has none; 'added' if
+    none was released; and otherwise 'changed'. Null is a key like any other, and other columns are ignored.
+    Texts are hashed whole where they are read. An empty release has the root None.
+    """
+    if (derived := root_of(manifest, layout)) != root:
+        raise ValueError(f"The manifest's leaves give the root {derived}, not {root}")
+    key = F.col(f"`{layout.key}`").alias("key")
+    listed = manifest.select(key, "leaf", F.lit(1).alias("released"), F.lit(0).alias("present"))
+    found = rows.select(key, leaf_digest(layout.fields), F.lit(0), F.lit(1))
+    sums = [F.sum(side).alias(side) for side in ("released", "present")]
+    per_leaf = listed.union(found).groupBy("key", "leaf").agg(*sums)
+    per_key = per_leaf.groupBy("key").agg(*sums, F.sum(F.least("released", "present")).alias("intact"))
+    status = (
+        F.when(F.col("present") == 0, MISSING)
+        .when(F.col("released") == 0, ADDED)
+        .when(F.col("intact") == F.greatest("released", "present"), INTACT)
+        .otherwise(CHANGED)
     )
+    return per_key.select(F.col("key").alias(layout.key), status.alias("status"), "released", "present", "intact")
 
-    def join_subtrees(tops: DataFrame) -> DataFrame:
-        subroots = tops.select(F.lit(0).alias("tree"), F.col("tree").alias("key"), "digest", "item")
-        return _prove_sorted(subroots, layout, _crown).withColumn("subroot", F.col("digest"))
 
-    proved = _prove_sorted(leaves, layout, join_subtrees)
-    return proved.select("item.*", F.col("digest").alias("leaf"), "subroot", "root", "proof")
+def root_of(manifest: DataFrame, layout: ManifestLayout = ManifestLayout()) -> str | None:
+    """The root that a manifest's leaves give, whatever root and proofs it states. None if it has no entries."""
+    entry = _entries(manifest, F.col("leaf"), layout, {}).select("root").first()
+    return entry and entry.root
 
 
 def verify(entries: DataFrame, leaf: Column | str) -> DataFrame:
@@ -90,6 +114,23 @@ def proof_digest(proof: Column | str = "proof") -> Column:
     return F.sha2(F.array_join(F.transform(proof, lambda step: F.concat(step["left"], step["right"])), ""), 256)
 
 
+def _entries(rows: DataFrame, leaf: Column, layout: ManifestLayout, beside: Mapping[str, Column]) -> DataFrame:
+    named = {layout.key: F.col(f"`{layout.key}`"), layout.group: F.col(f"`{layout.group}`"), **beside}
+    leaves = rows.select(
+        F.struct(named[layout.group].alias("name")).alias("tree"),
+        named[layout.key].alias("key"),
+        leaf.alias("digest"),
+        F.struct(*(value.alias(name) for name, value in named.items())).alias("item"),
+    )
+
+    def join_subtrees(tops: DataFrame) -> DataFrame:
+        subroots = tops.select(F.lit(0).alias("tree"), F.col("tree").alias("key"), "digest", "item")
+        return _prove_sorted(subroots, layout, _crown).withColumn("subroot", F.col("digest"))
+
+    proved = _prove_sorted(leaves, layout, join_subtrees)
+    return proved.select("item.*", F.col("digest").alias("leaf"), "subroot", "root", "proof")
+
+
 def _crown(tops: DataFrame) -> DataFrame:
     """The one node that is left is the root, and needs no proof."""
     return tops.select("item", "digest", F.col("digest").alias("root"), F.array().cast(_PROOF).alias("proof"))

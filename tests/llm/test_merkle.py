@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from playmart.llm.merkle import ManifestLayout, build_manifest, leaf_digest, proof_digest, verify
+from playmart.llm.merkle import ManifestLayout, audit, build_manifest, leaf_digest, proof_digest, verify
 from tests.llm.support import frame, with_clashing_columns
 
 COLUMNS = "doc_id long, source string, lang string, n_chars long, text string"
@@ -88,6 +88,41 @@ def test_a_stored_manifest_finds_the_rows_that_changed_or_are_gone(spark, tmp_pa
     assert sorted(row.doc_id for row in checked.where("NOT verified").collect()) == [1, 8]
 
 
+def test_an_audit_tells_changed_missing_added_and_repeated_rows(spark):
+    same, edited, gone, twice, once, moved = documents(en=6)
+    released = [same, edited, gone, twice, twice, once, moved, (None,) * 5]
+    now = [same, (*edited[:4], ""), twice, once, once, (*moved[:2], "de", *moved[3:]), (None,) * 5, (99, *same[1:])]
+    manifest, root = build_manifest(frame(spark, released, COLUMNS)), by_brute_force(released)[0][3]
+    rows = with_clashing_columns(frame(spark, now, COLUMNS)).selectExpr("*", "1 AS leaf", "2 AS present")
+    assert Counter(audit(rows, manifest, root).collect()) == Counter(
+        [
+            (same[0], "intact", 1, 1, 1),
+            (None, "intact", 1, 1, 1),
+            (edited[0], "changed", 1, 1, 0),
+            (moved[0], "changed", 1, 1, 0),
+            (twice[0], "changed", 2, 1, 1),
+            (once[0], "changed", 1, 2, 1),
+            (gone[0], "missing", 1, 0, 0),
+            (99, "added", 0, 1, 0),
+        ]
+    )
+
+
+def test_an_audit_refuses_a_manifest_that_lost_an_entry_with_its_row(spark):
+    rows = frame(spark, documents(en=5), COLUMNS)
+    thinned, root = build_manifest(rows).where("doc_id != 1"), by_brute_force(documents(en=5))[0][3]
+    assert verify(thinned, "leaf").where("NOT verified").isEmpty()
+    with pytest.raises(ValueError, match=f"not {root}"):
+        audit(rows.where("doc_id != 1"), thinned, root)
+
+
+def test_an_audit_of_an_empty_release(spark):
+    none = frame(spark, [], COLUMNS)
+    manifest = build_manifest(none)
+    assert audit(none, manifest, None).isEmpty()
+    assert [row.status for row in audit(frame(spark, documents(en=1), COLUMNS), manifest, None).collect()] == ["added"]
+
+
 def test_the_plan_has_no_python_and_no_cross_join(spark):
     manifest = build_manifest(frame(spark, documents(en=300, de=2), COLUMNS))
     plan = manifest._jdf.queryExecution().executedPlan().toString()
