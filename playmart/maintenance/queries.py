@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from playmart.config import Rules
 from playmart.functions.time import midnight, to_timestamp
-from playmart.maintenance import appends, daily_totals, erasure, history, rematch, repair, upserts
+from playmart.maintenance import appends, changes, daily_totals, erasure, history, rematch, repair, upserts
 from playmart.operators.rows import calendar_values
 from playmart.plans import etl
 from playmart.plans.dimensions import song_dimension
@@ -107,6 +107,28 @@ def erase_dormant_accounts(spark: SparkSession, data_dir: str, active_from: date
     )
 
 
+def reload_after_rule_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild a stored star to match on the nearest second, and count per day what became of the facts' ids.
+
+    Staging keeps all digits, and the first build cuts them off. The counts come from the export
+    of changes, which is also proven to bring an earlier copy of the fact up to date.
+    """
+    warehouse = Warehouse.scratch(spark)
+    stage_typed(warehouse, read_log(spark, data_dir), read_catalog(spark, data_dir), Rules(decimal_scale=5))
+    etl.refresh_star(warehouse, allow_empty=True)
+    copy = changes.export_all(warehouse)
+    etl.refresh_star(warehouse, Rules(rounding="half_up"), allow_empty=True)
+    exported = changes.export_changes(warehouse)
+    changes.verify_copy(warehouse, changes.apply_changes(copy, exported))
+
+    fates = copy.select("id", F.col("start_time").alias("copied_time")).join(exported, "id", "full")
+    kinds = (changes.UPDATED, changes.INSERTED, changes.DELETED)
+    return fates.groupBy(F.coalesce("copied_time", "start_time").cast("date").alias("day")).agg(
+        F.count_if(F.isnull("change")).alias("kept"),
+        *(F.count_if(F.col("change") == kind).alias(kind) for kind in kinds),
+    )
+
+
 def serve_star_to_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the log month by month, and after each load report the levels from an analyst's own SQL session."""
     warehouse, log = Warehouse.scratch(spark), read_log(spark, data_dir)

@@ -16,6 +16,7 @@ from playmart.plans.admission import LoadError, admitted, is_play, plays, reject
 from playmart.plans.dimensions import artist_dimension, song_dimension, time_dimension, user_dimension
 from playmart.plans.facts import admitted_plays, keyed_facts, play_facts, rejected_plays
 from playmart.plans.quarantine import with_quarantine
+from playmart.plans.revision import retire, revision
 from playmart.quality.constraints import foreign_key_report, unique_key_report
 from playmart.schemas import (
     ARTISTS,
@@ -42,11 +43,13 @@ class StarWriter:
     """Writes star tables, each in one step, and lists the names it has ``written``.
 
     With a ``build_id``, every table is stamped with it, and those that already carry it are left alone.
+    With ``keep_ids``, a stored fact is revised instead of replaced.
     """
 
     warehouse: Warehouse
     rules: Rules = DEFAULT_RULES
     build_id: str | dict | None = None
+    keep_ids: bool = False
     written: list[str] = field(default_factory=list)
 
     def time(self, events: DataFrame) -> None:
@@ -62,14 +65,19 @@ class StarWriter:
         self._from_catalog(SONGS, song_dimension(catalog, self.rules), catalog)
 
     def songplays(self, events: DataFrame, songs: DataFrame) -> None:
-        """Write the fact, with ids from 0 or, when appending, from the next free one."""
+        """Write the fact, with ids from 0 or, when appending or revising, from the next free one."""
         table = fact_table(self.rules)
 
         def store() -> None:
-            if not self._is_built(table):
-                first_id = next_id(self.warehouse, table) if self.rules.mode == "append" else 0
-                write = partial(self._write, songs_load=self.warehouse.state(SONGS).last_load)
-                write_numbered(write, table, keyed_facts(events, songs, self.rules), first_id)
+            if self._is_built(table):
+                return
+            facts, songs_load = keyed_facts(events, songs, self.rules), self.warehouse.state(SONGS).last_load
+            if self.keep_ids and self.rules.mode == "overwrite" and self.warehouse.parts(table):
+                revise_songplays(self.warehouse, table, facts, build_id=self.build_id, songs_load=songs_load)
+                self.written.append(table.name)
+            else:
+                first_id = next_id(self.warehouse, table) if self.keep_ids or self.rules.mode == "append" else 0
+                write_numbered(partial(self._write, songs_load=songs_load), table, facts, first_id)
 
         with_quarantine(table, rejected_plays(events), self.rules, self._write, store)
 
@@ -123,6 +131,7 @@ def build_star(
     build_id: str | dict | None = None,
     parallel: bool = True,
     allow_empty: bool = False,
+    keep_ids: bool = False,
 ) -> list[str]:
     """Fill the five star tables from staged rows, and return the names of those written.
 
@@ -130,14 +139,15 @@ def build_star(
     Each table stays readable until its new content is complete, and SQL sees the old star
     until all are. A build that stopped is finished by calling this again with the same
     ``build_id``. Only the fact has to wait for another table, the stored songs; the rest
-    run side by side unless ``parallel`` is off.
+    run side by side unless ``parallel`` is off. Facts are numbered from 0, unless those
+    that are stored are to ``keep_ids``.
     """
     if not allow_empty:
         require_plays(events, rules)
     if rules.strict_keys:
         star = derive_star(events, catalog, rules)
         require_keys({**star, SONGPLAYS.name: star[SONGPLAYS.name].withColumn("id", F.monotonically_increasing_id())})
-    writer = StarWriter(warehouse, rules, build_id)
+    writer = StarWriter(warehouse, rules, build_id, keep_ids)
 
     def songplays() -> None:
         writer.songplays(events, warehouse.read(SONGS))
@@ -173,6 +183,13 @@ def append_songplays(
     return is_new
 
 
+def revise_songplays(warehouse: Warehouse, table: Table, facts: DataFrame, **notes) -> None:
+    """Make keyed ``facts`` the whole content of the stored fact, in one write that changes only what differs."""
+    with revision(warehouse, table, facts) as change:
+        write = partial(warehouse.replace_parts, parts=change.parts, batch=retire(warehouse, change.retired), **notes)
+        write_numbered(write, table, change.added, next_id(warehouse, table), change.rewritten)
+
+
 def write_numbered(
     write: Callable[..., object], table: Table, rows: DataFrame, first_id: int, with_ids: DataFrame | None = None
 ) -> None:

@@ -91,6 +91,10 @@ class Warehouse:
         """A table's columns and layout, as it was last written."""
         return self.state(table).declaration(_name(table))
 
+    def is_stored_as(self, table: Table) -> bool:
+        """Whether the stored rows have this declaration's types, parts and buckets, so that more can join them."""
+        return _shape(self.declaration(table)) == _shape(table)
+
     def read(self, table: Table | str, parts: Iterable | None = None, hidden: bool = False) -> DataFrame:
         """A table's rows, or those in some parts. With ``hidden``, also their hidden columns and load number."""
         commit = self.state(table)
