@@ -72,11 +72,11 @@ class StarWriter:
             if self._is_built(table):
                 return
             facts, songs_load = keyed_facts(events, songs, self.rules), self.warehouse.state(SONGS).last_load
-            if self.keep_ids and self.rules.mode == "overwrite" and self.warehouse.parts(table):
+            if self.keep_ids and self.rules.mode == "overwrite" and _was_numbered(self.warehouse, table):
                 revise_songplays(self.warehouse, table, facts, build_id=self.build_id, songs_load=songs_load)
                 self.written.append(table.name)
             else:
-                first_id = next_id(self.warehouse, table) if self.keep_ids or self.rules.mode == "append" else 0
+                first_id = next_id(self.warehouse, table) if self.rules.mode == "append" else 0
                 write_numbered(partial(self._write, songs_load=songs_load), table, facts, first_id)
 
         with_quarantine(table, rejected_plays(events), self.rules, self._write, store)
@@ -211,6 +211,12 @@ def next_id(warehouse: Warehouse, table: Table) -> int:
     return warehouse.read(table).agg(F.coalesce(F.max("id") + 1, F.lit(0))).first()[0]
 
 
+def _was_numbered(warehouse: Warehouse, table: Table) -> bool:
+    """Whether the table has had a build since it was created, even one that left it empty."""
+    state = warehouse.state(table)
+    return bool(state.pieces) or "next_id" in state.notes
+
+
 def derive_star(events: DataFrame, catalog: DataFrame, rules: Rules = DEFAULT_RULES) -> dict[str, DataFrame]:
     """What a build would store, by table name, without storing it. The fact has no ids yet."""
     songs = song_dimension(catalog, rules)
