@@ -14,7 +14,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.llm.tasks import map_chunks, map_tasks
+from playmart.llm.tasks import CHUNK_BYTES, map_chunks, map_tasks
+from playmart.sources.trees import Stores, Tree
+from playmart.storage.scratch import spill
 
 # Ends a header, and also a record.
 BLANK_LINE = b"\r\n\r\n"
@@ -117,16 +119,43 @@ def write_warc_files(records: DataFrame, folder: str) -> None:
 
 
 def read_warc_files(spark: SparkSession, path: str) -> DataFrame:
-    """Every ``record`` of plain or gzipped WARC files. A task holds one file, as it is stored, at a time."""
+    """Every ``record`` of the plain or gzipped WARC files in a tree. An empty file has none.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        for content in (cell.as_py() for batch in batches for cell in batch["content"]):
-            stream = io.BytesIO(content)
-            stream = gzip.GzipFile(fileobj=stream) if content.startswith(b"\x1f\x8b") else stream
-            while header := _read_header(stream):
-                yield {"record": [header + stream.read(int(header_fields(header)["content-length"]) + len(BLANK_LINE))]}
-
-    return map_tasks(spark.read.format("binaryFile").load(path).select("content"), run, "record binary")
+    Tasks find the files and stream them, so a file may be of any size. Only in a store that
+    Arrow cannot reach does a task hold one file, as it is stored, at a time.
+    """
+    if not (tree := Tree(spark, path)).is_reachable():
+        contents = spark.read.load(path, "binaryFile", recursiveFileLookup=True).select("content")
+        return map_tasks(contents, _read_contents, "record binary")
+    with tree.walked() as (names, count):
+        return map_tasks(spill(names).repartition(max(count, 1), "file_path"), _read_files, "record binary")
+
+
+def stream_records(file: io.RawIOBase | io.BytesIO | pa.NativeFile) -> Iterator[dict]:
+    """The ``record`` values of an open WARC file, in chunks of bounded size. A longer record is never cut."""
+    stream = io.BufferedReader(file, CHUNK_BYTES)
+    stream = gzip.GzipFile(fileobj=stream) if stream.peek(2).startswith(b"\x1f\x8b") else stream
+    records, size = [], 0
+    while header := _read_header(stream):
+        records.append(header + stream.read(int(header_fields(header)["content-length"]) + len(BLANK_LINE)))
+        size += len(records[-1])
+        if size >= CHUNK_BYTES:
+            yield {"record": records}
+            records, size = [], 0
+    yield {"record": records}
+
+
+def _read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    stores = Stores()
+    for uri in (uri for batch in batches for uri in batch["file_path"].to_pylist()):
+        files, path = stores.resolve(uri)
+        with files.open_input_file(path) as file:
+            yield from stream_records(file)
+
+
+def _read_contents(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    for content in (cell.as_py() for batch in batches for cell in batch["content"]):
+        yield from stream_records(io.BytesIO(content))
 
 
 def _read_header(stream: io.BufferedIOBase) -> bytes:

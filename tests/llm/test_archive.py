@@ -1,7 +1,9 @@
 """Records come back from the archive byte for byte, and each payload is stored once. All pages are made up."""
 
 import base64
+import gzip
 import hashlib
+import io
 from collections import Counter
 
 import pytest
@@ -11,7 +13,9 @@ from pyspark.sql import functions as F
 
 from playmart.llm import queries
 from playmart.llm.archive import archive_pages, archive_records, read_records
-from playmart.llm.warc import describe_records, read_warc_files, split_record, write_warc_files
+from playmart.llm.tasks import CHUNK_BYTES
+from playmart.llm.warc import describe_records, read_warc_files, split_record, stream_records, write_warc_files
+from playmart.sources.trees import Tree
 from tests.llm.support import frame, prose, with_clashing_columns
 
 PAGES = "page_id long, url string, html string"
@@ -70,6 +74,26 @@ def test_records_survive_files_and_the_archive_unchanged(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path / "a/payloads")).count() == 2
 
 
+def test_a_file_is_read_in_chunks_and_not_as_a_whole():
+    one = record(b"resource", b"x" * 10_000, b"text/plain")
+    chunks = stream_records(file := io.BytesIO(one * 2000))
+    first = next(chunks)["record"]
+    assert len(first) > 1 and file.tell() <= 2 * CHUNK_BYTES
+    assert first + [found for chunk in chunks for found in chunk["record"]] == [one] * 2000
+
+
+@pytest.mark.parametrize("reachable", [True, False])
+def test_plain_empty_and_record_wise_gzipped_files_in_a_tree(spark, tmp_path, monkeypatch, reachable):
+    monkeypatch.setattr(Tree, "is_reachable", lambda tree: reachable)
+    originals = [record(b"resource", b"y" * size, b"text/plain") for size in (0, 3 * CHUNK_BYTES, 5)]
+    (tmp_path / "day 1").mkdir()
+    (tmp_path / "day 1" / "a.warc.gz").write_bytes(b"".join(map(gzip.compress, originals)))
+    (tmp_path / "b.warc").write_bytes(b"".join(originals))
+    (tmp_path / "empty.warc").touch()
+    found = read_warc_files(spark, str(tmp_path)).collect()
+    assert Counter(bytes(row.record) for row in found) == Counter(originals * 2)
+
+
 def test_a_damaged_payload_or_record_is_noticed(spark, tmp_path):
     """The payload is swapped, and the record cut off, on purpose."""
     archive_pages(frame(spark, [(1, "http://a", "true")], PAGES), str(tmp_path / "a"))
