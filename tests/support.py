@@ -105,7 +105,10 @@ def bag(rows, *columns):
 
 @contextmanager
 def measured(spark):
-    """Count the rows that a block's tasks have ``read`` and ``written``, from an event log of its own."""
+    """Count the rows that a block's tasks have ``read``, ``written`` and ``shuffled``, from its own event log.
+
+    Also gives the ``shuffled_bytes``, and the most ``memory`` that one task took to sort, join or aggregate.
+    """
     context, jvm, work = spark.sparkContext._jsc.sc(), spark._jvm, Counter()
     settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
     with tempfile.TemporaryDirectory() as folder:
@@ -125,6 +128,9 @@ def measured(spark):
             if metrics := entry.get("Task Metrics"):
                 work["read"] += metrics["Input Metrics"]["Records Read"]
                 work["written"] += metrics["Output Metrics"]["Records Written"]
+                work["shuffled"] += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
+                work["shuffled_bytes"] += metrics["Shuffle Write Metrics"]["Shuffle Bytes Written"]
+                work["memory"] = max(work["memory"], metrics["Peak Execution Memory"])
 
 
 def files_by_part(warehouse, table):
