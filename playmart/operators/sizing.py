@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 
 
@@ -20,6 +22,13 @@ def spread_if_small(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if is_small else rows
 
 
+def scan_tasks(stored: DataFrame) -> int:
+    """How many tasks the bytes of some files are worth, however many the files are."""
+    size, conf = _estimated_bytes(stored), _sql_conf(stored)
+    busy = min(stored.sparkSession.sparkContext.defaultParallelism, size // conf.filesOpenCostInBytes())
+    return max(math.ceil(size / conf.filesMaxPartitionBytes()), busy, 1)
+
+
 def _estimated_bytes(rows: DataFrame) -> int:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 

@@ -26,6 +26,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playmart.operators.sizing import scan_tasks
 from playmart.schemas import Table
 from playmart.session import configured
 from playmart.storage.catalog import Catalog
@@ -183,6 +184,7 @@ class Warehouse:
 
         This is upkeep and no load: rows keep their load numbers and the table its batches and notes,
         so later loads carry on as before. A reader from before does not stay valid.
+        A table without an order is not shuffled: its files are joined end to end, so a load's rows stay in runs.
         Without ``keep`` every row stays, and nothing changes unless the new files prove to hold the same.
         """
         before, table = self.state(table), self.declaration(table)
@@ -191,7 +193,7 @@ class Warehouse:
         stored = self._scan(table, old, hidden=True)
         rows = keep(stored) if keep else stored
         if not table.sort_by:
-            rows = rows.repartitionByRange(LOAD, F.xxhash64(*rows.columns)).sortWithinPartitions(LOAD)
+            rows = rows.coalesce(scan_tasks(stored))
         new = self._write_files(table, rows, before)
         if keep is None and _checksum(self._scan(table, new, hidden=True)) != _checksum(stored):
             raise RuntimeError(f"Compaction would have changed the rows of {table.name}")

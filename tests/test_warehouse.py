@@ -254,3 +254,12 @@ def test_sifting_keeps_nothing_if_its_block_fails_or_no_row_is_accepted(spark, w
             assert written.count() == size
         assert warehouse.holds(NUMBERS, Batch("feed", number))
         assert ids(warehouse) == data_files(warehouse) == warehouse.unused_folders() == []
+
+
+def test_a_table_without_an_order_is_compacted_without_a_shuffle(spark, warehouse):
+    for n in range(3):
+        warehouse.append(NUMBERS, numbers(spark, 1000 * n, 1000 * n + 1000))
+    with measured(spark) as work:
+        warehouse.compact(NUMBERS)
+    assert (ids(warehouse), warehouse.file_count(NUMBERS)) == (list(range(3000)), (1, 0))
+    assert work["shuffled"] < 100
