@@ -28,18 +28,28 @@ from playmart.storage.warehouse import Batch, Warehouse
 
 NEW_DELIVERIES_FROM = date(2021, 1, 1)
 
-# What an analyst asks of the star after each load, by table name alone.
+# What an analyst asks of the star after each load, by table name alone. Each measure is reduced to its
+# own keys before it is joined, because the combinations of all the keys are nearly as many as the facts.
 _LEVEL_REPORT = """
-    SELECT level, sum(plays) AS plays, count(DISTINCT user_id) AS listeners, count(DISTINCT u.id) AS known_listeners,
-           count(DISTINCT s.id) AS songs, count(DISTINCT a.id) AS artists, count(DISTINCT played_on) AS days
-    FROM (
-        SELECT level, user_id, song_id, artist_id, make_date(year, month, day) AS played_on, count(*) AS plays
-        FROM songplays LEFT JOIN time USING (start_time) GROUP BY ALL
+    WITH by_user AS (SELECT level, user_id, count(*) AS plays FROM songplays GROUP BY ALL),
+    by_song AS (SELECT DISTINCT level, song_id, artist_id FROM songplays),
+    measures AS (
+        SELECT level, sum(plays) AS plays, count(user_id) AS listeners, count(u.id) AS known_listeners,
+               0 AS songs, 0 AS artists, 0 AS days
+        FROM by_user LEFT JOIN (SELECT DISTINCT id FROM users) u ON u.id = user_id GROUP BY level
+        UNION ALL
+        SELECT level, 0, 0, 0, count(DISTINCT song_id), 0, 0
+        FROM by_song SEMI JOIN songs s ON s.id = song_id GROUP BY level
+        UNION ALL
+        SELECT level, 0, 0, 0, 0, count(*), 0
+        FROM (SELECT DISTINCT level, artist_id FROM by_song) SEMI JOIN artists a ON a.id = artist_id GROUP BY level
+        UNION ALL
+        SELECT level, 0, 0, 0, 0, 0, count(DISTINCT make_date(year, month, day))
+        FROM (SELECT DISTINCT level, start_time FROM songplays) JOIN time USING (start_time) GROUP BY level
     )
-    LEFT JOIN (SELECT DISTINCT id FROM users) u ON u.id <=> user_id
-    LEFT JOIN (SELECT DISTINCT id FROM songs) s ON s.id <=> song_id
-    LEFT JOIN (SELECT DISTINCT id FROM artists) a ON a.id <=> artist_id
-    GROUP BY level
+    SELECT level, sum(plays) AS plays, sum(listeners) AS listeners, sum(known_listeners) AS known_listeners,
+           sum(songs) AS songs, sum(artists) AS artists, sum(days) AS days
+    FROM measures GROUP BY level
 """
 
 
