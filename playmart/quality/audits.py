@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 from playmart.config import DEFAULT_RULES, Rules
 from playmart.functions.numbers import to_scale, whole
 from playmart.functions.time import day_of, to_timestamp
+from playmart.operators.bloom import bloom_split, repeated_hashes
 from playmart.operators.joins import lookup, salted_lookup
 from playmart.operators.rows import filled, latest_variants
 from playmart.plans.admission import admitted, meets_rules, plays
 from playmart.plans.dimensions import song_dimension
 from playmart.plans.facts import MATCH_KEY, admitted_plays, keyed_plays, match_targets
 from playmart.schemas import PLAYS, SONGPLAYS, STG_EVENTS
+from playmart.storage.scratch import spill
 
 _ANY_SCALE = "decimal(27,9)"
 
@@ -51,8 +53,15 @@ def profile_columns(rows: DataFrame) -> DataFrame:
 
 
 def distinct_events(log: DataFrame) -> DataFrame:
-    """Each event once, with the first ``file_day`` that delivered it and its number of ``copies``."""
-    return log.groupBy(*STG_EVENTS.columns).agg(F.min("file_day").alias("file_day"), F.count("*").alias("copies"))
+    """Each event once, with the first ``file_day`` that delivered it and its number of ``copies``.
+
+    An event whose hash occurs once has no copy, and passes as it is. Only the others are compared in full.
+    """
+    columns = STG_EVENTS.columns
+    hashed = F.xxhash64(*columns)
+    likely, single = bloom_split(log.withColumn("_hash", hashed), spill(repeated_hashes(log, hashed)), ["_hash"])
+    merged = likely.groupBy(*columns).agg(F.min("file_day").alias("file_day"), F.count("*").alias("copies"))
+    return merged.union(single.select(*columns, "file_day", F.lit(1)))
 
 
 def deliveries(log: DataFrame) -> DataFrame:
