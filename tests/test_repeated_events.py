@@ -5,7 +5,7 @@ from datetime import date
 
 import pytest
 
-from playmart.quality.audits import deliveries
+from playmart.quality.audits import deliveries, distinct_events
 from playmart.storage.scratch import spill
 from tests.support import bag, event, log_of, measured
 
@@ -23,3 +23,9 @@ def test_the_audit_shuffles_no_text_of_single_events(spark, log):
     with measured(spark) as work:
         assert bag(deliveries(log), "file_day", "new_events", "repeats") == {(FIRST, 2002, 0): 1, (SECOND, 0, 1): 1}
     assert work["shuffled_bytes"] < 200_000
+
+
+def test_single_events_pass_unshuffled_and_equal_hashes_stay_apart(spark, log):
+    with measured(spark) as work:
+        assert bag(distinct_events(log), "file_day", "copies") == {(FIRST, 1): 2001, (FIRST, 2): 1}
+    assert work["shuffled_bytes"] < 200_000
