@@ -88,6 +88,8 @@ def test_a_named_query_is_written_whole(spark, command, data_root, tmp_path):
 def test_another_process_continues_the_warehouse(command, tmp_path):
     config = ("--config", settings_in(tmp_path))
     command("run", *config)
+    # A smaller song takes over the first match, so the load has to replace the facts of the first run.
+    write_files(tmp_path, {"songs/0/b.json": json.dumps(song(song_id="S0"))})
     finished = subprocess.run(
         [sys.executable, "-m", "playmart", "load", "--again", *config],
         cwd=tmp_path,
