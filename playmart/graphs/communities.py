@@ -4,7 +4,7 @@ This is the Louvain method (Blondel et al., 2008) with simultaneous moves. Nodes
 neighbouring community that raises modularity most, communities become the nodes of a
 smaller graph, and so on. Weights are whole numbers and a node is the hash of its artist's
 name, so the same data gives the same split however it is partitioned. Hubs and large
-communities are salted in every join.
+communities are salted in every join of edges.
 """
 
 from __future__ import annotations
@@ -16,8 +16,8 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.joins import salted_lookup, translate
-from playmart.storage.scratch import release, spill
+from playmart.operators.joins import lookup, salted_lookup, translate
+from playmart.storage.scratch import release, spill, spilled
 
 
 def scenes(moves: DataFrame, tolerance: float = 0.005) -> DataFrame:
@@ -52,37 +52,46 @@ def _level(edges: DataFrame, total: int, tolerance: float, turns: Iterator[int])
 
     A round gives every node a turn. One that lowers modularity, as simultaneous moves can, is discarded.
     """
-    labels, merged = _strengths(edges).withColumn("community", F.col("node")), None
+    labels, merged = spill(_strengths(edges).withColumn("community", F.col("node"))), None
+    strengths = labels.select(F.col("node").alias("source"), "strength")
+    links = spill(salted_lookup(edges.where("source != target"), strengths, ["source"], "inner", by="target"))
     first = best = _modularity(edges, total)
     gain = math.inf
     while gain > tolerance:
-        halfway = spill(_sweep(edges, labels, total, next(turns)))
-        moved = spill(_sweep(edges, halfway, total, next(turns)))
+        halfway = _sweep(links, labels, total, next(turns))
+        moved = _sweep(links, halfway, total, next(turns))
         from_communities = _relabel(edges, "source", moved, by="target")
         graph = spill(_sum_weights(_relabel(from_communities, "target", moved, by="source", sample_from=edges)))
         gain = _modularity(graph, total) - best
         if gain > 0:
             (labels, merged), (moved, graph), best = (moved, graph), (labels, merged), best + gain
         release(*(rows for rows in (halfway, moved, graph) if rows is not None))
+    release(links)
     return labels, merged, best - first
 
 
-def _sweep(edges: DataFrame, labels: DataFrame, total: int, turn: int) -> DataFrame:
-    """Let half of the nodes choose their best community. If all did, neighbours would swap forever."""
+def _sweep(links: DataFrame, labels: DataFrame, total: int, turn: int) -> DataFrame:
+    """Let half of the nodes choose their best community. If all did, neighbours would swap forever.
+
+    A link carries its source's strength, and a label gets its community's size by a shuffle. So the links
+    meet a single table of nodes, and only that one passes through the driver when it is small enough to broadcast.
+    """
     its_turn = F.pmod(F.xxhash64("source", F.lit(turn // 2)), F.lit(2)) == turn % 2
-    pulls = _relabel(edges.where(its_turn & (F.col("source") != F.col("target"))), "target", labels, by="source")
-    staying = labels.select(F.col("node").alias("source"), F.col("community").alias("target"), F.lit(0).alias("weight"))
-    options = _sum_weights(pulls.unionByName(staying)).toDF("node", "option", "weight")
-    sizes = labels.groupBy(F.col("community").alias("option")).agg(F.sum("strength").alias("size"))
-    members = labels.select(F.col("community").alias("option"))
-    sized = salted_lookup(options, sizes, ["option"], "inner", by="node", sample_from=members)
-    ends = edges.select(F.col("source").alias("node"))
-    priced = salted_lookup(sized, labels, ["node"], "inner", by="option", sample_from=ends)
-
-    moves = F.col("option") != F.col("community")
-    others = F.when(moves, F.col("size")).otherwise(F.col("size") - F.col("strength"))
-    loss = others * (F.col("strength") / total) - F.col("weight")
-    return priced.groupBy("node", "strength").agg(F.min(F.struct(loss, moves, "option"))["option"].alias("community"))
+    sizes = labels.groupBy("community").agg(F.sum("strength").alias("size"))
+    with spilled(lookup(labels, sizes.hint("merge"), ["community"], "inner")) as sized:
+        homes = sized.select(F.col("node").alias("target"), "community", "size")
+        pulls = salted_lookup(links.where(its_turn), homes, ["target"], "inner", by="source")
+        leaving = pulls.drop("target").withColumnRenamed("source", "node").withColumn("moves", F.lit(True))
+        staying = sized.withColumns({"weight": F.lit(0), "moves": F.lit(False)})
+        options = (
+            leaving.unionByName(staying)
+            .groupBy("node", "strength", "community", "size")
+            .agg(F.sum("weight").alias("weight"), F.bool_and("moves").alias("moves"))
+        )
+        others = F.when(F.col("moves"), F.col("size")).otherwise(F.col("size") - F.col("strength"))
+        loss = others * (F.col("strength") / total) - F.col("weight")
+        best = F.min(F.struct(loss, "moves", "community"))["community"]
+        return spill(options.groupBy("node", "strength").agg(best.alias("community")))
 
 
 def _modularity(merged: DataFrame, total: int) -> float:
