@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +16,9 @@ from playmart.storage.scratch import spill
 
 _RANKS_PER_STRETCH = 1000
 
+# Adaptive execution sizes a task by the bytes it reads, and cannot see that each row will unfold into many offers.
+_OFFERS_PER_TASK = 500_000
+
 
 def recommend(events: DataFrame, k: int = 10, loyalty: float = 0.4) -> DataFrame:
     """The ``k`` best tracks that each listener has not played, fewer only if fewer exist.
@@ -30,14 +35,15 @@ def recommend(events: DataFrame, k: int = 10, loyalty: float = 0.4) -> DataFrame
     audiences = heard.groupBy(*TRACK).agg(F.count("*").alias("audience"))
     by_audience = [F.desc("audience"), *TRACK]
 
-    artist_lists = ranked(audiences, by_audience, within=["artist"])
-    from_artists = _read_lists(_tastes(heard, k), artist_lists, ["artist", "rank"])
-    everyone = heard.groupBy("user_id").agg((F.count("*") + k).alias("depth"), F.lit(0.0).alias("pull"))
-    from_catalog = _read_lists(everyone, ranked(audiences, by_audience), ["rank"])
+    tastes = spill(_tastes(heard, k))
+    everyone = spill(heard.groupBy("user_id").agg((F.count("*") + k).alias("depth"), F.lit(0.0).alias("pull")))
+    tasks = _tasks_for(tastes.select("depth").union(everyone.select("depth")))
+    from_artists = _read_lists(tastes, ranked(audiences, by_audience, within=["artist"]), ["artist", "rank"], tasks)
+    from_catalog = _read_lists(everyone, ranked(audiences, by_audience), ["rank"], tasks)
 
     score = (loyalty * F.col("pull") + (1 - loyalty) / max(heard.count(), 1)) * F.col("audience")
     offers = from_artists.unionByName(from_catalog).select("user_id", *TRACK, score.alias("score"))
-    best = top_per_group(_unheard(offers, heard), ["user_id"], [F.desc("score"), *TRACK], k)
+    best = top_per_group(_unheard(offers, heard, tasks), ["user_id"], [F.desc("score"), *TRACK], k)
     return best.select("user_id", "rank", *TRACK, "score")
 
 
@@ -57,23 +63,33 @@ def _tastes(heard: DataFrame, k: int) -> DataFrame:
     )
 
 
-def _read_lists(readers: DataFrame, lists: DataFrame, keys: list[str]) -> DataFrame:
+def _tasks_for(readers: DataFrame) -> int:
+    """Enough tasks to occupy the cores, and to give each a bounded share of the offers that these readers get."""
+    offers = readers.agg(F.sum("depth")).first()[0] or 0
+    return max(math.ceil(offers / _OFFERS_PER_TASK), readers.sparkSession.sparkContext.defaultParallelism)
+
+
+def _read_lists(readers: DataFrame, lists: DataFrame, keys: list[str], tasks: int) -> DataFrame:
     """Each reader with the entries of a list down to their depth. Everyone reads the top ranks, so those are salted."""
-    return salted_lookup(_ranks_to(spill(readers)), spill(lists), keys, "inner", by="user_id")
+    return salted_lookup(_ranks_to(readers, tasks), spill(lists), keys, "inner", by="user_id")
 
 
-def _ranks_to(rows: DataFrame) -> DataFrame:
+def _ranks_to(rows: DataFrame, tasks: int) -> DataFrame:
     """One row for each ``rank`` from 1 to a row's ``depth``. A deep row is spread over tasks in stretches."""
     firsts = F.sequence(F.lit(1), "depth", F.lit(_RANKS_PER_STRETCH))
-    stretches = rows.withColumn("first", F.explode(firsts)).repartition("user_id", "first")
+    stretches = rows.withColumn("first", F.explode(firsts)).repartition(tasks, "user_id", "first")
     last = F.least(F.col("first") + _RANKS_PER_STRETCH - 1, "depth")
     return stretches.withColumn("rank", F.explode(F.sequence("first", last))).drop("first", "depth")
 
 
-def _unheard(offers: DataFrame, heard: DataFrame) -> DataFrame:
-    """Each listener's best offer of each track that they have not played. One shuffle does both."""
+def _unheard(offers: DataFrame, heard: DataFrame, tasks: int) -> DataFrame:
+    """Each listener's best offer of each track that they have not played. One shuffle does both.
+
+    A group has three rows at most, so merging them ahead of the shuffle would take much memory and save little.
+    """
     return (
         offers.unionByName(heard.drop("plays"), allowMissingColumns=True)
+        .repartition(tasks, "user_id", *TRACK)
         .groupBy("user_id", *TRACK)
         .agg(F.max("score").alias("score"), F.bool_or(F.isnull("score")).alias("heard"))
         .where(~F.col("heard"))
