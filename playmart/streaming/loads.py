@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from playmart.config import DEFAULT_RULES, Rules
-from playmart.functions.time import to_timestamp
+from playmart.functions.time import to_epoch, to_timestamp
+from playmart.operators.bloom import bloom_pruned
 from playmart.operators.rows import calendar_values, latest_variants
 from playmart.plans.admission import plays
 from playmart.plans.dimensions import user_sightings
@@ -73,14 +74,14 @@ def feed_songplays(
 def pass_plays_once(warehouse: Warehouse, events: DataFrame, every: str | None = None) -> StreamingQuery:
     """Append each play the first time it is seen, however much later it comes again.
 
-    A repeat has its original's time, so only the batch's weeks are searched. Intersecting
-    first lets Spark send a small batch to the stored plays rather than shuffle those.
+    A repeat has its original's time, so only the batch's weeks are searched, and only for the
+    plays that are not newer than all stored there. Those few meet just their likely originals.
     """
 
     def write(rows: DataFrame, batch: Batch) -> None:
         with spilled(rows.distinct()) as arrived:
             stored = warehouse.read(DISTINCT_PLAYS, parts=calendar_values(arrived, F.expr(DISTINCT_PLAYS.part_by)))
-            warehouse.append(DISTINCT_PLAYS, arrived.subtract(stored.intersect(arrived)), batch)
+            warehouse.append(DISTINCT_PLAYS, _unseen_plays(arrived, stored), batch)
 
     stream = plays(events, "ts").withColumn("start_time", to_timestamp("ts")).select(*DISTINCT_PLAYS.columns)
     return start_stream(warehouse, DISTINCT_PLAYS, stream, write, every)
@@ -112,3 +113,12 @@ def track_users(
 def live_users(warehouse: Warehouse) -> DataFrame:
     """The user dimension as ``track_users`` has stored it."""
     return _standing(warehouse.read(USER_CHANGES)).where("is_play").select(*USERS.columns)
+
+
+def _unseen_plays(arrived: DataFrame, stored: DataFrame) -> DataFrame:
+    """The rows of ``arrived``, which are distinct, that are not ``stored``."""
+    second = to_epoch("start_time")
+    if (newest := stored.agg(F.max(second)).first()[0]) is None:
+        return arrived
+    late = arrived.where(second <= newest)
+    return arrived.where(second > newest).union(late.subtract(bloom_pruned(stored, late, DISTINCT_PLAYS.columns)))

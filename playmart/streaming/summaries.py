@@ -57,6 +57,9 @@ ADVERT_LINKS = Table.of(
 SPELL_GAP = 30 * 60
 TREND_SLOT = 6 * HOUR
 
+# Adaptive execution would size the tasks by the counts' bytes before they are copied to their windows.
+_SLOT_COUNTS_PER_TASK = 100_000
+
 
 def total_hours(warehouse: Warehouse, events: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep one row of plays and seconds per hour and level. A batch is added to the stored weeks that it falls in."""
@@ -111,6 +114,7 @@ def chart_trends(warehouse: Warehouse, events: DataFrame, k: int = 5, every: str
     """Keep the top ``k`` tracks of every 24 hours that start at 00, 06, 12 or 18 UTC.
 
     Plays are counted once, per six-hour slot. A batch re-ranks the windows over its slots.
+    A track's counts are brought together before each is copied to its four windows, so they move only once.
     """
     offsets = list(range(0, DAY, TREND_SLOT))
 
@@ -119,9 +123,9 @@ def chart_trends(warehouse: Warehouse, events: DataFrame, k: int = 5, every: str
         changed, refresh = unapplied(warehouse, SLOT_PLAYS, TRENDING)
         starts = {slot - offset for slot in calendar_values(changed, "slot") for offset in offsets}
         slots = {start + offset for start in starts for offset in offsets}
+        counted = warehouse.read(SLOT_PLAYS, parts={slot // WEEK for slot in slots}).where(_among("slot", slots))
         counts = (
-            warehouse.read(SLOT_PLAYS, parts={slot // WEEK for slot in slots})
-            .where(_among("slot", slots))
+            counted.repartition(counted.count() // _SLOT_COUNTS_PER_TASK + 1, *TRACK)
             .withColumn("offset", F.explode(F.lit(offsets)))
             .withColumn("start", F.col("slot") - F.col("offset"))
             .where(_among("start", starts))

@@ -217,3 +217,24 @@ def test_a_late_play_is_counted_into_a_spell_that_has_lasted_for_weeks(warehouse
     feed(summaries.follow_spells, [event(ts=ts) for ts in times])
     feed(summaries.follow_spells, [event(ts=EDGE + 100_000)])
     assert bag(warehouse.read(summaries.SPELLS)) == {(1, at(times[0]), at(times[-1]), len(times) + 1): 1}
+
+
+def test_only_late_plays_are_compared_with_the_stored_ones(warehouse, feed, many_tasks):
+    old, new = ([event(ts=EDGE + start + step) for step in range(1000)] for start in (0, 1000))
+    feed(loads.pass_plays_once, old)
+    late = [old[0], old[-1], {**old[-1], "song": "Other"}, {**old[5], "user_id": None}]
+    work = feed(loads.pass_plays_once, [*new, *late, new[0]])
+
+    stored = bag(warehouse.read(loads.DISTINCT_PLAYS))
+    assert len(stored) == stored.total() == 2002 and work["shuffled"] < 2200
+
+
+def test_a_count_is_shuffled_once_for_its_four_windows(warehouse, feed, many_tasks):
+    rows = [event(ts=EDGE, artist="Oda", song=f"{number:04}") for number in range(1000)]
+    work = feed(summaries.chart_trends, [*rows, {**rows[7], "ts": EDGE - 1}], k=1)
+
+    starts = [at(EDGE - hours * 3600) for hours in (0, 6, 12, 18, 24)]
+    chart = [("0000", 1), ("0007", 2), ("0007", 2), ("0007", 2), ("0007", 1)]
+    expected = Counter((start, *best) for start, best in zip(starts, chart))
+    assert bag(warehouse.read(summaries.TRENDING), "window_start", "song", "plays") == expected
+    assert work["shuffled"] < 3200
